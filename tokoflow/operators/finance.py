@@ -118,29 +118,31 @@ def finance_report(
         aggs.append(F.any_value("_branch_name").alias("name"))
     grouped = measured.groupBy(*key_names).agg(*aggs) if key_names else measured.agg(*aggs)
 
-    outcome, revenue, gross = F.col("outcome"), F.col("revenue"), F.col("gross_profit")
-    if zero_fill:
-        outcome = F.coalesce(outcome, F.lit(0).cast("decimal(38,2)"))
-        revenue = F.coalesce(revenue, F.lit(0).cast("decimal(38,2)"))
-    net = gross - outcome
-    values = {
-        "unit_sold": F.col("unit_sold"),
-        "gmv": F.col("gmv"),
-        "outcome": outcome.cast("double"),
-        "revenue": revenue.cast("double"),
-        "gross_profit": gross.cast("double"),
-        "net": net.cast("double"),
-    }
+    sums = {m: F.col(m) for m in ("unit_sold", "gmv", "outcome", "revenue", "gross_profit")}
+    # The classic report joins each measure to its group on the key, which
+    # never matches a NULL key.
     if by_branch == "id":
-        unmatched = F.col("branch_id").isNull()
-        for m in ("outcome", "revenue", "net"):
-            values[m] = F.when(~unmatched, values[m])
+        unmatched, blanked = F.col("branch_id").isNull(), ("outcome", "revenue")
     elif key_names:
         unmatched = F.lit(False)
         for k in key_names:
             unmatched = unmatched | F.col(k).isNull()
-        for m in ("gmv", "outcome", "revenue", "gross_profit", "net"):
-            values[m] = F.when(~unmatched, values[m])
+        blanked = ("gmv", "outcome", "revenue", "gross_profit")
+    else:
+        unmatched, blanked = F.lit(False), ()
+    for m in blanked:
+        sums[m] = F.when(~unmatched, sums[m])
+    if zero_fill:
+        for m in ("outcome", "revenue"):
+            sums[m] = F.coalesce(sums[m], F.lit(0).cast("decimal(38,2)"))
+    values = {
+        "unit_sold": sums["unit_sold"],
+        "gmv": sums["gmv"],
+        "outcome": sums["outcome"].cast("double"),
+        "revenue": sums["revenue"].cast("double"),
+        "gross_profit": sums["gross_profit"].cast("double"),
+        "net": (sums["gross_profit"] - sums["outcome"]).cast("double"),
+    }
 
     net_name = net_name or ("nett_profit" if grain else "net_profit")
     if grain is None and by_branch is None:
