@@ -143,14 +143,14 @@ def quarantine_bad_sales_messages(sales_topic: DataFrame) -> DataFrame:
     """
     text = value_text()
     parsed = sales_topic.select(
-        "key", "partition", "offset", "timestamp",
-        text.alias("_text"),
-        F.json_object_keys(text).isNull().alias("_not_object"),
-        envelope(S.SALES).alias("_env"),
+        "key", "partition", "offset", "timestamp", text.alias("_text"), envelope(S.SALES).alias("_env"),
     )
+    no_payload = F.col("_env").getField("payload").isNull()
     decoded = parsed.select(
-        "key", "partition", "offset", "timestamp", "_text", "_not_object",
-        F.col("_env").getField("payload").isNull().alias("_no_payload"),
+        "key", "partition", "offset", "timestamp", "_text",
+        no_payload.alias("_no_payload"),
+        # Only records without a payload need the (second) object test.
+        F.when(no_payload, F.json_object_keys("_text").isNull()).alias("_not_object"),
         *payload_columns(S.SALES, F.col("_env")),
     )
     missing = F.lit(False)
@@ -184,17 +184,14 @@ def sales_message_quality(sales_topic: DataFrame) -> DataFrame:
     summary then sums those rows.
     """
     text = value_text()
-    parsed = envelope(S.SALES)
+    payload = envelope(S.SALES).getField("payload")
     flags = sales_topic.select(
         "topic",
         "partition",
         "offset",
         text.isNull().alias("_null"),
-        (text.isNotNull() & (F.json_object_keys(text).isNull() | parsed.getField("payload").isNull())).alias(
-            "_unreadable"
-        ),
-        parsed.getField("payload").getField("id").alias("_id"),
-        parsed.getField("payload").isNotNull().alias("_has_payload"),
+        (text.isNotNull() & payload.isNull()).alias("_unreadable"),
+        payload.getField("id").alias("_id"),
     )
     flags = flags.withColumn("_null_id", ~F.col("_null") & ~F.col("_unreadable") & F.col("_id").isNull())
     flags = flags.withColumn("_decoded", F.col("_id").isNotNull() & ~F.col("_unreadable"))

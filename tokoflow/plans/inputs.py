@@ -15,6 +15,7 @@ from tokoflow.operators import snapshots
 from tokoflow.operators.sales import decode_sales
 from tokoflow.schemas import PAYMENT_METHOD_TOPIC
 from tokoflow.session import use_utc
+from tokoflow.sources.topics import spread
 
 SALES_TOPIC_TABLE = "sales_topic"
 DIMENSION_TOPICS_TABLE = "dimension_topics"
@@ -43,7 +44,7 @@ class RetailSource:
 
     # Raw inputs.
     def sales_topic(self) -> DataFrame:
-        return self.table(SALES_TOPIC_TABLE)
+        return spread(self.table(SALES_TOPIC_TABLE))
 
     def dimension_topics(self) -> DataFrame:
         return self.table(DIMENSION_TOPICS_TABLE)

@@ -394,3 +394,43 @@ src AS (
   LEFT JOIN {PROMOTIONS} AS pr ON pr.time = CAST(s.order_date AS DATE))
 SELECT * FROM {FACT} AS f WHERE id IS NULL OR id NOT IN (SELECT id FROM src)
 UNION ALL SELECT * FROM src"""
+
+_RECORD_CHECKS = f"""(SELECT r.*, {_READ["bigint"].format(f="p -> 'id'")} AS id,
+        {_READ["int"].format(f="p -> 'product_id'")} AS product_id,
+        {_READ["int"].format(f="p -> 'branch_id'")} AS branch_id,
+        {_READ["int"].format(f="p -> 'quantity'")} AS quantity,
+        {_READ["ts"].format(f="p -> 'order_date'")} AS order_date
+ FROM (SELECT *, CASE WHEN json_type(j -> 'payload') = 'OBJECT' THEN j -> 'payload' END AS p
+       FROM (SELECT *, TRY_CAST(decode(value, 'replace') AS JSON) AS j FROM sales_topic) AS a) AS r)"""
+
+QUARANTINE_BAD_SALES_MESSAGES_SQL = f"""
+SELECT key, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", decode(value, 'replace') AS value, reason
+FROM (SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                     WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+                     WHEN p IS NULL THEN 'no_payload'
+                     WHEN id IS NULL OR product_id IS NULL OR branch_id IS NULL OR quantity IS NULL
+                          OR order_date IS NULL THEN 'missing_field' END AS reason
+      FROM {_RECORD_CHECKS} AS c) AS x
+WHERE reason IS NOT NULL"""
+
+SALES_MESSAGE_QUALITY_SQL = f"""
+SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS distinct_records,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND p IS NULL) AS unreadable,
+       count(*) FILTER (WHERE p IS NOT NULL AND id IS NULL) AS null_ids,
+       count(*) FILTER (WHERE p IS NOT NULL AND id IS NOT NULL) AS decoded,
+       count(DISTINCT id) FILTER (WHERE p IS NOT NULL) AS distinct_sales,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM {_RECORD_CHECKS} AS c GROUP BY 1, 2"""
+
+BRANCH_FINANCE_BY_BRANCH_ID_SQL = f"""
+WITH g AS (SELECT branch_id, CAST(sum(CAST(quantity AS BIGINT) * price) AS BIGINT) AS gmv FROM {FACT} AS f GROUP BY 1),
+o AS (SELECT branch_id, sum(amount) AS amount FROM {_LEDGER} AS l WHERE type = 'outcome' GROUP BY 1),
+r AS (SELECT branch_id, sum(amount) AS amount FROM {_LEDGER} AS l WHERE type = 'income' AND sales_id IS NOT NULL GROUP BY 1),
+gp AS (SELECT f.branch_id, sum(CAST(CAST(f.price AS HUGEINT) * p.profit * f.quantity AS DECIMAL(38,2)) / 100) AS amount
+       FROM {FACT} AS f LEFT JOIN {PRODUCT} AS p ON p.id = f.product_id GROUP BY 1)
+SELECT g.branch_id, b.name, CAST(o.amount AS DOUBLE) AS outcome, g.gmv, CAST(r.amount AS DOUBLE) AS revenue,
+       CAST(gp.amount AS DOUBLE) AS gross_profit, CAST(gp.amount - o.amount AS DOUBLE) AS net_profit
+FROM g LEFT JOIN {BRANCH} AS b ON b.id = g.branch_id
+LEFT JOIN o ON o.branch_id = g.branch_id LEFT JOIN r ON r.branch_id = g.branch_id
+LEFT JOIN gp ON gp.branch_id IS NOT DISTINCT FROM g.branch_id"""

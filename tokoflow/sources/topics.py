@@ -77,6 +77,22 @@ def read_topic_stream(
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned scan over the cluster before heavy parsing.
+
+    A topic export stored as a few large row groups is scanned by only a few
+    tasks, leaving JSON decoding single-threaded. When the scan has fewer
+    partitions than the cluster's parallelism the records are dealt out
+    round-robin; a large multi-file input is already split finer and passes
+    through untouched, with no shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def value_text(value: str | Column = "value") -> Column:
     """The message value as text (binary read as UTF-8)."""
     c = F.col(value) if isinstance(value, str) else value
