@@ -1,11 +1,12 @@
-"""Every batch query equals its reference SQL on the small and odd tables."""
+"""Every batch and stream query equals its reference SQL on the small and
+odd tables (streams once drained, run over the whole sales topic)."""
 
 import os
 
 import pytest
 
-from tokoflow.plans import report_sql, reports
 from tests.compare import assert_same_rows
+from tokoflow.plans import report_sql, reports, streams
 
 NAMES = sorted(
     n[: -len("_SQL")].lower() for n in dir(report_sql) if n.endswith("_SQL") and n.isupper()
@@ -13,9 +14,13 @@ NAMES = sorted(
 FOLDERS = ["sf0.001", "odd"]
 
 
+def query_function(name):
+    return getattr(reports, name, None) or getattr(streams, name)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_reference_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
-    df = getattr(reports, name)(spark, path)
+    df = query_function(name)(spark, path)
     assert_same_rows(df, path, getattr(report_sql, name.upper() + "_SQL"))

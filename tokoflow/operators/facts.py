@@ -41,8 +41,10 @@ def promotion_lookup(promotions: DataFrame) -> DataFrame:
     )
 
 
-def price_sales(sales: DataFrame, product: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Fact rows of already-completed sales (22 columns).
+def price_sales(
+    sales: DataFrame, product: DataFrame, promotions: DataFrame, carry: list[str] | tuple = ()
+) -> DataFrame:
+    """Fact rows of already-completed sales (22 columns, then ``carry``).
 
     An unknown product keeps its sale fields with NULL product fields and a
     NULL amount; a day with two promotions gives two rows.
@@ -54,7 +56,7 @@ def price_sales(sales: DataFrame, product: DataFrame, promotions: DataFrame) ->
     )
     amount = net_amount(F.col("price"), F.col("quantity"), F.col("disc"))
     return joined.select(*SALE_FIELDS, "product_name", "product_category", "sub_category_product",
-                         "price", "disc", "disc_name", amount.alias("amount"))
+                         "price", "disc", "disc_name", amount.alias("amount"), *carry)
 
 
 def fact_sales(decoded: DataFrame, product: DataFrame, promotions: DataFrame) -> DataFrame:

@@ -117,36 +117,45 @@ LEFT JOIN {PRODUCT} AS p ON p.id = s.product_id
 LEFT JOIN {PROMOTIONS} AS pr ON pr.time = CAST(s.order_date AS DATE)
 WHERE {_COMPLETED.replace('order_status', 's.order_status').replace('payment_status', 's.payment_status').replace('shipping_status', 's.shipping_status')}"""
 
-SUM_TRANSACTIONS_SQL = f"""
+def sum_transactions_sql(fact: str) -> str:
+    return f"""
 SELECT 'income' AS type, id AS sales_id, branch_id, CAST(NULL AS INTEGER) AS employee_id,
        'Penjualan ' || product_name || ' sejumlah ' || CAST(quantity AS VARCHAR) AS description,
        order_date AS date, CAST(amount AS DOUBLE) AS amount
-FROM {FACT} AS f WHERE is_online_transaction = false
+FROM {fact} AS f WHERE is_online_transaction = false
 UNION ALL
 SELECT 'income', id, branch_id, NULL, 'Penjualan ' || product_name || ' sejumlah ' || CAST(quantity AS VARCHAR),
        order_date, CAST(price * quantity AS DOUBLE)
-FROM {FACT} AS f WHERE is_online_transaction = true
+FROM {fact} AS f WHERE is_online_transaction = true
 UNION ALL
 SELECT 'outcome', id, branch_id, NULL, 'Pengeluaran untuk biaya ongkir', order_date, CAST(delivery_fee AS DOUBLE)
-FROM {FACT} AS f WHERE is_free_delivery_fee = 'true'
+FROM {fact} AS f WHERE is_free_delivery_fee = 'true'
 UNION ALL
 SELECT 'outcome', id, branch_id, NULL, 'Pengeluaran diskon ' || disc_name, order_date,
        CAST(CAST(price AS HUGEINT) * quantity * disc AS DOUBLE) / 100
-FROM {FACT} AS f WHERE disc IS NOT NULL"""
+FROM {fact} AS f WHERE disc IS NOT NULL"""
+
+
+SUM_TRANSACTIONS_SQL = sum_transactions_sql(FACT)
 
 # Ledger with exact amounts (hundredths as DECIMAL), for the finance oracles.
-_LEDGER = f"""(
+def _ledger(fact: str) -> str:
+    return f"""(
 SELECT 'income' AS type, id AS sales_id, branch_id, order_date AS date, CAST(amount AS DECIMAL(38,2)) AS amount
-FROM {FACT} AS f WHERE is_online_transaction = false
+FROM {fact} AS f WHERE is_online_transaction = false
 UNION ALL
 SELECT 'income', id, branch_id, order_date, CAST(CAST(price AS HUGEINT) * quantity AS DECIMAL(38,2))
-FROM {FACT} AS f WHERE is_online_transaction = true
+FROM {fact} AS f WHERE is_online_transaction = true
 UNION ALL
 SELECT 'outcome', id, branch_id, order_date, CAST(delivery_fee AS DECIMAL(38,2))
-FROM {FACT} AS f WHERE is_free_delivery_fee = 'true'
+FROM {fact} AS f WHERE is_free_delivery_fee = 'true'
 UNION ALL
 SELECT 'outcome', id, branch_id, order_date, CAST(CAST(price AS HUGEINT) * quantity * disc AS DECIMAL(38,2)) / 100
-FROM {FACT} AS f WHERE disc IS NOT NULL)"""
+FROM {fact} AS f WHERE disc IS NOT NULL)"""
+
+
+_LEDGER = _ledger(FACT)
+
 
 def _week(t: str) -> str:
     # Whole elapsed days truncated toward zero, then floored to weeks.
@@ -168,7 +177,7 @@ _BUCKETS = {
 
 
 def _finance_sql(period: str | None, branch: bool, units: bool = True, zero_fill: bool = False,
-                 net: str = "nett_profit") -> str:
+                 net: str = "nett_profit", fact: str = FACT) -> str:
     """Finance report in the classic form: a base of units per group from the
     fact, every other measure its own aggregate, all joined on the keys."""
     fkeys, lkeys, names = [], [], []
@@ -182,8 +191,8 @@ def _finance_sql(period: str | None, branch: bool, units: bool = True, zero_fill
         fkeys.append(bucket("f.order_date"))
         lkeys.append(bucket("l.date"))
         names.append(out)
-    fact_from = f"{FACT} AS f" + (f" LEFT JOIN {BRANCH} AS b ON b.id = f.branch_id" if branch else "")
-    ledger_from = f"{_LEDGER} AS l" + (f" LEFT JOIN {BRANCH} AS b ON b.id = l.branch_id" if branch else "")
+    fact_from = f"{fact} AS f" + (f" LEFT JOIN {BRANCH} AS b ON b.id = f.branch_id" if branch else "")
+    ledger_from = f"{_ledger(fact)} AS l" + (f" LEFT JOIN {BRANCH} AS b ON b.id = l.branch_id" if branch else "")
 
     def sel(keys):
         return ", ".join(f'{k} AS "{n}"' for k, n in zip(keys, names))
@@ -239,14 +248,22 @@ BRANCH_MONTHLY_FINANCE_PERFORMANCE_SQL = _finance_sql("month", True)
 MONTHLY_FINANCE_ZERO_FILLED_SQL = _finance_sql("month", False, zero_fill=True)
 WEEKLY_FINANCE_CALENDAR_WEEKS_SQL = _finance_sql("calendar_week", False)
 
-PRODUCT_PERFORMANCE_SQL = f"""
+def product_performance_sql(fact: str) -> str:
+    return f"""
 SELECT f.product_id, p.product_name, CAST(sum(f.quantity) AS BIGINT) AS jumlah_terjual
-FROM {FACT} AS f LEFT JOIN {PRODUCT} AS p ON p.id = f.product_id GROUP BY 1, 2"""
+FROM {fact} AS f LEFT JOIN {PRODUCT} AS p ON p.id = f.product_id GROUP BY 1, 2"""
+
+
+PRODUCT_PERFORMANCE_SQL = product_performance_sql(FACT)
 
-BRANCH_PERFORMANCE_SQL = f"""
+def branch_performance_sql(fact: str) -> str:
+    return f"""
 SELECT f.branch_id, b.name AS branch_name, CAST(sum(f.quantity) AS BIGINT) AS total_sales,
        CAST(sum(f.amount) AS BIGINT) AS amount
-FROM {FACT} AS f LEFT JOIN {BRANCH} AS b ON b.id = f.branch_id GROUP BY 1, 2"""
+FROM {fact} AS f LEFT JOIN {BRANCH} AS b ON b.id = f.branch_id GROUP BY 1, 2"""
+
+
+BRANCH_PERFORMANCE_SQL = branch_performance_sql(FACT)
 
 MONTHLY_BRANCH_PERFORMANCE_SQL = f"""
 SELECT f.branch_id, b.name AS branch_name, CAST(date_trunc('month', f.order_date) AS DATE) AS bulan,
@@ -434,3 +451,37 @@ SELECT g.branch_id, b.name, CAST(o.amount AS DOUBLE) AS outcome, g.gmv, CAST(r.a
 FROM g LEFT JOIN {BRANCH} AS b ON b.id = g.branch_id
 LEFT JOIN o ON o.branch_id = g.branch_id LEFT JOIN r ON r.branch_id = g.branch_id
 LEFT JOIN gp ON gp.branch_id IS NOT DISTINCT FROM g.branch_id"""
+
+
+# Streams: the final tables of the streaming jobs equal these queries over
+# the fact built from the whole sales topic.
+_STREAMED_FACT = f"({BUILD_FACT_SALES_SQL})"
+
+STREAM_FACT_SALES_APPEND_SQL = BUILD_FACT_SALES_SQL
+STREAM_LEDGER_SQL = sum_transactions_sql(_STREAMED_FACT)
+STREAM_PRODUCT_TOTALS_SQL = product_performance_sql(_STREAMED_FACT)
+STREAM_BRANCH_TOTALS_SQL = branch_performance_sql(_STREAMED_FACT)
+STREAM_FINANCE_TOTAL_SQL = _finance_sql(None, False, net="net_profit", fact=_STREAMED_FACT)
+STREAM_BRANCH_FINANCE_SQL = _finance_sql(None, True, units=False, net="net_profit", fact=_STREAMED_FACT)
+
+STREAM_FACT_SALES_UPSERT_SQL = f"""
+WITH kept AS (SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM {SALES} AS s WHERE id IS NOT NULL AND {_COMPLETED}) AS x WHERE rn = 1)
+SELECT {_SALE_COLS}, p.product_name, p.category AS product_category, p.sub_category AS sub_category_product,
+       p.price, pr.disc, pr.event_name AS disc_name,
+       CAST(trunc(CASE WHEN pr.disc IS NULL THEN CAST(p.price AS HUGEINT) * s.quantity
+                  ELSE CAST(p.price AS HUGEINT) * s.quantity * (100 - pr.disc) / 100 END) AS BIGINT) AS amount
+FROM kept AS s LEFT JOIN {PRODUCT} AS p ON p.id = s.product_id
+LEFT JOIN {PROMOTIONS} AS pr ON pr.time = CAST(s.order_date AS DATE)"""
+
+_TERRITORIES = _decoded(
+    "(SELECT * FROM dimension_topics WHERE contains(decode(value, 'replace'), '\"territoryid\"'))",
+    [("territoryid", "int"), ("territorydescription", "str"), ("regionid", "int")], "crm.public.territory")
+_REGIONS = _decoded(
+    "(SELECT * FROM dimension_topics WHERE contains(decode(value, 'replace'), '\"regionid\"'))",
+    [("regionid", "int"), ("regiondescription", "str")], "crm.public.region")
+
+TERRITORY_REGION_STREAM_JOIN_SQL = f"""
+SELECT t.territoryid, t.territorydescription, t.regionid, r.regiondescription
+FROM {_TERRITORIES} AS t JOIN {_REGIONS} AS r ON r.regionid = t.regionid"""

@@ -7,6 +7,7 @@ pins the session time zone to UTC before it plans anything.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,17 +61,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streams keep their checkpoints and sinks below it and batch jobs write
-    intermediate tables there. It must be shared storage on a cluster, so it
-    is read from the session; there is deliberately no local fallback.
+    intermediate tables there. On a cluster it must be shared storage, so it
+    is read from the session. Only a local-mode session without the setting
+    (tests, a laptop) gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example build_session(checkpoint_dir=...))"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage for the cluster"
+            )
+        path = tempfile.mkdtemp(prefix="tokoflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -70,8 +70,14 @@ def read_topic_stream(
         reader = reader.option("startingOffsets", "earliest")
         df = reader.options(**(options or {})).load()
     else:
-        reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA).options(**(options or {}))
-        df = reader.load(source)
+        opts = dict(options or {})
+        folder = source
+        if not is_directory(spark, source):
+            # A single export file: stream its folder, limited to that file name.
+            folder, _, name = source.rstrip("/").rpartition("/")
+            opts.setdefault("pathGlobFilter", name)
+        reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA).options(**opts)
+        df = reader.load(folder)
         if wanted:
             df = df.filter(F.col("topic").isin(wanted))
     return df
@@ -93,6 +99,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def value_text(value: str | Column = "value") -> Column:
     """The message value as text (binary read as UTF-8)."""
     c = F.col(value) if isinstance(value, str) else value
