@@ -107,6 +107,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def value_text(value: str | Column = "value") -> Column:
     """The message value as text (binary read as UTF-8)."""
     c = F.col(value) if isinstance(value, str) else value
