@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokoflow import schemas as S
 from tokoflow.functions.sales import DONE, REJECTED, is_completed
 from tokoflow.operators.snapshots import VERSION_ORDER
-from tokoflow.sources.topics import POSITION, decode_topic, envelope, payload_columns, value_text
+from tokoflow.sources.topics import POSITION, decode_topic, envelope, parse_once, payload_columns, value_text
 
 SALE_FIELDS = S.SALES.names
 
@@ -142,9 +142,10 @@ def quarantine_bad_sales_messages(sales_topic: DataFrame) -> DataFrame:
     parsed once per record.
     """
     text = value_text()
-    parsed = sales_topic.select(
-        "key", "partition", "offset", "timestamp", text.alias("_text"), envelope(S.SALES).alias("_env"),
-    )
+    parsed = parse_once(sales_topic, [
+        F.col("key"), F.col("partition"), F.col("offset"), F.col("timestamp"),
+        text.alias("_text"), envelope(S.SALES).alias("_env"),
+    ])
     no_payload = F.col("_env").getField("payload").isNull()
     decoded = parsed.select(
         "key", "partition", "offset", "timestamp", "_text",

@@ -26,13 +26,17 @@ def latest_by_key(
     values: list[str] | None = None,
     order: list[str] | None = None,
 ) -> DataFrame:
-    """One row per key: ``values`` of the row with the greatest ``order``."""
+    """One row per key: ``values`` of the row with the greatest ``order``.
+
+    One ``max_by`` per column, all over the same ordering, so they pick the
+    same record (equal orderings are copies of one record); a query that
+    uses few columns lets Catalyst drop the other aggregates and, through
+    them, the unused payload fields from JSON decoding.
+    """
     order = order or VERSION_ORDER
     values = values or [c for c in df.columns if c not in keys]
-    picked = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    return df.groupBy(*keys).agg(picked).select(
-        *keys, *[F.col("_latest").getField(v).alias(v) for v in values]
-    )
+    ordering = F.struct(*order)
+    return df.groupBy(*keys).agg(*[F.max_by(v, ordering).alias(v) for v in values])
 
 
 def decode_dimension(raw: DataFrame, topic: str, payload: Payload) -> DataFrame:

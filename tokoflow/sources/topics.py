@@ -154,17 +154,28 @@ def payload_columns(payload: Payload, parsed: Column) -> list[Column]:
     return cols
 
 
+def parse_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Evaluate ``columns`` exactly once per row.
+
+    The columns are emitted through a one-element generator (``inline`` of
+    an array of one struct), which later filters cannot be pushed below.
+    Without it, a filter on a decoded field is moved under the projection
+    and repeats the JSON parse, doubling the dominant cost of every query
+    that decodes and then filters.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def decode_topic(raw: DataFrame, payload: Payload, keep: list[str] | None = None) -> DataFrame:
     """Decode every record into ``keep`` columns followed by the payload fields.
 
     One output row per input row: repeats stay repeated and damaged records
-    become rows of NULL fields, so callers decide what to drop.
+    become rows of NULL fields, so callers decide what to drop. The value is
+    parsed once per record.
     """
     keep = POSITION if keep is None else keep
-    parsed = envelope(payload)
-    return raw.select(*keep, parsed.alias("_env")).select(
-        *keep, *payload_columns(payload, F.col("_env"))
-    )
+    parsed = parse_once(raw, [*[F.col(k) for k in keep], envelope(payload).alias("_env")])
+    return parsed.select(*keep, *payload_columns(payload, F.col("_env")))
 
 
 def route_messages(raw: DataFrame, routes: list[tuple[str, str, str]]) -> DataFrame:
