@@ -123,3 +123,26 @@ def dimension_version_counts(*topic_tables: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_sent"),
         F.max("timestamp").alias("last_sent"),
     )
+
+
+# Decoders of the individual dimension topics: every record, decoded, with
+# its position; damaged records give NULL fields.
+
+def decode_product(raw: DataFrame) -> DataFrame:
+    return decode_dimension(raw, S.PRODUCT_TOPIC, S.PRODUCT)
+
+
+def decode_promotions(raw: DataFrame) -> DataFrame:
+    return decode_dimension(raw, S.PROMOTIONS_TOPIC, S.PROMOTIONS)
+
+
+def decode_branch(raw: DataFrame) -> DataFrame:
+    return decode_dimension(raw, S.BRANCH_TOPIC, S.BRANCH)
+
+
+def decode_customers(raw: DataFrame) -> DataFrame:
+    return decode_dimension(raw, S.CUSTOMERS_TOPIC, S.CUSTOMERS)
+
+
+def decode_employee(raw: DataFrame) -> DataFrame:
+    return decode_dimension(raw, S.EMPLOYEE_TOPIC, S.EMPLOYEE)

@@ -46,6 +46,20 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return _row_counts(spark, written)
 
 
+def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Batch-build and store the fact table from the whole sales topic and
+    the stored snapshots; returns the stored table."""
+    path = refresh.build_fact_table(spark, RetailSource(spark, root), run_dir(spark, "build_fact_sales"))
+    return spark.read.parquet(path)
+
+
+def merge_fact_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the sales topic's latest completed versions into the stored fact
+    and store the result; returns the stored table."""
+    path = refresh.merge_into_warehouse(spark, RetailSource(spark, root), run_dir(spark, "merge_fact_into_warehouse"))
+    return spark.read.parquet(path)
+
+
 def export_marts_jdbc(spark: SparkSession, root: str, url: str, store: str,
                       properties: dict[str, str] | None = None) -> dict[str, str]:
     """Refresh the marts into ``store`` and export each to the database,

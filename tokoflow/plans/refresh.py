@@ -12,29 +12,36 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokoflow.operators import finance, performance, retention, snapshots
+from tokoflow.operators import facts, finance, performance, retention, snapshots
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.plans.inputs import RetailSource
-from tokoflow.schemas import PAYMENT_METHOD_TOPIC
+from tokoflow.schemas import FACT_COLUMNS, PAYMENT_METHOD_TOPIC
 from tokoflow.sources import tables
 from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER
 
 SNAPSHOTS = ["product", "promotions", "branch", "employee", "customers", "payment_method"]
 
 
-def snapshot_dimensions(spark: SparkSession, source: RetailSource, root: str) -> dict[str, str]:
-    """Decode every dimension topic whole, keep the latest row per id, and
-    store each as a table below ``root``. Returns table name -> path."""
+def snapshot_dimensions(
+    spark: SparkSession, source: RetailSource, root: str, names: list[str] | None = None
+) -> dict[str, str]:
+    """Decode the dimension topics whole, keep the latest row per id, and
+    store each snapshot as a table below ``root`` (all of them, or only
+    ``names``). Returns table name -> path."""
     dims = source.dimension_topics()
     frames = {
-        "product": snapshots.product_snapshot(dims),
-        "promotions": snapshots.promotion_snapshot(dims),
-        "branch": snapshots.branch_snapshot(dims),
-        "employee": snapshots.employee_snapshot(dims),
-        "customers": snapshots.customer_snapshot(source.customer_topic()),
-        "payment_method": snapshots.code_table(dims, PAYMENT_METHOD_TOPIC),
+        "product": lambda: snapshots.product_snapshot(dims),
+        "promotions": lambda: snapshots.promotion_snapshot(dims),
+        "branch": lambda: snapshots.branch_snapshot(dims),
+        "employee": lambda: snapshots.employee_snapshot(dims),
+        "customers": lambda: snapshots.customer_snapshot(source.customer_topic()),
+        "payment_method": lambda: snapshots.code_table(dims, PAYMENT_METHOD_TOPIC),
+    }
+    return {
+        name: tables.write_table(build(), root, DIMENSION_LAYER, name)
+        for name, build in frames.items()
+        if names is None or name in names
     }
-    return {name: tables.write_table(df, root, DIMENSION_LAYER, name) for name, df in frames.items()}
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +108,25 @@ def refresh_marts(
         if export is not None:
             export(spark.read.parquet(path), name)
     return written
+
+
+def build_fact_table(spark: SparkSession, source: RetailSource, root: str) -> str:
+    """Batch build of the fact table: store the product and promotion
+    snapshots, then price every completed record of the sales topic against
+    the stored snapshots and write the fact. Returns its path."""
+    snapshot_dimensions(spark, source, root, names=["product", "promotions"])
+    fact = facts.fact_sales(
+        source.decoded_sales(), read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions")
+    )
+    return tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_sales")
+
+
+def merge_into_warehouse(spark: SparkSession, source: RetailSource, root: str) -> str:
+    """Upsert each sale's latest completed version from the sales topic into
+    the stored fact and write the merged table in its place (below ``root``;
+    the stored input is read, never overwritten). Returns its path."""
+    snapshot_dimensions(spark, source, root, names=["product", "promotions"])
+    latest = facts.latest_completed_records(source.decoded_sales())
+    incoming = facts.price_sales(latest, read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
+    merged = facts.merge_facts(source.warehouse_sales().select(*FACT_COLUMNS), incoming)
+    return tables.write_table(merged, root, WAREHOUSE_LAYER, "fact_sales")

@@ -22,13 +22,15 @@ from tokoflow.streaming import aggregates, fact_stream, territory
 class StreamRun:
     """Folders and inputs of one run of a streaming job."""
 
-    def __init__(self, spark: SparkSession, root: str, job: str, max_files_per_trigger: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, job: str, snapshots: tuple = ("product", "promotions"),
+                 max_files_per_trigger: int | None = None):
         self.spark = spark
         self.source = RetailSource(spark, root)
         self.dir = run_dir(spark, job)
         self.options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
         self.snapshots = f"{self.dir}/store"
-        snapshot_dimensions(spark, self.source, self.snapshots)
+        if snapshots:
+            snapshot_dimensions(spark, self.source, self.snapshots, names=list(snapshots))
 
     def stream(self, table: str = SALES_TOPIC_TABLE) -> DataFrame:
         return read_topic_stream(self.spark, self.source.path(table), options=self.options)
@@ -100,7 +102,7 @@ def stream_product_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_branch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units and net amount per branch over the live fact stream."""
-    run = StreamRun(spark, root, "stream_branch_totals")
+    run = StreamRun(spark, root, "stream_branch_totals", snapshots=("product", "promotions", "branch"))
     _run(aggregates.start_complete_totals(
         aggregates.branch_totals(run.fact()), run.path("totals"), run.path("checkpoint"),
         finish=aggregates.name_branches(run.lookup("branch")),
@@ -119,7 +121,7 @@ def stream_finance_total(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_branch_finance(spark: SparkSession, root: str) -> DataFrame:
     """Running finance per branch name over the live fact stream."""
-    run = StreamRun(spark, root, "stream_branch_finance")
+    run = StreamRun(spark, root, "stream_branch_finance", snapshots=("product", "promotions", "branch"))
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(run.fact(), run.snapshot("product"), run.snapshot("branch")),
         run.path("totals"), run.path("checkpoint"),
@@ -129,7 +131,7 @@ def stream_branch_finance(spark: SparkSession, root: str) -> DataFrame:
 
 def territory_region_stream_join(spark: SparkSession, root: str) -> DataFrame:
     """Territory and region streams joined on region id (unbounded state)."""
-    run = StreamRun(spark, root, "territory_region_stream_join")
+    run = StreamRun(spark, root, "territory_region_stream_join", snapshots=())
     joined = territory.territory_region_join(
         territory.territories(run.stream(DIMENSION_TOPICS_TABLE)), territory.regions(run.stream(DIMENSION_TOPICS_TABLE))
     )
@@ -139,7 +141,7 @@ def territory_region_stream_join(spark: SparkSession, root: str) -> DataFrame:
 
 def territory_region_stream_join_bounded(spark: SparkSession, root: str) -> DataFrame:
     """The territory-region join with watermarks and a time bound."""
-    run = StreamRun(spark, root, "territory_region_stream_join_bounded")
+    run = StreamRun(spark, root, "territory_region_stream_join_bounded", snapshots=())
     joined = territory.bounded_territory_region_join(
         territory.territories(run.stream(DIMENSION_TOPICS_TABLE)), territory.regions(run.stream(DIMENSION_TOPICS_TABLE))
     )

@@ -39,14 +39,13 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if checkpoint_dir:
-        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
-    if checkpoint_dir:
+    # A folder named by the cluster (spark.checkpoint.dir) always wins.
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -65,14 +64,19 @@ def shared_dir(spark: SparkSession) -> str:
     is read from the session. Only a local-mode session without the setting
     (tests, a laptop) gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
+    if not path:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage for the cluster"
             )
         path = tempfile.mkdtemp(prefix="tokoflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -93,8 +93,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     through untouched, with no shuffle.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
