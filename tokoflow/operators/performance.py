@@ -122,3 +122,31 @@ def unknown_branch_sales(fact: DataFrame, branch: DataFrame) -> DataFrame:
     )
     known = branch.select(F.col("id").alias("_k"))
     return per_branch.join(known, F.col("branch_id") == F.col("_k"), "left_anti")
+
+
+def channel_monthly_sales(fact: DataFrame) -> DataFrame:
+    """Per month and sales channel (``online``, ``in_store``, NULL when the
+    flag is missing): sales, units, list-price value, net amount and the
+    delivery and discount expenses booked for them.
+
+    Online income is booked at list price and in-store income net of
+    discount, so this is where the two channels can be compared on equal
+    terms.
+    """
+    from tokoflow.operators.ledger import delivery_expense, discount_expense
+
+    online = F.col("is_online_transaction")
+    channel = F.when(online == F.lit(True), F.lit("online")).when(online == F.lit(False), F.lit("in_store"))
+    grouped = fact.groupBy(month_bucket("order_date").alias("month"), channel.alias("channel")).agg(
+        F.count_distinct("id").alias("sales"),
+        F.sum(F.col("quantity").cast("long")).alias("units"),
+        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("gmv"),
+        F.sum("amount").alias("amount"),
+        F.sum(delivery_expense()).alias("_delivery"),
+        F.sum(discount_expense()).alias("_discount"),
+    )
+    return grouped.select(
+        "month", "channel", "sales", "units", "gmv", "amount",
+        F.col("_delivery").cast("double").alias("delivery_expense"),
+        F.col("_discount").cast("double").alias("discount_expense"),
+    )

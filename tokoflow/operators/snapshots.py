@@ -146,3 +146,19 @@ def decode_customers(raw: DataFrame) -> DataFrame:
 
 def decode_employee(raw: DataFrame) -> DataFrame:
     return decode_dimension(raw, S.EMPLOYEE_TOPIC, S.EMPLOYEE)
+
+
+def branch_staff_summary(employees: DataFrame, branches: DataFrame) -> DataFrame:
+    """Active staff per branch id of the current employee table: head count,
+    salary total and average, with the current branch name (NULL when the
+    branch is unknown; employees without a branch form a NULL group)."""
+    active = fact_employee(employees)
+    per_branch = active.groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("active_staff"),
+        F.sum(F.col("salary").cast("long")).alias("total_salary"),
+        F.avg("salary").alias("average_salary"),
+    )
+    names = branches.select(F.col("id").alias("_b"), F.col("name").alias("branch_name"))
+    return per_branch.join(names, F.col("branch_id") == F.col("_b"), "left").select(
+        "branch_id", "branch_name", "active_staff", "total_salary", "average_salary"
+    )

@@ -279,3 +279,14 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
 def approx_branch_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per branch and month."""
     return retention.approx_branch_monthly_customers(RetailSource(spark, root).warehouse_sales())
+
+
+def channel_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, online and in-store sales side by side with their expenses."""
+    return performance.channel_monthly_sales(RetailSource(spark, root).warehouse_sales())
+
+
+def branch_staff_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Active staff count and salaries per branch."""
+    src = RetailSource(spark, root)
+    return snapshots.branch_staff_summary(src.employee, src.branch)
