@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tokoflow import schemas as S
 from tokoflow.functions.periods import day_bucket
-from tokoflow.functions.sales import net_amount
+from tokoflow.functions.sales import is_completed, net_amount
 from tokoflow.operators.sales import SALE_FIELDS, completed_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
 
@@ -70,8 +70,6 @@ def latest_completed_records(decoded: DataFrame) -> DataFrame:
     Later non-completed records are ignored, so a sale that fails after
     completing keeps its completed version.
     """
-    from tokoflow.functions.sales import is_completed
-
     kept = decoded.filter(F.col("id").isNotNull() & is_completed())
     fields = [c for c in SALE_FIELDS if c != "id"]
     latest = kept.groupBy("id").agg(

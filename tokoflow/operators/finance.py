@@ -70,6 +70,7 @@ def finance_report(
     zero_fill: bool = False,
     with_units: bool = True,
     net_name: str | None = None,
+    pre_aggregate: bool = True,
 ) -> DataFrame:
     """Finance measures over ``fact``, optionally per branch and/or period.
 
@@ -79,12 +80,41 @@ def finance_report(
     ``month``. When a group key is NULL the ledger-side joins of the classic
     report cannot match it, so all its measures but ``unit_sold`` are NULL;
     by id only the ledger measures (outcome, revenue, net) are.
+
+    With ``pre_aggregate`` (batch), the fact is first summed per product,
+    branch id and period, combining map-side; the margin and branch-name
+    lookups then join those groups instead of every sale, which keeps a
+    product or branch table too large to broadcast from forcing a shuffle
+    of the whole fact. Gross profit factors per product (margin times the
+    product's summed list-price value), so the result is unchanged. Streams
+    use the per-row form (one streaming aggregation).
     """
-    rows = fact.join(
-        product.select(F.col("id").alias("_pid"), "profit"),
-        F.col("product_id") == F.col("_pid"),
-        "left",
-    )
+    if by_branch not in (None, "name", "id"):
+        raise ValueError(f"by_branch must be 'name' or 'id', not {by_branch!r}")
+    period: list[Column] = []
+    period_names: list[str] = []
+    if grain is not None:
+        column, bucket = GRAINS[grain]
+        period.append(bucket(F.col("order_date")).alias(column))
+        period_names.append(column)
+    margins = product.select(F.col("id").alias("_pid"), "profit")
+
+    if pre_aggregate:
+        branch_key = ["branch_id"] if by_branch else []
+        parts = fact.groupBy("product_id", *branch_key, *period).agg(
+            F.sum(F.col("quantity").cast("long")).alias("_units"),
+            F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("_gmv"),
+            F.sum(_sum_or_null(delivery_expense(), discount_expense())).alias("_outcome"),
+            F.sum(F.when(F.col("id").isNotNull(), income_amount())).alias("_revenue"),
+        )
+        # A product's gross profit is its margin times its summed list-price value.
+        rows = parts.join(margins, F.col("product_id") == F.col("_pid"), "left").withColumn(
+            "_gross", R.margin_value(F.col("_gmv"), F.col("profit"), F.lit(1))
+        )
+        period = [F.col(c) for c in period_names]
+    else:
+        rows = fact.join(margins, F.col("product_id") == F.col("_pid"), "left")
+
     keys: list[Column] = []
     key_names: list[str] = []
     if by_branch is not None:
@@ -93,20 +123,17 @@ def finance_report(
             F.col("branch_id") == F.col("_bid"),
             "left",
         )
-        if by_branch == "name":
-            keys.append(F.col("_branch_name").alias("name"))
-            key_names.append("name")
-        elif by_branch == "id":
-            keys.append(F.col("branch_id").alias("branch_id"))
-            key_names.append("branch_id")
-        else:
-            raise ValueError(f"by_branch must be 'name' or 'id', not {by_branch!r}")
-    if grain is not None:
-        column, bucket = GRAINS[grain]
-        keys.append(bucket(F.col("order_date")).alias(column))
-        key_names.append(column)
-
-    measured = rows.select(*keys, *measure_columns(rows), *([F.col("_branch_name")] if by_branch == "id" else []))
+        key = "name" if by_branch == "name" else "branch_id"
+        keys.append(F.col("_branch_name" if key == "name" else "branch_id").alias(key))
+        key_names.append(key)
+    keys += period
+    key_names += period_names
+
+    measures = (
+        [F.col(c) for c in ("_units", "_gmv", "_outcome", "_revenue", "_gross")]
+        if pre_aggregate else measure_columns(rows)
+    )
+    measured = rows.select(*keys, *measures, *([F.col("_branch_name")] if by_branch == "id" else []))
     aggs = [
         F.sum("_units").alias("unit_sold"),
         F.sum("_gmv").alias("gmv"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokoflow import schemas as S
-from tokoflow.functions.sales import DONE, REJECTED, is_completed
+from tokoflow.functions.sales import REJECTED, is_completed
 from tokoflow.operators.snapshots import VERSION_ORDER
 from tokoflow.sources.topics import POSITION, decode_topic, envelope, parse_once, payload_columns, value_text
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokoflow.operators import facts, finance, performance, retention, sales, snapshots
-from tokoflow.operators.ledger import sum_transactions as ledger_of
+from tokoflow.operators import facts, finance, ledger, performance, retention, sales, snapshots
 from tokoflow.plans.inputs import RetailSource
 from tokoflow.schemas import FACT_COLUMNS, TERRITORY_TOPIC, REGION_TOPIC
 from tokoflow.sources.topics import route_messages
@@ -132,7 +131,7 @@ def merge_fact_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def sum_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The income and expense ledger of the stored fact."""
-    return ledger_of(RetailSource(spark, root).warehouse_sales())
+    return ledger.sum_transactions(RetailSource(spark, root).warehouse_sales())
 
 
 def _finance(spark: SparkSession, root: str, **kw) -> DataFrame:
@@ -198,9 +197,7 @@ def weekly_finance_calendar_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_expense_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Per month, income and expenses split into the four ledger kinds."""
-    from tokoflow.operators.ledger import monthly_expense_breakdown as breakdown
-
-    return breakdown(RetailSource(spark, root).warehouse_sales())
+    return ledger.monthly_expense_breakdown(RetailSource(spark, root).warehouse_sales())
 
 
 # Performance, audits and customers.

@@ -92,5 +92,6 @@ def finance_totals(fact_stream: DataFrame, product: DataFrame, branch: DataFrame
     then one streaming aggregation.
     """
     if branch is None:
-        return finance.finance_report(fact_stream, product)
-    return finance.finance_report(fact_stream, product, branch=branch, by_branch="name", with_units=False)
+        return finance.finance_report(fact_stream, product, pre_aggregate=False)
+    return finance.finance_report(fact_stream, product, branch=branch, by_branch="name", with_units=False,
+                                  pre_aggregate=False)
