@@ -104,3 +104,32 @@ def test_append_restart_keeps_each_row_once(spark, work):
     _feed(files[half:], inbox, first=half)
     _run(start())
     assert_same_rows(spark.read.parquet(target), root, report_sql.BUILD_FACT_SALES_SQL)
+
+
+def test_refreshing_lookups_stream_equals_batch_build(spark, data_root):
+    from tokoflow.plans import streams
+
+    root = os.path.join(data_root, "odd")
+    assert_same_rows(streams.stream_dimension_refresh(spark, root), root, report_sql.BUILD_FACT_SALES_SQL)
+
+
+BOUNDED_PAIRS_SQL = """
+WITH t AS (SELECT "timestamp" AS ts, json_extract(decode(value, 'replace'), '$.payload') AS p
+           FROM dimension_topics WHERE topic = 'crm.public.territory'
+             AND contains(decode(value, 'replace'), '"territoryid"')),
+     r AS (SELECT "timestamp" AS ts, json_extract(decode(value, 'replace'), '$.payload') AS p
+           FROM dimension_topics WHERE topic = 'crm.public.region'
+             AND contains(decode(value, 'replace'), '"regionid"'))
+SELECT TRY_CAST(t.p ->> 'territoryid' AS INTEGER) AS territoryid, t.p ->> 'territorydescription' AS territorydescription,
+       TRY_CAST(t.p ->> 'regionid' AS INTEGER) AS regionid, r.p ->> 'regiondescription' AS regiondescription
+FROM t JOIN r ON TRY_CAST(t.p ->> 'regionid' AS INTEGER) = TRY_CAST(r.p ->> 'regionid' AS INTEGER)
+WHERE t.ts BETWEEN r.ts - INTERVAL 90 DAY AND r.ts + INTERVAL 90 DAY
+  AND json_type(t.p -> 'regionid') IN ('BIGINT', 'UBIGINT') AND json_type(r.p -> 'regionid') IN ('BIGINT', 'UBIGINT')
+"""
+
+
+def test_bounded_join_keeps_pairs_within_the_time_bound(spark, data_root):
+    from tokoflow.plans import streams
+
+    root = os.path.join(data_root, "sf0.01")
+    assert_same_rows(streams.territory_region_stream_join_bounded(spark, root), root, BOUNDED_PAIRS_SQL)
