@@ -1,4 +1,4 @@
-"""Every batch and stream query equals its reference SQL on the small and
+"""Every batch and stream query equals its SQL statement on the small and
 odd tables (streams once drained, run over the whole sales topic)."""
 
 import os
@@ -20,7 +20,7 @@ def query_function(name):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_its_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     df = query_function(name)(spark, path)
     assert_same_rows(df, path, getattr(report_sql, name.upper() + "_SQL"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the batch queries, in DuckDB's dialect.
+"""What each query returns, stated as SQL in DuckDB's dialect.
 
 Each constant computes the same result as the query of the same name in
 ``tokoflow.plans.reports`` over views named after the input tables
@@ -138,7 +138,7 @@ FROM {fact} AS f WHERE disc IS NOT NULL"""
 
 SUM_TRANSACTIONS_SQL = sum_transactions_sql(FACT)
 
-# Ledger with exact amounts (hundredths as DECIMAL), for the finance oracles.
+# Ledger with exact amounts (hundredths as DECIMAL), for the finance statements.
 def _ledger(fact: str) -> str:
     return f"""(
 SELECT 'income' AS type, id AS sales_id, branch_id, order_date AS date, CAST(amount AS DECIMAL(38,2)) AS amount

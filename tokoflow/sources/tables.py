@@ -41,3 +41,11 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created in this run
+    (never an input, a setting's folder or a table path it was given)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

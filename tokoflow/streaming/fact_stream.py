@@ -36,6 +36,7 @@ from tokoflow.functions.sales import is_completed
 from tokoflow.operators.facts import fact_sales, price_sales
 from tokoflow.operators.sales import SALE_FIELDS, decode_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
+from tokoflow.sources.tables import remove_own_folder
 
 RANGE_COLUMN = "id_range"
 POSITION_COLUMNS = ["_ts", "_partition", "_offset"]
@@ -150,6 +151,8 @@ class FactUpsert:
                 .partitionBy(RANGE_COLUMN)
                 .parquet(self.target)
             )
+            # The staging folder was made by this call; drop it once swapped in.
+            remove_own_folder(spark, stage)
         finally:
             rows.unpersist()
 
