@@ -133,3 +133,27 @@ def test_bounded_join_keeps_pairs_within_the_time_bound(spark, data_root):
 
     root = os.path.join(data_root, "sf0.01")
     assert_same_rows(streams.territory_region_stream_join_bounded(spark, root), root, BOUNDED_PAIRS_SQL)
+
+
+def test_running_totals_over_many_batches(spark, work):
+    from tokoflow.streaming import aggregates
+
+    root, folder, store, files = work
+    run = tempfile.mkdtemp(dir=folder)
+    inbox = f"{run}/inbox"
+    _feed(files, inbox)
+    product = read_snapshot(spark, store, "product")
+
+    def fact():
+        stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
+        return fact_stream.fact_stream(stream, product, read_snapshot(spark, store, "promotions"))
+
+    _run(aggregates.start_complete_totals(
+        aggregates.product_totals(fact()), f"{run}/products", f"{run}/ckpt1",
+        finish=aggregates.name_products(lambda: product)))
+    assert _last_commit(f"{run}/ckpt1") == len(files) - 1
+    assert_same_rows(spark.read.parquet(f"{run}/products"), root, report_sql.STREAM_PRODUCT_TOTALS_SQL)
+
+    _run(aggregates.start_complete_totals(
+        aggregates.finance_totals(fact(), product), f"{run}/finance", f"{run}/ckpt2"))
+    assert_same_rows(spark.read.parquet(f"{run}/finance"), root, report_sql.STREAM_FINANCE_TOTAL_SQL)
