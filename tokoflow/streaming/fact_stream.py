@@ -37,6 +37,7 @@ from tokoflow.operators.facts import fact_sales, price_sales
 from tokoflow.operators.sales import SALE_FIELDS, decode_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
 from tokoflow.sources.tables import remove_own_folder
+from tokoflow.sources.topics import path_exists
 
 RANGE_COLUMN = "id_range"
 POSITION_COLUMNS = ["_ts", "_partition", "_offset"]
@@ -118,10 +119,10 @@ class FactUpsert:
                              F.floor(F.col("id") / self.id_range).cast("long").alias(RANGE_COLUMN))
 
     def existing(self, spark: SparkSession, schema) -> DataFrame:
-        try:
+        """The target as stored (empty before the first batch is merged)."""
+        if path_exists(spark, self.target):
             return spark.read.schema(schema).parquet(self.target)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
