@@ -14,6 +14,27 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+# Settings for large clusters and inputs of many terabytes. Shuffles start
+# wide and AQE coalesces them toward ~256 MB partitions, so a stage neither
+# spills from oversized partitions nor drowns in tiny tasks; scans split
+# files into 256 MB pieces; a partition five times the median and above
+# 256 MB is split by AQE's skew-join handling; dimension snapshots up to
+# 64 MB (their projected columns) are broadcast, larger ones sort-merge
+# joined; streaming state (join buffers, running totals) lives in RocksDB
+# rather than the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(
     master: str | None = None,
@@ -21,11 +42,13 @@ def build_session(
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a session configured for tokoflow jobs.
 
     AQE stays on so shuffles are coalesced and skewed partitions split at run
-    time; the UI is off because batch jobs do not need it.
+    time; the UI is off because batch jobs do not need it. ``cluster=True``
+    adds ``CLUSTER_CONF`` for large inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +60,8 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
