@@ -157,3 +157,47 @@ def test_running_totals_over_many_batches(spark, work):
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(fact(), product), f"{run}/finance", f"{run}/ckpt2"))
     assert_same_rows(spark.read.parquet(f"{run}/finance"), root, report_sql.STREAM_FINANCE_TOTAL_SQL)
+
+
+def test_refreshed_snapshot_prices_later_batches(spark, tmp_path):
+    # Made-up product, promotion and sale records for the test.
+    import datetime as dt
+
+    from tests.records import topic_frame
+    from tokoflow.plans.refresh import snapshot_dimensions as store_snapshots
+
+    root, inbox, store = str(tmp_path / "in"), str(tmp_path / "inbox"), str(tmp_path / "store")
+    dims = f"{root}/dimension_topics.parquet"
+    t0 = dt.datetime(2024, 9, 1)
+    topic_frame(spark, [
+        ("shop.public.product", {"id": 1, "product_name": "Tea", "price": 100}, 0, 0, t0),
+        ("shop.public.promotions", {"id": 1, "event_name": "P", "disc": 10, "time": "2030-01-01"}, 0, 1, t0),
+    ]).write.mode("append").parquet(dims)
+
+    def sale(i, when):
+        return ("shop.public.sales", {"id": i, "product_id": 1, "branch_id": 1, "quantity": 2,
+                                      "order_date": "2024-09-02 10:00:00", "order_status": 2,
+                                      "payment_status": 2}, 0, i, when)
+
+    topic_frame(spark, [sale(1, t0)]).coalesce(1).write.parquet(f"{tmp_path}/a")
+    topic_frame(spark, [sale(2, t0 + dt.timedelta(days=2))]).coalesce(1).write.parquet(f"{tmp_path}/b")
+    source = RetailSource(spark, root)
+
+    def start():
+        refresher = fact_stream.SnapshotRefresher(
+            lambda: store_snapshots(spark, source, store, names=["product", "promotions"]), max_age=0.0)
+        stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
+        return fact_stream.start_fact_append_refreshing(
+            stream, lambda: read_snapshot(spark, store, "product"), lambda: read_snapshot(spark, store, "promotions"),
+            f"{tmp_path}/fact", f"{tmp_path}/ckpt", before_batch=refresher)
+
+    _feed([os.path.join(f"{tmp_path}/a", f) for f in os.listdir(f"{tmp_path}/a") if f.endswith(".parquet")], inbox)
+    _run(start())
+    topic_frame(spark, [
+        ("shop.public.product", {"id": 1, "product_name": "Tea", "price": 250}, 0, 2, t0 + dt.timedelta(days=1)),
+    ]).write.mode("append").parquet(dims)
+    _feed([os.path.join(f"{tmp_path}/b", f) for f in os.listdir(f"{tmp_path}/b") if f.endswith(".parquet")],
+          inbox, first=1)
+    _run(start())
+    got = sorted((r.id, r.price, r.amount) for r in spark.read.parquet(f"{tmp_path}/fact").collect())
+    assert got == [(1, 100, 200), (2, 250, 500)]

@@ -74,11 +74,18 @@ def stream_fact_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Fact stream whose product and promotion lookups are re-read from the
-    stored snapshots every micro-batch, so refreshed snapshots apply at once."""
+    """Fact stream whose product and promotion snapshots are re-stored from
+    the dimension topics before a micro-batch when older than ``max_age``
+    seconds (here: every batch) and re-read for pricing, so re-published
+    dimension rows apply without restarting the stream."""
     run = StreamRun(spark, root, "stream_dimension_refresh")
+    refresher = fact_stream.SnapshotRefresher(
+        lambda: snapshot_dimensions(spark, run.source, run.snapshots, names=["product", "promotions"]),
+        max_age=0.0,
+    )
     _run(fact_stream.start_fact_append_refreshing(
-        run.stream(), run.lookup("product"), run.lookup("promotions"), run.path("fact"), run.path("checkpoint")
+        run.stream(), run.lookup("product"), run.lookup("promotions"), run.path("fact"), run.path("checkpoint"),
+        before_batch=refresher,
     ))
     return spark.read.parquet(run.path("fact")).select(*FACT_COLUMNS)
 

@@ -24,6 +24,7 @@ No watermark is set: late sales are always accepted.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -81,18 +82,22 @@ def start_fact_append_refreshing(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
+    before_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Append fact rows, looking up product and promotions afresh per batch.
 
     ``product`` and ``promotions`` are called for every micro-batch (for
     example re-reading the stored snapshots), so a snapshot refreshed while
-    the stream runs is used from the next batch on. Rows of a batch are
-    written to a folder named by the batch id, replaced whole when a batch
-    is replayed, so a replay never duplicates rows.
+    the stream runs is used from the next batch on; ``before_batch`` (for
+    example a ``SnapshotRefresher``) runs first. Rows of a batch are written
+    to a folder named by the batch id, replaced whole when a batch is
+    replayed, so a replay never duplicates rows.
     """
     decoded = decode_sales(raw_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if before_batch is not None:
+            before_batch()
         rows = fact_sales(batch, product(), promotions())
         rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
@@ -186,3 +191,24 @@ def start_fact_upsert(
 def read_upserted_fact(spark: SparkSession, target: str) -> DataFrame:
     """The upserted fact table as its 22 fact columns."""
     return spark.read.parquet(target).select(*S.FACT_COLUMNS)
+
+
+class SnapshotRefresher:
+    """Re-store dimension snapshots when they are older than ``max_age``.
+
+    Called between micro-batches of a stream (see ``before_batch``), it runs
+    ``refresh`` (for example ``snapshot_dimensions`` over the dimension
+    topics) at most once per ``max_age`` seconds, so the stream's lookups
+    follow re-published products and promotions without a restart.
+    """
+
+    def __init__(self, refresh: Callable[[], object], max_age: float = 300.0):
+        self.refresh = refresh
+        self.max_age = max_age
+        self.refreshed_at: float | None = None
+
+    def __call__(self) -> None:
+        now = time.monotonic()
+        if self.refreshed_at is None or now - self.refreshed_at >= self.max_age:
+            self.refresh()
+            self.refreshed_at = now
