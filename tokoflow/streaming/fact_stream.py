@@ -109,7 +109,8 @@ class FactUpsert:
     """foreachBatch handler merging decoded sales records into the fact."""
 
     def __init__(self, target: str, product: Lookup, promotions: Lookup, staging: str,
-                 id_range: int = DEFAULT_ID_RANGE):
+                 id_range: int = DEFAULT_ID_RANGE, before_batch: Callable[[], None] | None = None):
+        self.before_batch = before_batch
         self.target = target
         self.product = product
         self.promotions = promotions
@@ -131,6 +132,8 @@ class FactUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.before_batch is not None:
+            self.before_batch()
         rows = self._with_position(self._latest(batch)).persist()
         try:
             if rows.isEmpty():
@@ -181,9 +184,14 @@ def start_fact_upsert(
     staging: str,
     trigger: dict | None = None,
     id_range: int = DEFAULT_ID_RANGE,
+    before_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Merge every micro-batch into the fact on sale id (latest version wins)."""
-    handler = FactUpsert(target, product, promotions, staging, id_range)
+    """Merge every micro-batch into the fact on sale id (latest version wins).
+
+    ``product`` and ``promotions`` are called per batch; ``before_batch``
+    (for example a ``SnapshotRefresher``) runs before each batch.
+    """
+    handler = FactUpsert(target, product, promotions, staging, id_range, before_batch)
     writer = decode_sales(raw_stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
