@@ -70,3 +70,14 @@ def test_periods_are_utc_whatever_the_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert again == utc
+
+
+def test_queries_over_stored_decoded_records_match(spark, data_root):
+    from tokoflow.operators import sales
+
+    root = os.path.join(data_root, "odd")
+    path = refresh.store_decoded_sales(spark, RetailSource(spark, root), tempfile.mkdtemp(prefix="tokoflow-dec-"))
+    stored = RetailSource(spark, root, decoded_sales_path=path)
+    for op in (sales.latest_sale_versions, sales.late_sales_by_day, sales.order_status_daily_funnel):
+        assert normalize(op(stored.decoded_sales()).collect()) == normalize(
+            op(RetailSource(spark, root).decoded_sales()).collect())

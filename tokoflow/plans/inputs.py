@@ -29,12 +29,14 @@ class RetailSource:
     Each table is ``{root}/{name}{suffix}`` in ``fmt`` (Parquet by default).
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", suffix: str = ".parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", suffix: str = ".parquet",
+                 decoded_sales_path: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.suffix = suffix
+        self.decoded_sales_path = decoded_sales_path
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
@@ -57,6 +59,11 @@ class RetailSource:
 
     # Derived, shared by many queries.
     def decoded_sales(self) -> DataFrame:
+        """Decoded sales records: read from a stored decoded table when one
+        is given (see ``refresh.store_decoded_sales``), else parsed from the
+        topic."""
+        if self.decoded_sales_path:
+            return self.spark.read.parquet(self.decoded_sales_path)
         return decode_sales(self.sales_topic())
 
     @cached_property

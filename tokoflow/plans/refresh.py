@@ -130,3 +130,14 @@ def merge_into_warehouse(spark: SparkSession, source: RetailSource, root: str) -
     incoming = facts.price_sales(latest, read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
     merged = facts.merge_facts(source.warehouse_sales().select(*FACT_COLUMNS), incoming)
     return tables.write_table(merged, root, WAREHOUSE_LAYER, "fact_sales")
+
+
+def store_decoded_sales(spark: SparkSession, source: RetailSource, root: str) -> str:
+    """Decode the whole sales topic once into a columnar table.
+
+    JSON parsing is the dominant cost of every sales-history query; on a
+    large topic, decoding once and pointing ``RetailSource(decoded_sales_path=
+    ...)`` at the stored table lets the audits and fact builds read only the
+    columns they need. Returns the table path.
+    """
+    return tables.write_table(source.decoded_sales(), root, WAREHOUSE_LAYER, "sales_records")
