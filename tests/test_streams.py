@@ -201,3 +201,28 @@ def test_refreshed_snapshot_prices_later_batches(spark, tmp_path):
     _run(start())
     got = sorted((r.id, r.price, r.amount) for r in spark.read.parquet(f"{tmp_path}/fact").collect())
     assert got == [(1, 100, 200), (2, 250, 500)]
+
+
+def test_territory_join_over_many_batches(spark, data_root, tmp_path):
+    from tokoflow.streaming import territory
+
+    root = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(f"{root}/dimension_topics.parquet")
+    micros = F.unix_micros("timestamp")
+    lo, hi = raw.agg(F.min(micros), F.max(micros)).first()
+    sliced = raw.withColumn("_slice", F.floor((micros - F.lit(lo)) / float(hi - lo + 1) * 3).cast("int"))
+    sliced.repartition("_slice").write.partitionBy("_slice").parquet(f"{tmp_path}/slices")
+    files = []
+    for k in range(3):
+        d = f"{tmp_path}/slices/_slice={k}"
+        if os.path.isdir(d):
+            files += [os.path.join(d, f) for f in sorted(os.listdir(d)) if f.endswith(".parquet")]
+    inbox = f"{tmp_path}/inbox"
+    _feed(files, inbox)
+
+    def stream():
+        return read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
+
+    joined = territory.territory_region_join(territory.territories(stream()), territory.regions(stream()))
+    _run(territory.start_join_to_files(joined, f"{tmp_path}/pairs", f"{tmp_path}/ckpt"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/pairs"), root, report_sql.TERRITORY_REGION_STREAM_JOIN_SQL)
