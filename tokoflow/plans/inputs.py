@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokoflow.operators import snapshots
 from tokoflow.operators.sales import decode_sales
-from tokoflow.schemas import PAYMENT_METHOD_TOPIC
+from tokoflow.schemas import FACT_SCHEMA, PAYMENT_METHOD_TOPIC, RECORD_SCHEMA
 from tokoflow.session import use_utc
 from tokoflow.sources.topics import spread
 
@@ -22,27 +22,41 @@ DIMENSION_TOPICS_TABLE = "dimension_topics"
 CUSTOMER_TOPIC_TABLE = "customer_topic"
 WAREHOUSE_SALES_TABLE = "warehouse_sales"
 
+# Declared layouts of the inputs: reading with them skips schema inference
+# (a footer read per scan) and pins the column types the queries expect.
+INPUT_SCHEMAS = {
+    SALES_TOPIC_TABLE: RECORD_SCHEMA,
+    DIMENSION_TOPICS_TABLE: RECORD_SCHEMA,
+    CUSTOMER_TOPIC_TABLE: RECORD_SCHEMA,
+    WAREHOUSE_SALES_TABLE: FACT_SCHEMA,
+}
+
 
 class RetailSource:
     """Lazy access to the retail inputs stored below ``root``.
 
-    Each table is ``{root}/{name}{suffix}`` in ``fmt`` (Parquet by default).
+    Each table is ``{root}/{name}{suffix}`` in ``fmt`` (Parquet by default),
+    read with its declared layout unless ``declared_schemas`` is false.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", suffix: str = ".parquet",
-                 decoded_sales_path: str | None = None):
+                 decoded_sales_path: str | None = None, declared_schemas: bool = True):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.suffix = suffix
         self.decoded_sales_path = decoded_sales_path
+        self.declared_schemas = declared_schemas
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        reader = self.spark.read.format(self.fmt)
+        if self.declared_schemas and name in INPUT_SCHEMAS:
+            reader = reader.schema(INPUT_SCHEMAS[name])
+        return reader.load(self.path(name))
 
     # Raw inputs.
     def sales_topic(self) -> DataFrame:
