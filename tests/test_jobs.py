@@ -81,3 +81,25 @@ def test_queries_over_stored_decoded_records_match(spark, data_root):
     for op in (sales.latest_sale_versions, sales.late_sales_by_day, sales.order_status_daily_funnel):
         assert normalize(op(stored.decoded_sales()).collect()) == normalize(
             op(RetailSource(spark, root).decoded_sales()).collect())
+
+
+VARIANTS = [
+    {}, {"grain": "day"}, {"grain": "week"}, {"grain": "calendar_week"}, {"grain": "month"},
+    {"grain": "month", "zero_fill": True}, {"by_branch": "name", "with_units": False},
+    {"by_branch": "name", "grain": "week"}, {"by_branch": "id", "with_units": False},
+]
+
+
+@pytest.mark.parametrize("variant", VARIANTS, ids=lambda v: "-".join(f"{k}={v[k]}" for k in v) or "total")
+def test_reports_from_shared_base_equal_reports_from_fact(spark, data_root, variant):
+    from tokoflow.operators import finance
+
+    src = RetailSource(spark, os.path.join(data_root, "odd"))
+    fact = src.warehouse_sales()
+    branch = src.branch if variant.get("by_branch") else None
+    direct = finance.finance_report(fact, src.product, branch=branch, **variant)
+    via_base = finance.finance_report(fact, src.product, branch=branch, base=finance.finance_base(fact), **variant)
+    per_row = finance.finance_report(fact, src.product, branch=branch, pre_aggregate=False, **variant)
+    want = normalize(direct.collect())
+    assert normalize(via_base.collect()) == want
+    assert normalize(per_row.collect()) == want

@@ -61,6 +61,39 @@ def measure_columns(fact: DataFrame) -> list[Column]:
     ]
 
 
+# Grain of the shared finance base: every period of every report can be
+# derived from the order day and the seven-day week (which depends on the
+# time of day before the anchor, so it is kept alongside the day).
+BASE_KEYS = ["product_id", "branch_id", "day", "week"]
+_FROM_BASE: dict[str, Callable[[], Column]] = {
+    "day": lambda: F.col("day"),
+    "week": lambda: F.col("week"),
+    "calendar_week": lambda: calendar_week_bucket(F.col("day")),
+    "month": lambda: month_bucket(F.col("day")),
+}
+
+
+def _part_sums() -> list[Column]:
+    return [
+        F.sum(F.col("quantity").cast("long")).alias("_units"),
+        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("_gmv"),
+        F.sum(_sum_or_null(delivery_expense(), discount_expense())).alias("_outcome"),
+        F.sum(F.when(F.col("id").isNotNull(), income_amount())).alias("_revenue"),
+    ]
+
+
+def finance_base(fact: DataFrame) -> DataFrame:
+    """Finance sums per product, branch id, order day and week.
+
+    Every finance report (total, by period, by branch) can be computed from
+    this table instead of the fact, so a refresh that builds many reports
+    scans the fact once.
+    """
+    return fact.groupBy(
+        "product_id", "branch_id", day_bucket("order_date").alias("day"), week_bucket("order_date").alias("week")
+    ).agg(*_part_sums())
+
+
 def finance_report(
     fact: DataFrame,
     product: DataFrame,
@@ -71,6 +104,7 @@ def finance_report(
     with_units: bool = True,
     net_name: str | None = None,
     pre_aggregate: bool = True,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Finance measures over ``fact``, optionally per branch and/or period.
 
@@ -87,7 +121,8 @@ def finance_report(
     product or branch table too large to broadcast from forcing a shuffle
     of the whole fact. Gross profit factors per product (margin times the
     product's summed list-price value), so the result is unchanged. Streams
-    use the per-row form (one streaming aggregation).
+    use the per-row form (one streaming aggregation). ``base`` (from
+    ``finance_base``) replaces ``fact`` when several reports share it.
     """
     if by_branch not in (None, "name", "id"):
         raise ValueError(f"by_branch must be 'name' or 'id', not {by_branch!r}")
@@ -95,18 +130,19 @@ def finance_report(
     period_names: list[str] = []
     if grain is not None:
         column, bucket = GRAINS[grain]
-        period.append(bucket(F.col("order_date")).alias(column))
+        expr = _FROM_BASE[grain]() if base is not None else bucket(F.col("order_date"))
+        period.append(expr.alias(column))
         period_names.append(column)
     margins = product.select(F.col("id").alias("_pid"), "profit")
 
-    if pre_aggregate:
+    if base is not None or pre_aggregate:
         branch_key = ["branch_id"] if by_branch else []
-        parts = fact.groupBy("product_id", *branch_key, *period).agg(
-            F.sum(F.col("quantity").cast("long")).alias("_units"),
-            F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("_gmv"),
-            F.sum(_sum_or_null(delivery_expense(), discount_expense())).alias("_outcome"),
-            F.sum(F.when(F.col("id").isNotNull(), income_amount())).alias("_revenue"),
-        )
+        if base is not None:
+            parts = base.groupBy("product_id", *branch_key, *period).agg(
+                *[F.sum(c).alias(c) for c in ("_units", "_gmv", "_outcome", "_revenue")]
+            )
+        else:
+            parts = fact.groupBy("product_id", *branch_key, *period).agg(*_part_sums())
         # A product's gross profit is its margin times its summed list-price value.
         rows = parts.join(margins, F.col("product_id") == F.col("_pid"), "left").withColumn(
             "_gross", R.margin_value(F.col("_gmv"), F.col("profit"), F.lit(1))
@@ -131,7 +167,7 @@ def finance_report(
 
     measures = (
         [F.col(c) for c in ("_units", "_gmv", "_outcome", "_revenue", "_gross")]
-        if pre_aggregate else measure_columns(rows)
+        if base is not None or pre_aggregate else measure_columns(rows)
     )
     measured = rows.select(*keys, *measures, *([F.col("_branch_name")] if by_branch == "id" else []))
     aggs = [

@@ -49,11 +49,18 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def mart_builders(
-    fact: DataFrame, product: DataFrame, branch: DataFrame, employee: DataFrame
+    fact: DataFrame, product: DataFrame, branch: DataFrame, employee: DataFrame,
+    finance_base: DataFrame | None = None,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """The refreshed outputs: ledger, staff list and the twelve reports."""
+    """The refreshed outputs: ledger, staff list and the twelve reports.
+
+    With ``finance_base`` the eight finance reports are computed from that
+    shared, much smaller table instead of scanning the fact eight times.
+    """
     def fin(**kw) -> Callable[[], DataFrame]:
-        return lambda: finance.finance_report(fact, product, branch=branch if kw.get("by_branch") else None, **kw)
+        return lambda: finance.finance_report(
+            fact, product, branch=branch if kw.get("by_branch") else None, base=finance_base, **kw
+        )
 
     return {
         "sum_transactions": lambda: sum_transactions(fact),
@@ -83,8 +90,10 @@ def refresh_marts(
     """Rebuild the ledger, staff list and twelve reports and store each.
 
     The dimension snapshots are refreshed and the fact (``fact`` or the
-    source's stored fact table) is written once as this refresh's snapshot;
-    every output is then computed from those stored tables, written to the
+    source's stored fact table) is written once as this refresh's snapshot,
+    with one shared finance base (sums per product, branch, day and week)
+    from which all eight finance reports are cut; every output is then
+    computed from those stored tables, written to the
     table store, and, when ``export`` is given (for example a JDBC writer),
     exported from the written copy so nothing is computed twice. The first
     failure stops the refresh.
@@ -94,11 +103,13 @@ def refresh_marts(
         fact if fact is not None else source.warehouse_sales(), root, WAREHOUSE_LAYER, "fact_sales"
     )
     stored_fact = spark.read.parquet(fact_path)
+    base_path = tables.write_table(finance.finance_base(stored_fact), root, WAREHOUSE_LAYER, "finance_base")
     builders = mart_builders(
         stored_fact,
         read_snapshot(spark, root, "product"),
         read_snapshot(spark, root, "branch"),
         read_snapshot(spark, root, "employee"),
+        finance_base=spark.read.parquet(base_path),
     )
     written = {}
     for name, build in builders.items():
