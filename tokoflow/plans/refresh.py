@@ -15,12 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tokoflow.operators import facts, finance, performance, retention, snapshots
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.plans.inputs import RetailSource
+from tokoflow import schemas as S
 from tokoflow.schemas import FACT_COLUMNS, PAYMENT_METHOD_TOPIC
 from tokoflow.sources import tables
 from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER
 
 SNAPSHOTS = ["product", "promotions", "branch", "employee", "customers", "payment_method"]
 
+# Stored snapshot layouts, so readers (every streaming micro-batch among
+# them) skip schema inference.
+SNAPSHOT_SCHEMAS = {
+    "product": S.PRODUCT.output_schema(),
+    "promotions": S.PROMOTIONS.output_schema(),
+    "branch": S.BRANCH.output_schema(),
+    "employee": S.EMPLOYEE.output_schema(),
+    "customers": S.CUSTOMERS.output_schema(),
+    "payment_method": S.CODE.output_schema(),
+}
+
 
 def snapshot_dimensions(
     spark: SparkSession, source: RetailSource, root: str, names: list[str] | None = None
@@ -45,7 +57,9 @@ def snapshot_dimensions(
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return tables.read_table(spark, root, DIMENSION_LAYER, name)
+    """A stored snapshot, read with its declared layout."""
+    reader = spark.read.schema(SNAPSHOT_SCHEMAS[name]) if name in SNAPSHOT_SCHEMAS else spark.read
+    return reader.parquet(tables.table_path(root, DIMENSION_LAYER, name))
 
 
 def mart_builders(
