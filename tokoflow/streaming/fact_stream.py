@@ -28,7 +28,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -140,16 +140,16 @@ class FactUpsert:
                 return
             touched = rows.select(RANGE_COLUMN).distinct()
             current = self.existing(spark, rows.schema).join(touched, RANGE_COLUMN, "left_semi")
-            pos = F.struct(*POSITION_COLUMNS)
-            new_pos = rows.groupBy("id").agg(F.max(pos).alias("_new"))
-            old_pos = current.groupBy("id").agg(F.max(pos).alias("_old"))
-            winners = (
-                new_pos.join(old_pos, "id", "left")
-                .filter(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-                .select("id")
-            )
-            merged = current.join(winners, "id", "left_anti").unionByName(
-                rows.join(winners, "id", "left_semi")
+            # Per id keep the rows of the greatest (position, origin): a later
+            # record replaces the stored rows, and on a tie (a replayed batch)
+            # the stored rows stay. An id's rows are one sale's few rows, so
+            # the window groups stay small.
+            flagged = current.withColumn("_stored", F.lit(1)).unionByName(rows.withColumn("_stored", F.lit(0)))
+            rank = F.struct(*POSITION_COLUMNS, "_stored")
+            merged = (
+                flagged.withColumn("_best", F.max(rank).over(Window.partitionBy("id")))
+                .filter(rank == F.col("_best"))
+                .drop("_best", "_stored")
             )
             stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
             merged.write.mode("overwrite").partitionBy(RANGE_COLUMN).parquet(stage)
