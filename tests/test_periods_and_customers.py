@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tokoflow.functions.periods import calendar_week_bucket, week_bucket
@@ -41,8 +43,9 @@ def test_retention_needs_the_very_next_month(spark):
     assert got[None] == (1, 0, 0.0)
 
 
-def test_approximate_customers_within_five_percent(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_customers_within_five_percent(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     fact = spark.read.parquet(f"{root}/warehouse_sales.parquet")
     exact = {r.m: r.n for r in fact.filter(F.col("order_date").isNotNull()).groupBy(
         F.trunc("order_date", "month").alias("m")).agg(F.count_distinct("customer_id").alias("n")).collect()}
@@ -53,6 +56,7 @@ def test_approximate_customers_within_five_percent(spark, data_root):
     by_branch = reports.approx_branch_monthly_customers(spark, root)
     exact_b = {(r.branch_id, r.m): r.n for r in fact.groupBy(
         "branch_id", F.trunc("order_date", "month").alias("m")).agg(F.count_distinct("customer_id").alias("n")).collect()}
+    assert by_branch.count() == len(exact_b)
     for r in by_branch.collect():
         n = exact_b[(r.branch_id, r.month)]
         assert abs(r.customers - n) <= 0.05 * n
