@@ -31,12 +31,39 @@ def regions(raw: DataFrame, topic: str = S.REGION_TOPIC, marker: str = REGION_MA
     return decode_topic(picked, S.REGION, keep=["timestamp"])
 
 
+def stream_stream_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    time: str = "timestamp",
+    delay: str | None = None,
+    within: str | None = None,
+) -> DataFrame:
+    """Inner equi-join of two streams on ``on`` (NULL keys never match).
+
+    Without ``delay``/``within`` both sides are kept in state forever. With
+    them, each side gets a watermark ``delay`` behind its latest ``time``
+    and a pair must be at most ``within`` apart, so Spark can drop state
+    that can no longer match. Returns ``l`` and ``r`` aliased sides.
+    """
+    lhs = left.filter(F.col(on).isNotNull())
+    rhs = right.filter(F.col(on).isNotNull())
+    if delay:
+        lhs = lhs.withWatermark(time, delay)
+        rhs = rhs.withWatermark(time, delay)
+    lhs, rhs = lhs.alias("l"), rhs.alias("r")
+    cond = F.col(f"l.{on}") == F.col(f"r.{on}")
+    if within:
+        cond = cond & F.col(f"l.{time}").between(
+            F.col(f"r.{time}") - F.expr(f"INTERVAL {within}"), F.col(f"r.{time}") + F.expr(f"INTERVAL {within}")
+        )
+    return lhs.join(rhs, cond, "inner")
+
+
 def territory_region_join(territory: DataFrame, region: DataFrame) -> DataFrame:
     """Inner join on equal, non-NULL region id; every record counts."""
-    t = territory.filter(F.col("regionid").isNotNull()).alias("t")
-    r = region.filter(F.col("regionid").isNotNull()).alias("r")
-    return t.join(r, F.col("t.regionid") == F.col("r.regionid"), "inner").select(
-        "t.territoryid", "t.territorydescription", "t.regionid", "r.regiondescription"
+    return stream_stream_join(territory, region, "regionid").select(
+        "l.territoryid", "l.territorydescription", "l.regionid", "r.regiondescription"
     )
 
 
@@ -46,15 +73,8 @@ def bounded_territory_region_join(
     """The join with watermarks (``delay``) on record time and a time bound:
     a territory pairs with a region record published at most ``within``
     before or after it. State older than the bound plus delay is dropped."""
-    t = territory.filter(F.col("regionid").isNotNull()).withWatermark("timestamp", delay).alias("t")
-    r = region.filter(F.col("regionid").isNotNull()).withWatermark("timestamp", delay).alias("r")
-    cond = (
-        (F.col("t.regionid") == F.col("r.regionid"))
-        & (F.col("t.timestamp") >= F.col("r.timestamp") - F.expr(f"INTERVAL {within}"))
-        & (F.col("t.timestamp") <= F.col("r.timestamp") + F.expr(f"INTERVAL {within}"))
-    )
-    return t.join(r, cond, "inner").select(
-        "t.territoryid", "t.territorydescription", "t.regionid", "r.regiondescription"
+    return stream_stream_join(territory, region, "regionid", delay=delay, within=within).select(
+        "l.territoryid", "l.territorydescription", "l.regionid", "r.regiondescription"
     )
 
 
