@@ -4,9 +4,9 @@ A topic record has the columns of a Kafka source (``key, value, topic,
 partition, offset, timestamp, timestamptype``). ``value`` is UTF-8 JSON
 ``{"schema": {...}, "payload": {...}}``; only ``payload`` carries data.
 
-The same decoding serves batch and streaming input: it is one projection
-with ``from_json``, so it runs inside whole-stage code generation and, when
-a query needs only some payload fields, Catalyst prunes the JSON schema.
+The same decoding serves batch and streaming input. It uses only built-in
+expressions (``from_json``, ``try_to_timestamp``), parses each value once,
+and yields NULL fields for damaged records instead of failing the job.
 """
 
 from __future__ import annotations
