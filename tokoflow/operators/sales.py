@@ -41,7 +41,9 @@ def latest_sale_versions(decoded: DataFrame) -> DataFrame:
 
     Two aggregations: copies of one record (same partition and offset) are
     first reduced to one row, then each id keeps its latest record and
-    counts what is left.
+    counts what is left. Both combine map-side, so a heavily repeated id is
+    never gathered in one task; the alternatives either parse every value
+    twice (a separate count joined back) or shuffle an id's records whole.
     """
     records = decoded.filter(F.col("id").isNotNull())
     fields = [c for c in SALE_FIELDS if c != "id"]
