@@ -84,7 +84,8 @@ def merge_facts(target: DataFrame, source: DataFrame) -> DataFrame:
     Every target row of an id present in ``source`` is replaced (repeats and
     promotion rows included); other target rows stay as they are. A left
     anti join on the distinct source ids followed by a union: one shuffle of
-    the target by id, no sort of whole id groups.
+    the target by id, no sort of whole id groups. ``source`` is read twice,
+    so pass a stored (or checkpointed) one.
     """
     source_ids = source.select(F.col("id").alias("_merged_id")).filter(F.col("_merged_id").isNotNull()).distinct()
     kept = target.join(source_ids, F.col("id") == F.col("_merged_id"), "left_anti")

@@ -8,6 +8,8 @@ that appears in a huge number of records never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,32 +80,40 @@ def late_sales_by_day(decoded: DataFrame) -> DataFrame:
     )
 
 
-def reversed_completed_sales(decoded: DataFrame) -> DataFrame:
+def reversal_candidates(decoded: DataFrame) -> DataFrame:
+    """Narrow rows of the records that matter for reversals: completed or
+    payment-rejected records with an id, with their position."""
+    done = is_completed()
+    return decoded.filter(F.col("id").isNotNull() & (done | (F.col("payment_status") == REJECTED))).select(
+        "id", _order().alias("_pos"), done.alias("_done"), "branch_id", "customer_id"
+    )
+
+
+def reversed_completed_sales(
+    decoded: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Sales sent as completed and later sent with the payment rejected.
 
     First the earliest completed record per id (one aggregation); then the
     payment-rejected records after it are matched by id and the earliest one
-    is kept (a join and a second aggregation). Only rejected records take
-    part in the join, so it is small next to the topic.
+    is kept (a join and a second aggregation). Both passes read the narrow
+    candidate rows; ``stage`` (for example ``DataFrame.checkpoint``) stores
+    them once so the topic is not decoded twice.
     """
-    records = decoded.filter(F.col("id").isNotNull()).withColumn("_pos", _order())
-    first_done = (
-        records.filter(is_completed())
-        .groupBy("id")
-        .agg(F.min("_pos").alias("_done"))
-    )
-    rejected = records.filter(F.col("payment_status") == REJECTED).select(
-        "id", "_pos", "branch_id", "customer_id"
-    )
-    after = rejected.join(first_done, "id").filter(F.col("_pos") > F.col("_done"))
+    candidates = reversal_candidates(decoded)
+    if stage is not None:
+        candidates = stage(candidates)
+    first_done = candidates.filter(F.col("_done")).groupBy("id").agg(F.min("_pos").alias("_first_done"))
+    rejected = candidates.filter(~F.col("_done"))
+    after = rejected.join(first_done, "id").filter(F.col("_pos") > F.col("_first_done"))
     return after.groupBy("id").agg(
         F.min_by(F.struct("branch_id", "customer_id", "_pos"), F.col("_pos")).alias("_r"),
-        F.any_value("_done").alias("_done"),
+        F.any_value("_first_done").alias("_first_done"),
     ).select(
         "id",
         F.col("_r.branch_id").alias("branch_id"),
         F.col("_r.customer_id").alias("customer_id"),
-        F.col("_done.timestamp").alias("completed_at"),
+        F.col("_first_done.timestamp").alias("completed_at"),
         F.col("_r._pos.timestamp").alias("rejected_at"),
     )
 

@@ -153,7 +153,10 @@ def merge_into_warehouse(spark: SparkSession, source: RetailSource, root: str) -
     snapshot_dimensions(spark, source, root, names=["product", "promotions"])
     latest = facts.latest_completed_records(source.decoded_sales())
     incoming = facts.price_sales(latest, read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
-    merged = facts.merge_facts(source.warehouse_sales().select(*FACT_COLUMNS), incoming)
+    # Staged once: the merge reads the incoming rows twice (their ids, then
+    # the rows themselves), and the topic should be decoded only once.
+    staged = tables.write_table(incoming, root, WAREHOUSE_LAYER, "incoming_sales")
+    merged = facts.merge_facts(source.warehouse_sales().select(*FACT_COLUMNS), spark.read.parquet(staged))
     return tables.write_table(merged, root, WAREHOUSE_LAYER, "fact_sales")
 
 

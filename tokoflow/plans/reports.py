@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokoflow.operators import facts, finance, ledger, performance, retention, sales, snapshots
 from tokoflow.plans.inputs import RetailSource
+from tokoflow.session import shared_dir
 from tokoflow.schemas import FACT_COLUMNS, TERRITORY_TOPIC, REGION_TOPIC
 from tokoflow.sources.topics import route_messages
 
@@ -44,8 +45,13 @@ def late_sales_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reversed_completed_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales sent as completed and later sent with the payment rejected."""
-    return sales.reversed_completed_sales(RetailSource(spark, root).decoded_sales())
+    """Sales sent as completed and later sent with the payment rejected.
+
+    The narrow candidate rows are checkpointed (to ``spark.checkpoint.dir``)
+    so the topic is decoded once for both passes.
+    """
+    shared_dir(spark)
+    return sales.reversed_completed_sales(RetailSource(spark, root).decoded_sales(), stage=lambda df: df.checkpoint())
 
 
 def order_status_daily_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +126,11 @@ def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_fact_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """The stored fact with each sale's latest completed version merged in."""
+    """The stored fact with each sale's latest completed version merged in.
+
+    As one lazy query the incoming rows are computed twice (for their ids
+    and for the union); ``jobs.merge_fact_into_warehouse`` stages them once.
+    """
     src = RetailSource(spark, root)
     latest = facts.latest_completed_records(src.decoded_sales())
     source = facts.price_sales(latest, src.product, src.promotions)
