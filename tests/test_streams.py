@@ -226,3 +226,18 @@ def test_territory_join_over_many_batches(spark, data_root, tmp_path):
     joined = territory.territory_region_join(territory.territories(stream()), territory.regions(stream()))
     _run(territory.start_join_to_files(joined, f"{tmp_path}/pairs", f"{tmp_path}/ckpt"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/pairs"), root, report_sql.TERRITORY_REGION_STREAM_JOIN_SQL)
+
+
+def test_streams_over_an_empty_topic(spark, data_root, tmp_path):
+    from tokoflow.plans import streams
+    from tokoflow.schemas import RECORD_SCHEMA
+
+    root = str(tmp_path / "empty")
+    src = os.path.join(data_root, "sf0.001")
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/sales_topic.parquet")
+    spark.read.parquet(f"{src}/dimension_topics.parquet").write.parquet(f"{root}/dimension_topics.parquet")
+    for name in ["stream_fact_sales_append", "stream_fact_sales_upsert", "stream_dimension_refresh",
+                 "stream_ledger", "stream_product_totals", "stream_branch_totals", "stream_branch_finance"]:
+        assert getattr(streams, name)(spark, root).count() == 0, name
+    total = streams.stream_finance_total(spark, root).collect()
+    assert [tuple(r) for r in total] == [(None, None, None, None, None, None)]

@@ -9,13 +9,16 @@ to a fresh folder below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tokoflow.plans.inputs import SALES_TOPIC_TABLE, DIMENSION_TOPICS_TABLE, RetailSource
 from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
-from tokoflow.schemas import FACT_COLUMNS
+from tokoflow.schemas import FACT_COLUMNS, RECORD_SCHEMA
 from tokoflow.session import run_dir
-from tokoflow.sources.topics import read_topic_stream
+from tokoflow.sources.topics import path_exists, read_topic_stream
+from tokoflow.operators.ledger import sum_transactions
 from tokoflow.streaming import aggregates, fact_stream, territory
 
 
@@ -44,8 +47,14 @@ class StreamRun:
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
-    def fact(self) -> DataFrame:
-        return fact_stream.fact_stream(self.stream(), self.snapshot("product"), self.snapshot("promotions"))
+    def fact(self, records: DataFrame | None = None) -> DataFrame:
+        """Fact rows of the sales stream (or of ``records``, e.g. none)."""
+        return fact_stream.fact_stream(
+            self.stream() if records is None else records, self.snapshot("product"), self.snapshot("promotions")
+        )
+
+    def no_records(self) -> DataFrame:
+        return self.spark.createDataFrame([], RECORD_SCHEMA)
 
 
 def _run(query) -> None:
@@ -54,13 +63,21 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _drained(spark: SparkSession, path: str, empty: Callable[[], DataFrame]) -> DataFrame:
+    """The sink table, or, when the stream had no micro-batch at all (an
+    empty topic), the same result computed over no records."""
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return empty()
+
+
 def stream_fact_sales_append(spark: SparkSession, root: str) -> DataFrame:
     """Completed sales streamed, priced and appended to the fact table."""
     run = StreamRun(spark, root, "stream_fact_sales_append")
     _run(fact_stream.start_fact_append(
         run.stream(), run.snapshot("product"), run.snapshot("promotions"), run.path("fact"), run.path("checkpoint")
     ))
-    return spark.read.parquet(run.path("fact"))
+    return _drained(spark, run.path("fact"), lambda: run.fact(run.no_records()))
 
 
 def stream_fact_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +87,8 @@ def stream_fact_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
         run.stream(), run.lookup("product"), run.lookup("promotions"),
         run.path("fact"), run.path("checkpoint"), run.path("staging"),
     ))
+    if not path_exists(spark, run.path("fact")):
+        return run.fact(run.no_records())
     return fact_stream.read_upserted_fact(spark, run.path("fact"))
 
 
@@ -87,6 +106,8 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
         run.stream(), run.lookup("product"), run.lookup("promotions"), run.path("fact"), run.path("checkpoint"),
         before_batch=refresher,
     ))
+    if not path_exists(spark, run.path("fact")):
+        return run.fact(run.no_records())
     return spark.read.parquet(run.path("fact")).select(*FACT_COLUMNS)
 
 
@@ -94,27 +115,29 @@ def stream_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Ledger legs of the live fact stream, appended to a file table."""
     run = StreamRun(spark, root, "stream_ledger")
     _run(aggregates.start_ledger_stream(run.fact(), run.path("ledger"), run.path("checkpoint")))
-    return spark.read.parquet(run.path("ledger"))
+    return _drained(spark, run.path("ledger"), lambda: sum_transactions(run.fact(run.no_records())))
 
 
 def stream_product_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units per product over the live fact stream."""
     run = StreamRun(spark, root, "stream_product_totals")
+    finish = aggregates.name_products(run.lookup("product"))
     _run(aggregates.start_complete_totals(
-        aggregates.product_totals(run.fact()), run.path("totals"), run.path("checkpoint"),
-        finish=aggregates.name_products(run.lookup("product")),
+        aggregates.product_totals(run.fact()), run.path("totals"), run.path("checkpoint"), finish=finish,
     ))
-    return spark.read.parquet(run.path("totals"))
+    return _drained(spark, run.path("totals"),
+                    lambda: finish(aggregates.product_totals(run.fact(run.no_records()))))
 
 
 def stream_branch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units and net amount per branch over the live fact stream."""
     run = StreamRun(spark, root, "stream_branch_totals", snapshots=("product", "promotions", "branch"))
+    finish = aggregates.name_branches(run.lookup("branch"))
     _run(aggregates.start_complete_totals(
-        aggregates.branch_totals(run.fact()), run.path("totals"), run.path("checkpoint"),
-        finish=aggregates.name_branches(run.lookup("branch")),
+        aggregates.branch_totals(run.fact()), run.path("totals"), run.path("checkpoint"), finish=finish,
     ))
-    return spark.read.parquet(run.path("totals"))
+    return _drained(spark, run.path("totals"),
+                    lambda: finish(aggregates.branch_totals(run.fact(run.no_records()))))
 
 
 def stream_finance_total(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +146,8 @@ def stream_finance_total(spark: SparkSession, root: str) -> DataFrame:
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(run.fact(), run.snapshot("product")), run.path("totals"), run.path("checkpoint")
     ))
-    return spark.read.parquet(run.path("totals"))
+    return _drained(spark, run.path("totals"),
+                    lambda: aggregates.finance_totals(run.fact(run.no_records()), run.snapshot("product")))
 
 
 def stream_branch_finance(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +157,8 @@ def stream_branch_finance(spark: SparkSession, root: str) -> DataFrame:
         aggregates.finance_totals(run.fact(), run.snapshot("product"), run.snapshot("branch")),
         run.path("totals"), run.path("checkpoint"),
     ))
-    return spark.read.parquet(run.path("totals"))
+    return _drained(spark, run.path("totals"), lambda: aggregates.finance_totals(
+        run.fact(run.no_records()), run.snapshot("product"), run.snapshot("branch")))
 
 
 def territory_region_stream_join(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +168,8 @@ def territory_region_stream_join(spark: SparkSession, root: str) -> DataFrame:
         territory.territories(run.stream(DIMENSION_TOPICS_TABLE)), territory.regions(run.stream(DIMENSION_TOPICS_TABLE))
     )
     _run(territory.start_join_to_files(joined, run.path("pairs"), run.path("checkpoint")))
-    return spark.read.parquet(run.path("pairs"))
+    return _drained(spark, run.path("pairs"), lambda: territory.territory_region_join(
+        territory.territories(run.no_records()), territory.regions(run.no_records())))
 
 
 def territory_region_stream_join_bounded(spark: SparkSession, root: str) -> DataFrame:
@@ -153,6 +179,7 @@ def territory_region_stream_join_bounded(spark: SparkSession, root: str) -> Data
         territory.territories(run.stream(DIMENSION_TOPICS_TABLE)), territory.regions(run.stream(DIMENSION_TOPICS_TABLE))
     )
     _run(territory.start_join_to_files(joined, run.path("pairs"), run.path("checkpoint")))
-    return spark.read.parquet(run.path("pairs"))
+    return _drained(spark, run.path("pairs"), lambda: territory.territory_region_join(
+        territory.territories(run.no_records()), territory.regions(run.no_records())))
 
 
