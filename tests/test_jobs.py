@@ -103,3 +103,21 @@ def test_reports_from_shared_base_equal_reports_from_fact(spark, data_root, vari
     want = normalize(direct.collect())
     assert normalize(via_base.collect()) == want
     assert normalize(per_row.collect()) == want
+
+
+def test_batch_queries_over_empty_inputs(spark, tmp_path):
+    import inspect
+
+    from tokoflow.plans.inputs import INPUT_SCHEMAS
+
+    root = str(tmp_path / "empty")
+    for name, schema in INPUT_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    for name, fn in inspect.getmembers(reports, inspect.isfunction):
+        if fn.__module__ != reports.__name__ or name.startswith("_"):
+            continue
+        rows = fn(spark, root).collect()
+        if name == "finance_performance":
+            assert [tuple(r) for r in rows] == [(None, None, None, None, None, None)]
+        else:
+            assert rows == [], name
