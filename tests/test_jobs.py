@@ -121,3 +121,18 @@ def test_batch_queries_over_empty_inputs(spark, tmp_path):
             assert [tuple(r) for r in rows] == [(None, None, None, None, None, None)]
         else:
             assert rows == [], name
+
+
+def test_quarantine_and_valid_records_partition_the_topic(spark, data_root):
+    from tokoflow.operators import facts, sales
+
+    root = os.path.join(data_root, "odd")
+    src = RetailSource(spark, root)
+    store = tempfile.mkdtemp(prefix="tokoflow-valid-")
+    fact = spark.read.parquet(refresh.build_fact_table(spark, src, store, valid_only=True))
+    quarantined = spark.read.parquet(f"{store}/warehouse/quarantined_sales")
+    valid = sales.valid_records(src.decoded_sales())
+    assert quarantined.count() + valid.count() == src.sales_topic().count()
+    expected = facts.fact_sales(valid, src.product, src.promotions)
+    assert normalize(fact.collect()) == normalize(expected.collect())
+    assert fact.filter("id IS NULL OR product_id IS NULL OR order_date IS NULL").count() == 0

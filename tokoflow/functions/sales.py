@@ -80,8 +80,3 @@ def margin_value(price: Column, profit: Column, quantity: Column) -> Column:
     return _hundredths(
         price.cast("decimal(20,0)") * profit.cast("decimal(10,0)") * quantity.cast("decimal(10,0)")
     )
-
-
-def to_cents(value: Column) -> Column:
-    """A whole-unit amount as an exact DECIMAL, for summing with the above."""
-    return value.cast(CENTS)

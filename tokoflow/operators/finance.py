@@ -54,7 +54,7 @@ def measure_columns(fact: DataFrame) -> list[Column]:
     """Per-row contributions of a fact row (which must carry ``profit``)."""
     return [
         F.col("quantity").cast("long").alias("_units"),
-        (F.col("quantity").cast("long") * F.col("price").cast("long")).alias("_gmv"),
+        (R.gross_value(F.col("price"), F.col("quantity"))).alias("_gmv"),
         _sum_or_null(delivery_expense(), discount_expense()).alias("_outcome"),
         F.when(F.col("id").isNotNull(), income_amount()).alias("_revenue"),
         R.margin_value(F.col("price"), F.col("profit"), F.col("quantity")).alias("_gross"),
@@ -76,7 +76,7 @@ _FROM_BASE: dict[str, Callable[[], Column]] = {
 def _part_sums() -> list[Column]:
     return [
         F.sum(F.col("quantity").cast("long")).alias("_units"),
-        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("_gmv"),
+        F.sum(R.gross_value(F.col("price"), F.col("quantity"))).alias("_gmv"),
         F.sum(_sum_or_null(delivery_expense(), discount_expense())).alias("_outcome"),
         F.sum(F.when(F.col("id").isNotNull(), income_amount())).alias("_revenue"),
     ]

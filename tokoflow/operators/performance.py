@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokoflow.functions.periods import day_bucket, month_bucket
-from tokoflow.functions.sales import discount_value
+from tokoflow.functions.sales import discount_value, gross_value
 from tokoflow.operators.ledger import delivery_expense, discount_expense
 
 
@@ -55,7 +55,7 @@ def category_monthly_sales(fact: DataFrame) -> DataFrame:
     """Units, list-price sales and net amount per stored category and month."""
     return fact.groupBy("product_category", month_bucket("order_date").alias("month")).agg(
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("gmv"),
+        F.sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
         F.sum("amount").alias("amount"),
     )
 
@@ -76,7 +76,7 @@ def promotion_performance(fact: DataFrame) -> DataFrame:
     grouped = promoted.groupBy(day_bucket("order_date").alias("day"), "disc_name", "disc").agg(
         F.count_distinct("id").alias("sales"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("gmv"),
+        F.sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
         F.sum(discount_value(F.col("price"), F.col("quantity"), F.col("disc"))).alias("_discount"),
         F.sum("amount").alias("amount"),
     )
@@ -139,7 +139,7 @@ def channel_monthly_sales(fact: DataFrame) -> DataFrame:
     grouped = fact.groupBy(month_bucket("order_date").alias("month"), channel.alias("channel")).agg(
         F.count_distinct("id").alias("sales"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(F.col("quantity").cast("long") * F.col("price").cast("long")).alias("gmv"),
+        F.sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
         F.sum("amount").alias("amount"),
         F.sum(delivery_expense()).alias("_delivery"),
         F.sum(discount_expense()).alias("_discount"),

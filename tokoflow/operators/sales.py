@@ -180,9 +180,9 @@ def quarantine_bad_sales_messages(sales_topic: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
-def valid_sales_records(sales_topic: DataFrame) -> DataFrame:
-    """The complement of the quarantine: records that can become sales."""
-    decoded = decode_sales(sales_topic)
+def valid_records(decoded: DataFrame) -> DataFrame:
+    """The complement of the quarantine: decoded records that can become
+    sales (every required field present)."""
     ok = F.lit(True)
     for name in REQUIRED_SALE_FIELDS:
         ok = ok & F.col(name).isNotNull()

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokoflow.operators import facts, finance, performance, retention, snapshots
+from tokoflow.operators import facts, finance, performance, retention, sales, snapshots
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.plans.inputs import RetailSource
 from tokoflow import schemas as S
@@ -135,14 +135,25 @@ def refresh_marts(
     return written
 
 
-def build_fact_table(spark: SparkSession, source: RetailSource, root: str) -> str:
+def quarantine_sales(spark: SparkSession, source: RetailSource, root: str) -> str:
+    """Store the sales records that can't become sales, with their reason,
+    as their own table. Returns its path."""
+    return tables.write_table(sales.quarantine_bad_sales_messages(source.sales_topic()), root, WAREHOUSE_LAYER,
+                              "quarantined_sales")
+
+
+def build_fact_table(spark: SparkSession, source: RetailSource, root: str, valid_only: bool = False) -> str:
     """Batch build of the fact table: store the product and promotion
     snapshots, then price every completed record of the sales topic against
-    the stored snapshots and write the fact. Returns its path."""
+    the stored snapshots and write the fact. With ``valid_only`` the
+    damaged records are first set aside by ``quarantine_sales`` and only
+    records that can become sales are priced. Returns its path."""
     snapshot_dimensions(spark, source, root, names=["product", "promotions"])
-    fact = facts.fact_sales(
-        source.decoded_sales(), read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions")
-    )
+    records = source.decoded_sales()
+    if valid_only:
+        quarantine_sales(spark, source, root)
+        records = sales.valid_records(records)
+    fact = facts.fact_sales(records, read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
     return tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_sales")
 
 

@@ -6,7 +6,6 @@ pins the session time zone to UTC before it plans anything.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -109,12 +108,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tokoflow/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local tools."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
