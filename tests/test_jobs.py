@@ -46,7 +46,6 @@ def test_stored_mart_equals_query(spark, refreshed, name):
 def test_snapshots_stored(spark, refreshed):
     root, store, _, _ = refreshed
     for name, query in [("product", reports.product_snapshot), ("branch", reports.branch_snapshot),
-                        ("promotions", reports.promotion_snapshot), ("customers", reports.customer_snapshot),
                         ("employee", reports.employee_snapshot)]:
         stored = read_table(spark, store, DIMENSION_LAYER, name)
         assert normalize(stored.collect()) == normalize(query(spark, root).collect())

@@ -103,7 +103,8 @@ def refresh_marts(
 ) -> dict[str, str]:
     """Rebuild the ledger, staff list and twelve reports and store each.
 
-    The dimension snapshots are refreshed and the fact (``fact`` or the
+    The snapshots the marts use (product, branch, employee) are refreshed
+    and the fact (``fact`` or the
     source's stored fact table) is written once as this refresh's snapshot,
     with one shared finance base (sums per product, branch, day and week)
     from which all eight finance reports are cut; every output is then
@@ -112,7 +113,7 @@ def refresh_marts(
     exported from the written copy so nothing is computed twice. The first
     failure stops the refresh.
     """
-    snapshot_dimensions(spark, source, root)
+    snapshot_dimensions(spark, source, root, names=["product", "branch", "employee"])
     fact_path = tables.write_table(
         fact if fact is not None else source.warehouse_sales(), root, WAREHOUSE_LAYER, "fact_sales"
     )
