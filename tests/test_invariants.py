@@ -51,7 +51,7 @@ def test_week_bucket_matches_python(spark, times):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 10**9)), st.one_of(st.none(), st.integers(0, 250)),
-                          st.one_of(st.none(), st.integers(0, 100))), min_size=1, max_size=40))
+                          st.one_of(st.none(), st.integers(0, 150))), min_size=1, max_size=40))
 def test_amounts_match_integer_arithmetic(spark, rows):
     from pyspark.sql import functions as F
 
@@ -65,6 +65,9 @@ def test_amounts_match_integer_arithmetic(spark, rows):
             assert r.net is None
             continue
         gross = price * qty
-        assert r.net == (gross if disc is None else gross * (100 - disc) // 100)
+        # Truncated toward zero, also when a discount over 100% makes it negative.
+        scaled = gross * (100 - disc) if disc is not None else None
+        expected = gross if disc is None else (abs(scaled) // 100) * (1 if scaled >= 0 else -1)
+        assert r.net == expected
         if disc is not None:
             assert r.discount == decimal.Decimal(gross * disc) / 100
