@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokoflow import schemas as S
 from tokoflow.functions.sales import REJECTED, is_completed
 from tokoflow.operators.snapshots import VERSION_ORDER
-from tokoflow.sources.topics import POSITION, decode_topic, envelope, parse_once, payload_columns, value_text
+from tokoflow.sources.topics import POSITION, decode_topic, envelope, parse_once, payload_exprs, value_text
 
 SALE_FIELDS = S.SALES.names
 
@@ -158,13 +158,12 @@ def quarantine_bad_sales_messages(sales_topic: DataFrame) -> DataFrame:
         F.col("key"), F.col("partition"), F.col("offset"), F.col("timestamp"),
         text.alias("_text"), envelope(S.SALES).alias("_env"),
     ])
-    no_payload = F.col("_env").getField("payload").isNull()
-    decoded = parsed.select(
-        "key", "partition", "offset", "timestamp", "_text",
-        no_payload.alias("_no_payload"),
+    decoded = parsed.selectExpr(
+        "key", "`partition`", "`offset`", "`timestamp`", "_text",
+        "_env.payload IS NULL AS _no_payload",
         # Only records without a payload need the (second) object test.
-        F.when(no_payload, F.json_object_keys("_text").isNull()).alias("_not_object"),
-        *payload_columns(S.SALES, F.col("_env")),
+        "CASE WHEN _env.payload IS NULL THEN json_object_keys(_text) IS NULL END AS _not_object",
+        *payload_exprs(S.SALES),
     )
     missing = F.lit(False)
     for name in REQUIRED_SALE_FIELDS:

@@ -137,26 +137,23 @@ def envelope(payload: Payload, value: str | Column = "value") -> Column:
     return F.from_json(value_text(value), schema)
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Parse a UTC time text; anything else is NULL."""
-    return F.try_to_timestamp(text, F.lit(TIMESTAMP_PATTERN))
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def parse_date(text: Column) -> Column:
-    return F.call_function("try_to_date", text, F.lit(DATE_PATTERN))
-
-
-def payload_columns(payload: Payload, parsed: Column) -> list[Column]:
-    """Typed payload fields out of a parsed envelope column."""
-    cols = []
+def payload_exprs(payload: Payload, parsed: str = "_env") -> list[str]:
+    """SQL expressions of the typed payload fields of a parsed envelope
+    column: plain fields as read, time texts parsed (NULL when they don't
+    parse). Given to ``selectExpr``, the whole projection is one call."""
+    exprs = []
     for name, _, kind in payload.fields:
-        field = parsed.getField("payload").getField(name)
+        field = f"{_quote(parsed)}.payload.{_quote(name)}"
         if kind == "timestamp":
-            field = parse_timestamp(field)
+            field = f"try_to_timestamp({field}, '{TIMESTAMP_PATTERN}')"
         elif kind == "date":
-            field = parse_date(field)
-        cols.append(field.alias(name))
-    return cols
+            field = f"try_to_date({field}, '{DATE_PATTERN}')"
+        exprs.append(f"{field} AS {_quote(name)}")
+    return exprs
 
 
 def parse_once(df: DataFrame, columns: list[Column]) -> DataFrame:
@@ -180,7 +177,7 @@ def decode_topic(raw: DataFrame, payload: Payload, keep: list[str] | None = None
     """
     keep = POSITION if keep is None else keep
     parsed = parse_once(raw, [*[F.col(k) for k in keep], envelope(payload).alias("_env")])
-    return parsed.select(*keep, *payload_columns(payload, F.col("_env")))
+    return parsed.selectExpr(*[_quote(k) for k in keep], *payload_exprs(payload))
 
 
 def route_messages(raw: DataFrame, routes: list[tuple[str, str, str]]) -> DataFrame:
