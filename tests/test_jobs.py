@@ -135,3 +135,12 @@ def test_quarantine_and_valid_records_partition_the_topic(spark, data_root):
     expected = facts.fact_sales(valid, src.product, src.promotions)
     assert normalize(fact.collect()) == normalize(expected.collect())
     assert fact.filter("id IS NULL OR product_id IS NULL OR order_date IS NULL").count() == 0
+
+
+def test_command_line_runs_a_job(spark, data_root, capsys):
+    from tokoflow.__main__ import main
+
+    store = tempfile.mkdtemp(prefix="tokoflow-cli-")
+    assert main(["snapshot", "--input", os.path.join(data_root, "sf0.001"), "--store", store]) == 0
+    printed = capsys.readouterr().out
+    assert "product\t" in printed and os.path.isdir(f"{store}/table/product")
