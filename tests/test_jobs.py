@@ -144,3 +144,16 @@ def test_command_line_runs_a_job(spark, data_root, capsys):
     assert main(["snapshot", "--input", os.path.join(data_root, "sf0.001"), "--store", store]) == 0
     printed = capsys.readouterr().out
     assert "product\t" in printed and os.path.isdir(f"{store}/table/product")
+
+
+def test_command_line_stream_job(spark, data_root):
+    from tests.compare import assert_same_rows
+    from tokoflow.__main__ import main
+    from tokoflow.plans import report_sql
+    from tokoflow.schemas import FACT_COLUMNS
+
+    root = os.path.join(data_root, "sf0.001")
+    store = tempfile.mkdtemp(prefix="tokoflow-cli-stream-")
+    assert main(["stream-fact", "--input", root, "--store", store, "--mode", "upsert"]) == 0
+    stored = spark.read.parquet(f"{store}/warehouse/fact_sales").select(*FACT_COLUMNS)
+    assert_same_rows(stored, root, report_sql.STREAM_FACT_SALES_UPSERT_SQL)

@@ -5,6 +5,8 @@
     python -m tokoflow build-fact --input /data/retail --store /warehouse [--valid-only]
     python -m tokoflow merge-fact --input /data/retail --store /warehouse
     python -m tokoflow decode-sales --input /data/retail --store /warehouse
+    python -m tokoflow stream-fact --input /data/retail --store /warehouse \
+        --sales broker:9092 --format kafka --mode upsert --every "10 seconds"
 
 Each job reads the retail inputs below ``--input`` and writes its tables
 below ``--store`` (``table/``, ``warehouse/`` and ``analytics/`` layers).
@@ -18,7 +20,46 @@ import sys
 
 from tokoflow.plans import refresh
 from tokoflow.plans.inputs import RetailSource
+from tokoflow.schemas import SALES_TOPIC
 from tokoflow.session import build_session
+from tokoflow.sources.tables import WAREHOUSE_LAYER, table_path
+from tokoflow.sources.topics import read_topic_stream
+from tokoflow.streaming import fact_stream
+
+
+def stream_fact(spark, src: RetailSource, store: str, args) -> dict[str, str]:
+    """Run the fact stream: sales from Kafka (or a folder of record files),
+    lookups from the stored snapshots, refreshed every ``--refresh`` seconds;
+    ``--every`` sets a processing-time trigger, otherwise everything
+    available is processed and the job stops."""
+    topics = None if args.format != "kafka" else SALES_TOPIC
+    sales = read_topic_stream(spark, args.sales or src.path("sales_topic"), topics, fmt=args.format)
+    refresher = fact_stream.SnapshotRefresher(
+        lambda: refresh.snapshot_dimensions(spark, src, store, names=["product", "promotions"]),
+        max_age=args.refresh,
+    )
+    refresher()
+    target = table_path(store, WAREHOUSE_LAYER, "fact_sales")
+    checkpoint = f"{store}/_checkpoints/fact_sales_{args.mode}"
+    trigger = {"processingTime": args.every} if args.every else None
+
+    def product():
+        return refresh.read_snapshot(spark, store, "product")
+
+    def promotions():
+        return refresh.read_snapshot(spark, store, "promotions")
+
+    if args.mode == "upsert":
+        query = fact_stream.start_fact_upsert(sales, product, promotions, target, checkpoint,
+                                              f"{store}/_staging/fact_sales", trigger=trigger, before_batch=refresher)
+    else:
+        query = fact_stream.start_fact_append_refreshing(sales, product, promotions, target, checkpoint,
+                                                         trigger=trigger, before_batch=refresher)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return {"fact_sales": target}
+
 
 JOBS = {
     "refresh-marts": lambda spark, src, store, args: refresh.refresh_marts(spark, src, store),
@@ -26,6 +67,7 @@ JOBS = {
     "build-fact": lambda spark, src, store, args: refresh.build_fact_table(spark, src, store, args.valid_only),
     "merge-fact": lambda spark, src, store, args: refresh.merge_into_warehouse(spark, src, store),
     "decode-sales": lambda spark, src, store, args: refresh.store_decoded_sales(spark, src, store),
+    "stream-fact": stream_fact,
 }
 
 
@@ -37,6 +79,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: as submitted)")
     parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")
     parser.add_argument("--valid-only", action="store_true", help="build-fact: set damaged records aside first")
+    parser.add_argument("--sales", default=None, help="stream-fact: Kafka servers or a folder of sales records")
+    parser.add_argument("--format", default="parquet", help="stream-fact: kafka, or the records' file format")
+    parser.add_argument("--mode", choices=["append", "upsert"], default="upsert", help="stream-fact: sink mode")
+    parser.add_argument("--every", default=None, help="stream-fact: trigger interval, e.g. '10 seconds'")
+    parser.add_argument("--refresh", type=float, default=300.0, help="stream-fact: snapshot age limit, seconds")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master, app_name=f"tokoflow-{args.job}", cluster=args.cluster)
     result = JOBS[args.job](spark, RetailSource(spark, args.input), args.store, args)
