@@ -2,18 +2,24 @@
 
 The manifest is a small text file of ``topic,file`` lines. Each file is read
 by Spark with a header row and inferred column types; a file that is
-missing, empty or has no data rows is skipped. Loaded tables can then be
+missing, unreadable, empty or has no data rows is skipped (and logged). Loaded tables can then be
 published to their topics as keyed envelopes.
 """
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tokoflow.sources.envelopes import to_envelopes, write_envelopes
 from tokoflow.sources.topics import path_exists
 
 
+log = logging.getLogger(__name__)
+
+
 def read_manifest(spark: SparkSession, manifest: str) -> list[tuple[str, str]]:
     """The ``(topic, file)`` pairs of a manifest (a short list of names)."""
     pairs = []
@@ -32,9 +38,16 @@ def read_csv_exports(spark: SparkSession, manifest: str, base: str | None = None
     for topic, path in read_manifest(spark, manifest):
         full = path if (base is None or "://" in path or path.startswith("/")) else f"{base.rstrip('/')}/{path}"
         if not path_exists(spark, full):
+            log.warning("skipping %s: %s does not exist", topic, full)
+            continue
+        try:
+            df = spark.read.csv(full, header=True, inferSchema=True)
+            empty = not df.columns or df.isEmpty()
+        except PySparkException as exc:
+            log.warning("skipping %s: %s is unreadable (%s)", topic, full, exc)
             continue
-        df = spark.read.csv(full, header=True, inferSchema=True)
-        if not df.columns or df.isEmpty():
+        if empty:
+            log.warning("skipping %s: %s has no rows", topic, full)
             continue
         loaded[topic] = df
     return loaded
