@@ -207,13 +207,15 @@ def sales_message_quality(sales_topic: DataFrame) -> DataFrame:
     )
     flags = flags.withColumn("_null_id", ~F.col("_null") & ~F.col("_unreadable") & F.col("_id").isNull())
     flags = flags.withColumn("_decoded", F.col("_id").isNotNull() & ~F.col("_unreadable"))
+    # Copies are identical, so max() of a flag is the record's flag; fixed-width
+    # buffers keep this a hash aggregation.
     per_record = flags.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.any_value(F.struct("_null", "_unreadable", "_null_id", "_decoded", "_id")).alias("_f"),
+        *[F.max(c).alias(c) for c in ("_null", "_unreadable", "_null_id", "_decoded", "_id")],
     )
 
     def copies_if(flag: str) -> Column:
-        return F.sum(F.when(F.col("_f").getField(flag), F.col("_copies")).otherwise(0))
+        return F.sum(F.when(F.col(flag), F.col("_copies")).otherwise(0))
 
     return per_record.groupBy("topic", "partition").agg(
         F.sum("_copies").alias("records"),
@@ -222,7 +224,7 @@ def sales_message_quality(sales_topic: DataFrame) -> DataFrame:
         copies_if("_unreadable").alias("unreadable"),
         copies_if("_null_id").alias("null_ids"),
         copies_if("_decoded").alias("decoded"),
-        F.count_distinct(F.when(F.col("_f._decoded"), F.col("_f._id"))).alias("distinct_sales"),
+        F.count_distinct(F.when(F.col("_decoded"), F.col("_id"))).alias("distinct_sales"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
     )
