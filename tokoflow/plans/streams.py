@@ -17,6 +17,7 @@ from tokoflow.plans.inputs import SALES_TOPIC_TABLE, DIMENSION_TOPICS_TABLE, Ret
 from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
 from tokoflow.schemas import FACT_COLUMNS, RECORD_SCHEMA
 from tokoflow.session import run_dir
+from tokoflow.sources import jdbc
 from tokoflow.sources.topics import path_exists, read_topic_stream
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.streaming import aggregates, fact_stream, territory
@@ -183,3 +184,15 @@ def territory_region_stream_join_bounded(spark: SparkSession, root: str) -> Data
         territory.territories(run.no_records()), territory.regions(run.no_records())))
 
 
+
+
+def territory_region_stream_to_jdbc(spark: SparkSession, root: str, url: str, table: str = "territory_region",
+                                    properties: dict[str, str] | None = None) -> None:
+    """The territory-region stream join appended, micro-batch by
+    micro-batch, to a database table (created when absent). Delivery is at
+    least once: a batch replayed after a restart is appended again."""
+    run = StreamRun(spark, root, "territory_region_stream_to_jdbc", snapshots=())
+    joined = territory.territory_region_join(
+        territory.territories(run.stream(DIMENSION_TOPICS_TABLE)), territory.regions(run.stream(DIMENSION_TOPICS_TABLE))
+    )
+    _run(jdbc.start_stream_to_jdbc(joined, url, table, run.path("checkpoint"), properties=properties))
