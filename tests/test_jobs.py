@@ -157,3 +157,13 @@ def test_command_line_stream_job(spark, data_root):
     assert main(["stream-fact", "--input", root, "--store", store, "--mode", "upsert"]) == 0
     stored = spark.read.parquet(f"{store}/warehouse/fact_sales").select(*FACT_COLUMNS)
     assert_same_rows(stored, root, report_sql.STREAM_FACT_SALES_UPSERT_SQL)
+
+
+def test_refresh_without_fact_copy_gives_the_same_marts(spark, data_root, refreshed):
+    root, _, written, _ = refreshed
+    store = tempfile.mkdtemp(prefix="tokoflow-pinned-")
+    pinned = refresh.refresh_marts(spark, RetailSource(spark, root), store, copy_fact=False)
+    assert not os.path.exists(f"{store}/warehouse/fact_sales")
+    for name in MART_QUERIES:
+        assert normalize(spark.read.parquet(pinned[name]).collect()) == normalize(
+            spark.read.parquet(written[name]).collect()), name

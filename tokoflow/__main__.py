@@ -62,7 +62,8 @@ def stream_fact(spark, src: RetailSource, store: str, args) -> dict[str, str]:
 
 
 JOBS = {
-    "refresh-marts": lambda spark, src, store, args: refresh.refresh_marts(spark, src, store),
+    "refresh-marts": lambda spark, src, store, args: refresh.refresh_marts(
+        spark, src, store, copy_fact=not args.append_only_fact),
     "snapshot": lambda spark, src, store, args: refresh.snapshot_dimensions(spark, src, store),
     "build-fact": lambda spark, src, store, args: refresh.build_fact_table(spark, src, store, args.valid_only),
     "merge-fact": lambda spark, src, store, args: refresh.merge_into_warehouse(spark, src, store),
@@ -79,6 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: as submitted)")
     parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")
     parser.add_argument("--valid-only", action="store_true", help="build-fact: set damaged records aside first")
+    parser.add_argument("--append-only-fact", action="store_true",
+                        help="refresh-marts: pin the fact's file listing instead of copying it")
     parser.add_argument("--sales", default=None, help="stream-fact: Kafka servers or a folder of sales records")
     parser.add_argument("--format", default="parquet", help="stream-fact: kafka, or the records' file format")
     parser.add_argument("--mode", choices=["append", "upsert"], default="upsert", help="stream-fact: sink mode")

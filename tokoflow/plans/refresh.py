@@ -100,6 +100,7 @@ def refresh_marts(
     root: str,
     export: Callable[[DataFrame, str], None] | None = None,
     fact: DataFrame | None = None,
+    copy_fact: bool = True,
 ) -> dict[str, str]:
     """Rebuild the ledger, staff list and twelve reports and store each.
 
@@ -112,12 +113,20 @@ def refresh_marts(
     table store, and, when ``export`` is given (for example a JDBC writer),
     exported from the written copy so nothing is computed twice. The first
     failure stops the refresh.
+
+    ``copy_fact=False`` skips the fact copy: one DataFrame, whose file
+    listing is taken once, feeds every output, which pins the same files for
+    the whole refresh. That is safe for an append-only fact (files are only
+    added) and avoids copying a very large table on every refresh; a fact
+    whose files are rewritten in place needs the copy (or a versioned table
+    format).
     """
     snapshot_dimensions(spark, source, root, names=["product", "branch", "employee"])
-    fact_path = tables.write_table(
-        fact if fact is not None else source.warehouse_sales(), root, WAREHOUSE_LAYER, "fact_sales"
-    )
-    stored_fact = spark.read.parquet(fact_path)
+    fact = fact if fact is not None else source.warehouse_sales()
+    if copy_fact:
+        stored_fact = spark.read.parquet(tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_sales"))
+    else:
+        stored_fact = fact
     base_path = tables.write_table(finance.finance_base(stored_fact), root, WAREHOUSE_LAYER, "finance_base")
     builders = mart_builders(
         stored_fact,
