@@ -64,14 +64,16 @@ def fact_sales(decoded: DataFrame, product: DataFrame, promotions: DataFrame) ->
     return price_sales(completed_sales(decoded), product, promotions)
 
 
-def latest_completed_records(decoded: DataFrame) -> DataFrame:
-    """Per sale id, its completed record with the greatest record order.
+def latest_completed_records(decoded: DataFrame, with_position: bool = False) -> DataFrame:
+    """Per sale id, its completed record with the greatest record order
+    (and, with ``with_position``, that record's timestamp, partition and
+    offset).
 
     Later non-completed records are ignored, so a sale that fails after
     completing keeps its completed version.
     """
     kept = decoded.filter(F.col("id").isNotNull() & is_completed())
-    fields = [c for c in SALE_FIELDS if c != "id"]
+    fields = [c for c in SALE_FIELDS if c != "id"] + (VERSION_ORDER if with_position else [])
     latest = kept.groupBy("id").agg(
         F.max_by(F.struct(*fields), F.struct(*VERSION_ORDER)).alias("_l")
     )

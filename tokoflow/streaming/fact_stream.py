@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokoflow import schemas as S
-from tokoflow.functions.sales import is_completed
-from tokoflow.operators.facts import fact_sales, price_sales
+from tokoflow.operators.facts import fact_sales, latest_completed_records, price_sales
 from tokoflow.operators.sales import SALE_FIELDS, decode_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
 from tokoflow.sources.tables import remove_own_folder
@@ -134,7 +133,7 @@ class FactUpsert:
         spark = batch.sparkSession
         if self.before_batch is not None:
             self.before_batch()
-        rows = self._with_position(self._latest(batch)).persist()
+        rows = self._with_position(latest_completed_records(batch, with_position=True)).persist()
         try:
             if rows.isEmpty():
                 return
@@ -165,15 +164,6 @@ class FactUpsert:
         finally:
             rows.unpersist()
 
-    @staticmethod
-    def _latest(batch: DataFrame) -> DataFrame:
-        """Each id's latest completed record in the batch."""
-        kept = batch.filter(F.col("id").isNotNull() & is_completed())
-        fields = [c for c in SALE_FIELDS if c != "id"]
-        return kept.groupBy("id").agg(
-            F.max_by(F.struct(*fields, *VERSION_ORDER), F.struct(*VERSION_ORDER)).alias("_l")
-        ).select("id", "_l.*")
-
 
 def start_fact_upsert(
     raw_stream: DataFrame,
