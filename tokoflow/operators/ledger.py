@@ -35,7 +35,7 @@ def income_amount() -> Column:
     """Income of a sale: net amount in store, list price online, else NULL."""
     online = F.col("is_online_transaction")
     return F.when(online == F.lit(False), F.col("amount").cast(R.CENTS)).when(
-        online == F.lit(True), (F.col("price").cast("long") * F.col("quantity").cast("long")).cast(R.CENTS)
+        online == F.lit(True), R.gross_value(F.col("price"), F.col("quantity")).cast(R.CENTS)
     )
 
 
@@ -51,8 +51,8 @@ def discount_expense() -> Column:
     )
 
 
-def ledger_legs(fact: DataFrame) -> Column:
-    """Array of the up-to-three ledger legs of each fact row."""
+def ledger_legs() -> Column:
+    """Array of the up-to-three ledger legs of a fact row."""
     sale_text = F.concat(
         F.lit(R.SALE_TEXT), F.col("product_name"), F.lit(R.SALE_QTY_TEXT), F.col("quantity").cast("string")
     )
@@ -72,7 +72,7 @@ def ledger_legs(fact: DataFrame) -> Column:
 def sum_transactions(fact: DataFrame) -> DataFrame:
     """Ledger rows ``type, sales_id, branch_id, employee_id, description, date,
     amount``. Nothing is summed, despite the name the job has always had."""
-    return fact.select(F.inline(ledger_legs(fact)))
+    return fact.select(F.inline(ledger_legs()))
 
 
 def monthly_expense_breakdown(fact: DataFrame) -> DataFrame:
