@@ -142,3 +142,12 @@ def test_retention(case):
         (dt.datetime(2024, 12, 1), 1, 1, 100.0),
         (dt.datetime(2025, 1, 1), 2, 1, 50.0),
         (dt.datetime(2025, 2, 1), 2, 0, 0.0)]
+
+
+def test_cohort_retention(case):
+    fact, _, _ = case
+    got = rows(retention.customer_cohort_retention(fact), "cohort", "months_since", "customers", "cohort_customers")
+    # Customer 10 buys in December, January and February; 11 first in January; 12 first in February.
+    assert got == [
+        (D(2024, 12, 1), 0, 1, 1), (D(2024, 12, 1), 1, 1, 1), (D(2024, 12, 1), 2, 1, 1),
+        (D(2025, 1, 1), 0, 1, 1), (D(2025, 2, 1), 0, 1, 1)]

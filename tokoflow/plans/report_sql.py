@@ -502,3 +502,13 @@ SELECT e.branch_id, b.name AS branch_name, count(*) AS active_staff, CAST(sum(e.
        avg(e.salary) AS average_salary
 FROM {EMPLOYEE} AS e LEFT JOIN {BRANCH} AS b ON b.id = e.branch_id
 WHERE e.active GROUP BY 1, 2"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH pairs AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+               FROM {FACT} AS f WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+first AS (SELECT customer_id, min(month) AS cohort FROM pairs GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_customers FROM first GROUP BY 1)
+SELECT f.cohort, CAST(date_diff('month', f.cohort, p.month) AS INTEGER) AS months_since, count(*) AS customers,
+       s.cohort_customers, count(*) * 100.0 / s.cohort_customers AS retention_rate_percent
+FROM pairs AS p JOIN first AS f ON f.customer_id = p.customer_id JOIN sizes AS s ON s.cohort = f.cohort
+GROUP BY f.cohort, months_since, s.cohort_customers"""

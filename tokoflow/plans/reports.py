@@ -297,3 +297,8 @@ def branch_staff_summary(spark: SparkSession, root: str) -> DataFrame:
     """Active staff count and salaries per branch."""
     src = RetailSource(spark, root)
     return snapshots.branch_staff_summary(src.employee, src.branch)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-purchase month and months since, customers buying again."""
+    return retention.customer_cohort_retention(RetailSource(spark, root).warehouse_sales())
