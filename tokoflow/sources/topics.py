@@ -25,6 +25,20 @@ DATE_PATTERN = "yyyy-MM-dd"
 POSITION = ["partition", "offset", "timestamp"]
 
 
+def _kafka_options(spark: SparkSession, options: dict[str, str] | None) -> dict[str, str]:
+    """Kafka reader options; unless set, offset ranges are split into at
+    least as many tasks as the cluster has cores, so a topic with few
+    partitions does not leave JSON decoding to a few tasks."""
+    opts = dict(options or {})
+    if "minPartitions" not in opts:
+        try:
+            opts["minPartitions"] = str(spark.sparkContext.defaultParallelism)
+        except Exception:
+            # Sessions without a SparkContext (Spark Connect) keep Kafka's split.
+            pass
+    return opts
+
+
 def read_topic_batch(
     spark: SparkSession,
     source: str,
@@ -43,7 +57,7 @@ def read_topic_batch(
         reader = spark.read.format("kafka").option("kafka.bootstrap.servers", source)
         reader = reader.option("subscribe", ",".join(wanted or []))
         reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
-        df = reader.options(**(options or {})).load()
+        df = reader.options(**_kafka_options(spark, options)).load()
     else:
         df = spark.read.format(fmt).options(**(options or {})).load(source)
         if wanted:
@@ -68,7 +82,7 @@ def read_topic_stream(
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
         reader = reader.option("subscribe", ",".join(wanted or []))
         reader = reader.option("startingOffsets", "earliest")
-        df = reader.options(**(options or {})).load()
+        df = reader.options(**_kafka_options(spark, options)).load()
     else:
         opts = dict(options or {})
         folder = source
