@@ -237,7 +237,36 @@ def test_streams_over_an_empty_topic(spark, data_root, tmp_path):
     spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/sales_topic.parquet")
     spark.read.parquet(f"{src}/dimension_topics.parquet").write.parquet(f"{root}/dimension_topics.parquet")
     for name in ["stream_fact_sales_append", "stream_fact_sales_upsert", "stream_dimension_refresh",
-                 "stream_ledger", "stream_product_totals", "stream_branch_totals", "stream_branch_finance"]:
+                 "stream_ledger", "stream_product_totals", "stream_branch_totals", "stream_branch_finance",
+                 "stream_daily_finance"]:
         assert getattr(streams, name)(spark, root).count() == 0, name
     total = streams.stream_finance_total(spark, root).collect()
     assert [tuple(r) for r in total] == [(None, None, None, None, None, None)]
+
+
+def test_finance_base_stream_over_batches_and_replay(spark, work):
+    from tokoflow.operators import finance
+    from tokoflow.streaming import aggregates
+
+    root, folder, store, files = work
+    run = tempfile.mkdtemp(dir=folder)
+    inbox, base, ckpt = f"{run}/inbox", f"{run}/base", f"{run}/ckpt"
+    _feed(files, inbox)
+    product = read_snapshot(spark, store, "product")
+
+    def start():
+        stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
+        fact = fact_stream.fact_stream(stream, product, read_snapshot(spark, store, "promotions"))
+        return aggregates.start_finance_base_stream(fact, base, ckpt, f"{run}/staging")
+
+    def daily():
+        stored = spark.read.parquet(base)
+        return finance.finance_report(stored, product, grain="day", base=stored)
+
+    _run(start())
+    assert _last_commit(ckpt) == len(files) - 1
+    assert_same_rows(daily(), root, report_sql.STREAM_DAILY_FINANCE_SQL)
+    before = normalize(spark.read.parquet(base).collect())
+    _forget(f"{ckpt}/commits", str(_last_commit(ckpt)))
+    _run(start())
+    assert normalize(spark.read.parquet(base).collect()) == before

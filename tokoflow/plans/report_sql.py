@@ -512,3 +512,4 @@ SELECT f.cohort, CAST(date_diff('month', f.cohort, p.month) AS INTEGER) AS month
        s.cohort_customers, count(*) * 100.0 / s.cohort_customers AS retention_rate_percent
 FROM pairs AS p JOIN first AS f ON f.customer_id = p.customer_id JOIN sizes AS s ON s.cohort = f.cohort
 GROUP BY f.cohort, months_since, s.cohort_customers"""
+STREAM_DAILY_FINANCE_SQL = _finance_sql("date", False, fact=_STREAMED_FACT)

@@ -19,6 +19,7 @@ from tokoflow.schemas import FACT_COLUMNS, RECORD_SCHEMA
 from tokoflow.session import run_dir
 from tokoflow.sources import jdbc
 from tokoflow.sources.topics import path_exists, read_topic_stream
+from tokoflow.operators import finance
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.streaming import aggregates, fact_stream, territory
 
@@ -196,3 +197,17 @@ def territory_region_stream_to_jdbc(spark: SparkSession, root: str, url: str, ta
         territory.territories(run.stream(DIMENSION_TOPICS_TABLE)), territory.regions(run.stream(DIMENSION_TOPICS_TABLE))
     )
     _run(jdbc.start_stream_to_jdbc(joined, url, table, run.path("checkpoint"), properties=properties))
+
+
+def stream_daily_finance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily finance cut from a finance base kept current by a streaming
+    aggregation of the live fact (no full recomputation per refresh)."""
+    run = StreamRun(spark, root, "stream_daily_finance")
+    _run(aggregates.start_finance_base_stream(run.fact(), run.path("base"), run.path("checkpoint"),
+                                              run.path("staging")))
+    product = run.snapshot("product")
+    if not path_exists(spark, run.path("base")):
+        base = finance.finance_base(run.fact(run.no_records()))
+    else:
+        base = spark.read.parquet(run.path("base"))
+    return finance.finance_report(base, product, grain="day", base=base)

@@ -11,6 +11,7 @@ aggregated result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokoflow.operators import finance
 from tokoflow.operators.ledger import sum_transactions
+from tokoflow.sources.tables import remove_own_folder
+from tokoflow.sources.topics import path_exists
 
 
 def _trigger(writer, trigger: dict | None):
@@ -95,3 +98,70 @@ def finance_totals(fact_stream: DataFrame, product: DataFrame, branch: DataFrame
         return finance.finance_report(fact_stream, product, pre_aggregate=False)
     return finance.finance_report(fact_stream, product, branch=branch, by_branch="name", with_units=False,
                                   pre_aggregate=False)
+
+
+BASE_KEYS = finance.BASE_KEYS
+
+
+class BaseMerge:
+    """foreachBatch handler keeping a stored finance base current.
+
+    Each micro-batch of the streaming aggregation (update mode) holds the
+    new running totals of the groups it changed. Stored rows of those groups
+    are replaced in the day partitions the batch touches: the stored rows
+    of those days, minus the changed groups, plus their new totals, staged
+    and swapped in. A replayed batch carries the same totals, so replays
+    change nothing.
+    """
+
+    def __init__(self, target: str, staging: str):
+        self.target = target
+        self.staging = staging
+
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        updated = updated.persist()
+        try:
+            if updated.isEmpty():
+                return
+            days = updated.select("day").distinct()
+            if path_exists(spark, self.target):
+                # NULL days form their own partition, so match days null-safely.
+                stored = spark.read.schema(updated.schema).parquet(self.target)
+                stored = stored.join(days.withColumnRenamed("day", "_d"),
+                                     stored["day"].eqNullSafe(F.col("_d")), "left_semi")
+            else:
+                stored = spark.createDataFrame([], updated.schema)
+            keys = updated.select(*[F.col(k).alias(f"_{k}") for k in BASE_KEYS])
+            same = None
+            for k in BASE_KEYS:
+                cond = F.col(k).eqNullSafe(F.col(f"_{k}"))
+                same = cond if same is None else same & cond
+            kept = stored.join(keys, same, "left_anti")
+            merged = kept.unionByName(updated)
+            stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
+            merged.write.mode("overwrite").partitionBy("day").parquet(stage)
+            (
+                spark.read.schema(updated.schema).parquet(stage)
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day").parquet(self.target)
+            )
+            remove_own_folder(spark, stage)
+        finally:
+            updated.unpersist()
+
+
+def start_finance_base_stream(
+    fact_stream: DataFrame, target: str, checkpoint: str, staging: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Maintain the finance base (sums per product, branch id, order day
+    and week) of a fact stream as a stored table, partitioned by day.
+
+    The running sums live in the stream's state (one row per group, never
+    per sale; RocksDB on a cluster). Every finance report can then be cut
+    from the stored base with ``finance.finance_report(base=...)`` without
+    scanning the fact. No watermark: late sales update their day's groups.
+    """
+    sums = finance.finance_base(fact_stream)
+    writer = sums.writeStream.outputMode("update").foreachBatch(BaseMerge(target, staging))
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
