@@ -140,7 +140,8 @@ class BaseMerge:
             kept = stored.join(keys, same, "left_anti")
             merged = kept.unionByName(updated)
             stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
-            merged.write.mode("overwrite").partitionBy("day").parquet(stage)
+            # One task per day partition, so each day is written as one file.
+            merged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(stage)
             (
                 spark.read.schema(updated.schema).parquet(stage)
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -151,7 +151,8 @@ class FactUpsert:
                 .drop("_best", "_stored")
             )
             stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
-            merged.write.mode("overwrite").partitionBy(RANGE_COLUMN).parquet(stage)
+            # One task per id range, so each range is written as one file.
+            merged.repartition(RANGE_COLUMN).write.mode("overwrite").partitionBy(RANGE_COLUMN).parquet(stage)
             (
                 spark.read.schema(rows.schema).parquet(stage)
                 .write.mode("overwrite")
