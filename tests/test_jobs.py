@@ -167,3 +167,26 @@ def test_refresh_without_fact_copy_gives_the_same_marts(spark, data_root, refres
     for name in MART_QUERIES:
         assert normalize(spark.read.parquet(pinned[name]).collect()) == normalize(
             spark.read.parquet(written[name]).collect()), name
+
+
+def test_refresh_from_a_streamed_finance_base(spark, data_root):
+    from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
+    from tokoflow.sources.topics import read_topic_stream
+    from tokoflow.streaming import aggregates, fact_stream
+
+    root = os.path.join(data_root, "sf0.001")
+    src = RetailSource(spark, root)
+    work = tempfile.mkdtemp(prefix="tokoflow-livebase-")
+    snapshot_dimensions(spark, src, work, names=["product", "promotions"])
+    fact = fact_stream.fact_stream(read_topic_stream(spark, src.path("sales_topic")),
+                                   read_snapshot(spark, work, "product"), read_snapshot(spark, work, "promotions"))
+    q = aggregates.start_finance_base_stream(fact, f"{work}/base", f"{work}/ckpt", f"{work}/staging")
+    q.awaitTermination()
+    streamed_fact = reports.build_fact_sales(spark, root)
+    live = refresh.refresh_marts(spark, src, tempfile.mkdtemp(prefix="tokoflow-live-"), fact=streamed_fact,
+                                 finance_base_path=f"{work}/base")
+    full = refresh.refresh_marts(spark, src, tempfile.mkdtemp(prefix="tokoflow-full-"), fact=streamed_fact)
+    for name in ["finance_performance", "daily_finance_performance", "weekly_finance_performance",
+                 "branch_monthly_finance_performance", "branch_finance_performance"]:
+        assert normalize(spark.read.parquet(live[name]).collect()) == normalize(
+            spark.read.parquet(full[name]).collect()), name

@@ -101,6 +101,7 @@ def refresh_marts(
     export: Callable[[DataFrame, str], None] | None = None,
     fact: DataFrame | None = None,
     copy_fact: bool = True,
+    finance_base_path: str | None = None,
 ) -> dict[str, str]:
     """Rebuild the ledger, staff list and twelve reports and store each.
 
@@ -120,6 +121,10 @@ def refresh_marts(
     added) and avoids copying a very large table on every refresh; a fact
     whose files are rewritten in place needs the copy (or a versioned table
     format).
+
+    ``finance_base_path`` names a finance base kept current by
+    ``streaming.aggregates.start_finance_base_stream``; the finance reports
+    are then cut from it and the base is not recomputed from the fact.
     """
     snapshot_dimensions(spark, source, root, names=["product", "branch", "employee"])
     fact = fact if fact is not None else source.warehouse_sales()
@@ -127,7 +132,9 @@ def refresh_marts(
         stored_fact = spark.read.parquet(tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_sales"))
     else:
         stored_fact = fact
-    base_path = tables.write_table(finance.finance_base(stored_fact), root, WAREHOUSE_LAYER, "finance_base")
+    base_path = finance_base_path or tables.write_table(
+        finance.finance_base(stored_fact), root, WAREHOUSE_LAYER, "finance_base"
+    )
     builders = mart_builders(
         stored_fact,
         read_snapshot(spark, root, "product"),
