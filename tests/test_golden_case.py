@@ -151,3 +151,13 @@ def test_cohort_retention(case):
     assert got == [
         (D(2024, 12, 1), 0, 1, 1), (D(2024, 12, 1), 1, 1, 1), (D(2024, 12, 1), 2, 1, 1),
         (D(2025, 1, 1), 0, 1, 1), (D(2025, 2, 1), 0, 1, 1)]
+
+
+def test_week_anchor_is_a_parameter(case):
+    fact, product, _ = case
+    weeks = rows(finance.finance_report(fact, product, grain="week", week_anchor=D(2024, 12, 30)), "week")
+    # Monday 2024-12-30 as anchor: sale 4 (Saturday 2024-12-28 noon) is -1.5 days -> -1 -> week of 2024-12-23.
+    assert (D(2024, 12, 23),) in weeks
+    with pytest.raises(ValueError):
+        finance.finance_report(fact, product, grain="week", week_anchor=D(2024, 12, 30),
+                               base=finance.finance_base(fact))

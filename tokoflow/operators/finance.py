@@ -23,13 +23,14 @@ as DECIMAL and returned as DOUBLE.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokoflow.functions import sales as R
-from tokoflow.functions.periods import calendar_week_bucket, day_bucket, month_bucket, week_bucket
+from tokoflow.functions.periods import WEEK_ANCHOR, calendar_week_bucket, day_bucket, month_bucket, week_bucket
 from tokoflow.operators.ledger import delivery_expense, discount_expense, income_amount
 
 # Period grains: output column name and bucket expression of the order time.
@@ -105,6 +106,7 @@ def finance_report(
     net_name: str | None = None,
     pre_aggregate: bool = True,
     base: DataFrame | None = None,
+    week_anchor: dt.date = WEEK_ANCHOR,
 ) -> DataFrame:
     """Finance measures over ``fact``, optionally per branch and/or period.
 
@@ -123,14 +125,24 @@ def finance_report(
     product's summed list-price value), so the result is unchanged. Streams
     use the per-row form (one streaming aggregation). ``base`` (from
     ``finance_base``) replaces ``fact`` when several reports share it.
+    ``week_anchor`` is the Sunday weeks are counted from.
     """
     if by_branch not in (None, "name", "id"):
         raise ValueError(f"by_branch must be 'name' or 'id', not {by_branch!r}")
+    if base is not None and grain == "week" and week_anchor != WEEK_ANCHOR:
+        raise ValueError("a finance base holds weeks from the default anchor; compute this report from the fact")
     period: list[Column] = []
     period_names: list[str] = []
     if grain is not None:
         column, bucket = GRAINS[grain]
-        expr = _FROM_BASE[grain]() if base is not None else bucket(F.col("order_date"))
+        if base is not None and grain == "calendar_week":
+            expr = calendar_week_bucket(F.col("day"), week_anchor)
+        elif base is not None:
+            expr = _FROM_BASE[grain]()
+        elif grain in ("week", "calendar_week"):
+            expr = bucket(F.col("order_date"), week_anchor)
+        else:
+            expr = bucket(F.col("order_date"))
         period.append(expr.alias(column))
         period_names.append(column)
     margins = product.select(F.col("id").alias("_pid"), "profit")
