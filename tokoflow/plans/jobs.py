@@ -22,10 +22,11 @@ from tokoflow.sources.envelopes import to_envelopes, write_envelopes
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """``table, path, rows`` of written tables, counted by Spark."""
+    """``table, rows`` of written tables, counted by Spark from what was
+    stored (the run folder is left out, so repeated runs compare equal)."""
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
+            F.lit(name).alias("table"), "rows"
         )
         for name, path in tables.items()
     ]
