@@ -6,7 +6,9 @@ row per group (product, branch, branch name, or one row overall), so state
 grows with the number of groups, never with the number of sales. Each
 micro-batch writes the complete, current result; names are looked up in the
 snapshot after aggregation, inside the batch, where the join is on the small
-aggregated result.
+aggregated result. The finance base stream runs in update mode instead and
+merges only the changed groups into a day-partitioned table, since that
+base is far larger than a page of totals.
 """
 
 from __future__ import annotations
