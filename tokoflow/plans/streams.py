@@ -13,14 +13,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokoflow.plans.inputs import SALES_TOPIC_TABLE, DIMENSION_TOPICS_TABLE, RetailSource
+from tokoflow.operators import finance
+from tokoflow.operators.ledger import sum_transactions
+from tokoflow.plans.inputs import DIMENSION_TOPICS_TABLE, SALES_TOPIC_TABLE, RetailSource
 from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
 from tokoflow.schemas import FACT_COLUMNS, RECORD_SCHEMA
 from tokoflow.session import run_dir
 from tokoflow.sources import jdbc
 from tokoflow.sources.topics import path_exists, read_topic_stream
-from tokoflow.operators import finance
-from tokoflow.operators.ledger import sum_transactions
 from tokoflow.streaming import aggregates, fact_stream, territory
 
 
