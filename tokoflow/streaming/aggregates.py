@@ -126,14 +126,15 @@ class BaseMerge:
         try:
             if updated.isEmpty():
                 return
+            if not path_exists(spark, self.target):
+                # Nothing stored yet: the first batch is written directly.
+                updated.repartition("day").write.partitionBy("day").parquet(self.target)
+                return
             days = updated.select("day").distinct()
-            if path_exists(spark, self.target):
-                # NULL days form their own partition, so match days null-safely.
-                stored = spark.read.schema(updated.schema).parquet(self.target)
-                stored = stored.join(days.withColumnRenamed("day", "_d"),
-                                     stored["day"].eqNullSafe(F.col("_d")), "left_semi")
-            else:
-                stored = spark.createDataFrame([], updated.schema)
+            # NULL days form their own partition, so match days null-safely.
+            stored = spark.read.schema(updated.schema).parquet(self.target)
+            stored = stored.join(days.withColumnRenamed("day", "_d"),
+                                 stored["day"].eqNullSafe(F.col("_d")), "left_semi")
             keys = updated.select(*[F.col(k).alias(f"_{k}") for k in BASE_KEYS])
             same = None
             for k in BASE_KEYS:

@@ -137,6 +137,10 @@ class FactUpsert:
         try:
             if rows.isEmpty():
                 return
+            if not path_exists(spark, self.target):
+                # Nothing stored yet: the first batch is written directly.
+                rows.repartition(RANGE_COLUMN).write.partitionBy(RANGE_COLUMN).parquet(self.target)
+                return
             touched = rows.select(RANGE_COLUMN).distinct()
             current = self.existing(spark, rows.schema).join(touched, RANGE_COLUMN, "left_semi")
             # Per id keep the rows of the greatest (position, origin): a later
