@@ -190,3 +190,16 @@ def test_refresh_from_a_streamed_finance_base(spark, data_root):
                  "branch_monthly_finance_performance", "branch_finance_performance"]:
         assert normalize(spark.read.parquet(live[name]).collect()) == normalize(
             spark.read.parquet(full[name]).collect()), name
+
+
+def test_command_line_stream_job_append_mode(spark, data_root):
+    from tests.compare import assert_same_rows
+    from tokoflow.__main__ import main
+    from tokoflow.plans import report_sql
+    from tokoflow.schemas import FACT_COLUMNS
+
+    root = os.path.join(data_root, "sf0.001")
+    store = tempfile.mkdtemp(prefix="tokoflow-cli-append-")
+    assert main(["stream-fact", "--input", root, "--store", store, "--mode", "append"]) == 0
+    stored = spark.read.parquet(f"{store}/warehouse/fact_sales").select(*FACT_COLUMNS)
+    assert_same_rows(stored, root, report_sql.BUILD_FACT_SALES_SQL)
