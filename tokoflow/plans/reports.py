@@ -128,12 +128,14 @@ def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
 def merge_fact_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact with each sale's latest completed version merged in.
 
-    As one lazy query the incoming rows are computed twice (for their ids
-    and for the union); ``jobs.merge_fact_into_warehouse`` stages them once.
+    The incoming rows are read twice (for their ids and for the union), so
+    they are checkpointed (to ``spark.checkpoint.dir``) and the topic is
+    decoded once; ``jobs.merge_fact_into_warehouse`` stores the result.
     """
+    shared_dir(spark)
     src = RetailSource(spark, root)
     latest = facts.latest_completed_records(src.decoded_sales())
-    source = facts.price_sales(latest, src.product, src.promotions)
+    source = facts.price_sales(latest, src.product, src.promotions).checkpoint()
     return facts.merge_facts(src.warehouse_sales().select(*FACT_COLUMNS), source)
 
 
