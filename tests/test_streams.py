@@ -270,3 +270,43 @@ def test_finance_base_stream_over_batches_and_replay(spark, work):
     _forget(f"{ckpt}/commits", str(_last_commit(ckpt)))
     _run(start())
     assert normalize(spark.read.parquet(base).collect()) == before
+
+
+def test_snapshot_stream_over_batches_equals_batch_snapshot(spark, data_root, tmp_path):
+    from tokoflow import schemas as S
+    from tokoflow.plans import reports
+    from tokoflow.streaming.snapshots import start_snapshot_stream
+
+    root = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(f"{root}/dimension_topics.parquet")
+    micros = F.unix_micros("timestamp")
+    lo, hi = raw.agg(F.min(micros), F.max(micros)).first()
+    sliced = raw.withColumn("_slice", F.floor((micros - F.lit(lo)) / float(hi - lo + 1) * 3).cast("int"))
+    sliced.repartition("_slice").write.partitionBy("_slice").parquet(f"{tmp_path}/slices")
+    files = []
+    for k in range(3):
+        d = f"{tmp_path}/slices/_slice={k}"
+        if os.path.isdir(d):
+            files += [os.path.join(d, f) for f in sorted(os.listdir(d)) if f.endswith(".parquet")]
+    inbox = f"{tmp_path}/inbox"
+    _feed(files, inbox)
+    for topic, payload, query in [(S.PRODUCT_TOPIC, S.PRODUCT, reports.product_snapshot),
+                                  (S.PROMOTIONS_TOPIC, S.PROMOTIONS, reports.promotion_snapshot)]:
+        name = payload.names[1]
+        stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
+        _run(start_snapshot_stream(stream, topic, payload, f"{tmp_path}/{name}", f"{tmp_path}/ckpt-{name}",
+                                   f"{tmp_path}/staging-{name}"))
+        assert _last_commit(f"{tmp_path}/ckpt-{name}") == len(files) - 1
+        assert normalize(spark.read.parquet(f"{tmp_path}/{name}").collect()) == normalize(
+            query(spark, root).collect())
+
+
+def test_fact_streams_with_no_dimension_rows(spark, tmp_path):
+    from tokoflow.plans import streams
+    from tokoflow.schemas import RECORD_SCHEMA
+
+    root = str(tmp_path / "bare")
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/sales_topic.parquet")
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/dimension_topics.parquet")
+    for name in ["stream_dimension_refresh", "stream_fact_sales_upsert", "stream_fact_sales_append"]:
+        assert getattr(streams, name)(spark, root).count() == 0, name

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokoflow.operators import finance
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.plans.inputs import DIMENSION_TOPICS_TABLE, SALES_TOPIC_TABLE, RetailSource
-from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
+from tokoflow.plans.refresh import SNAPSHOT_SCHEMAS, read_snapshot, snapshot_dimensions
+from tokoflow import schemas as S
 from tokoflow.schemas import FACT_COLUMNS, RECORD_SCHEMA
 from tokoflow.session import run_dir
 from tokoflow.sources import jdbc
 from tokoflow.sources.topics import path_exists, read_topic_stream
+from tokoflow.sources.tables import DIMENSION_LAYER, table_path
 from tokoflow.streaming import aggregates, fact_stream, territory
+from tokoflow.streaming import snapshots as snapshot_stream
 
 
 class StreamRun:
@@ -41,10 +44,14 @@ class StreamRun:
         return read_topic_stream(self.spark, self.source.path(table), options=self.options)
 
     def snapshot(self, name: str) -> DataFrame:
+        """A stored snapshot; one not written yet (no dimension rows so far)
+        is an empty table."""
+        if not path_exists(self.spark, table_path(self.snapshots, DIMENSION_LAYER, name)):
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMAS[name])
         return read_snapshot(self.spark, self.snapshots, name)
 
     def lookup(self, name: str):
-        return lambda: read_snapshot(self.spark, self.snapshots, name)
+        return lambda: self.snapshot(name)
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
@@ -95,18 +102,21 @@ def stream_fact_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Fact stream whose product and promotion snapshots are re-stored from
-    the dimension topics before a micro-batch when older than ``max_age``
-    seconds (here: every batch) and re-read for pricing, so re-published
-    dimension rows apply without restarting the stream."""
-    run = StreamRun(spark, root, "stream_dimension_refresh")
-    refresher = fact_stream.SnapshotRefresher(
-        lambda: snapshot_dimensions(spark, run.source, run.snapshots, names=["product", "promotions"]),
-        max_age=0.0,
-    )
+    """Fact stream whose product and promotion lookups are kept current by
+    snapshot streams over the dimension topic: each re-published row
+    replaces its id in the stored snapshot, and every fact micro-batch
+    re-reads the snapshots, so changes apply without restarting anything.
+    (Run one after the other here; on a cluster the streams run side by
+    side.)"""
+    run = StreamRun(spark, root, "stream_dimension_refresh", snapshots=())
+    for name, topic, payload in [("product", S.PRODUCT_TOPIC, S.PRODUCT),
+                                 ("promotions", S.PROMOTIONS_TOPIC, S.PROMOTIONS)]:
+        _run(snapshot_stream.start_snapshot_stream(
+            run.stream(DIMENSION_TOPICS_TABLE), topic, payload,
+            table_path(run.snapshots, DIMENSION_LAYER, name), run.path(f"checkpoint-{name}"), run.path(f"staging-{name}"),
+        ))
     _run(fact_stream.start_fact_append_refreshing(
         run.stream(), run.lookup("product"), run.lookup("promotions"), run.path("fact"), run.path("checkpoint"),
-        before_batch=refresher,
     ))
     if not path_exists(spark, run.path("fact")):
         return run.fact(run.no_records())
