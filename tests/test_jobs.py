@@ -180,7 +180,7 @@ def test_refresh_from_a_streamed_finance_base(spark, data_root):
     snapshot_dimensions(spark, src, work, names=["product", "promotions"])
     fact = fact_stream.fact_stream(read_topic_stream(spark, src.path("sales_topic")),
                                    read_snapshot(spark, work, "product"), read_snapshot(spark, work, "promotions"))
-    q = aggregates.start_finance_base_stream(fact, f"{work}/base", f"{work}/ckpt", f"{work}/staging")
+    q = aggregates.start_finance_base_stream(fact, f"{work}/base", f"{work}/ckpt")
     q.awaitTermination()
     streamed_fact = reports.build_fact_sales(spark, root)
     live = refresh.refresh_marts(spark, src, tempfile.mkdtemp(prefix="tokoflow-live-"), fact=streamed_fact,

@@ -69,7 +69,7 @@ def test_upsert_independent_of_batches_and_replay(spark, work):
         stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
         return fact_stream.start_fact_upsert(
             stream, lambda: read_snapshot(spark, store, "product"), lambda: read_snapshot(spark, store, "promotions"),
-            target, ckpt, f"{run}/staging")
+            target, ckpt)
 
     _feed(files, inbox)
     _run(start())
@@ -257,7 +257,7 @@ def test_finance_base_stream_over_batches_and_replay(spark, work):
     def start():
         stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
         fact = fact_stream.fact_stream(stream, product, read_snapshot(spark, store, "promotions"))
-        return aggregates.start_finance_base_stream(fact, base, ckpt, f"{run}/staging")
+        return aggregates.start_finance_base_stream(fact, base, ckpt)
 
     def daily():
         stored = spark.read.parquet(base)

@@ -94,7 +94,7 @@ def stream_fact_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
     run = StreamRun(spark, root, "stream_fact_sales_upsert")
     _run(fact_stream.start_fact_upsert(
         run.stream(), run.lookup("product"), run.lookup("promotions"),
-        run.path("fact"), run.path("checkpoint"), run.path("staging"),
+        run.path("fact"), run.path("checkpoint"),
     ))
     if not path_exists(spark, run.path("fact")):
         return run.fact(run.no_records())
@@ -213,8 +213,7 @@ def stream_daily_finance(spark: SparkSession, root: str) -> DataFrame:
     """Daily finance cut from a finance base kept current by a streaming
     aggregation of the live fact (no full recomputation per refresh)."""
     run = StreamRun(spark, root, "stream_daily_finance")
-    _run(aggregates.start_finance_base_stream(run.fact(), run.path("base"), run.path("checkpoint"),
-                                              run.path("staging")))
+    _run(aggregates.start_finance_base_stream(run.fact(), run.path("base"), run.path("checkpoint")))
     product = run.snapshot("product")
     if not path_exists(spark, run.path("base")):
         base = finance.finance_base(run.fact(run.no_records()))

@@ -13,7 +13,6 @@ base is far larger than a page of totals.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokoflow.operators import finance
 from tokoflow.operators.ledger import sum_transactions
-from tokoflow.sources.tables import remove_own_folder
 from tokoflow.sources.topics import path_exists
 
 
@@ -111,14 +109,13 @@ class BaseMerge:
     Each micro-batch of the streaming aggregation (update mode) holds the
     new running totals of the groups it changed. Stored rows of those groups
     are replaced in the day partitions the batch touches: the stored rows
-    of those days, minus the changed groups, plus their new totals, staged
-    and swapped in. A replayed batch carries the same totals, so replays
-    change nothing.
+    of those days, minus the changed groups, plus their new totals, written
+    back with a dynamic partition overwrite. A replayed batch carries the
+    same totals, so replays change nothing.
     """
 
-    def __init__(self, target: str, staging: str):
+    def __init__(self, target: str):
         self.target = target
-        self.staging = staging
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
@@ -142,21 +139,19 @@ class BaseMerge:
                 same = cond if same is None else same & cond
             kept = stored.join(keys, same, "left_anti")
             merged = kept.unionByName(updated)
-            stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
-            # One task per day partition, so each day is written as one file.
-            merged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(stage)
+            # One task per day, so each day is written as one file; the dynamic
+            # overwrite replaces only the days present here.
             (
-                spark.read.schema(updated.schema).parquet(stage)
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                merged.repartition("day").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("day").parquet(self.target)
             )
-            remove_own_folder(spark, stage)
         finally:
             updated.unpersist()
 
 
 def start_finance_base_stream(
-    fact_stream: DataFrame, target: str, checkpoint: str, staging: str, trigger: dict | None = None
+    fact_stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Maintain the finance base (sums per product, branch id, order day
     and week) of a fact stream as a stored table, partitioned by day.
@@ -167,5 +162,5 @@ def start_finance_base_stream(
     scanning the fact. No watermark: late sales update their day's groups.
     """
     sums = finance.finance_base(fact_stream)
-    writer = sums.writeStream.outputMode("update").foreachBatch(BaseMerge(target, staging))
+    writer = sums.writeStream.outputMode("update").foreachBatch(BaseMerge(target))
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

@@ -12,11 +12,11 @@ Two sinks share one pricing step (``tokoflow.operators.facts.price_sales``):
   changes nothing.
 
 The upsert target is Parquet partitioned by id range: live sale ids grow
-over time, so a micro-batch rewrites only the few ranges it touches. Each
-batch stages the merged ranges in their own folder and then swaps them in
-with a dynamic partition overwrite. That swap is not atomic across ranges;
-a crash in the middle is repaired by the replay of the same batch, but a
-reader may briefly see a range missing. A transactional table format (with
+over time, so a micro-batch rewrites only the few ranges it touches, with a
+dynamic partition overwrite (Spark stages the new files and swaps each range
+in at commit, after every task has read the old ones). The swap is not
+atomic across ranges; a crash in the middle is repaired by the replay of the
+same batch, but a reader may briefly see a range missing. A transactional table format (with
 ``MERGE``) removes that window and is the better target where available.
 
 No watermark is set: late sales are always accepted.
@@ -25,7 +25,6 @@ No watermark is set: late sales are always accepted.
 from __future__ import annotations
 
 import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +35,6 @@ from tokoflow import schemas as S
 from tokoflow.operators.facts import fact_sales, latest_completed_records, price_sales
 from tokoflow.operators.sales import SALE_FIELDS, decode_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
-from tokoflow.sources.tables import remove_own_folder
 from tokoflow.sources.topics import path_exists
 
 RANGE_COLUMN = "id_range"
@@ -107,13 +105,12 @@ def start_fact_append_refreshing(
 class FactUpsert:
     """foreachBatch handler merging decoded sales records into the fact."""
 
-    def __init__(self, target: str, product: Lookup, promotions: Lookup, staging: str,
+    def __init__(self, target: str, product: Lookup, promotions: Lookup,
                  id_range: int = DEFAULT_ID_RANGE, before_batch: Callable[[], None] | None = None):
         self.before_batch = before_batch
         self.target = target
         self.product = product
         self.promotions = promotions
-        self.staging = staging
         self.id_range = id_range
 
     def _with_position(self, latest: DataFrame) -> DataFrame:
@@ -154,18 +151,14 @@ class FactUpsert:
                 .filter(rank == F.col("_best"))
                 .drop("_best", "_stored")
             )
-            stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
-            # One task per id range, so each range is written as one file.
-            merged.repartition(RANGE_COLUMN).write.mode("overwrite").partitionBy(RANGE_COLUMN).parquet(stage)
+            # One task per id range, so each range is written as one file; the
+            # dynamic overwrite replaces only the ranges present here.
             (
-                spark.read.schema(rows.schema).parquet(stage)
-                .write.mode("overwrite")
+                merged.repartition(RANGE_COLUMN).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(RANGE_COLUMN)
                 .parquet(self.target)
             )
-            # The staging folder was made by this call; drop it once swapped in.
-            remove_own_folder(spark, stage)
         finally:
             rows.unpersist()
 
@@ -176,7 +169,6 @@ def start_fact_upsert(
     promotions: Lookup,
     target: str,
     checkpoint: str,
-    staging: str,
     trigger: dict | None = None,
     id_range: int = DEFAULT_ID_RANGE,
     before_batch: Callable[[], None] | None = None,
@@ -186,7 +178,7 @@ def start_fact_upsert(
     ``product`` and ``promotions`` are called per batch; ``before_batch``
     (for example a ``SnapshotRefresher``) runs before each batch.
     """
-    handler = FactUpsert(target, product, promotions, staging, id_range, before_batch)
+    handler = FactUpsert(target, product, promotions, id_range, before_batch)
     writer = decode_sales(raw_stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
