@@ -203,3 +203,15 @@ def test_command_line_stream_job_append_mode(spark, data_root):
     assert main(["stream-fact", "--input", root, "--store", store, "--mode", "append"]) == 0
     stored = spark.read.parquet(f"{store}/warehouse/fact_sales").select(*FACT_COLUMNS)
     assert_same_rows(stored, root, report_sql.BUILD_FACT_SALES_SQL)
+
+
+def test_command_line_snapshot_streams(spark, data_root):
+    from tokoflow.__main__ import main
+
+    root = os.path.join(data_root, "odd")
+    store = tempfile.mkdtemp(prefix="tokoflow-cli-snap-")
+    assert main(["stream-snapshots", "--input", root, "--store", store]) == 0
+    for name, query in [("product", reports.product_snapshot), ("promotions", reports.promotion_snapshot),
+                        ("branch", reports.branch_snapshot)]:
+        stored = spark.read.parquet(f"{store}/table/{name}")
+        assert normalize(stored.collect()) == normalize(query(spark, root).collect()), name

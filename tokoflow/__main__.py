@@ -7,6 +7,8 @@
     python -m tokoflow decode-sales --input /data/retail --store /warehouse
     python -m tokoflow stream-fact --input /data/retail --store /warehouse \
         --sales broker:9092 --format kafka --mode upsert --every "10 seconds"
+    python -m tokoflow stream-snapshots --input /data/retail --store /warehouse \
+        --dimensions broker:9092 --format kafka --every "1 minute"
 
 Each job reads the retail inputs below ``--input`` and writes its tables
 below ``--store`` (``table/``, ``warehouse/`` and ``analytics/`` layers).
@@ -20,11 +22,39 @@ import sys
 
 from tokoflow.plans import refresh
 from tokoflow.plans.inputs import RetailSource
+from tokoflow import schemas as S
 from tokoflow.schemas import SALES_TOPIC
 from tokoflow.session import build_session
-from tokoflow.sources.tables import WAREHOUSE_LAYER, table_path
+from tokoflow.sources.tables import DIMENSION_LAYER, WAREHOUSE_LAYER, table_path
 from tokoflow.sources.topics import read_topic_stream
 from tokoflow.streaming import fact_stream
+from tokoflow.streaming.snapshots import start_snapshot_stream
+
+# Snapshots the fact streams and reports look up, with their topics.
+STREAMED_SNAPSHOTS = [
+    ("product", S.PRODUCT_TOPIC, S.PRODUCT),
+    ("promotions", S.PROMOTIONS_TOPIC, S.PROMOTIONS),
+    ("branch", S.BRANCH_TOPIC, S.BRANCH),
+]
+
+
+def stream_snapshots(spark, src: RetailSource, store: str, args) -> dict[str, str]:
+    """Keep the product, promotion and branch snapshots in the store current
+    from the dimension topics (Kafka, or the folder of dimension records)."""
+    written, queries = {}, []
+    for name, topic, payload in STREAMED_SNAPSHOTS:
+        topics = topic if args.format == "kafka" else None
+        records = read_topic_stream(spark, args.dimensions or src.path("dimension_topics"), topics, fmt=args.format)
+        target = table_path(store, DIMENSION_LAYER, name)
+        trigger = {"processingTime": args.every} if args.every else None
+        queries.append(start_snapshot_stream(records, topic, payload, target, f"{store}/_checkpoints/snapshot_{name}",
+                                             f"{store}/_staging/snapshot_{name}", trigger=trigger))
+        written[name] = target
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+    return written
 
 
 def stream_fact(spark, src: RetailSource, store: str, args) -> dict[str, str]:
@@ -69,6 +99,7 @@ JOBS = {
     "merge-fact": lambda spark, src, store, args: refresh.merge_into_warehouse(spark, src, store),
     "decode-sales": lambda spark, src, store, args: refresh.store_decoded_sales(spark, src, store),
     "stream-fact": stream_fact,
+    "stream-snapshots": stream_snapshots,
 }
 
 
@@ -83,9 +114,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--append-only-fact", action="store_true",
                         help="refresh-marts: pin the fact's file listing instead of copying it")
     parser.add_argument("--sales", default=None, help="stream-fact: Kafka servers or a folder of sales records")
-    parser.add_argument("--format", default="parquet", help="stream-fact: kafka, or the records' file format")
+    parser.add_argument("--dimensions", default=None,
+                        help="stream-snapshots: Kafka servers or a folder of dimension records")
+    parser.add_argument("--format", default="parquet", help="streams: kafka, or the records' file format")
     parser.add_argument("--mode", choices=["append", "upsert"], default="upsert", help="stream-fact: sink mode")
-    parser.add_argument("--every", default=None, help="stream-fact: trigger interval, e.g. '10 seconds'")
+    parser.add_argument("--every", default=None, help="streams: trigger interval, e.g. '10 seconds'")
     parser.add_argument("--refresh", type=float, default=300.0, help="stream-fact: snapshot age limit, seconds")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master, app_name=f"tokoflow-{args.job}", cluster=args.cluster)
