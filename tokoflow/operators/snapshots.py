@@ -2,9 +2,10 @@
 
 A dimension topic is read whole. Records are decoded, records without an id
 are dropped, and for each id the record with the greatest (timestamp,
-partition, offset) wins. The choice is one hash aggregation with ``max_by``,
-which combines map-side, so an id re-sent many times never gathers its
-records in one task.
+partition, offset) wins. The choice is one grouped aggregation with
+``max_by`` (sort-based, as its ordering is a struct), which combines
+map-side, so an id re-sent many times never gathers its records in one
+task.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def latest_by_key(
 
     One ``max_by`` per column, all over the same ordering, so they pick the
     same record (equal orderings are copies of one record); a query that
-    uses few columns lets Catalyst drop the other aggregates and, through
-    them, the unused payload fields from JSON decoding.
+    uses few columns lets Catalyst drop the other aggregates, so only the
+    columns it uses are carried through the shuffle.
     """
     order = order or VERSION_ORDER
     values = values or [c for c in df.columns if c not in keys]
