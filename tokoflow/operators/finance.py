@@ -4,8 +4,9 @@ Every ledger leg comes from exactly one fact row and carries that row's order
 time and branch, so it always falls in the same report group as its fact row.
 A report therefore needs no ledger scan, union or join chain: each fact row
 is given its own contribution to every measure (its units, list-price value,
-expense legs, income leg and margin) and the report is one grouped
-aggregation, combined map-side before its single shuffle.
+expense legs and income leg), summed per product, branch id and period
+(combined map-side); the margin and branch name are looked up on those
+groups, and a final aggregation forms the report.
 
 Measures follow the ledger's rules:
 
