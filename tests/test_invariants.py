@@ -71,3 +71,16 @@ def test_amounts_match_integer_arithmetic(spark, rows):
         assert r.net == expected
         if disc is not None:
             assert r.discount == decimal.Decimal(gross * disc) / 100
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.datetimes(min_value=dt.datetime(2023, 1, 1), max_value=dt.datetime(2026, 12, 31)),
+                min_size=1, max_size=40))
+def test_calendar_week_bucket_matches_python(spark, times):
+    from tokoflow.functions.periods import calendar_week_bucket
+
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    got = [r.w for r in df.select(calendar_week_bucket("ts").alias("w")).collect()]
+    # The Sunday on or before each UTC date (the anchor is a Sunday).
+    want = [t.date() - dt.timedelta(days=(t.date().weekday() + 1) % 7) for t in times]
+    assert got == want
