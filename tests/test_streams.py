@@ -158,6 +158,11 @@ def test_running_totals_over_many_batches(spark, work):
         aggregates.finance_totals(fact(), product), f"{run}/finance", f"{run}/ckpt2"))
     assert_same_rows(spark.read.parquet(f"{run}/finance"), root, report_sql.STREAM_FINANCE_TOTAL_SQL)
 
+    _run(aggregates.start_complete_totals(
+        aggregates.finance_totals(fact(), product, read_snapshot(spark, store, "branch")),
+        f"{run}/branch_finance", f"{run}/ckpt3"))
+    assert_same_rows(spark.read.parquet(f"{run}/branch_finance"), root, report_sql.STREAM_BRANCH_FINANCE_SQL)
+
 
 def test_refreshed_snapshot_prices_later_batches(spark, tmp_path):
     # Made-up product, promotion and sale records for the test.
