@@ -40,11 +40,9 @@ def paragraph_sums(text: Column) -> list[Column]:
 
 
 def _packed_counters(*hashes: Column) -> list[Column]:
-    """Sums over word pairs; each packs the counts of three bits of a hash."""
+    """For each group of word pairs, sums that each pack the counts of three bits of a hash."""
     fields = F.lit(sum(1 << at for at in FIELDS))
-    return [
-        F.coalesce(F.try_sum(F.shiftrightunsigned(value, bit).bitwiseAND(fields)), F.lit(0)).cast("long") for value in hashes for bit in range(FIELD_BITS)
-    ]
+    return [F.sum(F.shiftrightunsigned(value, bit).bitwiseAND(fields)) for value in hashes for bit in range(FIELD_BITS)]
 
 
 def _leanings(counters: Column, pairs: Column) -> Column:
@@ -83,34 +81,40 @@ def fingerprints(texts: DataFrame, keys: list[str], text_columns: list[str]) ->
     """``keys`` and, for each text column, a struct ``exact, counters, pairs``.
 
     ``keys`` must name each row. A null text counts as the empty text, and a
-    pair may be a word and an edge of its paragraph. A text with many millions
-    of words has counters that wrap or are zero; equality is not affected.
+    pair may be a word and an edge of its paragraph. Long texts are summed in
+    parts. One with many millions of words has counters that run into each
+    other or are zero, which only blurs its likeness to different texts.
     """
-    exact = [f"_exact_{column}" for column in text_columns]
-    filled = [F.coalesce(F.col(column), F.lit("")) for column in text_columns]
-    rows = texts.select(*keys, *[F.array(*paragraph_sums(text)).alias(name) for text, name in zip(filled, exact)], *[t.alias(c) for t, c in zip(filled, text_columns)])
-    one_text = F.array(*[F.struct(F.lit(i).alias("which"), F.col(column).alias("text")) for i, column in enumerate(text_columns)])
-    paragraphs = rows.select(*keys, *exact, F.explode(one_text).alias("one")).select(
-        *keys, *exact, "one.which", F.explode(F.split("one.text", "\n")).alias("paragraph")
+    one_text = F.array(*[F.struct(F.lit(i).alias("which"), F.coalesce(F.col(column), F.lit("")).alias("text")) for i, column in enumerate(text_columns)])
+    single = texts.select(*keys, F.explode(one_text).alias("one")).select(
+        *keys, "one.which", "one.text", *[total.alias(f"exact{i}") for i, total in enumerate(paragraph_sums(F.col("one.text")))]
     )
+    own = [*keys, "which", "exact0", "exact1"]
+    parts = 1 + F.floor(F.length("text") / (1 << 22)).cast("int")
+    paragraphs = single.select(*own, parts.alias("parts"), F.posexplode(F.split("text", "\n")).alias("at", "paragraph"))
     words = F.split("paragraph", SPACE)
     pairs = F.zip_with(F.concat(F.array(F.lit("")), words), words, lambda a, b: F.xxhash64(a, b))
-    hashed = paragraphs.select(*keys, *exact, "which", F.explode(pairs).alias("pair")).withColumn("again", F.xxhash64(F.lit(3), "pair"))
-    sums = []
+    hashed = paragraphs.select(*own, "parts", "at", F.posexplode(pairs).alias("place", "pair"))
+    sums = [total.alias(f"sum{i}") for i, total in enumerate(_packed_counters(F.col("pair"), F.xxhash64(F.lit(3), "pair")))]
+    summed = hashed.groupBy(*own, F.pmod(F.col("at") + F.col("place"), F.col("parts")).alias("part")).agg(*sums, F.count("*").alias("pairs"))
+
+    columns = [f"sum{i}" for i in range(len(sums))]
+    totals = []
     for i, column in enumerate(text_columns):
-        pair, again = (F.when(F.col("which") == i, F.col(name)) for name in ("pair", "again"))
-        sums += [total.alias(f"_{column}_{j}") for j, total in enumerate(_packed_counters(pair, again))] + [F.count(pair).alias(f"_{column}_pairs")]
-    packed = range(2 * FIELD_BITS)
+        totals += [F.max(F.when(F.col("which") == i, F.col(name))).alias(f"{column}_{name}") for name in ("exact0", "exact1")]
+        totals += [F.coalesce(F.try_sum(F.when(F.col("which") == i, F.col(name))), F.lit(0)).alias(f"{column}_{name}") for name in [*columns, "pairs"]]
     return (
-        hashed.groupBy(*keys, *exact)
-        .agg(*sums)
+        summed.groupBy(*keys)
+        .agg(*totals)
         .select(
             *keys,
             *[
                 F.struct(
-                    F.col(name).alias("exact"), F.array(*[f"_{column}_{j}" for j in packed]).alias("counters"), F.col(f"_{column}_pairs").alias("pairs")
+                    F.array(f"{column}_exact0", f"{column}_exact1").alias("exact"),
+                    F.array(*[f"{column}_{name}" for name in columns]).alias("counters"),
+                    F.col(f"{column}_pairs").alias("pairs"),
                 ).alias(column)
-                for column, name in zip(text_columns, exact)
+                for column in text_columns
             ],
         )
     )
@@ -159,22 +163,21 @@ def edit_likeness(documents: DataFrame, id_column: str = "doc_id", text_column:
     half = F.floor(F.length("text") / 2).cast("int")
     edited = with_next_text(texts, ranges).select(
         "doc_id",
-        "next_id",
         F.length("text").cast("long").alias("n_chars"),
         "text",
         F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)).alias("edited"),
+        "next_text",
     )
     edited = edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    found = fingerprints(edited, ["doc_id", "next_id", "n_chars", "edited_sha256"], ["text", "edited"])
-    following = found.select(F.col("doc_id").alias("_next"), F.col("text").alias("following"))
-    return found.join(following, F.col("next_id") == F.col("_next")).select(
+    found = fingerprints(edited, ["doc_id", "n_chars", "edited_sha256"], ["text", "edited", "next_text"])
+    return found.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         as_hex(F.col("text")).alias("fingerprint"),
         as_hex(F.col("edited")).alias("edited_fingerprint"),
         likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("following")).alias("near_next"),
+        likeness(F.col("text"), F.col("next_text")).alias("near_next"),
     )
 
 
