@@ -163,7 +163,7 @@ def test_refresh_without_fact_copy_gives_the_same_marts(spark, data_root, refres
     root, _, written, _ = refreshed
     store = tempfile.mkdtemp(prefix="tokoflow-pinned-")
     pinned = refresh.refresh_marts(spark, RetailSource(spark, root), store, copy_fact=False)
-    assert not os.path.exists(f"{store}/warehouse/fact_sales")
+    assert not os.path.exists(f"{store}/warehouse/fact_snapshot")
     for name in MART_QUERIES:
         assert normalize(spark.read.parquet(pinned[name]).collect()) == normalize(
             spark.read.parquet(written[name]).collect()), name

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests import expected
 from tests.compare import assert_same_rows, normalize
 from tokoflow.plans import report_sql
 from tokoflow.plans.inputs import RetailSource
@@ -156,12 +157,12 @@ def test_running_totals_over_many_batches(spark, work):
 
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(fact(), product), f"{run}/finance", f"{run}/ckpt2"))
-    assert_same_rows(spark.read.parquet(f"{run}/finance"), root, report_sql.STREAM_FINANCE_TOTAL_SQL)
+    expected.assert_rows(spark.read.parquet(f"{run}/finance"), expected.finance(root, expected.streamed_facts(root)))
 
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(fact(), product, read_snapshot(spark, store, "branch")),
         f"{run}/branch_finance", f"{run}/ckpt3"))
-    assert_same_rows(spark.read.parquet(f"{run}/branch_finance"), root, report_sql.STREAM_BRANCH_FINANCE_SQL)
+    expected.assert_rows(spark.read.parquet(f"{run}/branch_finance"), expected.finance(root, expected.streamed_facts(root), branch="name"))
 
 
 def test_refreshed_snapshot_prices_later_batches(spark, tmp_path):
@@ -270,7 +271,7 @@ def test_finance_base_stream_over_batches_and_replay(spark, work):
 
     _run(start())
     assert _last_commit(ckpt) == len(files) - 1
-    assert_same_rows(daily(), root, report_sql.STREAM_DAILY_FINANCE_SQL)
+    expected.assert_rows(daily(), expected.finance(root, expected.streamed_facts(root), period="date"))
     before = normalize(spark.read.parquet(base).collect())
     _forget(f"{ckpt}/commits", str(_last_commit(ckpt)))
     _run(start())

@@ -93,7 +93,7 @@ def stream_fact(spark, src: RetailSource, store: str, args) -> dict[str, str]:
 
 JOBS = {
     "refresh-marts": lambda spark, src, store, args: refresh.refresh_marts(
-        spark, src, store, copy_fact=not args.append_only_fact),
+        spark, src, store, fact=refresh.live_fact(spark, store), copy_fact=not args.append_only_fact),
     "snapshot": lambda spark, src, store, args: refresh.snapshot_dimensions(spark, src, store),
     "build-fact": lambda spark, src, store, args: refresh.build_fact_table(spark, src, store, args.valid_only),
     "merge-fact": lambda spark, src, store, args: refresh.merge_into_warehouse(spark, src, store),

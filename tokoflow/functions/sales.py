@@ -59,8 +59,8 @@ def net_amount(price: Column, quantity: Column, disc: Column) -> Column:
 
 
 def gross_value(price: Column, quantity: Column) -> Column:
-    """List-price value ``quantity * price`` as BIGINT."""
-    return quantity.cast("long") * price.cast("long")
+    """List-price value ``quantity * price`` as BIGINT; NULL beyond its range."""
+    return F.try_multiply(quantity.cast("long"), price.cast("long"))
 
 
 def _hundredths(whole: Column) -> Column:

@@ -3,10 +3,10 @@
 Every ledger leg comes from exactly one fact row and carries that row's order
 time and branch, so it always falls in the same report group as its fact row.
 A report therefore needs no ledger scan, union or join chain: each fact row
-is given its own contribution to every measure (its units, list-price value,
-expense legs and income leg), summed per product, branch id and period
-(combined map-side); the margin and branch name are looked up on those
-groups, and a final aggregation forms the report.
+is joined with its product's margin and its branch's name (small tables, which
+Spark broadcasts while they are), given its own contribution to every measure,
+and summed by the report's own groups, combined map-side. Only those few
+groups are shuffled.
 
 Measures follow the ledger's rules:
 
@@ -78,7 +78,7 @@ _FROM_BASE: dict[str, Callable[[], Column]] = {
 def _part_sums() -> list[Column]:
     return [
         F.sum(F.col("quantity").cast("long")).alias("_units"),
-        F.sum(R.gross_value(F.col("price"), F.col("quantity"))).alias("_gmv"),
+        F.try_sum(R.gross_value(F.col("price"), F.col("quantity"))).alias("_gmv"),
         F.sum(_sum_or_null(delivery_expense(), discount_expense())).alias("_outcome"),
         F.sum(F.when(F.col("id").isNotNull(), income_amount())).alias("_revenue"),
     ]
@@ -105,7 +105,6 @@ def finance_report(
     zero_fill: bool = False,
     with_units: bool = True,
     net_name: str | None = None,
-    pre_aggregate: bool = True,
     base: DataFrame | None = None,
     week_anchor: dt.date = WEEK_ANCHOR,
 ) -> DataFrame:
@@ -118,13 +117,7 @@ def finance_report(
     report cannot match it, so all its measures but ``unit_sold`` are NULL;
     by id only the ledger measures (outcome, revenue, net) are.
 
-    With ``pre_aggregate`` (batch), the fact is first summed per product,
-    branch id and period, combining map-side; the margin and branch-name
-    lookups then join those groups instead of every sale, which keeps a
-    product or branch table too large to broadcast from forcing a shuffle
-    of the whole fact. Gross profit factors per product (margin times the
-    product's summed list-price value), so the result is unchanged. Streams
-    use the per-row form (one streaming aggregation). ``base`` (from
+    ``base`` (from
     ``finance_base``) replaces ``fact`` when several reports share it.
     ``week_anchor`` is the Sunday weeks are counted from.
     """
@@ -148,21 +141,10 @@ def finance_report(
         period_names.append(column)
     margins = product.select(F.col("id").alias("_pid"), "profit")
 
-    if base is not None or pre_aggregate:
-        branch_key = ["branch_id"] if by_branch else []
-        if base is not None:
-            parts = base.groupBy("product_id", *branch_key, *period).agg(
-                *[F.sum(c).alias(c) for c in ("_units", "_gmv", "_outcome", "_revenue")]
-            )
-        else:
-            parts = fact.groupBy("product_id", *branch_key, *period).agg(*_part_sums())
+    rows = (fact if base is None else base).join(margins, F.col("product_id") == F.col("_pid"), "left")
+    if base is not None:
         # A product's gross profit is its margin times its summed list-price value.
-        rows = parts.join(margins, F.col("product_id") == F.col("_pid"), "left").withColumn(
-            "_gross", R.margin_value(F.col("_gmv"), F.col("profit"), F.lit(1))
-        )
-        period = [F.col(c) for c in period_names]
-    else:
-        rows = fact.join(margins, F.col("product_id") == F.col("_pid"), "left")
+        rows = rows.withColumn("_gross", R.margin_value(F.col("_gmv"), F.col("profit"), F.lit(1)))
 
     keys: list[Column] = []
     key_names: list[str] = []
@@ -180,12 +162,12 @@ def finance_report(
 
     measures = (
         [F.col(c) for c in ("_units", "_gmv", "_outcome", "_revenue", "_gross")]
-        if base is not None or pre_aggregate else measure_columns(rows)
+        if base is not None else measure_columns(rows)
     )
     measured = rows.select(*keys, *measures, *([F.col("_branch_name")] if by_branch == "id" else []))
     aggs = [
         F.sum("_units").alias("unit_sold"),
-        F.sum("_gmv").alias("gmv"),
+        F.sum(F.col("_gmv").cast("decimal(28,0)")).try_cast("long").alias("gmv"),
         F.sum("_outcome").alias("outcome"),
         F.sum("_revenue").alias("revenue"),
         F.sum("_gross").alias("gross_profit"),

@@ -35,7 +35,7 @@ def branch_performance(fact: DataFrame, branch: DataFrame) -> DataFrame:
     """Units and net amount per branch id, with the current branch name."""
     totals = fact.groupBy("branch_id").agg(
         F.sum(F.col("quantity").cast("long")).alias("total_sales"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("amount").alias("amount"),
     )
     named = _with_name(totals, "branch_id", branch, "name", "branch_name")
     return named.select("branch_id", "branch_name", "total_sales", "amount")
@@ -45,7 +45,7 @@ def monthly_branch_performance(fact: DataFrame, branch: DataFrame) -> DataFrame:
     """Units and net amount per branch id and calendar month."""
     totals = fact.groupBy("branch_id", month_bucket("order_date").alias("bulan")).agg(
         F.sum(F.col("quantity").cast("long")).alias("total_sales"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("amount").alias("amount"),
     )
     named = _with_name(totals, "branch_id", branch, "name", "branch_name")
     return named.select("branch_id", "branch_name", "bulan", "total_sales", "amount")
@@ -55,8 +55,8 @@ def category_monthly_sales(fact: DataFrame) -> DataFrame:
     """Units, list-price sales and net amount per stored category and month."""
     return fact.groupBy("product_category", month_bucket("order_date").alias("month")).agg(
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
-        F.sum("amount").alias("amount"),
+        F.try_sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
+        F.try_sum("amount").alias("amount"),
     )
 
 
@@ -64,7 +64,7 @@ def payment_method_monthly_sales(fact: DataFrame, methods: DataFrame) -> DataFra
     """Units and net amount per payment method and month, with the method name."""
     totals = fact.groupBy("payment_method", month_bucket("order_date").alias("month")).agg(
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("amount").alias("amount"),
     )
     named = _with_name(totals, "payment_method", methods, "name", "method_name")
     return named.select("payment_method", "month", "method_name", "units", "amount")
@@ -76,9 +76,9 @@ def promotion_performance(fact: DataFrame) -> DataFrame:
     grouped = promoted.groupBy(day_bucket("order_date").alias("day"), "disc_name", "disc").agg(
         F.count_distinct("id").alias("sales"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
+        F.try_sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
         F.sum(discount_value(F.col("price"), F.col("quantity"), F.col("disc"))).alias("_discount"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("amount").alias("amount"),
     )
     return grouped.select(
         "day", "disc_name", "disc", "sales", "units", "gmv",
@@ -93,7 +93,7 @@ def customer_purchase_summary(fact: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("orders"),
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("amount").alias("amount"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
         F.count_distinct(month_bucket("order_date")).alias("active_months"),
@@ -117,7 +117,7 @@ def unknown_branch_sales(fact: DataFrame, branch: DataFrame) -> DataFrame:
     per_branch = fact.filter(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum("amount").alias("amount"),
+        F.try_sum("amount").alias("amount"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
@@ -139,8 +139,8 @@ def channel_monthly_sales(fact: DataFrame) -> DataFrame:
     grouped = fact.groupBy(month_bucket("order_date").alias("month"), channel.alias("channel")).agg(
         F.count_distinct("id").alias("sales"),
         F.sum(F.col("quantity").cast("long")).alias("units"),
-        F.sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
-        F.sum("amount").alias("amount"),
+        F.try_sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
+        F.try_sum("amount").alias("amount"),
         F.sum(delivery_expense()).alias("_delivery"),
         F.sum(discount_expense()).alias("_discount"),
     )

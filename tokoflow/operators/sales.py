@@ -161,8 +161,7 @@ def quarantine_bad_sales_messages(sales_topic: DataFrame) -> DataFrame:
     decoded = parsed.selectExpr(
         "key", "`partition`", "`offset`", "`timestamp`", "_text",
         "_env.payload IS NULL AS _no_payload",
-        # Only records without a payload need the (second) object test.
-        "CASE WHEN _env.payload IS NULL THEN json_object_keys(_text) IS NULL END AS _not_object",
+        "_env IS NULL AS _not_object",
         *payload_exprs(S.SALES),
     )
     missing = F.lit(False)

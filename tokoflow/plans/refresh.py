@@ -19,6 +19,7 @@ from tokoflow import schemas as S
 from tokoflow.schemas import FACT_COLUMNS, PAYMENT_METHOD_TOPIC
 from tokoflow.sources import tables
 from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER
+from tokoflow.sources.topics import path_exists
 
 SNAPSHOTS = ["product", "promotions", "branch", "employee", "customers", "payment_method"]
 
@@ -94,6 +95,12 @@ def mart_builders(
     }
 
 
+def live_fact(spark: SparkSession, root: str) -> DataFrame | None:
+    """The fact table that the sales stream keeps in the store, if it has one."""
+    path = tables.table_path(root, WAREHOUSE_LAYER, "fact_sales")
+    return spark.read.parquet(path).select(*FACT_COLUMNS) if path_exists(spark, path) else None
+
+
 def refresh_marts(
     spark: SparkSession,
     source: RetailSource,
@@ -129,7 +136,7 @@ def refresh_marts(
     snapshot_dimensions(spark, source, root, names=["product", "branch", "employee"])
     fact = fact if fact is not None else source.warehouse_sales()
     if copy_fact:
-        stored_fact = spark.read.parquet(tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_sales"))
+        stored_fact = spark.read.parquet(tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_snapshot"))
     else:
         stored_fact = fact
     base_path = finance_base_path or tables.write_table(
@@ -171,7 +178,7 @@ def build_fact_table(spark: SparkSession, source: RetailSource, root: str, valid
         quarantine_sales(spark, source, root)
         records = sales.valid_records(records)
     fact = facts.fact_sales(records, read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
-    return tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_sales")
+    return tables.write_table(fact, root, WAREHOUSE_LAYER, "built_sales")
 
 
 def merge_into_warehouse(spark: SparkSession, source: RetailSource, root: str) -> str:
@@ -185,7 +192,7 @@ def merge_into_warehouse(spark: SparkSession, source: RetailSource, root: str) -
     # the rows themselves), and the topic should be decoded only once.
     staged = tables.write_table(incoming, root, WAREHOUSE_LAYER, "incoming_sales")
     merged = facts.merge_facts(source.warehouse_sales().select(*FACT_COLUMNS), spark.read.parquet(staged))
-    return tables.write_table(merged, root, WAREHOUSE_LAYER, "fact_sales")
+    return tables.write_table(merged, root, WAREHOUSE_LAYER, "merged_sales")
 
 
 def store_decoded_sales(spark: SparkSession, source: RetailSource, root: str) -> str:

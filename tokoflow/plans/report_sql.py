@@ -117,137 +117,6 @@ LEFT JOIN {PRODUCT} AS p ON p.id = s.product_id
 LEFT JOIN {PROMOTIONS} AS pr ON pr.time = CAST(s.order_date AS DATE)
 WHERE {_COMPLETED.replace('order_status', 's.order_status').replace('payment_status', 's.payment_status').replace('shipping_status', 's.shipping_status')}"""
 
-def sum_transactions_sql(fact: str) -> str:
-    return f"""
-SELECT 'income' AS type, id AS sales_id, branch_id, CAST(NULL AS INTEGER) AS employee_id,
-       'Penjualan ' || product_name || ' sejumlah ' || CAST(quantity AS VARCHAR) AS description,
-       order_date AS date, CAST(amount AS DOUBLE) AS amount
-FROM {fact} AS f WHERE is_online_transaction = false
-UNION ALL
-SELECT 'income', id, branch_id, NULL, 'Penjualan ' || product_name || ' sejumlah ' || CAST(quantity AS VARCHAR),
-       order_date, CAST(price * quantity AS DOUBLE)
-FROM {fact} AS f WHERE is_online_transaction = true
-UNION ALL
-SELECT 'outcome', id, branch_id, NULL, 'Pengeluaran untuk biaya ongkir', order_date, CAST(delivery_fee AS DOUBLE)
-FROM {fact} AS f WHERE is_free_delivery_fee = 'true'
-UNION ALL
-SELECT 'outcome', id, branch_id, NULL, 'Pengeluaran diskon ' || disc_name, order_date,
-       CAST(CAST(price AS HUGEINT) * quantity * disc AS DOUBLE) / 100
-FROM {fact} AS f WHERE disc IS NOT NULL"""
-
-
-SUM_TRANSACTIONS_SQL = sum_transactions_sql(FACT)
-
-# Ledger with exact amounts (hundredths as DECIMAL), for the finance statements.
-def _ledger(fact: str) -> str:
-    return f"""(
-SELECT 'income' AS type, id AS sales_id, branch_id, order_date AS date, CAST(amount AS DECIMAL(38,2)) AS amount
-FROM {fact} AS f WHERE is_online_transaction = false
-UNION ALL
-SELECT 'income', id, branch_id, order_date, CAST(CAST(price AS HUGEINT) * quantity AS DECIMAL(38,2))
-FROM {fact} AS f WHERE is_online_transaction = true
-UNION ALL
-SELECT 'outcome', id, branch_id, order_date, CAST(delivery_fee AS DECIMAL(38,2))
-FROM {fact} AS f WHERE is_free_delivery_fee = 'true'
-UNION ALL
-SELECT 'outcome', id, branch_id, order_date, CAST(CAST(price AS HUGEINT) * quantity * disc AS DECIMAL(38,2)) / 100
-FROM {fact} AS f WHERE disc IS NOT NULL)"""
-
-
-_LEDGER = _ledger(FACT)
-
-
-def _week(t: str) -> str:
-    # Whole elapsed days truncated toward zero, then floored to weeks.
-    return (f"(DATE '2024-12-29' + CAST(7 * floor(CAST(trunc((epoch_us({t}) - epoch_us(TIMESTAMP '2024-12-29 00:00:00'))"
-            f" / 86400000000.0) AS BIGINT) / 7.0) AS INTEGER))")
-
-
-def _calendar_week(t: str) -> str:
-    return (f"(DATE '2024-12-29' + CAST(7 * floor(date_diff('day', DATE '2024-12-29', CAST({t} AS DATE)) / 7.0)"
-            f" AS INTEGER))")
-
-
-_BUCKETS = {
-    "date": lambda t: f"CAST({t} AS DATE)",
-    "week": _week,
-    "calendar_week": _calendar_week,
-    "month": lambda t: f"CAST(date_trunc('month', {t}) AS DATE)",
-}
-
-
-def _finance_sql(period: str | None, branch: bool, units: bool = True, zero_fill: bool = False,
-                 net: str = "nett_profit", fact: str = FACT) -> str:
-    """Finance report in the classic form: a base of units per group from the
-    fact, every other measure its own aggregate, all joined on the keys."""
-    fkeys, lkeys, names = [], [], []
-    if branch:
-        fkeys.append("b.name")
-        lkeys.append("b.name")
-        names.append("name")
-    if period:
-        bucket = _BUCKETS[period]
-        out = "week" if period == "calendar_week" else period
-        fkeys.append(bucket("f.order_date"))
-        lkeys.append(bucket("l.date"))
-        names.append(out)
-    fact_from = f"{fact} AS f" + (f" LEFT JOIN {BRANCH} AS b ON b.id = f.branch_id" if branch else "")
-    ledger_from = f"{_ledger(fact)} AS l" + (f" LEFT JOIN {BRANCH} AS b ON b.id = l.branch_id" if branch else "")
-
-    def sel(keys):
-        return ", ".join(f'{k} AS "{n}"' for k, n in zip(keys, names))
-
-    def grp():
-        return ("GROUP BY " + ", ".join(str(i + 1) for i in range(len(names)))) if names else ""
-
-    def comma(keys):
-        return (sel(keys) + ", ") if names else ""
-
-    def on(a, b):
-        return " AND ".join(f'{a}."{n}" = {b}."{n}"' for n in names) if names else "true"
-
-    outcome = "o.amount" if not zero_fill else "coalesce(o.amount, 0)"
-    revenue = "r.amount" if not zero_fill else "coalesce(r.amount, 0)"
-    measures = {
-        "unit_sold": "u.unit_sold",
-        "gmv": "g.amount",
-        "outcome": f"CAST({outcome} AS DOUBLE)",
-        "revenue": f"CAST({revenue} AS DOUBLE)",
-        "gross_profit": "CAST(gp.amount AS DOUBLE)",
-        net: f"CAST(gp.amount - {outcome} AS DOUBLE)",
-    }
-    if not period and not branch:
-        order = ["unit_sold", "outcome", "gmv", "revenue", "gross_profit", net]
-    elif not period:
-        order = ["outcome", "gmv", "revenue", "gross_profit", net]
-    else:
-        order = ["unit_sold", "gmv", "outcome", "revenue", "gross_profit", net]
-    if not units and "unit_sold" in order:
-        order.remove("unit_sold")
-    key_out = ", ".join(f'u."{n}"' for n in names)
-    return f"""
-WITH u AS (SELECT {comma(fkeys)}CAST(sum(f.quantity) AS BIGINT) AS unit_sold FROM {fact_from} {grp()}),
-g AS (SELECT {comma(fkeys)}CAST(sum(CAST(f.quantity AS BIGINT) * f.price) AS BIGINT) AS amount FROM {fact_from} {grp()}),
-o AS (SELECT {comma(lkeys)}sum(l.amount) AS amount FROM {ledger_from} WHERE l.type = 'outcome' {grp()}),
-r AS (SELECT {comma(lkeys)}sum(l.amount) AS amount FROM {ledger_from} WHERE l.type = 'income' AND l.sales_id IS NOT NULL {grp()}),
-gp AS (SELECT {comma(fkeys)}sum(CAST(CAST(f.price AS HUGEINT) * p.profit * f.quantity AS DECIMAL(38,2)) / 100) AS amount
-       FROM {fact_from} LEFT JOIN {PRODUCT} AS p ON p.id = f.product_id {grp()})
-SELECT {key_out}{", " if names else ""}{", ".join(f'{measures[m]} AS "{m}"' for m in order)}
-FROM u LEFT JOIN g ON {on('g', 'u')} LEFT JOIN o ON {on('o', 'u')}
-LEFT JOIN r ON {on('r', 'u')} LEFT JOIN gp ON {on('gp', 'u')}"""
-
-
-FINANCE_PERFORMANCE_SQL = _finance_sql(None, False, net="net_profit")
-DAILY_FINANCE_PERFORMANCE_SQL = _finance_sql("date", False)
-WEEKLY_FINANCE_PERFORMANCE_SQL = _finance_sql("week", False)
-MONTHLY_FINANCE_PERFORMANCE_SQL = _finance_sql("month", False)
-BRANCH_FINANCE_PERFORMANCE_SQL = _finance_sql(None, True, units=False, net="net_profit")
-BRANCH_DAILY_FINANCE_PERFORMANCE_SQL = _finance_sql("date", True)
-BRANCH_WEEKLY_FINANCE_PERFORMANCE_SQL = _finance_sql("week", True)
-BRANCH_MONTHLY_FINANCE_PERFORMANCE_SQL = _finance_sql("month", True)
-MONTHLY_FINANCE_ZERO_FILLED_SQL = _finance_sql("month", False, zero_fill=True)
-WEEKLY_FINANCE_CALENDAR_WEEKS_SQL = _finance_sql("calendar_week", False)
-
 def product_performance_sql(fact: str) -> str:
     return f"""
 SELECT f.product_id, p.product_name, CAST(sum(f.quantity) AS BIGINT) AS jumlah_terjual
@@ -273,25 +142,6 @@ FROM {FACT} AS f LEFT JOIN {BRANCH} AS b ON b.id = f.branch_id GROUP BY 1, 2, 3"
 MONTHLY_CUSTOMERS_SQL = f"""
 SELECT DISTINCT customer_id, date_trunc('month', order_date) AS bulan FROM {FACT} AS f"""
 
-CUSTOMERS_RETENTION_SQL = f"""
-WITH mc AS ({MONTHLY_CUSTOMERS_SQL}),
-r AS (SELECT a.bulan, count(DISTINCT a.customer_id) AS total_customers,
-             count(DISTINCT b.customer_id) AS retained_customers
-      FROM mc AS a LEFT JOIN mc AS b ON a.customer_id = b.customer_id AND b.bulan = a.bulan + INTERVAL 1 MONTH
-      GROUP BY a.bulan)
-SELECT bulan, total_customers, retained_customers,
-       retained_customers * 100.0 / NULLIF(total_customers, 0) AS retention_rate_percent FROM r"""
-
-BRANCH_MONTHLY_RETENTION_SQL = f"""
-WITH mc AS (SELECT DISTINCT branch_id, customer_id, CAST(date_trunc('month', order_date) AS DATE) AS bulan FROM {FACT} AS f),
-r AS (SELECT a.branch_id, a.bulan, count(DISTINCT a.customer_id) AS total_customers,
-             count(DISTINCT b.customer_id) AS retained_customers
-      FROM mc AS a LEFT JOIN mc AS b ON a.customer_id = b.customer_id AND a.branch_id IS NOT DISTINCT FROM b.branch_id
-           AND b.bulan = a.bulan + INTERVAL 1 MONTH
-      GROUP BY a.branch_id, a.bulan)
-SELECT branch_id, bulan, total_customers, retained_customers,
-       retained_customers * 100.0 / NULLIF(total_customers, 0) AS retention_rate_percent FROM r"""
-
 CATEGORY_MONTHLY_SALES_SQL = f"""
 SELECT product_category, CAST(date_trunc('month', order_date) AS DATE) AS month,
        CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(CAST(quantity AS BIGINT) * price) AS BIGINT) AS gmv,
@@ -440,17 +290,6 @@ SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS dist
        min("offset") AS first_offset, max("offset") AS last_offset
 FROM {_RECORD_CHECKS} AS c GROUP BY 1, 2"""
 
-BRANCH_FINANCE_BY_BRANCH_ID_SQL = f"""
-WITH g AS (SELECT branch_id, CAST(sum(CAST(quantity AS BIGINT) * price) AS BIGINT) AS gmv FROM {FACT} AS f GROUP BY 1),
-o AS (SELECT branch_id, sum(amount) AS amount FROM {_LEDGER} AS l WHERE type = 'outcome' GROUP BY 1),
-r AS (SELECT branch_id, sum(amount) AS amount FROM {_LEDGER} AS l WHERE type = 'income' AND sales_id IS NOT NULL GROUP BY 1),
-gp AS (SELECT f.branch_id, sum(CAST(CAST(f.price AS HUGEINT) * p.profit * f.quantity AS DECIMAL(38,2)) / 100) AS amount
-       FROM {FACT} AS f LEFT JOIN {PRODUCT} AS p ON p.id = f.product_id GROUP BY 1)
-SELECT g.branch_id, b.name, CAST(o.amount AS DOUBLE) AS outcome, g.gmv, CAST(r.amount AS DOUBLE) AS revenue,
-       CAST(gp.amount AS DOUBLE) AS gross_profit, CAST(gp.amount - o.amount AS DOUBLE) AS net_profit
-FROM g LEFT JOIN {BRANCH} AS b ON b.id = g.branch_id
-LEFT JOIN o ON o.branch_id = g.branch_id LEFT JOIN r ON r.branch_id = g.branch_id
-LEFT JOIN gp ON gp.branch_id IS NOT DISTINCT FROM g.branch_id"""
 
 
 # Streams: the final tables of the streaming jobs equal these queries over
@@ -458,11 +297,8 @@ LEFT JOIN gp ON gp.branch_id IS NOT DISTINCT FROM g.branch_id"""
 _STREAMED_FACT = f"({BUILD_FACT_SALES_SQL})"
 
 STREAM_FACT_SALES_APPEND_SQL = BUILD_FACT_SALES_SQL
-STREAM_LEDGER_SQL = sum_transactions_sql(_STREAMED_FACT)
 STREAM_PRODUCT_TOTALS_SQL = product_performance_sql(_STREAMED_FACT)
 STREAM_BRANCH_TOTALS_SQL = branch_performance_sql(_STREAMED_FACT)
-STREAM_FINANCE_TOTAL_SQL = _finance_sql(None, False, net="net_profit", fact=_STREAMED_FACT)
-STREAM_BRANCH_FINANCE_SQL = _finance_sql(None, True, units=False, net="net_profit", fact=_STREAMED_FACT)
 
 STREAM_FACT_SALES_UPSERT_SQL = f"""
 WITH kept AS (SELECT * FROM (
@@ -512,4 +348,3 @@ SELECT f.cohort, CAST(date_diff('month', f.cohort, p.month) AS INTEGER) AS month
        s.cohort_customers, count(*) * 100.0 / s.cohort_customers AS retention_rate_percent
 FROM pairs AS p JOIN first AS f ON f.customer_id = p.customer_id JOIN sizes AS s ON s.cohort = f.cohort
 GROUP BY f.cohort, months_since, s.cohort_customers"""
-STREAM_DAILY_FINANCE_SQL = _finance_sql("date", False, fact=_STREAMED_FACT)

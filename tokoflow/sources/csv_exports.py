@@ -41,7 +41,7 @@ def read_csv_exports(spark: SparkSession, manifest: str, base: str | None = None
             log.warning("skipping %s: %s does not exist", topic, full)
             continue
         try:
-            df = spark.read.csv(full, header=True, inferSchema=True)
+            df = spark.read.csv(full, header=True, inferSchema=True, escape='"')
             empty = not df.columns or df.isEmpty()
         except PySparkException as exc:
             log.warning("skipping %s: %s is unreadable (%s)", topic, full, exc)

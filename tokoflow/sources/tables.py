@@ -2,15 +2,20 @@
 
 Tables live at ``{root}/{layer}/{name}``. The layers are ``table``
 (dimension snapshots), ``warehouse`` (the fact) and ``analytics`` (marts).
-Writes replace a table whole; readers see a complete table only after the
+Writes replace a table whole; readers see a complete table once the
 write commits, which is why jobs read their inputs back from the store
-instead of recomputing them.
+instead of recomputing them. An overwrite is not atomic: merges into a stored
+table go through ``replace_from_stage``, which a replay can repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tokoflow.sources.topics import path_exists
+
 DIMENSION_LAYER = "table"
 WAREHOUSE_LAYER = "warehouse"
 ANALYTICS_LAYER = "analytics"
@@ -49,3 +54,32 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def replace_from_stage(
+    spark: SparkSession, merged: Callable[[], DataFrame | None], stage: str, target: str, partition_by: str | None = None
+) -> None:
+    """Replace ``target``, or those of its partitions that ``merged`` holds.
+
+    The merged rows are first written whole to ``stage``, a folder of this one
+    batch, and then copied over the target's. A stop during the copy can leave
+    the target without some rows, but not the stage: the replayed batch finds
+    it complete and repeats the copy instead of merging into what is left.
+    ``merged`` returns None if there is nothing to do.
+    """
+    own = not path_exists(spark, f"{stage}/_SUCCESS")
+    if own:
+        rows = merged()
+        if rows is None:
+            return
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(stage)
+    staged = spark.read.parquet(stage)
+    if partition_by:
+        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition_by).parquet(target)
+    else:
+        staged.write.mode("overwrite").parquet(target)
+    if own:
+        remove_own_folder(spark, f"{stage}/_SUCCESS")
+        remove_own_folder(spark, stage)

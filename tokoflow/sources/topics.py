@@ -97,27 +97,6 @@ def read_topic_stream(
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an under-partitioned scan over the cluster before heavy parsing.
-
-    A topic export stored as a few large row groups is scanned by only a few
-    tasks, leaving JSON decoding single-threaded. When the scan has fewer
-    partitions than the cluster's parallelism the records are dealt out
-    round-robin; a large multi-file input is already split finer and passes
-    through untouched, with no shuffle.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it lives."""
     jvm = spark.sparkContext._jvm
@@ -135,20 +114,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def value_text(value: str | Column = "value") -> Column:
-    """The message value as text (binary read as UTF-8)."""
+    """The message value as text: UTF-8, with invalid bytes replaced."""
     c = F.col(value) if isinstance(value, str) else value
-    return c.cast("string")
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def envelope(payload: Payload, value: str | Column = "value") -> Column:
     """Parse the value into ``struct<payload: struct<...>>``.
 
-    A NULL value gives NULL; an unreadable value, a non-object or a value
-    without a payload object gives a NULL ``payload``; a field whose JSON
-    value does not fit its type is NULL on its own.
+    Only a value that is one JSON object, with nothing after it, is read:
+    anything else gives NULL, and an object without a payload object a NULL
+    ``payload``. A field whose JSON value does not fit its type is NULL on
+    its own. The value is parsed as the only element of an array, so that
+    text after the object makes the whole unreadable.
     """
-    schema = T.StructType([T.StructField("payload", payload.wire_schema())])
-    return F.from_json(value_text(value), schema)
+    one = T.ArrayType(T.StructType([T.StructField("payload", payload.wire_schema())]))
+    parsed = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), one, {"allowSingleQuotes": "false"})
+    # Named once, as the lambda's argument, so that it is parsed once.
+    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def _quote(name: str) -> str:
@@ -211,6 +195,7 @@ def route_messages(raw: DataFrame, routes: list[tuple[str, str, str]]) -> DataFr
         ]
     )
     matched = F.filter(hits, lambda route: route.isNotNull())
-    return raw.select(
+    routed = raw.filter(F.col("topic").isin(sorted({topic for _, topic, _ in routes})))
+    return routed.select(
         F.explode(matched).alias("route"), "partition", "offset", "timestamp", text.alias("value")
     )

@@ -21,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokoflow.operators import finance
 from tokoflow.operators.ledger import sum_transactions
+from tokoflow.session import shared_dir
+from tokoflow.sources.tables import replace_from_stage
 from tokoflow.sources.topics import path_exists
 
 
@@ -74,7 +76,7 @@ def name_products(product: Callable[[], DataFrame]) -> Callable[[DataFrame], Dat
 def branch_totals(fact_stream: DataFrame) -> DataFrame:
     """Running units and net amount per branch id."""
     return fact_stream.groupBy("branch_id").agg(
-        F.sum(F.col("quantity").cast("long")).alias("total_sales"), F.sum("amount").alias("amount")
+        F.sum(F.col("quantity").cast("long")).alias("total_sales"), F.try_sum("amount").alias("amount")
     )
 
 
@@ -95,9 +97,8 @@ def finance_totals(fact_stream: DataFrame, product: DataFrame, branch: DataFrame
     then one streaming aggregation.
     """
     if branch is None:
-        return finance.finance_report(fact_stream, product, pre_aggregate=False)
-    return finance.finance_report(fact_stream, product, branch=branch, by_branch="name", with_units=False,
-                                  pre_aggregate=False)
+        return finance.finance_report(fact_stream, product)
+    return finance.finance_report(fact_stream, product, branch=branch, by_branch="name", with_units=False)
 
 
 BASE_KEYS = finance.BASE_KEYS
@@ -114,40 +115,33 @@ class BaseMerge:
     same totals, so replays change nothing.
     """
 
-    def __init__(self, target: str):
+    def __init__(self, target: str, staging: str | None = None):
         self.target = target
+        self.staging = staging or f"{target}_staging"
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        replace_from_stage(updated.sparkSession, lambda: self.merged(updated), f"{self.staging}/batch-{batch_id}", self.target, "day")
+
+    def merged(self, updated: DataFrame) -> DataFrame | None:
+        """The days that a batch touches, with its groups' new totals."""
         spark = updated.sparkSession
-        updated = updated.persist()
-        try:
-            if updated.isEmpty():
-                return
-            if not path_exists(spark, self.target):
-                # Nothing stored yet: the first batch is written directly.
-                updated.repartition("day").write.partitionBy("day").parquet(self.target)
-                return
-            days = updated.select("day").distinct()
-            # NULL days form their own partition, so match days null-safely.
-            stored = spark.read.schema(updated.schema).parquet(self.target)
-            stored = stored.join(days.withColumnRenamed("day", "_d"),
-                                 stored["day"].eqNullSafe(F.col("_d")), "left_semi")
-            keys = updated.select(*[F.col(k).alias(f"_{k}") for k in BASE_KEYS])
-            same = None
-            for k in BASE_KEYS:
-                cond = F.col(k).eqNullSafe(F.col(f"_{k}"))
-                same = cond if same is None else same & cond
-            kept = stored.join(keys, same, "left_anti")
-            merged = kept.unionByName(updated)
-            # One task per day, so each day is written as one file; the dynamic
-            # overwrite replaces only the days present here.
-            (
-                merged.repartition("day").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day").parquet(self.target)
-            )
-        finally:
-            updated.unpersist()
+        updated = updated.checkpoint()
+        # One folder each; as literals they prune the table's scan. NULL days have a folder of their own.
+        days = [row[0] for row in updated.select("day").distinct().collect()]
+        if not days:
+            return None
+        if not path_exists(spark, self.target):
+            return updated
+        touched = F.col("day").isin([day for day in days if day is not None])
+        if None in days:
+            touched = touched | F.col("day").isNull()
+        stored = spark.read.schema(updated.schema).parquet(self.target).filter(touched)
+        keys = updated.select(*[F.col(k).alias(f"_{k}") for k in BASE_KEYS])
+        same = None
+        for k in BASE_KEYS:
+            cond = F.col(k).eqNullSafe(F.col(f"_{k}"))
+            same = cond if same is None else same & cond
+        return stored.join(keys, same, "left_anti").unionByName(updated)
 
 
 def start_finance_base_stream(
@@ -161,6 +155,7 @@ def start_finance_base_stream(
     from the stored base with ``finance.finance_report(base=...)`` without
     scanning the fact. No watermark: late sales update their day's groups.
     """
+    shared_dir(fact_stream.sparkSession)
     sums = finance.finance_base(fact_stream)
-    writer = sums.writeStream.outputMode("update").foreachBatch(BaseMerge(target))
+    writer = sums.writeStream.outputMode("update").foreachBatch(BaseMerge(target, staging=f"{checkpoint}/merges"))
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

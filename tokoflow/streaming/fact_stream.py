@@ -12,12 +12,12 @@ Two sinks share one pricing step (``tokoflow.operators.facts.price_sales``):
   changes nothing.
 
 The upsert target is Parquet partitioned by id range: live sale ids grow
-over time, so a micro-batch rewrites only the few ranges it touches, with a
-dynamic partition overwrite (Spark stages the new files and swaps each range
-in at commit, after every task has read the old ones). The swap is not
-atomic across ranges; a crash in the middle is repaired by the replay of the
-same batch, but a reader may briefly see a range missing. A transactional table format (with
-``MERGE``) removes that window and is the better target where available.
+over time, so a micro-batch reads and rewrites only the few ranges it touches.
+The merged ranges are written to a folder of their batch and then copied over
+the old ones. That copy is not atomic: after a stop in the middle the replay of
+the batch repeats it from the folder, but a reader may briefly see a range
+missing. A transactional table format (with ``MERGE``) removes that window and
+is the better target where available.
 
 No watermark is set: late sales are always accepted.
 """
@@ -35,6 +35,8 @@ from tokoflow import schemas as S
 from tokoflow.operators.facts import fact_sales, latest_completed_records, price_sales
 from tokoflow.operators.sales import SALE_FIELDS, decode_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
+from tokoflow.session import shared_dir
+from tokoflow.sources.tables import replace_from_stage
 from tokoflow.sources.topics import path_exists
 
 RANGE_COLUMN = "id_range"
@@ -106,8 +108,10 @@ class FactUpsert:
     """foreachBatch handler merging decoded sales records into the fact."""
 
     def __init__(self, target: str, product: Lookup, promotions: Lookup,
-                 id_range: int = DEFAULT_ID_RANGE, before_batch: Callable[[], None] | None = None):
+                 id_range: int = DEFAULT_ID_RANGE, before_batch: Callable[[], None] | None = None,
+                 staging: str | None = None):
         self.before_batch = before_batch
+        self.staging = staging or f"{target}_staging"
         self.target = target
         self.product = product
         self.promotions = promotions
@@ -127,40 +131,32 @@ class FactUpsert:
         return spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if self.before_batch is not None:
             self.before_batch()
-        rows = self._with_position(latest_completed_records(batch, with_position=True)).persist()
-        try:
-            if rows.isEmpty():
-                return
-            if not path_exists(spark, self.target):
-                # Nothing stored yet: the first batch is written directly.
-                rows.repartition(RANGE_COLUMN).write.partitionBy(RANGE_COLUMN).parquet(self.target)
-                return
-            touched = rows.select(RANGE_COLUMN).distinct()
-            current = self.existing(spark, rows.schema).join(touched, RANGE_COLUMN, "left_semi")
-            # Per id keep the rows of the greatest (position, origin): a later
-            # record replaces the stored rows, and on a tie (a replayed batch)
-            # the stored rows stay. An id's rows are one sale's few rows, so
-            # the window groups stay small.
-            flagged = current.withColumn("_stored", F.lit(1)).unionByName(rows.withColumn("_stored", F.lit(0)))
-            rank = F.struct(*POSITION_COLUMNS, "_stored")
-            merged = (
-                flagged.withColumn("_best", F.max(rank).over(Window.partitionBy("id")))
-                .filter(rank == F.col("_best"))
-                .drop("_best", "_stored")
-            )
-            # One task per id range, so each range is written as one file; the
-            # dynamic overwrite replaces only the ranges present here.
-            (
-                merged.repartition(RANGE_COLUMN).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(RANGE_COLUMN)
-                .parquet(self.target)
-            )
-        finally:
-            rows.unpersist()
+        replace_from_stage(
+            batch.sparkSession, lambda: self.merged(batch), f"{self.staging}/batch-{batch_id}", self.target, RANGE_COLUMN
+        )
+
+    def merged(self, batch: DataFrame) -> DataFrame | None:
+        """The id ranges that a batch touches, as they are with its sales merged in."""
+        spark = batch.sparkSession
+        rows = self._with_position(latest_completed_records(batch, with_position=True)).checkpoint()
+        # At most as many as the table has partition folders; as literals they prune its scan.
+        ranges = [row[0] for row in rows.select(RANGE_COLUMN).distinct().collect()]
+        if not ranges:
+            return None
+        current = self.existing(spark, rows.schema).filter(F.col(RANGE_COLUMN).isin(ranges))
+        # Per id keep the rows of the greatest (position, origin): a later
+        # record replaces the stored rows, and on a tie (a replayed batch)
+        # the stored rows stay. An id's rows are one sale's few rows, so
+        # the window groups stay small.
+        flagged = current.withColumn("_stored", F.lit(1)).unionByName(rows.withColumn("_stored", F.lit(0)))
+        rank = F.struct(*POSITION_COLUMNS, "_stored")
+        return (
+            flagged.withColumn("_best", F.max(rank).over(Window.partitionBy("id")))
+            .filter(rank == F.col("_best"))
+            .drop("_best", "_stored")
+        )
 
 
 def start_fact_upsert(
@@ -178,7 +174,8 @@ def start_fact_upsert(
     ``product`` and ``promotions`` are called per batch; ``before_batch``
     (for example a ``SnapshotRefresher``) runs before each batch.
     """
-    handler = FactUpsert(target, product, promotions, id_range, before_batch)
+    shared_dir(raw_stream.sparkSession)
+    handler = FactUpsert(target, product, promotions, id_range, before_batch, staging=f"{checkpoint}/merges")
     writer = decode_sales(raw_stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 

@@ -10,15 +10,14 @@ products and promotions apply as they arrive, without a scheduled refresh.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokoflow.operators.snapshots import VERSION_ORDER, decode_dimension, latest_by_key
 from tokoflow.schemas import Payload
-from tokoflow.sources.tables import remove_own_folder
+from tokoflow.session import shared_dir
+from tokoflow.sources.tables import replace_from_stage
 from tokoflow.sources.topics import path_exists
 
 
@@ -32,23 +31,19 @@ class SnapshotMerge:
         self.key = key
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        replace_from_stage(updated.sparkSession, lambda: self.merged(updated), f"{self.staging}/batch-{batch_id}", self.target)
+
+    def merged(self, updated: DataFrame) -> DataFrame | None:
+        """The stored snapshot with the batch's ids replaced."""
         spark = updated.sparkSession
-        changed = updated.select(*self.columns).persist()
-        try:
-            if changed.isEmpty():
-                return
-            if not path_exists(spark, self.target):
-                changed.write.parquet(self.target)
-                return
-            stored = spark.read.schema(changed.schema).parquet(self.target)
-            ids = changed.select(F.col(self.key).alias("_changed"))
-            merged = stored.join(ids, F.col(self.key) == F.col("_changed"), "left_anti").unionByName(changed)
-            stage = f"{self.staging}/batch-{batch_id}-{uuid.uuid4().hex}"
-            merged.write.parquet(stage)
-            spark.read.schema(changed.schema).parquet(stage).write.mode("overwrite").parquet(self.target)
-            remove_own_folder(spark, stage)
-        finally:
-            changed.unpersist()
+        changed = updated.select(*self.columns).checkpoint()
+        if changed.isEmpty():
+            return None
+        if not path_exists(spark, self.target):
+            return changed
+        stored = spark.read.schema(changed.schema).parquet(self.target)
+        ids = changed.select(F.col(self.key).alias("_changed"))
+        return stored.join(ids, F.col(self.key) == F.col("_changed"), "left_anti").unionByName(changed)
 
 
 def start_snapshot_stream(
@@ -66,6 +61,7 @@ def start_snapshot_stream(
     The state holds one row per id (never per record), so it grows with the
     dimension, not with its history of re-publications.
     """
+    shared_dir(raw_stream.sparkSession)
     records = decode_dimension(raw_stream, topic, payload).filter(F.col(key).isNotNull())
     values = [n for n in payload.names if n != key] + VERSION_ORDER
     latest = latest_by_key(records, [key], values=values)
