@@ -31,7 +31,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Longer pieces are left out; every single byte is a piece, so any word can be cut.
 LONGEST_PIECE = 12
 #: Most frequent words whose counts every task holds; the others' are joined.
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 17
 SMOOTHING = 0.1
 #: Taken off every word's count for the lattice's pieces.
 DISCOUNT = 0.5
@@ -234,11 +234,19 @@ def score_texts(
     train_tokens, distinct, ends = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == b"", F.col("n")))).first()
     train_tokens, distinct, ends = train_tokens or 0, distinct or 0, ends or 0
     denominator = np.log10(train_tokens + SMOOTHING * (distinct + 1))
-    common = counts.where(F.col("word") != b"").orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key", key=lambda key: key.to_numpy().view(np.uint64))
-    common_keys = common["key"].to_numpy(np.int64).view(np.uint64)
-    common_counts = common["n"].to_numpy(float)
-    by_pieces = np.exp(lattice.marginals(*spaced([bytes(word) for word in common["word"]]))[0])
-    common_scores = np.log10(common_counts - DISCOUNT + DISCOUNT * distinct * by_pieces)
+    pieces = spark.sparkContext.broadcast(lattice)
+
+    def by_pieces_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pieces.value.marginals(*spaced(batch.column("word").to_pylist()))[0]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(found)], ["key", "n", "marginal"])
+
+    frequent = counts.where(F.col("word") != b"").orderBy(F.desc("n"), "key").limit(COMMON_WORDS)
+    common = frequent.mapInArrow(by_pieces_alone, "key long, n long, marginal double").toArrow()
+    common_keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(common_keys)
+    common_keys, common_counts = common_keys[order], common["n"].to_numpy()[order].astype(float)
+    common_scores = np.log10(common_counts - DISCOUNT + DISCOUNT * distinct * np.exp(common["marginal"].to_numpy()[order]))
     shared = spark.sparkContext.broadcast((lattice, common_keys, np.log10(common_counts + SMOOTHING), common_scores))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
