@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -90,7 +91,7 @@ def encode_texts(documents: DataFrame, text_column: str = "text", rank_file: str
 
     @F.pandas_udf("array<int>")
     def encode(texts):
-        return texts.map(lambda text: _codec(lines.value).encode(text or ""))
+        return texts.map(lambda text: np.array(_codec(lines.value).encode(text or ""), np.int32))
 
     return documents.withColumn("token_ids", encode(F.col(text_column).cast("string")))
 

@@ -53,8 +53,9 @@ def repeated_spans(texts: DataFrame, window: int = 50, k: int = 25) -> DataFrame
     paths = graph_paths(texts, window, k)
     nodes = paths.groupBy("gram").agg(F.min("id").alias("_low"), F.max("id").alias("_high"), F.min("context").alias("_one"), F.max("context").alias("_other"))
     shared = nodes.where("_low <> _high").select("gram", (F.col("_one") != F.col("_other")).alias("branches"))
-    repeated = stored(paths.join(shared, "gram"))
-    owners = repeated.groupBy("gram", "context").agg(F.min("id").alias("owner"))
+    # Stored minima join by an exchange of their own, which Spark can split for a frequent node.
+    repeated = stored(paths.join(stored(shared), "gram"))
+    owners = stored(repeated.groupBy("gram", "context").agg(F.min("id").alias("owner")))
     owned = stored(repeated.join(owners, ["gram", "context"]).where("branches or id > owner").drop("gram", "context"))
     whole = owned.where("id > owner").select("id", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
 
@@ -84,7 +85,7 @@ def repeated_spans(texts: DataFrame, window: int = 50, k: int = 25) -> DataFrame
     firsts = singles.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("_last")).where("owner <> _last").drop("_last")
     # All windows of a run hold its node, so those that repeat cover one range.
     partial = (
-        singles.join(firsts, "window")
+        singles.join(stored(firsts), "window")
         .where("id > owner")
         .groupBy("id", "position")
         .agg(F.min("start").alias("start"), (F.max("start") + window).alias("end"))
