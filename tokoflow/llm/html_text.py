@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokoflow.llm.columns import stored
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't parsed for tags.
@@ -205,7 +207,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    with_nodes = own.join(unimportant_nodes(own.select("host", "html")), "host", "left").select("page_id", "url", "html", "nodes")
+    with_nodes = own.join(stored(unimportant_nodes(own.select("host", "html"))), "host", "left").select("page_id", "url", "html", "nodes")
     id_type = own.schema["page_id"].dataType.simpleString()
     return with_nodes.mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")
 
