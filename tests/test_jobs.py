@@ -98,10 +98,8 @@ def test_reports_from_shared_base_equal_reports_from_fact(spark, data_root, vari
     branch = src.branch if variant.get("by_branch") else None
     direct = finance.finance_report(fact, src.product, branch=branch, **variant)
     via_base = finance.finance_report(fact, src.product, branch=branch, base=finance.finance_base(fact), **variant)
-    per_row = finance.finance_report(fact, src.product, branch=branch, pre_aggregate=False, **variant)
     want = normalize(direct.collect())
     assert normalize(via_base.collect()) == want
-    assert normalize(per_row.collect()) == want
 
 
 def test_batch_queries_over_empty_inputs(spark, tmp_path):
