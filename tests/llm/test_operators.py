@@ -120,6 +120,13 @@ def test_tokens(spark, texts):
     assert sorted((row.doc_id, row.decoded_sha256) for row in rows) == [(i, digest(text)) for i, text in enumerate(texts)]
 
 
+def test_token_ids_decode_to_the_text(spark, texts):
+    encoded = bpe.encode_texts(corpus(spark, texts))
+    assert encoded.columns == ["doc_id", "source", "lang", "id", "data", "spans", "token_ids"]
+    rows = bpe.decode_ids(encoded).collect()
+    assert sorted((row.doc_id, bytes(row.decoded).decode()) for row in rows) == [(i, text or "") for i, text in enumerate(texts)]
+
+
 def test_chunks_encode_like_the_whole_text(spark, texts):
     lines = bpe._rank_lines(spark, None).value
     whole = bpe.ByteBPE(lines)

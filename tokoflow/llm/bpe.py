@@ -20,10 +20,13 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Texts whose token ids are handed on together.
+ROWS_AT_ONCE = 64
 
 
 class ByteBPE:
@@ -82,18 +85,25 @@ def _rank_lines(spark: SparkSession, rank_file: str | None):
 
 
 def encode_texts(documents: DataFrame, text_column: str = "text", rank_file: str | None = None) -> DataFrame:
-    """The rows with ``token_ids array<int>`` added, in place of a column of that name.
+    """The rows with ``token_ids array<int>`` in place of their text.
 
-    A null or empty text has no tokens. ``rank_file`` defaults to the 50k
-    vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    A null or empty text has no tokens. A column named ``token_ids`` is
+    replaced. ``rank_file`` defaults to the 50k vocabulary in the folder that
+    ``TOKENIZER_DIR`` names. Few texts' ids are held at a time.
     """
     lines = _rank_lines(documents.sparkSession, rank_file)
+    others = [column for column in documents.columns if column not in (text_column, "token_ids")]
+    texts = documents.select(*others, F.col(text_column).cast("string").alias("token_ids"))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts):
-        return texts.map(lambda text: np.array(_codec(lines.value).encode(text or ""), np.int32))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(lines.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [np.array(codec.encode(text.as_py() or ""), np.int32) for text in part.column("token_ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], part.schema.names)
 
-    return documents.withColumn("token_ids", encode(F.col(text_column).cast("string")))
+    return texts.mapInArrow(encode, StructType([*texts.schema.fields[:-1], StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode_ids(rows: DataFrame, ids_column: str = "token_ids", rank_file: str | None = None) -> DataFrame:
