@@ -8,7 +8,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokoflow.functions.periods import day_bucket, month_bucket
@@ -149,3 +149,39 @@ def channel_monthly_sales(fact: DataFrame) -> DataFrame:
         F.col("_delivery").cast("double").alias("delivery_expense"),
         F.col("_discount").cast("double").alias("discount_expense"),
     )
+
+
+def branch_best_sellers(fact: DataFrame, product: DataFrame, positions: int = 10) -> DataFrame:
+    """The best-selling products of each branch and month.
+
+    Products with equal units share a position and are all listed. Only rows
+    with a branch, a product and a date count. The rank limit is applied
+    before the shuffle as well, so few products of a branch are moved.
+    """
+    known = fact.filter(F.col("branch_id").isNotNull() & F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+    sold = known.groupBy("branch_id", month_bucket("order_date").alias("month"), "product_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units")
+    ).filter(F.col("units").isNotNull())
+    by_units = Window.partitionBy("branch_id", "month").orderBy(F.desc("units"))
+    best = sold.withColumn("position", F.rank().over(by_units)).filter(F.col("position") <= positions)
+    named = _with_name(best, "product_id", product, "product_name", "product_name")
+    return named.select("branch_id", "month", "position", "product_id", "product_name", "units")
+
+
+def sales_by_price_period(fact: DataFrame, periods: DataFrame) -> DataFrame:
+    """Units and net amount that each product sold at each of its prices.
+
+    ``periods`` comes from ``snapshots.price_periods``. Sales are summed per
+    period before they are joined back, so periods without sales stay.
+    """
+    during = periods.select(F.col("product_id").alias("_product"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    in_period = (
+        (F.col("product_id") == F.col("_product"))
+        & (F.col("order_date") >= F.col("_from"))
+        & (F.col("_to").isNull() | (F.col("order_date") < F.col("_to")))
+    )
+    sold = fact.join(during, in_period).groupBy("_product", "_from").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"), F.try_sum("amount").alias("amount")
+    )
+    same = (F.col("product_id") == F.col("_product")) & (F.col("valid_from") == F.col("_from"))
+    return periods.join(sold, same, "left").drop("_product", "_from")

@@ -10,7 +10,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokoflow import schemas as S
@@ -126,6 +126,29 @@ def dimension_version_counts(*topic_tables: DataFrame) -> DataFrame:
     )
 
 
+def price_periods(dimension_topics: DataFrame) -> DataFrame:
+    """Price history of every product: one row per stretch of one price.
+
+    A period starts at the product's first record and wherever the price
+    differs from the record before (a missing price is a value of its own),
+    so re-sent unchanged records start none. It ends where the next starts;
+    the last one has no end. Of records sent at the same time only the last
+    position counts.
+    """
+    records = decode_product(dimension_topics).filter(F.col("id").isNotNull())
+    sent = latest_by_key(records, ["id", "timestamp"], values=["price"], order=["partition", "offset"])
+    in_time = Window.partitionBy("id").orderBy("timestamp")
+    compared = sent.select(
+        "id", "timestamp", "price",
+        F.lag("price").over(in_time).alias("previous_price"), F.row_number().over(in_time).alias("_n"),
+    )
+    starts = compared.filter((F.col("_n") == 1) | ~F.col("price").eqNullSafe(F.col("previous_price")))
+    return starts.select(
+        F.col("id").alias("product_id"), F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(in_time).alias("valid_to"), "price", "previous_price",
+    )
+
+
 # Decoders of the individual dimension topics: every record, decoded, with
 # its position; damaged records give NULL fields.
 

@@ -348,3 +348,31 @@ SELECT f.cohort, CAST(date_diff('month', f.cohort, p.month) AS INTEGER) AS month
        s.cohort_customers, count(*) * 100.0 / s.cohort_customers AS retention_rate_percent
 FROM pairs AS p JOIN first AS f ON f.customer_id = p.customer_id JOIN sizes AS s ON s.cohort = f.cohort
 GROUP BY f.cohort, months_since, s.cohort_customers"""
+
+BRANCH_BEST_SELLERS_SQL = f"""
+WITH sold AS (
+  SELECT branch_id, CAST(date_trunc('month', order_date) AS DATE) AS month, product_id, CAST(sum(quantity) AS BIGINT) AS units
+  FROM {FACT} AS f WHERE branch_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING sum(quantity) IS NOT NULL),
+placed AS (
+  SELECT s.*, CAST(1 + (SELECT count(*) FROM sold AS o
+                        WHERE o.branch_id = s.branch_id AND o.month = s.month AND o.units > s.units) AS INTEGER) AS position
+  FROM sold AS s)
+SELECT s.branch_id, s.month, s.position, s.product_id, p.product_name, s.units
+FROM placed AS s LEFT JOIN {PRODUCT} AS p ON p.id = s.product_id WHERE s.position <= 10"""
+
+PRODUCT_PRICE_PERIODS_SQL = f"""
+WITH sent AS (SELECT * FROM (
+    SELECT id, price, "timestamp", row_number() OVER (PARTITION BY id, "timestamp" ORDER BY "partition" DESC, "offset" DESC) AS rn
+    FROM {_decoded("dimension_topics", PRODUCT_FIELDS, "shop.public.product")} AS d WHERE id IS NOT NULL) AS x WHERE rn = 1),
+compared AS (
+  SELECT id, price, "timestamp", lag(price) OVER w AS previous_price, row_number() OVER w AS n
+  FROM sent WINDOW w AS (PARTITION BY id ORDER BY "timestamp")),
+periods AS (
+  SELECT id, "timestamp" AS valid_from, lead("timestamp") OVER (PARTITION BY id ORDER BY "timestamp") AS valid_to, price, previous_price
+  FROM compared WHERE n = 1 OR price IS DISTINCT FROM previous_price)
+SELECT p.id AS product_id, p.valid_from, p.valid_to, p.price, p.previous_price,
+       CAST(sum(f.quantity) AS BIGINT) AS units, CAST(sum(f.amount) AS BIGINT) AS amount
+FROM periods AS p LEFT JOIN {FACT} AS f
+  ON f.product_id = p.id AND f.order_date >= p.valid_from AND (p.valid_to IS NULL OR f.order_date < p.valid_to)
+GROUP BY 1, 2, 3, 4, 5"""

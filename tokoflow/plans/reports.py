@@ -232,6 +232,18 @@ def monthly_branch_performance(spark: SparkSession, root: str) -> DataFrame:
     return performance.monthly_branch_performance(src.warehouse_sales(), src.branch)
 
 
+def branch_best_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling products of each branch and month."""
+    src = RetailSource(spark, root)
+    return performance.branch_best_sellers(src.warehouse_sales(), src.product)
+
+
+def product_price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Price history of every product with what it sold at each price."""
+    src = RetailSource(spark, root)
+    return performance.sales_by_price_period(src.warehouse_sales(), snapshots.price_periods(src.dimension_topics()))
+
+
 def category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Units, list-price sales and amount per stored category and month."""
     return performance.category_monthly_sales(RetailSource(spark, root).warehouse_sales())
