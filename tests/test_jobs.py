@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from tests.compare import normalize
-from tokoflow.plans import refresh, reports
+from tokoflow.plans import jobs, refresh, reports
 from tokoflow.plans.inputs import RetailSource
 from tokoflow.sources.tables import DIMENSION_LAYER, read_table
 
@@ -213,3 +213,12 @@ def test_command_line_snapshot_streams(spark, data_root):
                         ("branch", reports.branch_snapshot)]:
         stored = spark.read.parquet(f"{store}/table/{name}")
         assert normalize(stored.collect()) == normalize(query(spark, root).collect()), name
+
+
+@pytest.mark.parametrize("name", ["product_snapshot", "sum_transactions", "branch_monthly_finance_performance", "customers_retention"])
+def test_report_jobs_return_the_stored_table(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    stored, report = getattr(jobs, name)(spark, folder), getattr(reports, name)(spark, folder)
+    assert stored.inputFiles() and all(f"/{name}/" in file for file in stored.inputFiles())
+    assert stored.dtypes == report.dtypes
+    assert stored.exceptAll(report).isEmpty() and report.exceptAll(stored).isEmpty()

@@ -7,18 +7,20 @@ they wrote. The database jobs take a JDBC URL.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoflow.operators.snapshots import VERSION_ORDER, decode_dimension, latest_by_key
-from tokoflow.plans import refresh
+from tokoflow.plans import refresh, reports
 from tokoflow.plans.inputs import RetailSource
 from tokoflow.schemas import CUSTOMERS, CUSTOMERS_TOPIC
 from tokoflow.session import run_dir
 from tokoflow.sources import jdbc
 from tokoflow.sources.envelopes import to_envelopes, write_envelopes
+from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER, write_table
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -104,3 +106,36 @@ def publish_table_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )
+
+
+def _stored(report: Callable[[SparkSession, str], DataFrame], layer: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that stores a report as its own table and returns that table."""
+
+    @wraps(report)
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        name = report.__name__
+        return spark.read.parquet(write_table(report(spark, root), run_dir(spark, name), layer, name))
+
+    return job
+
+
+# Snapshots and marts, each stored as its own table.
+product_snapshot = _stored(reports.product_snapshot, DIMENSION_LAYER)
+promotion_snapshot = _stored(reports.promotion_snapshot, DIMENSION_LAYER)
+branch_snapshot = _stored(reports.branch_snapshot, DIMENSION_LAYER)
+customer_snapshot = _stored(reports.customer_snapshot, DIMENSION_LAYER)
+employee_snapshot = _stored(reports.employee_snapshot, DIMENSION_LAYER)
+fact_employee = _stored(reports.fact_employee, ANALYTICS_LAYER)
+sum_transactions = _stored(reports.sum_transactions, WAREHOUSE_LAYER)
+finance_performance = _stored(reports.finance_performance, ANALYTICS_LAYER)
+daily_finance_performance = _stored(reports.daily_finance_performance, ANALYTICS_LAYER)
+weekly_finance_performance = _stored(reports.weekly_finance_performance, ANALYTICS_LAYER)
+monthly_finance_performance = _stored(reports.monthly_finance_performance, ANALYTICS_LAYER)
+branch_finance_performance = _stored(reports.branch_finance_performance, ANALYTICS_LAYER)
+branch_daily_finance_performance = _stored(reports.branch_daily_finance_performance, ANALYTICS_LAYER)
+branch_weekly_finance_performance = _stored(reports.branch_weekly_finance_performance, ANALYTICS_LAYER)
+branch_monthly_finance_performance = _stored(reports.branch_monthly_finance_performance, ANALYTICS_LAYER)
+product_performance = _stored(reports.product_performance, ANALYTICS_LAYER)
+branch_performance = _stored(reports.branch_performance, ANALYTICS_LAYER)
+monthly_branch_performance = _stored(reports.monthly_branch_performance, ANALYTICS_LAYER)
+customers_retention = _stored(reports.customers_retention, ANALYTICS_LAYER)
