@@ -66,6 +66,20 @@ def test_suffix_dedup(spark, texts):
     assert sorted((*row[:4], bytes(row[4])) for row in found) == want
 
 
+def test_a_passage_in_many_surroundings_is_no_repeat_of_itself(spark):
+    rng = random.Random(5)
+    say = lambda n: "".join(rng.choices("abcdefgh", k=n))  # a random text
+    passage = say(150)
+    frame = corpus(spark, [say(300) + passage + say(300) for _ in range(300)])
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = suffix_dedup.remove_repeated_strings(frame).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert [(row.n_bytes, row.n_removed) for row in found] == [(750, 0)] * 300
+
+
 def test_near_duplicates(spark, texts):
     sets = []
     for text in texts:

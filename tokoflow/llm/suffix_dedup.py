@@ -117,7 +117,8 @@ def repeated_strings(texts: DataFrame, length: int = 200, k: int = 100) -> DataF
     suffixes = in_suffix_order(sampled_suffixes(texts, length, k), "lead", "context")
     compared = stored(suffixes.mapInArrow(_compare_suffixes, "id long, first long, more short, repeats boolean, check boolean"))
     whole = compared.where("repeats").select("id", F.col("first").alias("start"), (F.col("first") + F.col("more") + length).alias("end"))
-    to_check = compared.where("check").groupBy("id").agg(F.collect_list(F.struct(F.col("first").alias("start"), "more")).alias("spans"))
+    # A set: a row that two parts of a large group share is one place, not a repeat of itself.
+    to_check = compared.where("check").groupBy("id").agg(F.collect_set(F.struct(F.col("first").alias("start"), "more")).alias("spans"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in steps(batches):
