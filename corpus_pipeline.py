@@ -3,6 +3,9 @@
 Every stage takes the documents that the stage before it left, written as a
 table and read again, and its decisions take effect: rejected documents are
 gone, repeated passages are cut out, and documents of the mix are repeated.
+
+Ids of documents may repeat or be null. The first stage numbers its rows in the
+column ``row_id``, and the later ones tell them apart by it.
 """
 
 from __future__ import annotations
@@ -22,16 +25,26 @@ TOXIC = 0.3
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the folder's labels, lets pass."""
+    """Documents that the toxicity model, learned from the folder's labels, lets pass, numbered by ``row_id``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(remainder("doc_id", 4) != 2)
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < TOXIC).select(docs.columns)
+    return scored.where(F.col("toxicity") < TOXIC).select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, the one with the smallest id.
+
+    Texts without words are near duplicates of nothing, but a row of the same
+    id and text is dropped there too.
+    """
+    found = near_duplicate_groups(docs, "row_id").select(F.col("doc_id").alias("row_id"), "n_shingles", "component_id")
+    named = docs.select("row_id", "doc_id", F.xxhash64("doc_id", "text").alias("same"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("same"))
+    members = stored(named.join(found, "row_id").select("row_id", "doc_id", (F.col("n_shingles") > 0).alias("words"), group.alias("group")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_id"))["row_id"]
+    kept = stored(members.groupBy("words", "group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    others = members.join(kept, ["words", "group"]).where("row_id <> kept").select("row_id")
+    return docs.join(others, "row_id", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +52,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A character that is cut in two is replaced by the replacement character.
     """
-    kept = remove_repeated_strings(docs).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    return docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = remove_repeated_strings(docs, "row_id").select(F.col("doc_id").alias("row_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    return docs.drop("text", "n_chars").join(kept, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents repeated or left out so that sources reach their target weights."""
-    return mixed_documents(docs).select(docs.columns)
+    return mixed_documents(docs, row_column="row_id").select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,16 +54,20 @@ def source_targets(
     return levels.select("source", "source_size", "n_documents", target.cast("double").alias("target"))
 
 
-def copies_to_take(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **shares) -> DataFrame:
+def copies_to_take(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", row_column: str | None = None, **shares
+) -> DataFrame:
     """Per document ``doc_id, size, source_size, target, copies, taken``.
 
     ``taken`` is the number of words that the mix takes, repeats counted. A
     null text has size 0; a null source is a source of its own. Sources
     without a word have target 0 and are not taken. An empty table gives no
-    rows. ``shares`` are the parameters of :func:`source_targets`.
+    rows. ``shares`` are the parameters of :func:`source_targets`. A
+    ``row_column`` tells rows with equal ids apart and comes first, as ``row``.
     """
+    row = [] if row_column is None else ["row"]
     sizes = documents.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), word_count(F.col(text_column)).alias("size")
+        *(F.col(row_column).alias(name) for name in row), F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), word_count(F.col(text_column)).alias("size")
     )
     targets = source_targets(sizes, **shares).withColumnRenamed("source", "of")
     rated = (
@@ -73,23 +77,28 @@ def copies_to_take(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
     fraction = F.col("rate") - F.floor("rate")
     seed = F.pmod(F.xxhash64(F.lit("mix"), "source", "stratum"), F.lit(1 << 30)) / float(1 << 30)
-    by_size = Window.partitionBy("source", "stratum").orderBy("size", F.xxhash64("doc_id"), "doc_id")
+    by_size = Window.partitionBy("source", "stratum").orderBy("size", F.xxhash64("doc_id"), "doc_id", *row)
     place = F.row_number().over(by_size)
     # One more copy where seed + place * fraction passes a whole number: with probability `fraction`.
     extra = F.floor(seed + place * fraction) - F.floor(seed + (place - 1) * fraction)
     copies = (F.floor("rate") + extra).cast("long")
     return rated.withColumn("copies", copies).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+        *row, "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
 
 
-def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **columns) -> DataFrame:
-    """The documents of the mix, with all their columns, each as often as taken."""
-    copies = copies_to_take(documents, id_column, **columns).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
+def mixed_documents(documents: DataFrame, id_column: str = "doc_id", row_column: str | None = None, **columns) -> DataFrame:
+    """The documents of the mix, with all their columns, each as often as taken.
+
+    Where ids repeat or are null, ``row_column`` must name a column that is
+    unique and never null.
+    """
+    row_column = row_column or id_column
+    copies = copies_to_take(documents, id_column, row_column=row_column, **columns).where("copies > 0")
     return (
-        documents.join(copies, F.col(id_column) == F.col("_taken_id"))
+        documents.join(copies.select(F.col("row").alias("_taken_row"), F.col("copies").alias("_copies")), F.col(row_column) == F.col("_taken_row"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .drop("_taken_id", "_copies", "_copy")
+        .drop("_taken_row", "_copies", "_copy")
     )
 
 
