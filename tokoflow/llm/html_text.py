@@ -5,9 +5,10 @@ importance there is the larger of two entropies over the host's distinct
 pages: of its presentation (the kinds of children it has) and of its content
 (its text), less what of the text is links. Navigation, notices and other
 furniture look and read the same on every page and get a low importance; those
-branches are removed from each page. A site with few pages tells little, so
-what an element is for (its tag, class, id and role) is heeded as well, and
-text in an article is never judged by how often it occurs.
+branches are removed from each page. A site with few pages tells little, and
+adverts change from page to page, so what an element is for (its tag, class, id
+and role) is heeded as well. A name or a form never condemns the branch that holds
+the article or most of the text: pages are often wrapped in a "has-sidebar".
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
 #: Elements that never hold main text.
-FURNITURE_TAGS = frozenset("head nav aside footer form menu dialog button select option svg canvas object audio video".split()) | RAW
+FURNITURE_TAGS = frozenset("head nav aside footer menu dialog button select option svg canvas object audio video".split()) | RAW
 #: Words in a class, id or role that name furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright "
@@ -69,6 +70,36 @@ class _Element(NamedTuple):
     furniture: bool
     article: bool
     link: bool
+    branch: int
+
+
+class _Branch(NamedTuple):
+    """An element whose name or tag may make it furniture, or an article."""
+
+    above: int
+    tag: str
+    named: bool
+
+
+def _condemned(branches: list[_Branch], sizes: list[int]) -> list[bool]:
+    """Which branches are furniture by name and hold neither an article nor most text.
+
+    On a page with an article, only branches within it are spared for their size.
+
+    ``sizes`` are the characters directly in each branch. Comments may be
+    articles too, so one counts if it has half as much text as the longest.
+    """
+    for i in range(len(branches) - 1, 0, -1):
+        sizes[branches[i].above] += sizes[i]
+    longest = max((size for branch, size in zip(branches, sizes) if branch.tag == "article"), default=0)
+    holds = [size > 0 and (branch.tag == "main" or (branch.tag == "article" and 2 * size >= longest)) for branch, size in zip(branches, sizes)]
+    for i in range(len(branches) - 1, 0, -1):
+        holds[branches[i].above] |= holds[i]
+    gone, main = [False], [not holds[0]]
+    for i, branch in enumerate(branches[1:], 1):
+        main.append(main[branch.above] or branch.tag in ("article", "main"))
+        gone.append(gone[branch.above] or (branch.named and not holds[i] and not (main[i] and 2 * sizes[i] > sizes[0])))
+    return gone
 
 
 def parse(page: str) -> tuple[list[Piece], dict[int, list[str]]]:
@@ -78,12 +109,15 @@ def parse(page: str) -> tuple[list[Piece], dict[int, list[str]]]:
     ones ignored, and an unfinished comment or tag ends with the page. A block
     boundary or line break is a run of one space.
     """
-    root = _Element("", 0, False, False, False)
-    stack, pieces, children = [root], [], defaultdict(list)
+    root = _Element("", 0, False, False, False, 0)
+    stack, runs, children = [root], [], defaultdict(list)
+    branches, sizes = [_Branch(0, "", False)], [0]
     at, end = 0, len(page)
 
     def say(text: str, of: _Element) -> None:
-        pieces.append(Piece(of.node, of.furniture, of.article, of.link, text))
+        runs.append((of, text))
+        if text != " " and not of.furniture:
+            sizes[of.branch] += len(text)
 
     while at < end:
         tag = _TAG.search(page, at)
@@ -119,17 +153,24 @@ def parse(page: str) -> tuple[list[Piece], dict[int, list[str]]]:
             above.furniture
             or name in FURNITURE_TAGS
             or (name == "header" and not above.article)
-            or (bool(words & FURNITURE_WORDS) and name not in ("html", "body", "main"))
             or (bool(attributes) and _HIDDEN.search(attributes) is not None)
         )
-        node = zlib.crc32(f"{name} {named}".encode("utf-8", "replace"), above.node) or 1
+        # Words within a line of an article are judged with their line.
+        within = above.article and name in INLINE
+        node = above.node if within else zlib.crc32(f"{name} {named}".encode("utf-8", "replace"), above.node) or 1
         children[above.node].append(name)
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = close.end() if close else end
         elif name not in VOID and not attributes.endswith("/"):
-            stack.append(_Element(name, node, furniture, article, above.link or name == "a"))
-    return pieces, children
+            branch, by_name = above.branch, name == "form" or (bool(words & FURNITURE_WORDS) and name not in ("html", "body", "main"))
+            if by_name or name in ("article", "main"):
+                branch = len(branches)
+                branches.append(_Branch(above.branch, name, by_name))
+                sizes.append(0)
+            stack.append(_Element(name, node, furniture, article, above.link or name == "a", branch))
+    gone = _condemned(branches, sizes)
+    return [Piece(of.node, of.furniture or gone[of.branch], of.article, of.link, text) for of, text in runs], children
 
 
 def main_text(page: str, unimportant: frozenset[int]) -> str:
