@@ -174,9 +174,17 @@ def parse(page: str) -> tuple[list[Piece], dict[int, list[str]]]:
 
 
 def main_text(page: str, unimportant: frozenset[int]) -> str:
-    """The article of a page; ``unimportant`` nodes of its site's tree are left out."""
+    """The article of a page; ``unimportant`` nodes of its site's tree are left out.
+
+    Where they hold most of an article, it is one that the site shows on many
+    pages, and stays whole.
+    """
     pieces, _ = parse(page)
-    kept = [piece for piece in pieces if not piece.furniture and (piece.article or piece.node not in unimportant)]
+    solid = [piece for piece in pieces if not piece.furniture]
+    kept = [piece for piece in solid if piece.node not in unimportant]
+    told, left = (sum(len(piece.text) for piece in of if piece.article) for of in (solid, kept))
+    if 2 * left < told:
+        kept = [piece for piece in solid if piece.article or piece.node not in unimportant]
     article = " ".join("".join(piece.text for piece in kept if piece.article).split())
     everything = " ".join("".join(piece.text for piece in kept).split())
     return article if 2 * len(article) >= len(everything) else everything
@@ -190,9 +198,10 @@ def _node_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pieces, children = parse(page or "")
             texts, linked = defaultdict(list), Counter()
             for piece in pieces:
-                if not piece.furniture and not piece.article and piece.text.strip():
+                if not piece.furniture and piece.text.strip():
                     texts[piece.node].append(piece.text.strip())
-                    linked[piece.node] += len(piece.text) * piece.link
+                    # Links within an article belong to its sentences.
+                    linked[piece.node] += len(piece.text) * (piece.link and not piece.article)
             whole = zlib.crc32((page or "").encode("utf-8", "replace"))
             for node, parts in texts.items():
                 text = " ".join(parts)
