@@ -223,6 +223,19 @@ def test_lattice_adds_up_all_segmentations():
     assert np.isfinite(lm_score.Lattice(pieces, scores).marginals(*lm_score.spaced(words))[0]).all()
 
 
+def test_lattice_takes_words_and_pieces_of_any_length():
+    pieces = [b" ", b"a", b"b", b"ab" * 10, b" " + b"ab" * 8]
+    chances = [0.3, 0.001, 0.002, 0.3, 0.2]
+    words = [b"ab" * 23, b"ab" * 3000, b"b", b"a" * 70]
+    found, uses = lm_score.Lattice(pieces, np.log(chances)).marginals(*lm_score.spaced(words), weights=np.ones(4))
+    for word, total in zip(words, found):
+        word, sums = b" " + word, [0.0]
+        for end in range(1, len(word) + 1):
+            sums.append(np.logaddexp.reduce([sums[end - len(p)] + math.log(c) for p, c in zip(pieces, chances) if word[:end].endswith(p)]))
+        assert total == pytest.approx(sums[-1])
+    assert sum(uses * [len(piece) for piece in pieces]) == pytest.approx(sum(len(word) + 1 for word in words))
+
+
 def test_empty_tables(spark):
     empty = corpus(spark, [])
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -28,8 +28,8 @@ from tokoflow.llm import columns
 from tokoflow.llm.columns import STEP_BYTES, lookup, signed, steps, stored
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-#: Longer pieces are left out; every single byte is a piece, so any word can be cut.
-LONGEST_PIECE = 12
+#: Pieces up to this length are looked up for all words at once, the few longer ones where they occur.
+SHORT_PIECE = 12
 #: Most frequent words whose counts every task holds; the others' are joined.
 COMMON_WORDS = 1 << 17
 SMOOTHING = 0.1
@@ -47,80 +47,118 @@ class Lattice:
         keys = columns.span_hashes(columns.byte_sums(data), ends - np.array([len(piece) for piece in pieces]), ends)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.long_lengths = sorted({len(piece) for piece in pieces if len(piece) > SHORT_PIECE})
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[keys >> np.uint64(42)] = True
 
     def __reduce__(self):
         return Lattice, (self.pieces, self.scores)
 
-    def _arcs(self, data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        """Per length, the piece that starts at each position, or -1."""
-        sums, positions, arcs = columns.byte_sums(data), np.arange(len(data)), []
-        for length in range(1, LONGEST_PIECE + 1):
+    def _find(self, sums: np.ndarray, inside: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the positions where a piece of this length starts, and the pieces."""
+        keys = columns.span_hashes(sums, inside, inside + length)
+        likely = self.maybe[keys >> np.uint64(42)]
+        inside, keys = inside[likely], keys[likely]
+        places, known = lookup(self.keys, keys)
+        return inside[known], self.order[places[known]]
+
+    def _arcs(self, data: np.ndarray, ends: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per short length, the piece that starts at each position, or -1; and ``position, length, piece`` of long ones."""
+        sums, inside, short, long = columns.byte_sums(data), np.arange(len(data)), [], [np.zeros((3, 0), np.int64)]
+        for length in range(1, SHORT_PIECE + 1):
+            inside = inside[inside + length <= ends[inside]]
+            at, pieces = self._find(sums, inside, length)
             found = np.full(len(data), -1, np.int32)
-            inside = positions[positions + length <= ends]
-            keys = columns.span_hashes(sums, inside, inside + length)
-            likely = self.maybe[keys >> np.uint64(42)]
-            inside, keys = inside[likely], keys[likely]
-            places, known = lookup(self.keys, keys)
-            found[inside[known]] = self.order[places[known]]
-            arcs.append(found)
-        return arcs
+            found[at] = pieces
+            short.append(found)
+        for length in self.long_lengths:
+            inside = inside[inside + length <= ends[inside]]
+            at, pieces = self._find(sums, inside, length)
+            long.append(np.stack((at, np.full(len(at), length), pieces)))
+        return short, np.concatenate(long, axis=1)
 
     def marginals(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None = None):
         """Natural log probability of every word ``data[start : start + length]``.
 
-        With ``weights`` per word, also the expected uses of every piece.
+        With ``weights`` per word, also the expected uses of every piece. Words
+        follow each other in ``data``. Sums are kept relative to exp(scale) of
+        the word, so words of any length stay in range.
         """
+        if not len(starts):
+            return np.zeros(0), None if weights is None else np.zeros(len(self.pieces))
         order = np.argsort(-lengths, kind="stable")
+        rank = np.argsort(order)
+        short, (position, size, long) = self._arcs(data, np.repeat(starts + lengths, lengths))
+        word = np.searchsorted(starts, position, "right") - 1
+        begin, word = position - starts[word], rank[word]
         starts, lengths = starts[order], lengths[order]
-        ends = np.zeros(len(data), np.int64)
-        ends[starts] = starts + lengths
-        ends = np.maximum.accumulate(ends)
-        arcs = self._arcs(data, ends)
         chances = np.append(np.exp(self.scores), 0.0)
-        longest = int(lengths[0]) if len(lengths) else 0
+        longest = int(lengths[0])
         active = np.searchsorted(-lengths, -np.arange(longest + 1), "right")
-        # Forward sums before each position, relative to exp(scale) of the word, which keeps long words in range.
-        ring = np.zeros((LONGEST_PIECE, len(starts)))
-        scale, totals = np.zeros(len(starts)), np.zeros(len(starts))
-        forward = [np.ones(len(starts))] if weights is not None else None
+        row = np.cumsum(active) - active  # where the words' sums at a position are held
+
+        def rescale(ring: np.ndarray, scale: np.ndarray, n: int) -> None:
+            top = ring[:, :n].max(axis=0)
+            top[top == 0] = 1.0
+            ring[:, :n] /= top
+            scale[:n] += np.log(top)
+
+        def by_place(places: np.ndarray) -> tuple[np.ndarray, list[int]]:
+            """Long pieces in the order of ``places``, and where those of each place begin."""
+            by = np.argsort(places, kind="stable")
+            return by, np.searchsorted(places[by], np.arange(longest + 2)).tolist()
+
+        sums, scales = np.ones(active.sum()), np.zeros(active.sum())
+        ring, scale, totals = np.zeros((SHORT_PIECE, len(starts))), np.zeros(len(starts)), np.zeros(len(starts))
         ring[0] = 1.0
+        ending, first = by_place(begin + size)
         for at in range(1, longest + 1):
             n = active[at]
             new = np.zeros(n)
-            for length in range(1, min(at, LONGEST_PIECE) + 1):
-                new += ring[(at - length) % LONGEST_PIECE, :n] * chances[arcs[length - 1][starts[:n] + at - length]]
-            if forward is not None:
-                forward.append(new)
-            ring[at % LONGEST_PIECE, :n] = new
+            for length in range(1, min(at, SHORT_PIECE) + 1):
+                new += ring[(at - length) % SHORT_PIECE, :n] * chances[short[length - 1][starts[:n] + at - length]]
+            if first[at] < first[at + 1]:
+                arcs = ending[first[at] : first[at + 1]]
+                of, held = word[arcs], row[begin[arcs]] + word[arcs]
+                np.add.at(new, of, sums[held] * np.exp(scales[held] - scale[of] + self.scores[long[arcs]]))
+            ring[at % SHORT_PIECE, :n] = new
+            sums[row[at] : row[at] + n], scales[row[at] : row[at] + n] = new, scale[:n]
             done = slice(active[at + 1] if at < longest else 0, n)
             with np.errstate(divide="ignore"):
                 totals[done] = np.log(new[done]) + scale[done]
-            if at % 8 == 0 and forward is None:
-                top = np.maximum(ring[:, :n].max(axis=0), 1e-300)
-                ring[:, :n] /= top
-                scale[:n] += np.log(top)
-        out = np.empty(len(starts))
-        out[order] = totals
+            if at % 8 == 0:
+                rescale(ring, scale, n)
         if weights is None:
-            return out, None
-        expected = np.zeros(len(self.pieces) + 1)
-        share = np.where(totals > -600, weights[order] / np.exp(np.maximum(totals, -600)), 0.0)
-        backward = {}
+            return totals[rank], None
+
+        expected = np.zeros(len(chances))
+        possible = np.isfinite(totals)
+        weights, total = np.where(possible, weights[order], 0.0), np.where(possible, totals, 0.0)
+        after, after_scales = np.ones(active.sum()), np.zeros(active.sum())
+        ring, scale = np.zeros((SHORT_PIECE, len(starts))), np.zeros(len(starts))
+        beginning, first = by_place(begin)
         for at in range(longest, -1, -1):
-            n = active[at] if at else len(starts)
+            n = active[at]
+            here = slice(row[at], row[at] + n)
             new = (lengths[:n] == at).astype(float)
-            for length in range(1, min(longest - at, LONGEST_PIECE) + 1):
-                after = backward[at + length]
-                m = len(after)
-                piece = arcs[length - 1][starts[:m] + at]
-                flow = after * chances[piece]
+            share = weights[:n] * sums[here] * np.exp(scales[here] + scale[:n] - total[:n])
+            for length in range(1, min(longest - at, SHORT_PIECE) + 1):
+                m = active[at + length]
+                piece = short[length - 1][starts[:m] + at]
+                flow = ring[(at + length) % SHORT_PIECE, :m] * chances[piece]
                 new[:m] += flow
-                expected += np.bincount(piece % len(expected), forward[at][:m] * flow * share[:m], len(expected))
-            backward[at] = new
-            backward.pop(at + LONGEST_PIECE, None)
-        return out, expected[:-1]
+                np.add.at(expected, piece, share[:m] * flow)
+            if first[at] < first[at + 1]:
+                arcs = beginning[first[at] : first[at + 1]]
+                of, held = word[arcs], row[begin[arcs] + size[arcs]] + word[arcs]
+                flow = after[held] * np.exp(after_scales[held] - scale[of] + self.scores[long[arcs]])
+                np.add.at(new, of, flow)
+                np.add.at(expected, long[arcs], share[of] * flow)
+            ring[at % SHORT_PIECE, :n] = new
+            after[here], after_scales[here] = new, scale[:n]
+            if at % 8 == 0:
+                rescale(ring, scale, n)
+        return totals[rank], expected[:-1]
 
 
 def spaced(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,8 +223,7 @@ def fit_lattice(words: DataFrame, vocabulary_file: str, rounds: int = 2) -> Latt
     begins a word, and a cut never spans two.
     """
     with open(vocabulary_file, "rb") as file:
-        ranked = [base64.b64decode(line.split()[0]) for line in file if line.strip()]
-    pieces = [piece for piece in ranked if len(piece) <= LONGEST_PIECE]
+        pieces = [base64.b64decode(line.split()[0]) for line in file if line.strip()]
     scores = -np.log(np.arange(len(pieces)) + 100.0)
     lattice = Lattice(pieces, scores - np.log(np.exp(scores).sum()))
     for _ in range(rounds):
@@ -195,11 +232,9 @@ def fit_lattice(words: DataFrame, vocabulary_file: str, rounds: int = 2) -> Latt
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(shared.value.pieces))
             for batch in batches:
-                names = batch.column("word").to_pylist()
-                # The few longest words would underflow without scaling and hardly bear on the scores.
-                fine = [i for i, name in enumerate(names) if 0 < len(name) < 48]
-                for start in range(0, len(fine), 50_000):
-                    part = fine[start : start + 50_000]
+                names = [name for name in batch.column("word").to_pylist() if name]
+                parts = np.cumsum([len(name) for name in names], dtype=np.int64) // STEP_BYTES
+                for part in np.split(np.arange(len(names)), np.flatnonzero(np.diff(parts)) + 1):
                     total += shared.value.marginals(*spaced([names[i] for i in part]), weights=np.ones(len(part)))[1]
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "uses"])
