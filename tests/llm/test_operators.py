@@ -236,6 +236,20 @@ def test_lattice_takes_words_and_pieces_of_any_length():
     assert sum(uses * [len(piece) for piece in pieces]) == pytest.approx(sum(len(word) + 1 for word in words))
 
 
+def test_rows_without_an_id(spark):
+    rng = random.Random(6)
+    say = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60))  # a random text
+    shared, alone, both = say(), say(), say()
+    rows = [(None, shared), (5, shared), (None, alone), (None, both), (None, both), (-3, "a b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = lambda frame, *names: sorted((tuple(row) for row in frame.select("doc_id", *names).collect()), key=str)
+    ordered = lambda *rows: sorted(rows, key=str)
+    assert found(substring_dedup.remove_repeated_spans(frame), "n_removed") == ordered((None, 60), (5, 0), (None, 0), (None, 0), (None, 60), (-3, 0))
+    assert found(suffix_dedup.remove_repeated_strings(frame), "n_removed") == ordered((None, 419), (5, 419), (None, 0), (None, 419), (None, 419), (-3, 0))
+    assert found(jaccard_join.near_duplicate_groups(frame), "component_id") == ordered((None, 5), (5, 5), (None, None), (None, None), (None, None), (-3, -3))
+    assert found(lm_score.score_texts(frame, F.col("doc_id") == 5), "n_tokens") == ordered(*[(None, 61)] * 4, (5, 61), (-3, 3))
+
+
 def test_empty_tables(spark):
     empty = corpus(spark, [])
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text handled in one vectorised step; a longer text is one step.
@@ -151,6 +151,22 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_all_ids(texts: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """Number rows whose ``id`` is null above all other ids; and what turns such numbers back into null."""
+    largest, nameless = texts.agg(F.max("id"), F.count_if(F.col("id").isNull())).first()
+    if not nameless:
+        return texts, lambda column: column
+    largest = largest or 0
+    # Numbered once and stored, so that every later scan sees the same; the upper bits are the partition.
+    rows = stored(texts.where("id IS NULL").withColumn("id", F.monotonically_increasing_id()))
+    part, begin, begins = F.shiftright("id", 33), largest + 1, []
+    for number, size in sorted(rows.groupBy(part).count().collect()):
+        begins += [F.lit(number), F.lit(begin)]
+        begin += size
+    numbered = rows.withColumn("id", F.create_map(*begins)[part] + F.col("id").bitwiseAND(F.lit((1 << 33) - 1)))
+    return texts.where("id IS NOT NULL").unionByName(numbered), lambda column: F.when(column <= largest, column)
+
+
 def lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``keys`` in a sorted array, and which of them are there."""
     if not len(table):

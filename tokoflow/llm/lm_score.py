@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoflow.llm import columns
-from tokoflow.llm.columns import STEP_BYTES, lookup, signed, steps, stored
+from tokoflow.llm.columns import STEP_BYTES, lookup, signed, steps, stored, with_all_ids
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces up to this length are looked up for all words at once, the few longer ones where they occur.
@@ -257,13 +257,13 @@ def score_texts(
     train_tokens, base_score, score``; ``n_known`` counts tokens seen in
     training and ``base_score`` adds ``log10((c + 0.1) / (N + 0.1 (V + 1)))``
     for each token. Null counts as the empty text, which has just its end.
-    Ids must be unique; other columns are ignored; no rows give no rows.
+    Ids must be unique or null; other columns are ignored; no rows give no rows.
 
     Counts of the most frequent words go to every task; other words join theirs.
     """
     spark = documents.sparkSession
     held = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held"))
-    texts = held.select("id", "held", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
+    texts, own_id = with_all_ids(held.select("id", "held", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data")))
     counts = count_words(texts.where(~F.col("held")).select("id", "data"))
     lattice = fit_lattice(counts, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     train_tokens, distinct, ends = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == b"", F.col("n")))).first()
@@ -340,7 +340,7 @@ def score_texts(
     )
     end_base, end_score = float(np.log10(ends + SMOOTHING)), float(np.log10(max(ends, 1)))
     return totals.select(
-        F.col("id").alias("doc_id"),
+        own_id(F.col("id")).alias("doc_id"),
         F.col("held").alias("held_out"),
         "n_tokens",
         (F.col("n_known") + int(ends > 0)).alias("n_known"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoflow.llm import columns
-from tokoflow.llm.columns import signed, steps, stored, text_bytes
+from tokoflow.llm.columns import signed, steps, stored, text_bytes, with_all_ids
 from tokoflow.llm.spans import column_rows, covered, with_lists
 from tokoflow.llm.windows import find_anchors
 
@@ -102,10 +102,10 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
     start in a text with a smaller id. Windows are judged on the input.
     Returns ``doc_id, n_words, n_removed, kept``: ``kept`` are the remaining
     words joined by one space. Null counts as the empty text, and texts
-    shorter than a window stay whole. Ids must be unique; other columns are
-    ignored; no rows give no rows.
+    shorter than a window stay whole. Ids must be unique or null, and null
+    comes after all others; other columns are ignored; no rows give no rows.
     """
-    texts = text_bytes(documents, id_column, text_column)
+    texts, own_id = with_all_ids(text_bytes(documents, id_column, text_column))
     marked = with_lists(texts, stored(repeated_spans(texts, window, k)), every_text=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,8 @@ def remove_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_
                 [batch.column("id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    return marked.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept binary").withColumn("kept", F.col("kept").cast("string"))
+    found = marked.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept binary")
+    return found.withColumns({"doc_id": own_id(F.col("doc_id")), "kept": F.col("kept").cast("string")})
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoflow.llm import columns
-from tokoflow.llm.columns import signed, steps, stored, text_bytes
+from tokoflow.llm.columns import signed, steps, stored, text_bytes, with_all_ids
 from tokoflow.llm.spans import column_rows, covered, with_lists
 from tokoflow.llm.windows import find_anchors
 
@@ -157,10 +157,10 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     another text or the same one. Strings are judged on the input. Returns
     ``doc_id, n_bytes, n_removed, n_spans, kept``: ``kept`` are the remaining
     bytes and ``n_spans`` counts the gaps. Null counts as the empty text, and
-    texts shorter than ``length`` stay whole. Ids must be unique; other
+    texts shorter than ``length`` stay whole. Ids must be unique or null; other
     columns are ignored; no rows give no rows.
     """
-    texts = text_bytes(documents, id_column, text_column)
+    texts, own_id = with_all_ids(text_bytes(documents, id_column, text_column))
     marked = with_lists(texts, stored(repeated_strings(texts, length, k)), every_text=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,8 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return marked.mapInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = marked.mapInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return found.withColumn("doc_id", own_id(F.col("doc_id")))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
