@@ -1,8 +1,8 @@
-"""Substring deduplication with a compacted De Bruijn graph of words.
+"""Substring deduplication with selected word k-grams.
 
-The word k-grams with the smallest hash of their surroundings are the graph's
-nodes, and the words from one to the next its edges; only these few k-grams
-are shuffled, not every position. Where all occurrences of a node lie on the
+The word k-grams with the smallest hash of their surroundings are the nodes
+through which texts pass; only these few k-grams are shuffled, not every
+position, and no links between nodes are built. Where all occurrences of a node lie on the
 same path, the path is compacted: one row stands for all windows on it, and
 its smallest document owns them. Where paths branch, the windows around the
 node are hashed one by one at their source coordinates, so every long repeat
