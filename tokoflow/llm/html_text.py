@@ -218,8 +218,11 @@ def unimportant_nodes(pages: DataFrame, least_importance: float = 0.3, least_pag
     nodes on ``least_pages`` distinct pages are judged.
     """
     features = pages.mapInArrow(_node_features, "host string, page long, node long, style long, content long, chars long, link_chars long")
-    once = features.groupBy("host", "node", "page").agg(
-        F.max("style").alias("style"), F.max("content").alias("content"), F.max("chars").alias("chars"), F.max("link_chars").alias("link_chars")
+    # Stored, so that pages are parsed once for all three aggregations.
+    once = stored(
+        features.groupBy("host", "node", "page").agg(
+            F.max("style").alias("style"), F.max("content").alias("content"), F.max("chars").alias("chars"), F.max("link_chars").alias("link_chars")
+        )
     )
     seen = once.groupBy("host", "node").agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
     seen = seen.where(F.col("pages") >= least_pages)
