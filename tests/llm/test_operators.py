@@ -179,6 +179,14 @@ def test_toxicity_sees_through_disguises(spark):
         assert model.score(text) < 0.3, text
 
 
+def test_likeness_of_texts_counted_in_parts(spark, texts, monkeypatch):
+    whole = {row.doc_id: row for row in fingerprints.edit_likeness(corpus(spark, texts), ranges=4).collect()}
+    monkeypatch.setattr(fingerprints, "PART_CHARS", 20_000)
+    for row in fingerprints.edit_likeness(corpus(spark, texts), ranges=4).collect():
+        assert row.near_edited == pytest.approx(whole[row.doc_id].near_edited, abs=0.05)
+        assert row.near_next == pytest.approx(whole[row.doc_id].near_next, abs=0.05)
+
+
 def test_fingerprints(spark, texts):
     rows = {row.doc_id: row for row in fingerprints.edit_likeness(corpus(spark, texts), ranges=4).collect()}
     assert len(rows) == len(texts)

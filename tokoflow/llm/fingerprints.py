@@ -23,6 +23,8 @@ EXACT_BITS = 62
 #: Three counters share a long, 20 bits each.
 FIELDS = (0, 20, 40)
 FIELD_BITS = 20
+#: Characters of a text that are counted together: fewer word pairs than a counter can hold.
+PART_CHARS = 1 << 20
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -45,6 +47,13 @@ def _packed_counters(*hashes: Column) -> list[Column]:
     return [F.sum(F.shiftrightunsigned(value, bit).bitwiseAND(fields)) for value in hashes for bit in range(FIELD_BITS)]
 
 
+def _divided(packed: Column, fields: tuple[int, ...]) -> Column:
+    """Every counter in ``packed`` divided by the number of parts, to the nearest whole number."""
+    low, parts = F.lit((1 << FIELD_BITS) - 1), F.col("parts")
+    shares = [F.shiftleft(F.round(F.shiftrightunsigned(packed, at).bitwiseAND(low) / parts).cast("long"), at) for at in fields]
+    return F.when(parts == 1, packed).otherwise(sum(shares[1:], shares[0]))
+
+
 def _leanings(counters: Column, pairs: Column) -> Column:
     """Every counter as bits set less bits not set."""
     low = F.lit((1 << FIELD_BITS) - 1)
@@ -81,24 +90,25 @@ def fingerprints(texts: DataFrame, keys: list[str], text_columns: list[str]) ->
     """``keys`` and, for each text column, a struct ``exact, counters, pairs``.
 
     ``keys`` must name each row. A null text counts as the empty text, and a
-    pair may be a word and an edge of its paragraph. Long texts are summed in
-    parts. One with many millions of words has counters that run into each
-    other or are zero, which only blurs its likeness to different texts.
+    pair may be a word and an edge of its paragraph. Long texts are counted in
+    parts, whose counters are divided by their number before they are added, so
+    that they stay within their bits and lean as before.
     """
     one_text = F.array(*[F.struct(F.lit(i).alias("which"), F.coalesce(F.col(column), F.lit("")).alias("text")) for i, column in enumerate(text_columns)])
     single = texts.select(*keys, F.explode(one_text).alias("one")).select(
         *keys, "one.which", "one.text", *[total.alias(f"exact{i}") for i, total in enumerate(paragraph_sums(F.col("one.text")))]
     )
     own = [*keys, "which", "exact0", "exact1"]
-    parts = 1 + F.floor(F.length("text") / (1 << 22)).cast("int")
+    parts = 1 + F.floor(F.length("text") / PART_CHARS).cast("int")
     paragraphs = single.select(*own, parts.alias("parts"), F.posexplode(F.split("text", "\n")).alias("at", "paragraph"))
     words = F.split("paragraph", SPACE)
     pairs = F.zip_with(F.concat(F.array(F.lit("")), words), words, lambda a, b: F.xxhash64(a, b))
     hashed = paragraphs.select(*own, "parts", "at", F.posexplode(pairs).alias("place", "pair"))
     sums = [total.alias(f"sum{i}") for i, total in enumerate(_packed_counters(F.col("pair"), F.xxhash64(F.lit(3), "pair")))]
-    summed = hashed.groupBy(*own, F.pmod(F.col("at") + F.col("place"), F.col("parts")).alias("part")).agg(*sums, F.count("*").alias("pairs"))
-
+    summed = hashed.groupBy(*own, "parts", F.pmod(F.col("at") + F.col("place"), F.col("parts")).alias("part")).agg(*sums, F.count("*").alias("pairs"))
     columns = [f"sum{i}" for i in range(len(sums))]
+    summed = summed.select(*own, *[_divided(F.col(name), FIELDS).alias(name) for name in columns], _divided(F.col("pairs"), (0,)).alias("pairs"))
+
     totals = []
     for i, column in enumerate(text_columns):
         totals += [F.max(F.when(F.col("which") == i, F.col(name))).alias(f"{column}_{name}") for name in ("exact0", "exact1")]
