@@ -2,51 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokoflow.llm.columns import stored
+
 #: Bits of the id filter, 8 MB whatever the number of ids.
 FILTER_BITS = 1 << 26
 
 
-def id_filter(ids: DataFrame, column: str = "id") -> Callable[[Column], Column]:
-    """A test that is true for all ids of ``ids`` and false for most others.
+def split_by_ids(texts: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` whose ``id`` may be one of ``ids``, all that are among them, and the rest.
 
-    The ids' hashes are set in a bitmap of fixed size. With very many ids it
-    fills up and lets more pass, which costs time but never a row.
+    The ids' hashes are set in a bitmap of fixed size, which goes to every task
+    in pieces of 4 KB. With very many ids it fills up and lets more pass, which
+    costs time but never a row.
     """
-    slot = F.pmod(F.xxhash64(F.col(column)), F.lit(FILTER_BITS)) + 1
-    parts = (
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    bitmap = stored(
         ids.select(slot.alias("slot"))
-        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        .collect()
+        .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
     )
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part in parts:  # buckets of 4096 bytes, counted from 1
-        bitmap[(part["bucket"] - 1) * 4096 : part["bucket"] * 4096] = np.frombuffer(bytes(part["bits"]), np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def may_hold(slots: pd.Series) -> pd.Series:
-        places = slots.to_numpy()
-        return pd.Series((shared.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1)
-
-    return lambda id_column: may_hold(F.pmod(F.xxhash64(id_column), F.lit(FILTER_BITS)))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
+    marked = texts.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("_bucket"), "left")
+    return marked.where(held).select(texts.columns), marked.where(~held).select(texts.columns)
 
 
 def with_lists(texts: DataFrame, lists: DataFrame, every_text: bool) -> DataFrame:
     """``id, data`` joined with ``id, spans``; only texts that may have a list are shuffled."""
-    held = id_filter(lists)
-    joined = texts.where(held(F.col("id"))).join(lists, "id", "left" if every_text else "inner")
+    held, rest = split_by_ids(texts, lists)
+    joined = held.join(lists, "id", "left" if every_text else "inner")
     if not every_text:
         return joined
-    rest = texts.where(~held(F.col("id")))
     return joined.unionByName(rest.withColumn("spans", F.lit(None).cast(lists.schema["spans"].dataType)))
 
 

@@ -128,8 +128,8 @@ def repeated_strings(texts: DataFrame, length: int = 200, k: int = 100) -> DataF
                 for text, (begin, (spans,)) in enumerate(zip(offsets[:-1].tolist(), column_rows(batch, "spans")))
                 for span in spans
             ]
-            for part in range(0, len(runs), 10_000):
-                text, begin, start, count = np.array(runs[part : part + 10_000], np.int64).T
+            for part in range(0, len(runs), 1_000):
+                text, begin, start, count = np.array(runs[part : part + 1_000], np.int64).T
                 at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 places = at + np.repeat(begin, count)
                 yield pa.RecordBatch.from_arrays(
@@ -164,7 +164,7 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     marked = with_lists(texts, stored(repeated_strings(texts, length, k)), every_text=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in steps(batches):
             removed, gaps, kept = [], [], []
             for data, spans in column_rows(batch, "data", "spans"):
                 gone = covered(len(data), spans) if spans else np.zeros(0, bool)
