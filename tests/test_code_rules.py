@@ -17,10 +17,10 @@ def test_no_python_udfs():
 
 
 def test_rows_reach_the_driver_only_for_short_lists():
-    """The manifest of CSV exports, and the partitions that a merge touches."""
+    """The manifest of CSV exports, and the numbers of the parts that a merge touches."""
     for name, text in sources().items():
         if ".collect()" in text:
-            assert name in ("sources/csv_exports.py", "streaming/fact_stream.py", "streaming/aggregates.py"), name
+            assert name in ("sources/csv_exports.py", "sources/versions.py", "streaming/fact_stream.py", "streaming/aggregates.py"), name
 
 
 def test_no_local_checkpoints_cross_joins_or_row_caps():

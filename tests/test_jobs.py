@@ -9,7 +9,8 @@ import pytest
 from tests.compare import normalize
 from tokoflow.plans import jobs, refresh, reports
 from tokoflow.plans.inputs import RetailSource
-from tokoflow.sources.tables import DIMENSION_LAYER, read_table
+from tokoflow.sources.tables import DIMENSION_LAYER, read_stored, read_table
+from tokoflow.streaming.fact_stream import read_fact
 
 MART_QUERIES = [
     "sum_transactions", "fact_employee", "finance_performance", "daily_finance_performance",
@@ -39,7 +40,7 @@ def test_refresh_writes_every_mart(refreshed):
 @pytest.mark.parametrize("name", MART_QUERIES)
 def test_stored_mart_equals_query(spark, refreshed, name):
     root, _, written, _ = refreshed
-    stored = spark.read.parquet(written[name])
+    stored = read_stored(spark, written[name])
     assert normalize(stored.collect()) == normalize(getattr(reports, name)(spark, root).collect())
 
 
@@ -54,9 +55,9 @@ def test_snapshots_stored(spark, refreshed):
 def test_fact_jobs_store_query_results(spark, data_root):
     root = os.path.join(data_root, "odd")
     src = RetailSource(spark, root)
-    built = spark.read.parquet(refresh.build_fact_table(spark, src, tempfile.mkdtemp(prefix="tokoflow-fact-")))
+    built = read_stored(spark, refresh.build_fact_table(spark, src, tempfile.mkdtemp(prefix="tokoflow-fact-")))
     assert normalize(built.collect()) == normalize(reports.build_fact_sales(spark, root).collect())
-    merged = spark.read.parquet(refresh.merge_into_warehouse(spark, src, tempfile.mkdtemp(prefix="tokoflow-merge-")))
+    merged = read_fact(spark, refresh.merge_into_warehouse(spark, src, tempfile.mkdtemp(prefix="tokoflow-merge-")))
     assert normalize(merged.collect()) == normalize(reports.merge_fact_into_warehouse(spark, root).collect())
 
 
@@ -126,8 +127,8 @@ def test_quarantine_and_valid_records_partition_the_topic(spark, data_root):
     root = os.path.join(data_root, "odd")
     src = RetailSource(spark, root)
     store = tempfile.mkdtemp(prefix="tokoflow-valid-")
-    fact = spark.read.parquet(refresh.build_fact_table(spark, src, store, valid_only=True))
-    quarantined = spark.read.parquet(f"{store}/warehouse/quarantined_sales")
+    fact = read_stored(spark, refresh.build_fact_table(spark, src, store, valid_only=True))
+    quarantined = read_stored(spark, f"{store}/warehouse/quarantined_sales")
     valid = sales.valid_records(src.decoded_sales())
     assert quarantined.count() + valid.count() == src.sales_topic().count()
     expected = facts.fact_sales(valid, src.product, src.promotions)
@@ -148,25 +149,14 @@ def test_command_line_stream_job(spark, data_root):
     from tests.compare import assert_same_rows
     from tokoflow.__main__ import main
     from tokoflow.plans import report_sql
-    from tokoflow.schemas import FACT_COLUMNS
 
     root = os.path.join(data_root, "sf0.001")
     store = tempfile.mkdtemp(prefix="tokoflow-cli-stream-")
     assert main(["stream-fact", "--input", root, "--store", store, "--mode", "upsert"]) == 0
-    stored = spark.read.parquet(f"{store}/warehouse/fact_sales").select(*FACT_COLUMNS)
+    stored = read_fact(spark, f"{store}/warehouse/fact_sales")
     assert_same_rows(stored, root, report_sql.STREAM_FACT_SALES_UPSERT_SQL)
 
 
-def test_refresh_without_fact_copy_gives_the_same_marts(spark, data_root, refreshed):
-    root, _, written, _ = refreshed
-    store = tempfile.mkdtemp(prefix="tokoflow-pinned-")
-    pinned = refresh.refresh_marts(spark, RetailSource(spark, root), store, copy_fact=False)
-    assert not os.path.exists(f"{store}/warehouse/fact_snapshot")
-    for name in MART_QUERIES:
-        assert normalize(spark.read.parquet(pinned[name]).collect()) == normalize(
-            spark.read.parquet(written[name]).collect()), name
-
-
 def test_refresh_from_a_streamed_finance_base(spark, data_root):
     from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
     from tokoflow.sources.topics import read_topic_stream
@@ -186,20 +176,19 @@ def test_refresh_from_a_streamed_finance_base(spark, data_root):
     full = refresh.refresh_marts(spark, src, tempfile.mkdtemp(prefix="tokoflow-full-"), fact=streamed_fact)
     for name in ["finance_performance", "daily_finance_performance", "weekly_finance_performance",
                  "branch_monthly_finance_performance", "branch_finance_performance"]:
-        assert normalize(spark.read.parquet(live[name]).collect()) == normalize(
-            spark.read.parquet(full[name]).collect()), name
+        assert normalize(read_stored(spark, live[name]).collect()) == normalize(
+            read_stored(spark, full[name]).collect()), name
 
 
 def test_command_line_stream_job_append_mode(spark, data_root):
     from tests.compare import assert_same_rows
     from tokoflow.__main__ import main
     from tokoflow.plans import report_sql
-    from tokoflow.schemas import FACT_COLUMNS
 
     root = os.path.join(data_root, "sf0.001")
     store = tempfile.mkdtemp(prefix="tokoflow-cli-append-")
     assert main(["stream-fact", "--input", root, "--store", store, "--mode", "append"]) == 0
-    stored = spark.read.parquet(f"{store}/warehouse/fact_sales").select(*FACT_COLUMNS)
+    stored = read_fact(spark, f"{store}/warehouse/fact_sales")
     assert_same_rows(stored, root, report_sql.BUILD_FACT_SALES_SQL)
 
 
@@ -211,7 +200,7 @@ def test_command_line_snapshot_streams(spark, data_root):
     assert main(["stream-snapshots", "--input", root, "--store", store]) == 0
     for name, query in [("product", reports.product_snapshot), ("promotions", reports.promotion_snapshot),
                         ("branch", reports.branch_snapshot)]:
-        stored = spark.read.parquet(f"{store}/table/{name}")
+        stored = read_stored(spark, f"{store}/table/{name}")
         assert normalize(stored.collect()) == normalize(query(spark, root).collect()), name
 
 

@@ -7,51 +7,18 @@ from pyspark.sql import functions as F
 from tests.compare import normalize
 from tokoflow.functions.sales import gross_value
 from tokoflow.sources.csv_exports import read_csv_exports
-from tokoflow.sources.tables import replace_from_stage
+from tokoflow.sources.tables import read_stored
 from tokoflow.sources.topics import envelope
 from tokoflow import schemas as S
-from tokoflow.streaming.snapshots import SnapshotMerge
-
-
-def test_replay_repeats_an_interrupted_copy(spark, tmp_path):
-    target, stage = f"{tmp_path}/table", f"{tmp_path}/stage/batch-7"
-    rows = spark.range(100).withColumn("part", F.col("id") % 4)
-    rows.write.partitionBy("part").parquet(target)
-    merged = rows.where("part < 2").withColumn("id", F.col("id") + 1000)
-    # The merge was staged whole; then the copy stopped after removing a partition.
-    merged.write.partitionBy("part").parquet(stage)
-    spark.createDataFrame([], "id long, part long").write.mode("overwrite").parquet(f"{target}/part=0")
-
-    def again():
-        raise AssertionError("a complete stage must not be merged again")
-
-    replace_from_stage(spark, again, stage, target, "part")
-    found = spark.read.parquet(target).groupBy((F.col("id") >= 1000).alias("new")).count().collect()
-    assert sorted(map(tuple, found)) == [(False, 50), (True, 50)]
-
-
-def test_snapshot_merge_survives_a_failed_write(spark, tmp_path, monkeypatch):
-    from tokoflow.sources import tables
-
-    spark.sparkContext.setCheckpointDir(f"{tmp_path}/checkpoints")
-    merge = SnapshotMerge(f"{tmp_path}/product", f"{tmp_path}/staging", ["id", "name"])
-    merge(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, name string"), 0)
-    change = spark.createDataFrame([(2, "B")], "id int, name string")
-    with monkeypatch.context() as patched:
-        patched.setattr(tables, "remove_own_folder", lambda *_: None)
-        merge(change, 1)
-    spark.createDataFrame([], "id int, name string").write.mode("overwrite").parquet(f"{tmp_path}/product")
-    merge(change, 1)
-    assert normalize(spark.read.parquet(f"{tmp_path}/product").collect()) == [(1, "a"), (2, "B"), (3, "c")]
 
 
 def test_only_whole_json_objects_decode(spark):
     """The values are made up for this test."""
     good = '{"payload": {"id": 5, "quantity": 2}}'
-    values = [good, good + " xyz", good + "}", good.replace('"', "'"), "[" + good + "]", good + "," + good, '{"payload": 5}', "7", None]
+    values = [good, good + " xyz", good + "] xyz", good + "]", good + "}", good.replace('"', "'"), "[" + good + "]", good + "," + good, '{"payload": 5}', "7", None]
     frame = spark.createDataFrame([(v and v.encode(),) for v in values], "value binary").select(envelope(S.SALES).alias("e"))
     found = [(row["e"] is not None, row["e"] is not None and row["e"]["payload"] is not None) for row in frame.collect()]
-    assert found == [(True, True)] + [(False, False)] * 5 + [(True, False)] + [(False, False)] * 2
+    assert found == [(True, True)] + [(False, False)] * 7 + [(True, False)] + [(False, False)] * 2
 
 
 def test_standard_csv_quoting(spark, tmp_path):
@@ -71,9 +38,9 @@ def test_refresh_leaves_the_streamed_fact_alone(spark, data_root, tmp_path):
 
     options = ["--input", os.path.join(data_root, "sf0.001"), "--store", os.fspath(tmp_path)]
     assert main(["stream-fact", *options]) == 0
-    before = normalize(spark.read.parquet(f"{tmp_path}/warehouse/fact_sales").collect())
+    before = normalize(read_stored(spark, f"{tmp_path}/warehouse/fact_sales").collect())
     assert main(["refresh-marts", *options]) == 0
     assert main(["stream-fact", *options]) == 0
-    assert normalize(spark.read.parquet(f"{tmp_path}/warehouse/fact_sales").collect()) == before
-    units = spark.read.parquet(f"{tmp_path}/analytics/finance_performance").first()["unit_sold"]
-    assert units == sum(row[0] for row in spark.read.parquet(f"{tmp_path}/warehouse/fact_sales").select("quantity").collect())
+    assert normalize(read_stored(spark, f"{tmp_path}/warehouse/fact_sales").collect()) == before
+    units = read_stored(spark, f"{tmp_path}/analytics/finance_performance").first()["unit_sold"]
+    assert units == sum(row[0] for row in read_stored(spark, f"{tmp_path}/warehouse/fact_sales").select("quantity").collect())

@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows, normalize
 from tokoflow.plans import report_sql
 from tokoflow.plans.inputs import RetailSource
 from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
+from tokoflow.sources.tables import read_stored
 from tokoflow.sources.topics import read_topic_stream
 from tokoflow.streaming import fact_stream
 
@@ -75,13 +76,13 @@ def test_upsert_independent_of_batches_and_replay(spark, work):
     _feed(files, inbox)
     _run(start())
     assert _last_commit(ckpt) == len(files) - 1
-    before = normalize(fact_stream.read_upserted_fact(spark, target).collect())
-    assert_same_rows(fact_stream.read_upserted_fact(spark, target), root, report_sql.STREAM_FACT_SALES_UPSERT_SQL)
+    before = normalize(fact_stream.read_fact(spark, target).collect())
+    assert_same_rows(fact_stream.read_fact(spark, target), root, report_sql.STREAM_FACT_SALES_UPSERT_SQL)
 
     # Lose the last commit: the restart replays that batch, which must be a no-op.
     _forget(f"{ckpt}/commits", str(_last_commit(ckpt)))
     _run(start())
-    after = normalize(fact_stream.read_upserted_fact(spark, target).collect())
+    after = normalize(fact_stream.read_fact(spark, target).collect())
     assert after == before
 
 
@@ -149,20 +150,18 @@ def test_running_totals_over_many_batches(spark, work):
         stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
         return fact_stream.fact_stream(stream, product, read_snapshot(spark, store, "promotions"))
 
-    _run(aggregates.start_complete_totals(
-        aggregates.product_totals(fact()), f"{run}/products", f"{run}/ckpt1",
-        finish=aggregates.name_products(lambda: product)))
+    _run(aggregates.start_keyed_totals(aggregates.product_totals(fact()), ["product_id"], f"{run}/products", f"{run}/ckpt1"))
     assert _last_commit(f"{run}/ckpt1") == len(files) - 1
-    assert_same_rows(spark.read.parquet(f"{run}/products"), root, report_sql.STREAM_PRODUCT_TOTALS_SQL)
+    assert_same_rows(aggregates.name_products(read_stored(spark, f"{run}/products"), product), root, report_sql.STREAM_PRODUCT_TOTALS_SQL)
 
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(fact(), product), f"{run}/finance", f"{run}/ckpt2"))
-    expected.assert_rows(spark.read.parquet(f"{run}/finance"), expected.finance(root, expected.streamed_facts(root)))
+    expected.assert_rows(read_stored(spark, f"{run}/finance"), expected.finance(root, expected.streamed_facts(root)))
 
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(fact(), product, read_snapshot(spark, store, "branch")),
         f"{run}/branch_finance", f"{run}/ckpt3"))
-    expected.assert_rows(spark.read.parquet(f"{run}/branch_finance"), expected.finance(root, expected.streamed_facts(root), branch="name"))
+    expected.assert_rows(read_stored(spark, f"{run}/branch_finance"), expected.finance(root, expected.streamed_facts(root), branch="name"))
 
 
 def test_refreshed_snapshot_prices_later_batches(spark, tmp_path):
@@ -205,7 +204,7 @@ def test_refreshed_snapshot_prices_later_batches(spark, tmp_path):
     _feed([os.path.join(f"{tmp_path}/b", f) for f in os.listdir(f"{tmp_path}/b") if f.endswith(".parquet")],
           inbox, first=1)
     _run(start())
-    got = sorted((r.id, r.price, r.amount) for r in spark.read.parquet(f"{tmp_path}/fact").collect())
+    got = sorted((r.id, r.price, r.amount) for r in read_stored(spark, f"{tmp_path}/fact").collect())
     assert got == [(1, 100, 200), (2, 250, 500)]
 
 
@@ -266,16 +265,16 @@ def test_finance_base_stream_over_batches_and_replay(spark, work):
         return aggregates.start_finance_base_stream(fact, base, ckpt)
 
     def daily():
-        stored = spark.read.parquet(base)
+        stored = read_stored(spark, base)
         return finance.finance_report(stored, product, grain="day", base=stored)
 
     _run(start())
     assert _last_commit(ckpt) == len(files) - 1
     expected.assert_rows(daily(), expected.finance(root, expected.streamed_facts(root), period="date"))
-    before = normalize(spark.read.parquet(base).collect())
+    before = normalize(read_stored(spark, base).collect())
     _forget(f"{ckpt}/commits", str(_last_commit(ckpt)))
     _run(start())
-    assert normalize(spark.read.parquet(base).collect()) == before
+    assert normalize(read_stored(spark, base).collect()) == before
 
 
 def test_snapshot_stream_over_batches_equals_batch_snapshot(spark, data_root, tmp_path):
@@ -300,10 +299,9 @@ def test_snapshot_stream_over_batches_equals_batch_snapshot(spark, data_root, tm
                                   (S.PROMOTIONS_TOPIC, S.PROMOTIONS, reports.promotion_snapshot)]:
         name = payload.names[1]
         stream = read_topic_stream(spark, inbox, options={"maxFilesPerTrigger": "1"})
-        _run(start_snapshot_stream(stream, topic, payload, f"{tmp_path}/{name}", f"{tmp_path}/ckpt-{name}",
-                                   f"{tmp_path}/staging-{name}"))
+        _run(start_snapshot_stream(stream, topic, payload, f"{tmp_path}/{name}", f"{tmp_path}/ckpt-{name}"))
         assert _last_commit(f"{tmp_path}/ckpt-{name}") == len(files) - 1
-        assert normalize(spark.read.parquet(f"{tmp_path}/{name}").collect()) == normalize(
+        assert normalize(read_stored(spark, f"{tmp_path}/{name}").collect()) == normalize(
             query(spark, root).collect())
 
 

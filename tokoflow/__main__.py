@@ -4,6 +4,8 @@
     python -m tokoflow snapshot --input /data/retail --store /warehouse
     python -m tokoflow build-fact --input /data/retail --store /warehouse [--valid-only]
     python -m tokoflow merge-fact --input /data/retail --store /warehouse
+    python -m tokoflow backfill-fact --input /data/retail --store /warehouse
+    python -m tokoflow compact-fact --input /data/retail --store /warehouse
     python -m tokoflow decode-sales --input /data/retail --store /warehouse
     python -m tokoflow stream-fact --input /data/retail --store /warehouse \
         --sales broker:9092 --format kafka --mode upsert --every "10 seconds"
@@ -48,7 +50,7 @@ def stream_snapshots(spark, src: RetailSource, store: str, args) -> dict[str, st
         target = table_path(store, DIMENSION_LAYER, name)
         trigger = {"processingTime": args.every} if args.every else None
         queries.append(start_snapshot_stream(records, topic, payload, target, f"{store}/_checkpoints/snapshot_{name}",
-                                             f"{store}/_staging/snapshot_{name}", trigger=trigger))
+                                             trigger=trigger))
         written[name] = target
     for query in queries:
         query.awaitTermination()
@@ -73,11 +75,7 @@ def stream_fact(spark, src: RetailSource, store: str, args) -> dict[str, str]:
     checkpoint = f"{store}/_checkpoints/fact_sales_{args.mode}"
     trigger = {"processingTime": args.every} if args.every else None
 
-    def product():
-        return refresh.read_snapshot(spark, store, "product")
-
-    def promotions():
-        return refresh.read_snapshot(spark, store, "promotions")
+    product, promotions = (refresh.snapshot_table(spark, store, name) for name in ("product", "promotions"))
 
     if args.mode == "upsert":
         query = fact_stream.start_fact_upsert(sales, product, promotions, target, checkpoint,
@@ -93,9 +91,11 @@ def stream_fact(spark, src: RetailSource, store: str, args) -> dict[str, str]:
 
 JOBS = {
     "refresh-marts": lambda spark, src, store, args: refresh.refresh_marts(
-        spark, src, store, fact=refresh.live_fact(spark, store), copy_fact=not args.append_only_fact),
+        spark, src, store, fact=refresh.live_fact(spark, store)),
     "snapshot": lambda spark, src, store, args: refresh.snapshot_dimensions(spark, src, store),
     "build-fact": lambda spark, src, store, args: refresh.build_fact_table(spark, src, store, args.valid_only),
+    "compact-fact": lambda spark, src, store, args: refresh.compact_fact(spark, store),
+    "backfill-fact": lambda spark, src, store, args: refresh.backfill_missing_sales(spark, src, store) and refresh.fact_table(spark, store).path,
     "merge-fact": lambda spark, src, store, args: refresh.merge_into_warehouse(spark, src, store),
     "decode-sales": lambda spark, src, store, args: refresh.store_decoded_sales(spark, src, store),
     "stream-fact": stream_fact,
@@ -111,8 +111,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: as submitted)")
     parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")
     parser.add_argument("--valid-only", action="store_true", help="build-fact: set damaged records aside first")
-    parser.add_argument("--append-only-fact", action="store_true",
-                        help="refresh-marts: pin the fact's file listing instead of copying it")
     parser.add_argument("--sales", default=None, help="stream-fact: Kafka servers or a folder of sales records")
     parser.add_argument("--dimensions", default=None,
                         help="stream-snapshots: Kafka servers or a folder of dimension records")

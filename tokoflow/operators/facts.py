@@ -13,7 +13,7 @@ swollen by a very popular product or day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokoflow import schemas as S
@@ -23,15 +23,14 @@ from tokoflow.operators.sales import SALE_FIELDS, completed_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
 
 
+def product_columns(prefix: str = "") -> list[Column]:
+    """Product columns a fact row takes at ingest, read from ``prefix``."""
+    names = {"product_name": "product_name", "category": "product_category", "sub_category": "sub_category_product", "price": "price"}
+    return [F.col(prefix + name).alias(taken) for name, taken in names.items()]
+
+
 def product_lookup(product: DataFrame) -> DataFrame:
-    """Product columns a fact row takes at ingest."""
-    return product.select(
-        F.col("id").alias("_product_id"),
-        "product_name",
-        F.col("category").alias("product_category"),
-        F.col("sub_category").alias("sub_category_product"),
-        "price",
-    )
+    return product.select(F.col("id").alias("_product_id"), *product_columns())
 
 
 def promotion_lookup(promotions: DataFrame) -> DataFrame:
@@ -54,6 +53,11 @@ def price_sales(
     ).join(
         promotion_lookup(promotions), day_bucket("order_date") == F.col("_promo_day"), "left"
     )
+    return price_joined(joined, carry)
+
+
+def price_joined(joined: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Fact rows of sales that have their product and promotion columns."""
     amount = net_amount(F.col("price"), F.col("quantity"), F.col("disc"))
     return joined.select(*SALE_FIELDS, "product_name", "product_category", "sub_category_product",
                          "price", "disc", "disc_name", amount.alias("amount"), *carry)

@@ -84,16 +84,26 @@ def _part_sums() -> list[Column]:
     ]
 
 
-def finance_base(fact: DataFrame) -> DataFrame:
+def _with_margin(rows: DataFrame, product: DataFrame) -> DataFrame:
+    """Rows with the current margin percent of their product, ``profit``."""
+    return rows.join(product.select(F.col("id").alias("_pid"), "profit"), F.col("product_id") == F.col("_pid"), "left")
+
+
+def finance_base(fact: DataFrame, product: DataFrame | None = None) -> DataFrame:
     """Finance sums per product, branch id, order day and week.
 
     Every finance report (total, by period, by branch) can be computed from
     this table instead of the fact, so a refresh that builds many reports
-    scans the fact once.
+    scans the fact once. With ``product`` the current margins are applied here
+    and products are summed up, which leaves far fewer rows; without, the
+    margins are looked up when a report is cut.
     """
-    return fact.groupBy(
-        "product_id", "branch_id", day_bucket("order_date").alias("day"), week_bucket("order_date").alias("week")
-    ).agg(*_part_sums())
+    rows, sums = fact, _part_sums()
+    if product is not None:
+        rows = _with_margin(fact, product)
+        sums.append(F.sum(R.margin_value(F.col("price"), F.col("profit"), F.col("quantity"))).alias("_gross"))
+    keys = BASE_KEYS[:2] if product is None else BASE_KEYS[1:2]
+    return rows.groupBy(*keys, day_bucket("order_date").alias("day"), week_bucket("order_date").alias("week")).agg(*sums)
 
 
 def finance_report(
@@ -139,12 +149,13 @@ def finance_report(
             expr = bucket(F.col("order_date"))
         period.append(expr.alias(column))
         period_names.append(column)
-    margins = product.select(F.col("id").alias("_pid"), "profit")
-
-    rows = (fact if base is None else base).join(margins, F.col("product_id") == F.col("_pid"), "left")
-    if base is not None:
+    if base is None:
+        rows = _with_margin(fact, product)
+    elif "_gross" in base.columns:
+        rows = base
+    else:
         # A product's gross profit is its margin times its summed list-price value.
-        rows = rows.withColumn("_gross", R.margin_value(F.col("_gmv"), F.col("profit"), F.lit(1)))
+        rows = _with_margin(base, product).withColumn("_gross", R.margin_value(F.col("_gmv"), F.col("profit"), F.lit(1)))
 
     keys: list[Column] = []
     key_names: list[str] = []

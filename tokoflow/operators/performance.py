@@ -8,11 +8,12 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokoflow.functions.periods import day_bucket, month_bucket
 from tokoflow.functions.sales import discount_value, gross_value
+from tokoflow.operators.as_of import histories, valid_at
 from tokoflow.operators.ledger import delivery_expense, discount_expense
 
 
@@ -70,19 +71,37 @@ def payment_method_monthly_sales(fact: DataFrame, methods: DataFrame) -> DataFra
     return named.select("payment_method", "month", "method_name", "units", "amount")
 
 
-def promotion_performance(fact: DataFrame) -> DataFrame:
-    """What each day's promotion sold and what it gave away."""
-    promoted = fact.filter(F.col("disc").isNotNull() | F.col("disc_name").isNotNull())
-    grouped = promoted.groupBy(day_bucket("order_date").alias("day"), "disc_name", "disc").agg(
-        F.count_distinct("id").alias("sales"),
+PROMOTION_KEYS = ["day", "disc_name", "disc"]
+
+
+def _promotion_sums(fact: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Promoted fact rows with their day, and the sums that describe a promotion."""
+    promoted = fact.filter(F.col("disc").isNotNull() | F.col("disc_name").isNotNull()).withColumn("day", day_bucket("order_date"))
+    return promoted, [
         F.sum(F.col("quantity").cast("long")).alias("units"),
         F.try_sum(gross_value(F.col("price"), F.col("quantity"))).alias("gmv"),
-        F.sum(discount_value(F.col("price"), F.col("quantity"), F.col("disc"))).alias("_discount"),
+        F.sum(discount_value(F.col("price"), F.col("quantity"), F.col("disc"))).alias("discount"),
         F.try_sum("amount").alias("amount"),
-    )
-    return grouped.select(
-        "day", "disc_name", "disc", "sales", "units", "gmv",
-        F.col("_discount").cast("double").alias("discount"), "amount",
+    ]
+
+
+def promotion_performance(fact: DataFrame) -> DataFrame:
+    """What each day's promotion sold and what it gave away."""
+    promoted, sums = _promotion_sums(fact)
+    return promoted.groupBy(*PROMOTION_KEYS).agg(F.count_distinct("id").alias("sales"), *sums).withColumn("discount", F.col("discount").cast("double"))
+
+
+def promotion_sales(fact: DataFrame) -> DataFrame:
+    """The sums of each promotion and sale, from which a sale that is sent twice still counts once."""
+    promoted, sums = _promotion_sums(fact)
+    return promoted.groupBy(*PROMOTION_KEYS, "id").agg(*sums)
+
+
+def promotion_performance_of_sales(sales: DataFrame, *more_keys: str) -> DataFrame:
+    """``promotion_performance`` from stored ``promotion_sales``."""
+    return sales.groupBy(*PROMOTION_KEYS, *more_keys).agg(
+        F.count("id").alias("sales"), F.sum("units").alias("units"), F.try_sum("gmv").alias("gmv"),
+        F.sum("discount").cast("double").alias("discount"), F.try_sum("amount").alias("amount"),
     )
 
 
@@ -171,16 +190,13 @@ def branch_best_sellers(fact: DataFrame, product: DataFrame, positions: int = 10
 def sales_by_price_period(fact: DataFrame, periods: DataFrame) -> DataFrame:
     """Units and net amount that each product sold at each of its prices.
 
-    ``periods`` comes from ``snapshots.price_periods``. Sales are summed per
-    period before they are joined back, so periods without sales stay.
+    ``periods`` comes from ``snapshots.price_periods``. Each sale meets its
+    product's list of periods once. Sales are summed per period before they are
+    joined back, so periods without sales stay.
     """
-    during = periods.select(F.col("product_id").alias("_product"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-    in_period = (
-        (F.col("product_id") == F.col("_product"))
-        & (F.col("order_date") >= F.col("_from"))
-        & (F.col("_to").isNull() | (F.col("order_date") < F.col("_to")))
-    )
-    sold = fact.join(during, in_period).groupBy("_product", "_from").agg(
+    prices = histories(periods, "product_id", [], since="valid_from", until="valid_to")
+    during = fact.join(prices, F.col("product_id") == F.col("_key")).withColumn("_from", F.get(valid_at(F.col("order_date")), F.lit(0))["since"])
+    sold = during.filter(F.col("_from").isNotNull()).groupBy(F.col("_key").alias("_product"), "_from").agg(
         F.sum(F.col("quantity").cast("long")).alias("units"), F.try_sum("amount").alias("amount")
     )
     same = (F.col("product_id") == F.col("_product")) & (F.col("valid_from") == F.col("_from"))

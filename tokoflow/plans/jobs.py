@@ -20,14 +20,15 @@ from tokoflow.schemas import CUSTOMERS, CUSTOMERS_TOPIC
 from tokoflow.session import run_dir
 from tokoflow.sources import jdbc
 from tokoflow.sources.envelopes import to_envelopes, write_envelopes
-from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER, write_table
+from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER, read_stored, read_table, write_table
+from tokoflow.streaming.fact_stream import read_fact
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """``table, rows`` of written tables, counted by Spark from what was
     stored (the run folder is left out, so repeated runs compare equal)."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        read_stored(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows"
         )
         for name, path in tables.items()
@@ -53,14 +54,33 @@ def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Batch-build and store the fact table from the whole sales topic and
     the stored snapshots; returns the stored table."""
     path = refresh.build_fact_table(spark, RetailSource(spark, root), run_dir(spark, "build_fact_sales"))
-    return spark.read.parquet(path)
+    return read_stored(spark, path)
 
 
 def merge_fact_into_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Merge the sales topic's latest completed versions into the stored fact
     and store the result; returns the stored table."""
     path = refresh.merge_into_warehouse(spark, RetailSource(spark, root), run_dir(spark, "merge_fact_into_warehouse"))
-    return spark.read.parquet(path)
+    return read_fact(spark, path)
+
+
+def backfill_missing_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Append the completed sales that the stored fact lacks, priced as of the
+    time they were sent; returns the added rows. The job runs twice, as it
+    would after a retry: the second run adds nothing."""
+    store, source = run_dir(spark, "backfill_missing_sales"), RetailSource(spark, root)
+    added, again = (refresh.backfill_missing_sales(spark, source, store) for _ in range(2))
+    if again.parts:
+        raise RuntimeError("a second backfill found sales to add")
+    return read_fact(spark, refresh.fact_table(spark, store).path, added)
+
+
+def quarantine_bad_sales_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fact from the valid sales records alone and set the others
+    aside in a table of their own, which is returned."""
+    store = run_dir(spark, "quarantine_bad_sales_messages")
+    refresh.build_fact_table(spark, RetailSource(spark, root), store, valid_only=True)
+    return read_table(spark, store, WAREHOUSE_LAYER, "quarantined_sales")
 
 
 def export_marts_jdbc(spark: SparkSession, root: str, url: str, store: str,
@@ -114,7 +134,7 @@ def _stored(report: Callable[[SparkSession, str], DataFrame], layer: str) -> Cal
     @wraps(report)
     def job(spark: SparkSession, root: str) -> DataFrame:
         name = report.__name__
-        return spark.read.parquet(write_table(report(spark, root), run_dir(spark, name), layer, name))
+        return read_stored(spark, write_table(report(spark, root), run_dir(spark, name), layer, name))
 
     return job
 

@@ -1,9 +1,9 @@
 """Jobs that store results: dimension snapshots and the mart refresh.
 
 ``snapshot_dimensions`` turns the dimension topics into current tables.
-``refresh_marts`` rebuilds every report from one fact snapshot: the fact is
-read once and stored as the snapshot all reports use, so no report sees a
-newer fact than the ledger it is combined with.
+``refresh_marts`` rebuilds every report from one version of the fact, so no
+report sees a newer fact than the ledger it is combined with, while a stream may
+go on writing newer versions.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokoflow.operators import facts, finance, performance, retention, sales, snapshots
+from tokoflow.operators.as_of import price_sales_as_of
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.plans.inputs import RetailSource
 from tokoflow import schemas as S
 from tokoflow.schemas import FACT_COLUMNS, PAYMENT_METHOD_TOPIC
 from tokoflow.sources import tables
 from tokoflow.sources.tables import ANALYTICS_LAYER, DIMENSION_LAYER, WAREHOUSE_LAYER
-from tokoflow.sources.topics import path_exists
+from tokoflow.sources.versions import PART, Version, VersionedTable
+from tokoflow.streaming.fact_stream import DEFAULT_ID_RANGE, POSITION_COLUMNS, id_part, load_fact, merge_sales
 
 SNAPSHOTS = ["product", "promotions", "branch", "employee", "customers", "payment_method"]
 
@@ -57,10 +60,19 @@ def snapshot_dimensions(
     }
 
 
+def snapshot_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
+    """A snapshot's table; empty as long as none was stored."""
+    return VersionedTable(spark, tables.table_path(root, DIMENSION_LAYER, name), SNAPSHOT_SCHEMAS.get(name))
+
+
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored snapshot, read with its declared layout."""
-    reader = spark.read.schema(SNAPSHOT_SCHEMAS[name]) if name in SNAPSHOT_SCHEMAS else spark.read
-    return reader.parquet(tables.table_path(root, DIMENSION_LAYER, name))
+    """The newest version of a stored snapshot."""
+    return snapshot_table(spark, root, name).read()
+
+
+def fact_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The fact that streams and jobs keep in the store."""
+    return VersionedTable(spark, tables.table_path(root, WAREHOUSE_LAYER, "fact_sales"), S.FACT_SCHEMA)
 
 
 def mart_builders(
@@ -96,9 +108,10 @@ def mart_builders(
 
 
 def live_fact(spark: SparkSession, root: str) -> DataFrame | None:
-    """The fact table that the sales stream keeps in the store, if it has one."""
-    path = tables.table_path(root, WAREHOUSE_LAYER, "fact_sales")
-    return spark.read.parquet(path).select(*FACT_COLUMNS) if path_exists(spark, path) else None
+    """The newest version of the fact in the store, if it has one."""
+    table = fact_table(spark, root)
+    version = table.latest()
+    return table.read(version).select(*FACT_COLUMNS) if version.number else None
 
 
 def refresh_marts(
@@ -107,27 +120,18 @@ def refresh_marts(
     root: str,
     export: Callable[[DataFrame, str], None] | None = None,
     fact: DataFrame | None = None,
-    copy_fact: bool = True,
     finance_base_path: str | None = None,
 ) -> dict[str, str]:
     """Rebuild the ledger, staff list and twelve reports and store each.
 
-    The snapshots the marts use (product, branch, employee) are refreshed
-    and the fact (``fact`` or the
-    source's stored fact table) is written once as this refresh's snapshot,
-    with one shared finance base (sums per product, branch, day and week)
-    from which all eight finance reports are cut; every output is then
-    computed from those stored tables, written to the
-    table store, and, when ``export`` is given (for example a JDBC writer),
-    exported from the written copy so nothing is computed twice. The first
-    failure stops the refresh.
-
-    ``copy_fact=False`` skips the fact copy: one DataFrame, whose file
-    listing is taken once, feeds every output, which pins the same files for
-    the whole refresh. That is safe for an append-only fact (files are only
-    added) and avoids copying a very large table on every refresh; a fact
-    whose files are rewritten in place needs the copy (or a versioned table
-    format).
+    The snapshots the marts use (product, branch, employee) are refreshed. All
+    outputs come from one state of the fact: ``fact``, for example
+    ``live_fact``, or the source's stored fact table. The files of a version
+    never change, so nothing is copied and a stream can go on beside it. The
+    eight finance reports are cut from one shared finance base with the current
+    margins. Every output is written to the table store and, when ``export`` is
+    given (for example a JDBC writer), exported from the written table, so
+    nothing is computed twice. The first failure stops the refresh.
 
     ``finance_base_path`` names a finance base kept current by
     ``streaming.aggregates.start_finance_base_stream``; the finance reports
@@ -135,19 +139,11 @@ def refresh_marts(
     """
     snapshot_dimensions(spark, source, root, names=["product", "branch", "employee"])
     fact = fact if fact is not None else source.warehouse_sales()
-    if copy_fact:
-        stored_fact = spark.read.parquet(tables.write_table(fact, root, WAREHOUSE_LAYER, "fact_snapshot"))
-    else:
-        stored_fact = fact
-    base_path = finance_base_path or tables.write_table(
-        finance.finance_base(stored_fact), root, WAREHOUSE_LAYER, "finance_base"
-    )
+    product = read_snapshot(spark, root, "product")
+    base_path = finance_base_path or tables.write_table(finance.finance_base(fact, product), root, WAREHOUSE_LAYER, "finance_base")
     builders = mart_builders(
-        stored_fact,
-        read_snapshot(spark, root, "product"),
-        read_snapshot(spark, root, "branch"),
-        read_snapshot(spark, root, "employee"),
-        finance_base=spark.read.parquet(base_path),
+        fact, product, read_snapshot(spark, root, "branch"), read_snapshot(spark, root, "employee"),
+        finance_base=tables.read_stored(spark, base_path),
     )
     written = {}
     for name, build in builders.items():
@@ -155,7 +151,7 @@ def refresh_marts(
         path = tables.write_table(build(), root, layer, name)
         written[name] = path
         if export is not None:
-            export(spark.read.parquet(path), name)
+            export(tables.read_stored(spark, path), name)
     return written
 
 
@@ -181,18 +177,53 @@ def build_fact_table(spark: SparkSession, source: RetailSource, root: str, valid
     return tables.write_table(fact, root, WAREHOUSE_LAYER, "built_sales")
 
 
+def stored_fact(spark: SparkSession, source: RetailSource, root: str) -> VersionedTable:
+    """The fact in the store, filled from the source's fact table if it has no rows yet."""
+    table = fact_table(spark, root)
+    if not table.exists():
+        load_fact(table, source.warehouse_sales())
+    return table
+
+
 def merge_into_warehouse(spark: SparkSession, source: RetailSource, root: str) -> str:
     """Upsert each sale's latest completed version from the sales topic into
-    the stored fact and write the merged table in its place (below ``root``;
-    the stored input is read, never overwritten). Returns its path."""
+    the stored fact. Only id ranges with such sales are written again, and
+    readers see all of them or none. Returns the table's path."""
     snapshot_dimensions(spark, source, root, names=["product", "promotions"])
-    latest = facts.latest_completed_records(source.decoded_sales())
-    incoming = facts.price_sales(latest, read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
-    # Staged once: the merge reads the incoming rows twice (their ids, then
-    # the rows themselves), and the topic should be decoded only once.
-    staged = tables.write_table(incoming, root, WAREHOUSE_LAYER, "incoming_sales")
-    merged = facts.merge_facts(source.warehouse_sales().select(*FACT_COLUMNS), spark.read.parquet(staged))
-    return tables.write_table(merged, root, WAREHOUSE_LAYER, "merged_sales")
+    table = stored_fact(spark, source, root)
+    merge_sales(table, source.decoded_sales(), read_snapshot(spark, root, "product"), read_snapshot(spark, root, "promotions"))
+    return table.path
+
+
+def backfill_missing_sales(spark: SparkSession, source: RetailSource, root: str) -> Version:
+    """Append the completed sales that the stored fact lacks.
+
+    A sale is missing if its id has no stored row. Its latest completed record is
+    priced with products and promotions as they stood when it was sent, as the
+    stream would have done. Stored rows never change, and a second run finds
+    nothing to add. Returns a version of the added rows alone.
+    """
+    table = stored_fact(spark, source, root)
+    before = table.latest()
+    latest = facts.latest_completed_records(source.decoded_sales(), with_position=True)
+
+    def missing(base: Version) -> tuple[DataFrame, tuple] | None:
+        stored = table.read(base).select(F.col("id").alias("_stored")).distinct()
+        lacking = latest.join(stored, F.col("id") == F.col("_stored"), "left_anti")
+        renamed = lacking.withColumnsRenamed(dict(zip(snapshots.VERSION_ORDER, POSITION_COLUMNS)))
+        priced = price_sales_as_of(renamed, source.dimension_topics(), POSITION_COLUMNS[0], POSITION_COLUMNS)
+        rows = priced.withColumn(PART, id_part(DEFAULT_ID_RANGE)).checkpoint()
+        return None if rows.isEmpty() else (rows, ())
+
+    return table.change(missing).since(before)
+
+
+def compact_fact(spark: SparkSession, root: str) -> str:
+    """Rewrite the small files that streams leave in the stored fact into few
+    large ones; streams and readers go on. Returns the table's path."""
+    table = fact_table(spark, root)
+    table.compact()
+    return table.path
 
 
 def store_decoded_sales(spark: SparkSession, source: RetailSource, root: str) -> str:

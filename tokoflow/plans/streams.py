@@ -13,16 +13,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokoflow.operators import finance
+from tokoflow.operators import finance, performance
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.plans.inputs import DIMENSION_TOPICS_TABLE, SALES_TOPIC_TABLE, RetailSource
-from tokoflow.plans.refresh import SNAPSHOT_SCHEMAS, read_snapshot, snapshot_dimensions
+from tokoflow.plans.refresh import snapshot_dimensions, snapshot_table
 from tokoflow import schemas as S
-from tokoflow.schemas import FACT_COLUMNS, RECORD_SCHEMA
+from tokoflow.schemas import RECORD_SCHEMA
 from tokoflow.session import run_dir
 from tokoflow.sources import jdbc
 from tokoflow.sources.topics import path_exists, read_topic_stream
 from tokoflow.sources.tables import DIMENSION_LAYER, table_path
+from tokoflow.sources.versions import VersionedTable
 from tokoflow.streaming import aggregates, fact_stream, territory
 from tokoflow.streaming import snapshots as snapshot_stream
 
@@ -43,15 +44,12 @@ class StreamRun:
     def stream(self, table: str = SALES_TOPIC_TABLE) -> DataFrame:
         return read_topic_stream(self.spark, self.source.path(table), options=self.options)
 
-    def snapshot(self, name: str) -> DataFrame:
-        """A stored snapshot; one not written yet (no dimension rows so far)
-        is an empty table."""
-        if not path_exists(self.spark, table_path(self.snapshots, DIMENSION_LAYER, name)):
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMAS[name])
-        return read_snapshot(self.spark, self.snapshots, name)
+    def lookup(self, name: str) -> VersionedTable:
+        """A stored snapshot, empty as long as none was written."""
+        return snapshot_table(self.spark, self.snapshots, name)
 
-    def lookup(self, name: str):
-        return lambda: self.snapshot(name)
+    def snapshot(self, name: str) -> DataFrame:
+        return self.lookup(name).read()
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
@@ -80,6 +78,12 @@ def _drained(spark: SparkSession, path: str, empty: Callable[[], DataFrame]) ->
     return empty()
 
 
+def _totals(spark: SparkSession, path: str, empty: Callable[[], DataFrame]) -> DataFrame:
+    """Stored running totals, or those of no records when nothing was streamed."""
+    table = VersionedTable(spark, path)
+    return table.read() if table.exists() else empty()
+
+
 def stream_fact_sales_append(spark: SparkSession, root: str) -> DataFrame:
     """Completed sales streamed, priced and appended to the fact table."""
     run = StreamRun(spark, root, "stream_fact_sales_append")
@@ -96,9 +100,7 @@ def stream_fact_sales_upsert(spark: SparkSession, root: str) -> DataFrame:
         run.stream(), run.lookup("product"), run.lookup("promotions"),
         run.path("fact"), run.path("checkpoint"),
     ))
-    if not path_exists(spark, run.path("fact")):
-        return run.fact(run.no_records())
-    return fact_stream.read_upserted_fact(spark, run.path("fact"))
+    return fact_stream.read_fact(spark, run.path("fact"))
 
 
 def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -113,14 +115,12 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
                                  ("promotions", S.PROMOTIONS_TOPIC, S.PROMOTIONS)]:
         _run(snapshot_stream.start_snapshot_stream(
             run.stream(DIMENSION_TOPICS_TABLE), topic, payload,
-            table_path(run.snapshots, DIMENSION_LAYER, name), run.path(f"checkpoint-{name}"), run.path(f"staging-{name}"),
+            table_path(run.snapshots, DIMENSION_LAYER, name), run.path(f"checkpoint-{name}"),
         ))
     _run(fact_stream.start_fact_append_refreshing(
         run.stream(), run.lookup("product"), run.lookup("promotions"), run.path("fact"), run.path("checkpoint"),
     ))
-    if not path_exists(spark, run.path("fact")):
-        return run.fact(run.no_records())
-    return spark.read.parquet(run.path("fact")).select(*FACT_COLUMNS)
+    return fact_stream.read_fact(spark, run.path("fact"))
 
 
 def stream_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -133,23 +133,29 @@ def stream_ledger(spark: SparkSession, root: str) -> DataFrame:
 def stream_product_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units per product over the live fact stream."""
     run = StreamRun(spark, root, "stream_product_totals")
-    finish = aggregates.name_products(run.lookup("product"))
-    _run(aggregates.start_complete_totals(
-        aggregates.product_totals(run.fact()), run.path("totals"), run.path("checkpoint"), finish=finish,
+    _run(aggregates.start_keyed_totals(
+        aggregates.product_totals(run.fact()), ["product_id"], run.path("totals"), run.path("checkpoint"),
     ))
-    return _drained(spark, run.path("totals"),
-                    lambda: finish(aggregates.product_totals(run.fact(run.no_records()))))
+    totals = _totals(spark, run.path("totals"), lambda: aggregates.product_totals(run.fact(run.no_records())))
+    return aggregates.name_products(totals, run.snapshot("product"))
 
 
 def stream_branch_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running units and net amount per branch over the live fact stream."""
     run = StreamRun(spark, root, "stream_branch_totals", snapshots=("product", "promotions", "branch"))
-    finish = aggregates.name_branches(run.lookup("branch"))
-    _run(aggregates.start_complete_totals(
-        aggregates.branch_totals(run.fact()), run.path("totals"), run.path("checkpoint"), finish=finish,
+    _run(aggregates.start_keyed_totals(
+        aggregates.branch_totals(run.fact()), ["branch_id"], run.path("totals"), run.path("checkpoint"),
     ))
-    return _drained(spark, run.path("totals"),
-                    lambda: finish(aggregates.branch_totals(run.fact(run.no_records()))))
+    totals = _totals(spark, run.path("totals"), lambda: aggregates.branch_totals(run.fact(run.no_records())))
+    return aggregates.name_branches(totals, run.snapshot("branch"))
+
+
+def stream_promotion_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Running sales and discounts of each day's promotion over the live fact
+    stream; a sale that is sent twice counts once."""
+    run = StreamRun(spark, root, "stream_promotion_performance")
+    _run(aggregates.start_promotion_totals(run.fact(), run.path("sales"), run.path("totals"), run.path("checkpoint")))
+    return _totals(spark, run.path("totals"), lambda: performance.promotion_performance(run.fact(run.no_records())))
 
 
 def stream_finance_total(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +164,8 @@ def stream_finance_total(spark: SparkSession, root: str) -> DataFrame:
     _run(aggregates.start_complete_totals(
         aggregates.finance_totals(run.fact(), run.snapshot("product")), run.path("totals"), run.path("checkpoint")
     ))
-    return _drained(spark, run.path("totals"),
-                    lambda: aggregates.finance_totals(run.fact(run.no_records()), run.snapshot("product")))
+    return _totals(spark, run.path("totals"),
+                   lambda: aggregates.finance_totals(run.fact(run.no_records()), run.snapshot("product")))
 
 
 def stream_branch_finance(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +175,7 @@ def stream_branch_finance(spark: SparkSession, root: str) -> DataFrame:
         aggregates.finance_totals(run.fact(), run.snapshot("product"), run.snapshot("branch")),
         run.path("totals"), run.path("checkpoint"),
     ))
-    return _drained(spark, run.path("totals"), lambda: aggregates.finance_totals(
+    return _totals(spark, run.path("totals"), lambda: aggregates.finance_totals(
         run.fact(run.no_records()), run.snapshot("product"), run.snapshot("branch")))
 
 
@@ -196,7 +202,6 @@ def territory_region_stream_join_bounded(spark: SparkSession, root: str) -> Data
 
 
 
-
 def territory_region_stream_to_jdbc(spark: SparkSession, root: str, url: str, table: str = "territory_region",
                                     properties: dict[str, str] | None = None) -> None:
     """The territory-region stream join appended, micro-batch by
@@ -215,8 +220,5 @@ def stream_daily_finance(spark: SparkSession, root: str) -> DataFrame:
     run = StreamRun(spark, root, "stream_daily_finance")
     _run(aggregates.start_finance_base_stream(run.fact(), run.path("base"), run.path("checkpoint")))
     product = run.snapshot("product")
-    if not path_exists(spark, run.path("base")):
-        base = finance.finance_base(run.fact(run.no_records()))
-    else:
-        base = spark.read.parquet(run.path("base"))
+    base = _totals(spark, run.path("base"), lambda: finance.finance_base(run.fact(run.no_records())))
     return finance.finance_report(base, product, grain="day", base=base)

@@ -1,20 +1,17 @@
-"""The table store: layered folders of Parquet (or any file format) tables.
+"""The table store: layered folders of versioned tables.
 
 Tables live at ``{root}/{layer}/{name}``. The layers are ``table``
 (dimension snapshots), ``warehouse`` (the fact) and ``analytics`` (marts).
-Writes replace a table whole; readers see a complete table once the
-write commits, which is why jobs read their inputs back from the store
-instead of recomputing them. An overwrite is not atomic: merges into a stored
-table go through ``replace_from_stage``, which a replay can repeat.
+A write adds a version that replaces the table whole, so readers see the old
+rows or the new ones (``tokoflow.sources.versions``). With ``fmt`` a table is
+read and written in another format, one with versions of its own for example.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tokoflow.sources.topics import path_exists
+from tokoflow.sources.versions import VersionedTable
 
 DIMENSION_LAYER = "table"
 WAREHOUSE_LAYER = "warehouse"
@@ -25,61 +22,22 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a stored table."""
-    return spark.read.format(fmt).load(table_path(root, layer, name))
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the table at ``path``; later writes don't affect what is read."""
+    return VersionedTable(spark, path).read()
 
 
-def write_table(
-    df: DataFrame,
-    root: str,
-    layer: str,
-    name: str,
-    fmt: str = "parquet",
-    mode: str = "overwrite",
-    partition_by: list[str] | None = None,
-) -> str:
-    """Replace (or append to) a stored table; returns its path."""
+def read_table(spark: SparkSession, root: str, layer: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Scan a stored table."""
     path = table_path(root, layer, name)
-    writer = df.write.format(fmt).mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
-
+    return spark.read.format(fmt).load(path) if fmt else read_stored(spark, path)
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created in this run
-    (never an input, a setting's folder or a table path it was given)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
-
-def replace_from_stage(
-    spark: SparkSession, merged: Callable[[], DataFrame | None], stage: str, target: str, partition_by: str | None = None
-) -> None:
-    """Replace ``target``, or those of its partitions that ``merged`` holds.
-
-    The merged rows are first written whole to ``stage``, a folder of this one
-    batch, and then copied over the target's. A stop during the copy can leave
-    the target without some rows, but not the stage: the replayed batch finds
-    it complete and repeats the copy instead of merging into what is left.
-    ``merged`` returns None if there is nothing to do.
-    """
-    own = not path_exists(spark, f"{stage}/_SUCCESS")
-    if own:
-        rows = merged()
-        if rows is None:
-            return
-        writer = rows.write.mode("overwrite")
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(stage)
-    staged = spark.read.parquet(stage)
-    if partition_by:
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition_by).parquet(target)
+def write_table(df: DataFrame, root: str, layer: str, name: str, fmt: str | None = None) -> str:
+    """Replace a stored table; returns its path."""
+    path = table_path(root, layer, name)
+    if fmt:
+        df.write.format(fmt).mode("overwrite").save(path)
     else:
-        staged.write.mode("overwrite").parquet(target)
-    if own:
-        remove_own_folder(spark, f"{stage}/_SUCCESS")
-        remove_own_folder(spark, stage)
+        VersionedTable(df.sparkSession, path).replace(df)
+    return path

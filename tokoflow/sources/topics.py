@@ -21,6 +21,9 @@ from tokoflow.schemas import RECORD_SCHEMA, Payload
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_PATTERN = "yyyy-MM-dd"
 
+# Field that follows a parsed message value, to tell that all of it was read.
+END_MARK = "__end_of_value__"
+
 # Record position columns kept next to decoded fields.
 POSITION = ["partition", "offset", "timestamp"]
 
@@ -125,14 +128,16 @@ def envelope(payload: Payload, value: str | Column = "value") -> Column:
     Only a value that is one JSON object, with nothing after it, is read:
     anything else gives NULL, and an object without a payload object a NULL
     ``payload``. A field whose JSON value does not fit its type is NULL on
-    its own. The value is parsed as the only element of an array, so that
-    text after the object makes the whole unreadable.
+    its own. The value is parsed as the first element of an array whose second
+    marks the end, so text after the object makes the whole unreadable, also
+    where it closes the array early.
     """
-    one = T.ArrayType(T.StructType([T.StructField("payload", payload.wire_schema())]))
-    parsed = F.from_json(F.concat(F.lit("["), value_text(value), F.lit("]")), one, {"allowSingleQuotes": "false"})
+    first = T.StructType([T.StructField("payload", payload.wire_schema()), T.StructField(END_MARK, T.IntegerType())])
+    text = F.concat(F.lit("["), value_text(value), F.lit(f', {{"{END_MARK}": 1}}]'))
+    parsed = F.from_json(text, T.ArrayType(first), {"allowSingleQuotes": "false"})
     # Named once, as the lambda's argument, so that it is parsed once.
-    only = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
-    return F.get(only, F.lit(0))
+    whole = F.transform(F.array(parsed), lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[END_MARK] == 1), F.get(found, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def _quote(name: str) -> str:

@@ -3,27 +3,30 @@
 The ledger is a stateless projection of each fact row, appended by the file
 sink. The running totals are streaming aggregations whose state holds one
 row per group (product, branch, branch name, or one row overall), so state
-grows with the number of groups, never with the number of sales. Each
-micro-batch writes the complete, current result; names are looked up in the
-snapshot after aggregation, inside the batch, where the join is on the small
-aggregated result. The finance base stream runs in update mode instead and
-merges only the changed groups into a day-partitioned table, since that
-base is far larger than a page of totals.
+grows with the number of groups, never with the number of sales.
+
+Totals of few groups are written whole in each micro-batch. Where there can be
+many groups, a micro-batch carries only those that changed, and they are merged
+into a table divided by a hash of the group or by its month, so that only parts
+with changes are written again. All tables are versioned: readers see the totals
+before or after a micro-batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokoflow.operators import finance
+from tokoflow.operators import finance, performance
 from tokoflow.operators.ledger import sum_transactions
 from tokoflow.session import shared_dir
-from tokoflow.sources.tables import replace_from_stage
-from tokoflow.sources.topics import path_exists
+from tokoflow.sources.versions import PART, VersionedTable, merge_rows
+
+#: Parts of a table of totals by key.
+TOTAL_PARTS = 64
 
 
 def _trigger(writer, trigger: dict | None):
@@ -53,24 +56,50 @@ def start_complete_totals(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(target)
+        VersionedTable(batch.sparkSession, target).replace(out)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def start_keyed_totals(
+    totals: DataFrame, keys: list[str], target: str, checkpoint: str, trigger: dict | None = None,
+    part: Column | None = None, after_batch: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregate whose changed groups replace those stored.
+
+    ``part`` divides the table and depends on ``keys`` alone; by default it is
+    one of ``TOTAL_PARTS`` hashes. ``after_batch`` gets the changed groups once
+    they are stored. A replayed batch carries the same totals again.
+    """
+    shared_dir(totals.sparkSession)
+    table = VersionedTable(totals.sparkSession, target)
+    part = F.pmod(F.xxhash64(*keys), F.lit(TOTAL_PARTS)) if part is None else part
+
+    def merge(updated: DataFrame, batch_id: int) -> None:
+        rows = updated.withColumn(PART, part).checkpoint()
+        merge_rows(table, rows, keys)
+        if after_batch is not None:
+            after_batch(rows)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def month_part(day: str) -> Column:
+    """The part of a table divided by month that a day belongs to; 0 without a day."""
+    return F.coalesce(F.year(day) * 12 + F.month(day), F.lit(0))
+
+
 def product_totals(fact_stream: DataFrame) -> DataFrame:
     """Running units per product id."""
     return fact_stream.groupBy("product_id").agg(F.sum(F.col("quantity").cast("long")).alias("jumlah_terjual"))
 
 
-def name_products(product: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    def finish(totals: DataFrame) -> DataFrame:
-        names = product().select(F.col("id").alias("_k"), "product_name")
-        return totals.join(names, F.col("product_id") == F.col("_k"), "left").select(
-            "product_id", "product_name", "jumlah_terjual"
-        )
-    return finish
+def name_products(totals: DataFrame, product: DataFrame) -> DataFrame:
+    """Product totals with the current product names."""
+    names = product.select(F.col("id").alias("_k"), "product_name")
+    return totals.join(names, F.col("product_id") == F.col("_k"), "left").select("product_id", "product_name", "jumlah_terjual")
 
 
 def branch_totals(fact_stream: DataFrame) -> DataFrame:
@@ -80,13 +109,31 @@ def branch_totals(fact_stream: DataFrame) -> DataFrame:
     )
 
 
-def name_branches(branch: Callable[[], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    def finish(totals: DataFrame) -> DataFrame:
-        names = branch().select(F.col("id").alias("_k"), F.col("name").alias("branch_name"))
-        return totals.join(names, F.col("branch_id") == F.col("_k"), "left").select(
-            "branch_id", "branch_name", "total_sales", "amount"
-        )
-    return finish
+def name_branches(totals: DataFrame, branch: DataFrame) -> DataFrame:
+    """Branch totals with the current branch names."""
+    names = branch.select(F.col("id").alias("_k"), F.col("name").alias("branch_name"))
+    return totals.join(names, F.col("branch_id") == F.col("_k"), "left").select("branch_id", "branch_name", "total_sales", "amount")
+
+
+def start_promotion_totals(fact_stream: DataFrame, sales_target: str, target: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep the performance of every day's promotions current in ``target``.
+
+    The stream's state has one row for each promotion and sale id, so a sale that
+    is sent again is known. These rows are stored in ``sales_target``, by month;
+    the months that a micro-batch changes are summed up anew.
+    """
+    sales = VersionedTable(fact_stream.sparkSession, sales_target)
+    totals = VersionedTable(fact_stream.sparkSession, target)
+
+    def sum_up(changed: DataFrame) -> None:
+        months = [row[0] for row in changed.select(PART).distinct().collect()]
+        if months:
+            current = sales.read(parts=months, with_part=True)
+            totals.change(lambda _: (performance.promotion_performance_of_sales(current, PART), months))
+
+    return start_keyed_totals(performance.promotion_sales(fact_stream), [*performance.PROMOTION_KEYS, "id"], sales_target,
+                              checkpoint, trigger, month_part("day"), after_batch=sum_up)
 
 
 def finance_totals(fact_stream: DataFrame, product: DataFrame, branch: DataFrame | None = None) -> DataFrame:
@@ -101,61 +148,15 @@ def finance_totals(fact_stream: DataFrame, product: DataFrame, branch: DataFrame
     return finance.finance_report(fact_stream, product, branch=branch, by_branch="name", with_units=False)
 
 
-BASE_KEYS = finance.BASE_KEYS
-
-
-class BaseMerge:
-    """foreachBatch handler keeping a stored finance base current.
-
-    Each micro-batch of the streaming aggregation (update mode) holds the
-    new running totals of the groups it changed. Stored rows of those groups
-    are replaced in the day partitions the batch touches: the stored rows
-    of those days, minus the changed groups, plus their new totals, written
-    back with a dynamic partition overwrite. A replayed batch carries the
-    same totals, so replays change nothing.
-    """
-
-    def __init__(self, target: str, staging: str | None = None):
-        self.target = target
-        self.staging = staging or f"{target}_staging"
-
-    def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        replace_from_stage(updated.sparkSession, lambda: self.merged(updated), f"{self.staging}/batch-{batch_id}", self.target, "day")
-
-    def merged(self, updated: DataFrame) -> DataFrame | None:
-        """The days that a batch touches, with its groups' new totals."""
-        spark = updated.sparkSession
-        updated = updated.checkpoint()
-        # One folder each; as literals they prune the table's scan. NULL days have a folder of their own.
-        days = [row[0] for row in updated.select("day").distinct().collect()]
-        if not days:
-            return None
-        if not path_exists(spark, self.target):
-            return updated
-        touched = F.col("day").isin([day for day in days if day is not None])
-        if None in days:
-            touched = touched | F.col("day").isNull()
-        stored = spark.read.schema(updated.schema).parquet(self.target).filter(touched)
-        keys = updated.select(*[F.col(k).alias(f"_{k}") for k in BASE_KEYS])
-        same = None
-        for k in BASE_KEYS:
-            cond = F.col(k).eqNullSafe(F.col(f"_{k}"))
-            same = cond if same is None else same & cond
-        return stored.join(keys, same, "left_anti").unionByName(updated)
-
-
 def start_finance_base_stream(
     fact_stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Maintain the finance base (sums per product, branch id, order day
-    and week) of a fact stream as a stored table, partitioned by day.
+    and week) of a fact stream as a stored table, divided by month.
 
     The running sums live in the stream's state (one row per group, never
     per sale; RocksDB on a cluster). Every finance report can then be cut
     from the stored base with ``finance.finance_report(base=...)`` without
     scanning the fact. No watermark: late sales update their day's groups.
     """
-    shared_dir(fact_stream.sparkSession)
-    sums = finance.finance_base(fact_stream)
-    writer = sums.writeStream.outputMode("update").foreachBatch(BaseMerge(target, staging=f"{checkpoint}/merges"))
-    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+    return start_keyed_totals(finance.finance_base(fact_stream), finance.BASE_KEYS, target, checkpoint, trigger, month_part("day"))

@@ -1,33 +1,34 @@
 """Streaming ingest of the sales topic into the fact table.
 
-Two sinks share one pricing step (``tokoflow.operators.facts.price_sales``):
+All sinks share one pricing step (``tokoflow.operators.facts.price_sales``):
 
-* **append**: every completed record becomes fact rows, appended by the file
-  sink. Its commit log makes each micro-batch visible exactly once, even when
-  a batch is written again after a restart.
+* **append**: every completed record becomes fact rows. Spark's file sink
+  writes them with fixed lookups; the refreshing form appends each micro-batch
+  as one change of a versioned table, which can be compacted between batches.
 * **upsert**: each micro-batch is merged on sale id, keeping for every id the
   rows of its latest completed record (by timestamp, partition, offset).
   The winning record's position is stored with the rows, so the outcome does
   not depend on how records fall into micro-batches and a replayed batch
   changes nothing.
 
-The upsert target is Parquet partitioned by id range: live sale ids grow
-over time, so a micro-batch reads and rewrites only the few ranges it touches.
-The merged ranges are written to a folder of their batch and then copied over
-the old ones. That copy is not atomic: after a stop in the middle the replay of
-the batch repeats it from the folder, but a reader may briefly see a range
-missing. A transactional table format (with ``MERGE``) removes that window and
-is the better target where available.
+The merged table is divided by id range: live sale ids grow over time, so a
+micro-batch reads and writes only the few ranges it touches, once, and its
+version appears when all of them are written.
+
+Lookups that are versioned tables are read anew for every micro-batch, and the
+batch notes which versions priced it: replayed after a refresh, it gets the same
+prices.
 
 No watermark is set: late sales are always accepted.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,14 +37,38 @@ from tokoflow.operators.facts import fact_sales, latest_completed_records, price
 from tokoflow.operators.sales import SALE_FIELDS, decode_sales
 from tokoflow.operators.snapshots import VERSION_ORDER
 from tokoflow.session import shared_dir
-from tokoflow.sources.tables import replace_from_stage
-from tokoflow.sources.topics import path_exists
+from tokoflow.sources.versions import PART, Files, Version, VersionedTable, noted_once
 
-RANGE_COLUMN = "id_range"
 POSITION_COLUMNS = ["_ts", "_partition", "_offset"]
 DEFAULT_ID_RANGE = 1_000_000
 
-Lookup = Callable[[], DataFrame]
+#: The part of rows without an id.
+NO_ID = -1
+
+Lookup = VersionedTable | Callable[[], DataFrame]
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """What tells a stream from others, over its restarts: the id in its checkpoint."""
+    return json.loads(Files(spark, checkpoint).text("metadata"))["id"]
+
+
+class BatchLookups:
+    """Product and promotions as they stood when a micro-batch was first priced."""
+
+    def __init__(self, product: Lookup, promotions: Lookup, checkpoint: str):
+        self.lookups = {"product": product, "promotions": promotions}
+        self.checkpoint = checkpoint
+
+    def __call__(self, spark: SparkSession, batch_id: int) -> list[DataFrame]:
+        tables = {name: table for name, table in self.lookups.items() if isinstance(table, VersionedTable)}
+        noted = noted_once(
+            spark, f"{self.checkpoint}/priced_by", str(batch_id), lambda: {name: table.latest().number for name, table in tables.items()}
+        ) if tables else {}
+        return [
+            table.read(table.version(noted[name]) if noted[name] else Version()) if name in tables else table()
+            for name, table in self.lookups.items()
+        ]
 
 
 def _trigger(writer, trigger: dict | None):
@@ -85,85 +110,93 @@ def start_fact_append_refreshing(
 ) -> StreamingQuery:
     """Append fact rows, looking up product and promotions afresh per batch.
 
-    ``product`` and ``promotions`` are called for every micro-batch (for
-    example re-reading the stored snapshots), so a snapshot refreshed while
-    the stream runs is used from the next batch on; ``before_batch`` (for
-    example a ``SnapshotRefresher``) runs first. Rows of a batch are written
-    to a folder named by the batch id, replaced whole when a batch is
-    replayed, so a replay never duplicates rows.
+    ``product`` and ``promotions`` are read for every micro-batch, so a snapshot
+    refreshed while the stream runs is used from the next batch on;
+    ``before_batch`` (for example a ``SnapshotRefresher``) runs first. Each
+    micro-batch is one change of the versioned table at ``target``, which notes
+    it, so a replay adds nothing.
     """
     decoded = decode_sales(raw_stream)
+    lookups = BatchLookups(product, promotions, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         if before_batch is not None:
             before_batch()
-        rows = fact_sales(batch, product(), promotions())
-        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        stream = stream_id(spark, checkpoint)
+
+        def added(base: Version) -> tuple[DataFrame, tuple] | None:
+            return None if base.notes.get(stream, -1) >= batch_id else (fact_sales(batch, *lookups(spark, batch_id)), ())
+
+        VersionedTable(spark, target).change(added, {stream: batch_id})
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-class FactUpsert:
-    """foreachBatch handler merging decoded sales records into the fact."""
+def id_part(id_range: int) -> Column:
+    """The part of the fact table that a sale id belongs to."""
+    return F.coalesce(F.floor(F.col("id") / id_range), F.lit(NO_ID)).cast("long").alias(PART)
 
-    def __init__(self, target: str, product: Lookup, promotions: Lookup,
-                 id_range: int = DEFAULT_ID_RANGE, before_batch: Callable[[], None] | None = None,
-                 staging: str | None = None):
-        self.before_batch = before_batch
-        self.staging = staging or f"{target}_staging"
-        self.target = target
-        self.product = product
-        self.promotions = promotions
-        self.id_range = id_range
-
-    def _with_position(self, latest: DataFrame) -> DataFrame:
-        """Priced rows carrying their record position and id range."""
-        sales = latest.select(*SALE_FIELDS, *[F.col(c).alias(p) for c, p in zip(VERSION_ORDER, POSITION_COLUMNS)])
-        priced = price_sales(sales, self.product(), self.promotions(), carry=POSITION_COLUMNS)
-        return priced.select(*S.FACT_COLUMNS, *POSITION_COLUMNS,
-                             F.floor(F.col("id") / self.id_range).cast("long").alias(RANGE_COLUMN))
-
-    def existing(self, spark: SparkSession, schema) -> DataFrame:
-        """The target as stored (empty before the first batch is merged)."""
-        if path_exists(spark, self.target):
-            return spark.read.schema(schema).parquet(self.target)
-        return spark.createDataFrame([], schema)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.before_batch is not None:
-            self.before_batch()
-        replace_from_stage(
-            batch.sparkSession, lambda: self.merged(batch), f"{self.staging}/batch-{batch_id}", self.target, RANGE_COLUMN
-        )
+def load_fact(table: VersionedTable, fact: DataFrame, id_range: int = DEFAULT_ID_RANGE) -> Version:
+    """Fill a fact table that sales will be merged into. Any merged record replaces the rows of its id."""
+    positions = [F.lit(None).cast(kind).alias(name) for name, kind in zip(POSITION_COLUMNS, ("timestamp", "int", "long"))]
+    return table.replace(fact.select(*S.FACT_COLUMNS, *positions, id_part(id_range)))
 
-    def merged(self, batch: DataFrame) -> DataFrame | None:
-        """The id ranges that a batch touches, as they are with its sales merged in."""
-        spark = batch.sparkSession
-        rows = self._with_position(latest_completed_records(batch, with_position=True)).checkpoint()
-        # At most as many as the table has partition folders; as literals they prune its scan.
-        ranges = [row[0] for row in rows.select(RANGE_COLUMN).distinct().collect()]
-        if not ranges:
-            return None
-        current = self.existing(spark, rows.schema).filter(F.col(RANGE_COLUMN).isin(ranges))
+
+def merge_sales(
+    table: VersionedTable, records: DataFrame, product: DataFrame, promotions: DataFrame,
+    id_range: int = DEFAULT_ID_RANGE, notes: dict[str, object] | None = None,
+) -> Version:
+    """Merge the latest completed record of every sale id into a fact table, as one change.
+
+    All rows of a merged id are replaced, unless they come from a later record.
+    Rows of other ids, and those without an id, stay as they are.
+    """
+    latest = latest_completed_records(records, with_position=True)
+    sales = latest.select(*SALE_FIELDS, *[F.col(c).alias(p) for c, p in zip(VERSION_ORDER, POSITION_COLUMNS)])
+    priced = price_sales(sales, product, promotions, carry=POSITION_COLUMNS)
+    rows = priced.select(*S.FACT_COLUMNS, *POSITION_COLUMNS, id_part(id_range)).checkpoint()
+    # One number for each range that the sales touch: the folders to read and write.
+    parts = [row[0] for row in rows.select(PART).distinct().collect()]
+
+    def merged(base: Version) -> tuple[DataFrame, list[int]] | None:
+        if not parts:
+            return None if base.number else (rows, parts)
+        if not base.number:
+            return rows, parts
         # Per id keep the rows of the greatest (position, origin): a later
         # record replaces the stored rows, and on a tie (a replayed batch)
         # the stored rows stay. An id's rows are one sale's few rows, so
         # the window groups stay small.
-        flagged = current.withColumn("_stored", F.lit(1)).unionByName(rows.withColumn("_stored", F.lit(0)))
+        stored = table.read(base, parts, with_part=True).withColumn("_stored", F.lit(1))
+        both = stored.unionByName(rows.withColumn("_stored", F.lit(0)))
         rank = F.struct(*POSITION_COLUMNS, "_stored")
-        return (
-            flagged.withColumn("_best", F.max(rank).over(Window.partitionBy("id")))
-            .filter(rank == F.col("_best"))
-            .drop("_best", "_stored")
-        )
+        best = both.withColumn("_best", F.max(rank).over(Window.partitionBy("id"))).filter(rank == F.col("_best"))
+        return best.drop("_best", "_stored"), parts
+
+    return table.change(merged, notes)
+
+
+class FactUpsert:
+    """foreachBatch handler merging decoded sales records into the fact."""
+
+    def __init__(self, table: VersionedTable, lookups: BatchLookups, id_range: int = DEFAULT_ID_RANGE,
+                 before_batch: Callable[[], None] | None = None):
+        self.table, self.lookups, self.id_range, self.before_batch = table, lookups, id_range, before_batch
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.before_batch is not None:
+            self.before_batch()
+        merge_sales(self.table, batch, *self.lookups(batch.sparkSession, batch_id), self.id_range)
 
 
 def start_fact_upsert(
     raw_stream: DataFrame,
     product: Lookup,
     promotions: Lookup,
-    target: str,
+    target: str | VersionedTable,
     checkpoint: str,
     trigger: dict | None = None,
     id_range: int = DEFAULT_ID_RANGE,
@@ -171,18 +204,21 @@ def start_fact_upsert(
 ) -> StreamingQuery:
     """Merge every micro-batch into the fact on sale id (latest version wins).
 
-    ``product`` and ``promotions`` are called per batch; ``before_batch``
-    (for example a ``SnapshotRefresher``) runs before each batch.
+    ``product`` and ``promotions`` are read per batch; ``before_batch``
+    (for example a ``SnapshotRefresher``) runs before each batch. ``target`` may
+    hold rows already (see ``load_fact``).
     """
-    shared_dir(raw_stream.sparkSession)
-    handler = FactUpsert(target, product, promotions, id_range, before_batch, staging=f"{checkpoint}/merges")
+    spark = raw_stream.sparkSession
+    shared_dir(spark)
+    table = target if isinstance(target, VersionedTable) else VersionedTable(spark, target)
+    handler = FactUpsert(table, BatchLookups(product, promotions, checkpoint), id_range, before_batch)
     writer = decode_sales(raw_stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def read_upserted_fact(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted fact table as its 22 fact columns."""
-    return spark.read.parquet(target).select(*S.FACT_COLUMNS)
+def read_fact(spark: SparkSession, target: str, version: Version | None = None) -> DataFrame:
+    """The stored fact table as its 22 fact columns."""
+    return VersionedTable(spark, target, S.FACT_SCHEMA).read(version).select(*S.FACT_COLUMNS)
 
 
 class SnapshotRefresher:

@@ -3,7 +3,8 @@
 A dimension topic is read as a stream; a streaming aggregation keeps, per
 id, the latest record (greatest timestamp, partition, offset) in its state,
 one row per id. In update mode each micro-batch carries the new latest rows
-of the ids it changed, and they replace those ids in the stored snapshot.
+of the ids it changed, and they replace those ids in the next version of the
+stored snapshot. A replayed batch carries the same rows.
 The fact stream's per-batch lookups read that table, so re-published
 products and promotions apply as they arrive, without a scheduled refresh.
 """
@@ -17,33 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tokoflow.operators.snapshots import VERSION_ORDER, decode_dimension, latest_by_key
 from tokoflow.schemas import Payload
 from tokoflow.session import shared_dir
-from tokoflow.sources.tables import replace_from_stage
-from tokoflow.sources.topics import path_exists
-
-
-class SnapshotMerge:
-    """foreachBatch handler replacing changed ids in a stored snapshot."""
-
-    def __init__(self, target: str, staging: str, columns: list[str], key: str = "id"):
-        self.target = target
-        self.staging = staging
-        self.columns = columns
-        self.key = key
-
-    def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        replace_from_stage(updated.sparkSession, lambda: self.merged(updated), f"{self.staging}/batch-{batch_id}", self.target)
-
-    def merged(self, updated: DataFrame) -> DataFrame | None:
-        """The stored snapshot with the batch's ids replaced."""
-        spark = updated.sparkSession
-        changed = updated.select(*self.columns).checkpoint()
-        if changed.isEmpty():
-            return None
-        if not path_exists(spark, self.target):
-            return changed
-        stored = spark.read.schema(changed.schema).parquet(self.target)
-        ids = changed.select(F.col(self.key).alias("_changed"))
-        return stored.join(ids, F.col(self.key) == F.col("_changed"), "left_anti").unionByName(changed)
+from tokoflow.sources.versions import PART, WHOLE, VersionedTable, merge_rows
 
 
 def start_snapshot_stream(
@@ -52,7 +27,6 @@ def start_snapshot_stream(
     payload: Payload,
     target: str,
     checkpoint: str,
-    staging: str,
     key: str = "id",
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -65,6 +39,10 @@ def start_snapshot_stream(
     records = decode_dimension(raw_stream, topic, payload).filter(F.col(key).isNotNull())
     values = [n for n in payload.names if n != key] + VERSION_ORDER
     latest = latest_by_key(records, [key], values=values)
-    handler = SnapshotMerge(target, staging, payload.names, key)
-    writer = latest.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
+    table = VersionedTable(raw_stream.sparkSession, target)
+
+    def merge(updated: DataFrame, batch_id: int) -> None:
+        merge_rows(table, updated.select(*payload.names, F.lit(WHOLE).alias(PART)).checkpoint(), [key])
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
