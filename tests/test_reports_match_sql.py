@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from tokoflow.plans import report_sql, reports, streams
+from tokoflow.plans import jobs, report_sql, reports, streams
 
 NAMES = sorted(
     n[: -len("_SQL")].lower() for n in dir(report_sql) if n.endswith("_SQL") and n.isupper()
@@ -15,7 +15,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 def query_function(name):
-    return getattr(reports, name, None) or getattr(streams, name)
+    return getattr(reports, name, None) or getattr(streams, name, None) or getattr(jobs, name)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -13,7 +13,7 @@ swollen by a very popular product or day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokoflow import schemas as S
@@ -96,3 +96,17 @@ def merge_facts(target: DataFrame, source: DataFrame) -> DataFrame:
     source_ids = source.select(F.col("id").alias("_merged_id")).filter(F.col("_merged_id").isNotNull()).distinct()
     kept = target.join(source_ids, F.col("id") == F.col("_merged_id"), "left_anti")
     return kept.select(*S.FACT_COLUMNS).unionByName(source.select(*S.FACT_COLUMNS))
+
+
+def repaired_facts(fact: DataFrame) -> DataFrame:
+    """The fact without what repeated or overlapping loads left behind.
+
+    A sale has one row for each promotion of its day. Of the rows of one id and
+    promotion only those changed last stay, and equal ones become one. Rows that
+    still differ all stay, as nothing tells which is right, and rows without an
+    id are left as they are.
+    """
+    one_row = Window.partitionBy("id", "disc_name", "disc")
+    known = fact.filter(F.col("id").isNotNull()).dropDuplicates(S.FACT_COLUMNS)
+    last = known.withColumn("_last", F.max("modified_at").over(one_row)).filter(F.col("modified_at").eqNullSafe(F.col("_last")))
+    return last.drop("_last").unionByName(fact.filter(F.col("id").isNull()))

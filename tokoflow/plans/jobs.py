@@ -75,6 +75,12 @@ def backfill_missing_sales(spark: SparkSession, root: str) -> DataFrame:
     return read_fact(spark, refresh.fact_table(spark, store).path, added)
 
 
+def repair_stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Clear the stored fact of rows that repeated or overlapping loads left
+    behind; returns the repaired table."""
+    return read_fact(spark, refresh.repair_stored_fact(spark, RetailSource(spark, root), run_dir(spark, "repair_stored_fact")))
+
+
 def quarantine_bad_sales_messages(spark: SparkSession, root: str) -> DataFrame:
     """Build the fact from the valid sales records alone and set the others
     aside in a table of their own, which is returned."""

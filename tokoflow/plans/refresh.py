@@ -218,6 +218,18 @@ def backfill_missing_sales(spark: SparkSession, source: RetailSource, root: str)
     return table.change(missing).since(before)
 
 
+def repair_stored_fact(spark: SparkSession, source: RetailSource, root: str) -> str:
+    """Replace the stored fact by ``facts.repaired_facts`` of it; readers see the
+    table before or after. Returns its path."""
+    table = stored_fact(spark, source, root)
+
+    def repaired(base: Version) -> tuple[DataFrame, None]:
+        return facts.repaired_facts(table.read(base, with_part=True)), None
+
+    table.change(repaired)
+    return table.path
+
+
 def compact_fact(spark: SparkSession, root: str) -> str:
     """Rewrite the small files that streams leave in the stored fact into few
     large ones; streams and readers go on. Returns the table's path."""

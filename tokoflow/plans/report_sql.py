@@ -376,3 +376,34 @@ SELECT p.id AS product_id, p.valid_from, p.valid_to, p.price, p.previous_price,
 FROM periods AS p LEFT JOIN {FACT} AS f
   ON f.product_id = p.id AND f.order_date >= p.valid_from AND (p.valid_to IS NULL OR f.order_date < p.valid_to)
 GROUP BY 1, 2, 3, 4, 5"""
+
+# Units of a fact row's price less its discount, as the stored amount.
+_AMOUNT = """CAST(trunc(CASE WHEN disc IS NULL THEN CAST(price AS HUGEINT) * quantity
+                  ELSE CAST(price AS HUGEINT) * quantity * (100 - disc) / 100 END) AS BIGINT)"""
+
+LATEST_COMPLETED = f"""(SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM {SALES} AS s WHERE id IS NOT NULL AND {_COMPLETED}) AS x WHERE rn = 1)"""
+
+BACKFILL_MISSING_SALES_SQL = f"""
+WITH s AS (SELECT * FROM {LATEST_COMPLETED} AS l WHERE id NOT IN (SELECT id FROM warehouse_sales WHERE id IS NOT NULL)),
+p AS (SELECT * FROM (
+  SELECT s.id AS sale, d.*, row_number() OVER (PARTITION BY s.id ORDER BY d."timestamp" DESC, d."partition" DESC, d."offset" DESC) AS n
+  FROM s JOIN {_decoded("dimension_topics", PRODUCT_FIELDS, "shop.public.product")} AS d
+    ON d.id = s.product_id AND d."timestamp" <= s."timestamp") AS x WHERE n = 1),
+pr AS (SELECT * FROM (
+  SELECT s.id AS sale, d.*, row_number() OVER (PARTITION BY s.id, d.id ORDER BY d."timestamp" DESC, d."partition" DESC, d."offset" DESC) AS n
+  FROM s JOIN {_decoded("dimension_topics", PROMOTION_FIELDS, "shop.public.promotions")} AS d
+    ON d.id IS NOT NULL AND d."timestamp" <= s."timestamp") AS x WHERE n = 1)
+SELECT *, {_AMOUNT} AS amount FROM (
+  SELECT {_SALE_COLS}, p.product_name, p.category AS product_category, p.sub_category AS sub_category_product,
+         p.price, pr.disc, pr.event_name AS disc_name
+  FROM s LEFT JOIN p ON p.sale = s.id LEFT JOIN pr ON pr.sale = s.id AND pr.time = CAST(s.order_date AS DATE)) AS f"""
+
+REPAIR_STORED_FACT_SQL = f"""
+SELECT * EXCLUDE (latest) FROM (
+  SELECT DISTINCT *, max(modified_at) OVER (PARTITION BY id, disc_name, disc) AS latest FROM {FACT} AS f WHERE id IS NOT NULL) AS x
+WHERE modified_at IS NOT DISTINCT FROM latest
+UNION ALL SELECT * FROM {FACT} AS f WHERE id IS NULL"""
+
+STREAM_PROMOTION_PERFORMANCE_SQL = PROMOTION_PERFORMANCE_SQL.replace(FACT, _STREAMED_FACT)
