@@ -15,6 +15,7 @@ from tokoflow.operators import snapshots
 from tokoflow.operators.sales import decode_sales
 from tokoflow.schemas import FACT_SCHEMA, PAYMENT_METHOD_TOPIC, RECORD_SCHEMA
 from tokoflow.session import use_utc
+from tokoflow.sources.tables import read_stored
 
 SALES_TOPIC_TABLE = "sales_topic"
 DIMENSION_TOPICS_TABLE = "dimension_topics"
@@ -76,7 +77,7 @@ class RetailSource:
         is given (see ``refresh.store_decoded_sales``), else parsed from the
         topic."""
         if self.decoded_sales_path:
-            return self.spark.read.parquet(self.decoded_sales_path)
+            return read_stored(self.spark, self.decoded_sales_path)
         return decode_sales(self.sales_topic())
 
     @cached_property

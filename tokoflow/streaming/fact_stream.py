@@ -189,7 +189,9 @@ class FactUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.before_batch is not None:
             self.before_batch()
-        merge_sales(self.table, batch, *self.lookups(batch.sparkSession, batch_id), self.id_range)
+        spark = batch.sparkSession
+        noted = {stream_id(spark, self.lookups.checkpoint): batch_id}
+        merge_sales(self.table, batch, *self.lookups(spark, batch_id), self.id_range, noted)
 
 
 def start_fact_upsert(
