@@ -378,7 +378,7 @@ FROM periods AS p LEFT JOIN {FACT} AS f
 GROUP BY 1, 2, 3, 4, 5"""
 
 # Units of a fact row's price less its discount, as the stored amount.
-_AMOUNT = """CAST(trunc(CASE WHEN disc IS NULL THEN CAST(price AS HUGEINT) * quantity
+AMOUNT = """CAST(trunc(CASE WHEN disc IS NULL THEN CAST(price AS HUGEINT) * quantity
                   ELSE CAST(price AS HUGEINT) * quantity * (100 - disc) / 100 END) AS BIGINT)"""
 
 LATEST_COMPLETED = f"""(SELECT * FROM (
@@ -395,7 +395,7 @@ pr AS (SELECT * FROM (
   SELECT s.id AS sale, d.*, row_number() OVER (PARTITION BY s.id, d.id ORDER BY d."timestamp" DESC, d."partition" DESC, d."offset" DESC) AS n
   FROM s JOIN {_decoded("dimension_topics", PROMOTION_FIELDS, "shop.public.promotions")} AS d
     ON d.id IS NOT NULL AND d."timestamp" <= s."timestamp") AS x WHERE n = 1)
-SELECT *, {_AMOUNT} AS amount FROM (
+SELECT *, {AMOUNT} AS amount FROM (
   SELECT {_SALE_COLS}, p.product_name, p.category AS product_category, p.sub_category AS sub_category_product,
          p.price, pr.disc, pr.event_name AS disc_name
   FROM s LEFT JOIN p ON p.sale = s.id LEFT JOIN pr ON pr.sale = s.id AND pr.time = CAST(s.order_date AS DATE)) AS f"""
