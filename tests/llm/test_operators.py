@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -110,6 +111,17 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mixed_documents(frame).count() == sum(row.copies for row in rows)
 
 
+def test_mixing_rows_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRATUM_ROWS", 8)
+    rng = random.Random(2)
+    rows = [(None, "w " * rng.randint(1, 60), "a", i, "x", "y") for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, copies string, copy string")
+    found = mixing.copies_to_take(frame).collect()
+    assert len(found) == 300 and sum(row.taken for row in found) == pytest.approx(found[0].target, rel=0.1)
+    mixed = mixing.mixed_documents(frame, row_column="row")
+    assert mixed.columns == frame.columns and {tuple(row) for row in mixed.collect()} <= set(rows)
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((900, 16)) * rng.uniform(0.5, 2, (900, 1))
@@ -199,6 +211,38 @@ def test_fingerprints(spark, texts):
     assert rows[11].fingerprint == rows[12].fingerprint != rows[13].fingerprint
 
 
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    rows = [(3, "c" * 9), (None, "n\nm"), (1, "a b"), (3, "c" * 9), (None, None), (1, "a b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    first, second = (sorted(fingerprints.edit_likeness(frame, ranges=ranges).collect(), key=str) for ranges in (1, 5))
+    assert first == second and sorted((row.doc_id, row.n_chars) for row in first if row.doc_id) == [(1, 3), (1, 3), (3, 9), (3, 9)]
+    # In descending order: 3, 3, 1, 1, then the two without an id in either order, then 3 again.
+    edits = {hashlib.sha256(text.encode()).hexdigest() for text in ("c" * 9, "c" * 5 + "a b", "a a", "a n", "a ", "n\nc", "n\n", "")}
+    assert len(first) == 6 and {row.edited_sha256 for row in first} <= edits
+    assert [row.near_next for row in first if row.doc_id].count(1.0) == 2
+
+
+def test_fingerprints_ignore_the_order_of_paragraphs(spark):
+    found = fingerprints.edit_likeness(corpus(spark, ["a b c\nd e\nf", "f\na b c\nd e", "f\na b c d e"])).collect()
+    by_id = {row.doc_id: row for row in found}
+    assert by_id[0].fingerprint == by_id[1].fingerprint != by_id[2].fingerprint
+    assert by_id[1].near_next == 1 > by_id[2].near_next
+
+
+def test_likeness_estimates_the_cosine_of_word_pairs(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(900)]
+    ground = rng.choices(words, k=800)
+    texts = [" ".join(ground[:keep] + rng.choices(words, k=800 - keep)) for keep in (800, 600, 400, 800, 100, 0)]
+
+    def cosine(a, b):
+        a, b = (Counter(zip(["", *text.split()], text.split())) for text in (a, b))
+        return sum(a[pair] * b[pair] for pair in a) / math.sqrt(sum(n * n for n in a.values()) * sum(n * n for n in b.values()))
+
+    for row in fingerprints.edit_likeness(corpus(spark, texts)).collect():
+        assert row.near_next == pytest.approx(cosine(texts[row.doc_id], texts[row.doc_id - 1]), abs=0.25)
+
+
 def test_language_model(spark, texts):
     held = F.col("doc_id") % 5 == 0
     rows = {row.doc_id: row for row in lm_score.score_texts(corpus(spark, texts), held).collect()}

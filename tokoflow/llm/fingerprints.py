@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokoflow.llm.columns import stored
+
 #: Bits of the numbers that carry equality; their sums can't overflow a long.
 EXACT_BITS = 62
 #: Three counters share a long, 20 bits each.
@@ -89,7 +91,8 @@ def as_hex(fingerprint: Column) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str], text_columns: list[str]) -> DataFrame:
     """``keys`` and, for each text column, a struct ``exact, counters, pairs``.
 
-    ``keys`` must name each row. A null text counts as the empty text, and a
+    ``keys`` must name each row, and not be called like a column made here
+    (``which, at, place, pair, part, parts``). A null text counts as the empty text, and a
     pair may be a word and an edge of its paragraph. Long texts are counted in
     parts, whose counters are divided by their number before they are added, so
     that they stay within their bits and lean as before.
@@ -130,32 +133,27 @@ def fingerprints(texts: DataFrame, keys: list[str], text_columns: list[str]) ->
     )
 
 
-def with_next_text(documents: DataFrame, ranges: int) -> DataFrame:
-    """``doc_id, text, next_id, next_text`` in descending order of ``doc_id``.
+def in_descending_order(texts: DataFrame, ranges: int) -> DataFrame:
+    """The rows in descending order of ``doc_id``, with ``range, guest, row``.
 
-    The last document's next is the first. Documents are sorted within ranges
-    of ids; the first document of a range is also sent to the range before it,
-    so no window spans the table. The driver sees a few numbers per range.
+    ``row`` rises with that order, rows without an id come last, and rows with
+    equal ids stand in the order of a hash of their texts. Every range also gets
+    the first row of the next one as its ``guest``, and the last range that of
+    the first, so that each row's successor is in its own range.
     """
-    shares = [i / ranges for i in range(1, ranges)]
-    cuts = documents.agg(F.percentile_approx("doc_id", shares or [0.5], 20 * ranges)).first()[0] or []
-    cuts = sorted(set(cuts)) if shares else []
-    range_of = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: F.col("doc_id") > cut)) if cuts else F.lit(0)
-    ranged = documents.withColumn("range", range_of)
-    tops = [tuple(row) for row in ranged.groupBy("range").agg(F.max("doc_id")).orderBy("range").collect()]
-    needed_by = [F.when(F.col("doc_id") == tops[i - 1][1], F.lit(place)) for i, (place, _) in enumerate(tops)]
-    places = F.array(
-        F.struct(F.lit(False).alias("guest"), F.col("range").cast("int").alias("range")),
-        *([F.struct(F.lit(True).alias("guest"), F.coalesce(*needed_by).cast("int").alias("range"))] if tops else []),
-    )
-    order = Window.partitionBy("place.range").orderBy("place.guest", F.desc("doc_id"))
+    order = [F.desc_nulls_last("doc_id"), F.xxhash64("text").asc()]
+    sorted_rows = texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # The upper bits of these numbers are the range. They are stored, so that every later scan sees the same.
+    placed = stored(sorted_rows.withColumn("row", F.monotonically_increasing_id())).withColumn("range", F.shiftright("row", 33))
+    firsts = placed.groupBy("range").agg(F.min("row").alias("first"))
+    # One row for each range, so these windows and the broadcast are small.
+    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
+    firsts = firsts.select("first", before.alias("before"))
+    stays = F.array(F.struct(F.lit(False).alias("guest"), F.col("range")), F.struct(F.lit(True).alias("guest"), F.col("before").alias("range")))
     return (
-        ranged.withColumn("place", F.explode(places))
-        .where(F.col("place.range").isNotNull())
-        .withColumn("next_id", F.lead("doc_id").over(order))
-        .withColumn("next_text", F.lead("text").over(order))
-        .where(~F.col("place.guest"))
-        .select("doc_id", "text", "next_id", "next_text")
+        placed.join(F.broadcast(firsts), F.col("row") == F.col("first"), "left")
+        .withColumn("stay", F.explode(F.filter(stays, lambda stay: stay["range"].isNotNull())))
+        .select("stay.range", "stay.guest", "row", *texts.columns)
     )
 
 
@@ -165,29 +163,34 @@ def edit_likeness(documents: DataFrame, id_column: str = "doc_id", text_column:
     The edited text has its last ``floor(n_chars / 2)`` characters replaced by
     the first as many (or all) of the next document, in descending order of
     ids. Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``. Ids must be unique; null
+    edited_fingerprint, near_edited, near_next``, one row for each row given:
+    repeated ids follow each other, and rows without an id come last. Null
     texts count as empty; other columns are ignored; no rows give no rows.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    ranges = ranges or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    following = Window.partitionBy("range").orderBy("guest", "row")
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = with_next_text(texts, ranges).select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        "text",
-        F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)).alias("edited"),
-        "next_text",
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    rows = (
+        in_descending_order(texts, ranges)
+        .withColumn("next_text", F.lead("text").over(following))
+        .select("range", "guest", "row", "doc_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
+        .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
     )
-    edited = edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    found = fingerprints(edited, ["doc_id", "n_chars", "edited_sha256"], ["text", "edited", "next_text"])
-    return found.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        as_hex(F.col("text")).alias("fingerprint"),
-        as_hex(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("next_text")).alias("near_next"),
+    found = fingerprints(rows, ["range", "guest", "row", "doc_id", "n_chars", "edited_sha256"], ["text", "edited"])
+    return (
+        found.withColumn("next", F.lead("text").over(following))
+        .where(~F.col("guest"))
+        .select(
+            "doc_id",
+            "n_chars",
+            "edited_sha256",
+            as_hex(F.col("text")).alias("fingerprint"),
+            as_hex(F.col("edited")).alias("edited_fingerprint"),
+            likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+            likeness(F.col("text"), F.col("next")).alias("near_next"),
+        )
     )
 
 

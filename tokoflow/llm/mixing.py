@@ -66,14 +66,18 @@ def copies_to_take(
     ``row_column`` tells rows with equal ids apart and comes first, as ``row``.
     """
     row = [] if row_column is None else ["row"]
+    name = F.col(row_column or id_column)
+    # Rows without an id are dealt to strata by their texts, so that they don't all fall into one.
+    dealt = F.when(name.isNotNull(), F.xxhash64(name)).otherwise(F.xxhash64(F.col(text_column)))
     sizes = documents.select(
+        dealt.alias("dealt"),
         *(F.col(row_column).alias(name) for name in row), F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), word_count(F.col(text_column)).alias("size")
     )
     targets = source_targets(sizes, **shares).withColumnRenamed("source", "of")
     rated = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-        .withColumn("stratum", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_documents") / STRATUM_ROWS)))
+        .withColumn("stratum", F.pmod("dealt", F.ceil(F.col("n_documents") / STRATUM_ROWS)))
     )
     fraction = F.col("rate") - F.floor("rate")
     seed = F.pmod(F.xxhash64(F.lit("mix"), "source", "stratum"), F.lit(1 << 30)) / float(1 << 30)
@@ -95,10 +99,11 @@ def mixed_documents(documents: DataFrame, id_column: str = "doc_id", row_column:
     """
     row_column = row_column or id_column
     copies = copies_to_take(documents, id_column, row_column=row_column, **columns).where("copies > 0")
+    whole = documents.select(F.col(row_column).alias("row"), F.struct("*").alias("document"))
     return (
-        documents.join(copies.select(F.col("row").alias("_taken_row"), F.col("copies").alias("_copies")), F.col(row_column) == F.col("_taken_row"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .drop("_taken_row", "_copies", "_copy")
+        whole.join(copies.select("row", "copies"), "row")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .select("document.*")
     )
 
 
