@@ -4,8 +4,9 @@ Every stage takes the documents that the stage before it left, written as a
 table and read again, and its decisions take effect: rejected documents are
 gone, repeated passages are cut out, and documents of the mix are repeated.
 
-Ids of documents may repeat or be null. The first stage numbers its rows in the
-column ``row_id``, and the later ones tell them apart by it.
+Ids of documents may repeat or be null. The first stage numbers its rows in a
+new last column, and the later ones tell them apart by it. Other columns of the
+documents stay as they are.
 """
 
 from __future__ import annotations
@@ -25,10 +26,16 @@ TOXIC = 0.3
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the folder's labels, lets pass, numbered by ``row_id``."""
+    """Documents that the toxicity model, learned from the folder's labels, lets pass, with the number of their row.
+
+    The number is in ``row_id``, or ``row_id_`` and so on where that name is taken.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(remainder("doc_id", 4) != 2)
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") < TOXIC).select(*docs.columns, F.monotonically_increasing_id().alias("row_id"))
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("document")), fit_toxicity(docs, labels))
+    name, taken = "row_id", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return scored.where(F.col("toxicity") < TOXIC).select("document.*", F.monotonically_increasing_id().alias(name))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +44,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Texts without words are near duplicates of nothing, but a row of the same
     id and text is dropped there too.
     """
-    found = near_duplicate_groups(docs, "row_id").select(F.col("doc_id").alias("row_id"), "n_shingles", "component_id")
-    named = docs.select("row_id", "doc_id", F.xxhash64("doc_id", "text").alias("same"))
+    row = docs.columns[-1]
+    found = near_duplicate_groups(docs, row).select(F.col("doc_id").alias("row_id"), "n_shingles", "component_id")
+    named = docs.select(F.col(row).alias("row_id"), "doc_id", F.xxhash64("doc_id", "text").alias("same"))
     group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("same"))
     members = stored(named.join(found, "row_id").select("row_id", "doc_id", (F.col("n_shingles") > 0).alias("words"), group.alias("group")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_id"))["row_id"]
     kept = stored(members.groupBy("words", "group").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    others = members.join(kept, ["words", "group"]).where("row_id <> kept").select("row_id")
-    return docs.join(others, "row_id", "left_anti").select(docs.columns)
+    others = members.join(kept, ["words", "group"]).where("row_id <> kept").select(F.col("row_id").alias(row))
+    return docs.join(others, row, "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,18 +60,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A character that is cut in two is replaced by the replacement character.
     """
-    kept = remove_repeated_strings(docs, "row_id").select(F.col("doc_id").alias("row_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    return docs.drop("text", "n_chars").join(kept, "row_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    row = docs.columns[-1]
+    kept = remove_repeated_strings(docs, row).select(F.col("doc_id").alias(row), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    return docs.drop("text", "n_chars").join(kept, row).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents repeated or left out so that sources reach their target weights."""
-    return mixed_documents(docs, row_column="row_id").select(docs.columns)
+    return mixed_documents(docs, row_column=docs.columns[-1])
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document of the mix with its token ids."""
-    return encode_texts(docs).select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    return encode_texts(docs.select("doc_id", "lang", "source", "text")).select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
