@@ -96,6 +96,25 @@ def test_near_duplicates(spark, texts):
     assert sorted(map(tuple, found)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_texts_that_only_share_a_passage_are_told_apart_by_their_sketches(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TRIE_SETS", 8)
+    rng = random.Random(4)
+    say = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))  # random words
+    passage = say(60)
+    texts = [f"{say(40)} {passage} {say(40)}" for _ in range(50)]
+    texts += [f"{text} {say(2)}" for text in texts[::10]]
+    met = spark.createDataFrame([(0, i) for i in range(len(texts))], "meeting long, id long")
+    rows = []
+    for i, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), np.uint8)
+        shingles = np.unique(jaccard_join._shingles(data, np.array([0, len(data)]), 5)[0])
+        rows.append((i, len(shingles), bytearray(jaccard_join.parity_sketch(shingles))))
+    alike = jaccard_join._alike(met, spark.createDataFrame(rows, "id long, n long, sketch binary"), 80).collect()
+    assert sorted(row.id for row in alike) == [0, 10, 20, 30, 40, 50, 51, 52, 53, 54]
+    found = {row.doc_id: row.component_id for row in jaccard_join.near_duplicate_groups(corpus(spark, texts)).collect()}
+    assert found == {i: i if i < 50 else 10 * (i - 50) for i in range(55)}
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = random.Random(1)
     texts = ["w " * rng.randint(1, 60) for _ in range(600)] + [None]
