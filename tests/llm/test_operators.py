@@ -197,6 +197,16 @@ def test_site_furniture_is_found_by_its_importance(spark):
     assert sorted(row.text for row in found) == sorted(f"Only {i} {i * i}" for i in range(12))
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Made-up texts; the insult is a word that doesn't exist, and only a few of very many labelled texts have it.
+    number = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    text = F.concat(F.lit("note "), number, F.when(F.col("id") % 5000 == 0, F.lit(" zorkwit")).otherwise(F.lit("")))
+    frame = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    labels = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 5000 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(frame, labels)
+    assert model.base == pytest.approx(0.5 / 30_001) and model.weights["zorkwit"] == pytest.approx(6.5 / 7)
+
+
 def test_toxicity_sees_through_disguises(spark):
     rng = random.Random(2)
     words = ["the", "river", "stone", "house", "light", "paper", "garden", "window", "table", "never"]

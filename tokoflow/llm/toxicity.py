@@ -6,8 +6,7 @@ of the letters that its characters may stand for, and the Viterbi path under a
 character trigram model is the most likely original. The text and its restored
 words are then scored by the stems of words that mark toxic texts.
 
-Stems, their weights and the character model are learned from labelled texts,
-of which a sample of at most ``sample_rows`` is used.
+Stems, their weights and the character model are learned from all labelled texts.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokoflow.llm.columns import checkpoint
+from tokoflow.llm.columns import stored
 
 #: Letters that a character may stand for.
 LOOK_ALIKES = {
@@ -163,100 +162,102 @@ class ToxicityModel:
         return 1 - clean
 
 
+def _beginnings(word: str) -> list[str]:
+    return [word[:length] for length in STEM_LENGTHS if len(word) >= length]
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of either label per word beginning, and occurrences of character trigrams."""
+    """Texts of either label, in all and per word beginning, occurrences of character trigrams, and the toxic texts' words."""
     for batch in batches:
-        stems = (Counter(), Counter())
-        grams: Counter[str] = Counter()
+        stems, texts = (Counter(), Counter()), Counter()
+        words: Counter[str] = Counter()
+        rows = []
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = Counter(_WORD.findall((text or "").lower()))
-            stems[toxic].update({word[:length] for word in words for length in STEM_LENGTHS if len(word) >= length})
-            for word, count in words.items():
-                for gram in trigrams(word):
-                    grams[gram] += count
-        names = list(stems[0].keys() | stems[1].keys())
-        rows = [("stem", name, stems[1][name], stems[0][name]) for name in names] + [("trigram", gram, 0, count) for gram, count in grams.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(column), kind) for column, kind in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.int64()))] if rows else [pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.int64())],
-            ["kind", "feature", "toxic", "clean"],
-        )
-
-
-def _choose_stems(hits: list[tuple[int, list[str]]], rows: int) -> dict[str, float]:
+            found = Counter(_WORD.findall(text.lower()))
+            words.update(found)
+            texts[toxic] += 1
+            stems[toxic].update(set().union(*map(_beginnings, found)))
+            if toxic:
+                rows.append(("words", " ".join(sorted(word for word in found if len(word) >= STEM_LENGTHS[0])), 1, 0))
+        grams: Counter[str] = Counter()
+        for word, count in words.items():
+            for gram in trigrams(word):
+                grams[gram] += count
+        rows.append(("texts", "", texts[1], texts[0]))
+        rows += [("stem", name, stems[1][name], stems[0][name]) for name in stems[0].keys() | stems[1].keys()]
+        rows += [("trigram", gram, 0, count) for gram, count in grams.items()]
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(zip(*rows), kinds)], ["kind", "feature", "toxic", "clean"])
+
+
+def _choose_stems(marked: list[tuple[int, list[str]]], clean: dict[str, int]) -> dict[str, float]:
     """Stems that mark toxic texts, with the share of toxic texts among theirs.
 
-    Stems are taken while they explain toxic texts that none before them does,
-    and also if they mark a large part of all toxic texts by themselves.
+    ``marked`` tells how many toxic texts have just these stems, and ``clean``
+    how many clean ones have a stem. Stems are taken while they explain toxic
+    texts that none before them does, and also if they mark a large part of all
+    toxic texts by themselves.
     """
-    having = defaultdict(lambda: (set(), set()))
-    for text, (toxic, stems) in enumerate(hits):
+    having = defaultdict(set)
+    for place, (_, stems) in enumerate(marked):
         for stem in stems:
-            having[stem][toxic].add(text)
-    toxic_texts = sum(toxic for toxic, _ in hits)
+            having[stem].add(place)
+
+    def texts(places: set[int]) -> int:
+        return sum(marked[place][0] for place in places)
+
+    toxic = {stem: texts(places) for stem, places in having.items()}
+    open_places = set(range(len(marked)))
+    toxic_texts = texts(open_places)
     least = max(2, toxic_texts // 200)
     chosen: dict[str, float] = {}
-    open_texts = {text for text, (toxic, _) in enumerate(hits) if toxic}
-
-    def gain(stem: str) -> tuple[int, int, str]:
-        clean, toxic = having[stem]
-        return len(toxic & open_texts) - 3 * len(clean), len(stem), stem
 
     left = set(having)
     while left:
-        left = {stem for stem in left if gain(stem)[0] >= least}
+        gains = {stem: (texts(having[stem] & open_places) - 3 * clean[stem], len(stem), stem) for stem in left}
+        left = {stem for stem in left if gains[stem][0] >= least}
         if not left:
             break
-        best = max(left, key=gain)
+        best = max(left, key=gains.get)
         chosen[best] = 0.0
-        open_texts -= having[best][1]
+        open_places -= having[best]
         left.discard(best)
     for stem in sorted(having, key=lambda stem: (-len(stem), stem)):
-        clean, toxic = having[stem]
-        if len(toxic) >= max(5, toxic_texts // 12) and len(clean) * 20 <= len(toxic) and not any(s.startswith(stem) or stem.startswith(s) for s in chosen):
+        if toxic[stem] >= max(5, toxic_texts // 12) and clean[stem] * 20 <= toxic[stem] and not any(s.startswith(stem) or stem.startswith(s) for s in chosen):
             chosen[stem] = 0.0
-    return {stem: (len(having[stem][1]) + 0.5) / (len(having[stem][1]) + len(having[stem][0]) + 1) for stem in chosen}
+    return {stem: (toxic[stem] + 0.5) / (toxic[stem] + clean[stem] + 1) for stem in chosen}
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from texts ``doc_id, text`` and labels ``doc_id, toxic``.
 
-    At most ``sample_rows`` labelled texts are used, chosen by a hash of their
-    id; equal texts count once. All their trigrams and word beginnings are used,
-    so that this bound is the only one. Without labels every text scores alike.
+    All labelled texts are used; equal texts count once. Without labels every
+    text scores alike.
     """
-    sample = (
-        labels.where("toxic is not null and doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(sample_rows)
-    )
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    texts = checkpoint(texts.where("text is not null").groupBy(F.sha2("text", 256)).agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")).select("toxic", "text"))
-    totals = {row[0]: row[1] for row in texts.groupBy("toxic").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counted = (
-        texts.mapInArrow(_count_features, "kind string, feature string, toxic long, clean long")
-        .groupBy("kind", "feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    counted = checkpoint(counted.where(F.when(F.col("kind") == "stem", (F.col("toxic") >= max(2, toxic // 200)) & (F.col("clean") * 4 <= F.col("toxic"))).otherwise(True)))
+    marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    named = documents.where("text is not null").select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("same"))
+    # Labels go to the texts' digests first, so that the texts themselves are shuffled once at most.
+    labelled = stored(named.select("doc_id", "same").join(marks, "doc_id").groupBy("same").agg(F.max("toxic").alias("toxic")))
+    texts = named.join(labelled, "same").groupBy("same", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
+    counted = texts.mapInArrow(_count_features, "kind string, feature string, toxic long, clean long").groupBy("kind", "feature")
+    counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = stored(counted.where("kind <> 'stem' OR (toxic >= 2 AND clean * 4 <= toxic)"))
+    totals = counted.where("kind = 'texts'").first()
+    toxic, all_texts = (totals["toxic"], totals["toxic"] + totals["clean"]) if totals else (0, 0)
     grams = counted.where("kind = 'trigram'").collect()
-    stems = counted.where("kind = 'stem'").collect()
-    known = frozenset(row["feature"] for row in stems)
+    clean = {row["feature"]: row["clean"] for row in counted.where((F.col("kind") == "stem") & (F.col("toxic") >= toxic // 200)).collect()}
+    known = frozenset(clean)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                sorted({word[:length] for word in set(_WORD.findall((text or "").lower())) for length in STEM_LENGTHS} & known)
-                for text in batch.column("text").to_pylist()
-            ]
+            found = [sorted(known.intersection(set().union(*map(_beginnings, words.split(" "))))) for words in batch.column("feature").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["toxic", "stems"])
 
-    marked = [(row[0], row[1]) for row in texts.mapInArrow(hits, "toxic int, stems array<string>").where("size(stems) > 0").collect()]
-    weights = _choose_stems(marked, toxic + clean)
-    unexplained = toxic - sum(1 for is_toxic, stems in marked if is_toxic and not weights.keys().isdisjoint(stems))
-    base = min(0.25, (unexplained + 0.5) / (toxic + clean + 1))
+    patterns = counted.where("kind = 'words'").select("feature", "toxic").mapInArrow(hits, "toxic long, stems array<string>").where("size(stems) > 0")
+    marked = [(row[1], row[0]) for row in patterns.groupBy("stems").agg(F.sum("toxic")).collect()]
+    weights = _choose_stems(marked, clean)
+    unexplained = toxic - sum(texts for texts, stems in marked if not weights.keys().isdisjoint(stems))
+    base = min(0.25, (unexplained + 0.5) / (all_texts + 1))
     return ToxicityModel(weights, base, {row["feature"]: row["clean"] for row in grams})
 
 
