@@ -115,6 +115,31 @@ def test_texts_that_only_share_a_passage_are_told_apart_by_their_sketches(spark,
     assert found == {i: i if i < 50 else 10 * (i - 50) for i in range(55)}
 
 
+def test_rare_shingles_do_not_add_up_to_common_ones(spark):
+    # Made-up texts: 60 words of their own each, and one passage in all of them.
+    rows = [(i, bytearray(" ".join([f"w{i}x{j}" for j in range(60)] + list("abcdefgh")).encode())) for i in range(800)]
+    _, frequencies = jaccard_join._survey(spark.createDataFrame(rows, "id long, data binary"), 5)
+
+    def classes(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return frequencies[jaccard_join._counter(jaccard_join._shingles(data, np.array([0, len(data)]), 5)[0])]
+
+    assert (classes("a b c d e f g h") > 0).all()
+    assert not classes(" ".join(f"w7x{j}" for j in range(60))).any()
+
+
+def test_only_texts_of_like_size_meet(spark):
+    sizes = [*range(1, 60), 100, 125, 126, 1000, 1250, 80_000, 100_000]
+    frame = spark.createDataFrame([(7, n) for n in sizes], "meeting long, id long")
+    met = jaccard_join._of_like_size(frame.withColumn("band", jaccard_join.size_band("id", 80))).collect()
+    parts = {}
+    for meeting, size in met:
+        parts.setdefault(meeting, set()).add(size)
+    together = {(a, b) for part in parts.values() for a in part for b in part if a < b}
+    assert together >= {(a, b) for a in sizes for b in sizes if a < b and 100 * a >= 80 * b}
+    assert all(b < 1.6 * a for a, b in together)
+
+
 def test_mixing_reaches_its_targets(spark):
     rng = random.Random(1)
     texts = ["w " * rng.randint(1, 60) for _ in range(600)] + [None]
