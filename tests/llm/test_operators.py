@@ -232,6 +232,18 @@ def test_toxicity_learns_from_every_label(spark):
     assert model.base == pytest.approx(0.5 / 30_001) and model.weights["zorkwit"] == pytest.approx(6.5 / 7)
 
 
+def test_toxicity_shuffles_no_text_without_a_label(spark, monkeypatch):
+    # Made-up texts; the insult is a word that doesn't exist. Two have the same text, and one id has two texts.
+    texts = ["a zorkwit here", "a zorkwit here", "another zorkwit", "fine weather", "more weather", *(f"no label {i}" for i in range(300))]
+    frame = spark.createDataFrame([(min(i, 3) if i < 5 else i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 1), (3, 0)], "doc_id long, toxic int")
+    sent, split = [], toxicity.split_by_ids
+    monkeypatch.setattr(toxicity, "split_by_ids", lambda *given: sent.append(split(*given)) or sent[-1])
+    model = toxicity.fit_toxicity(frame, labels)
+    assert sorted(row.text for row in sent[0][0].collect()) == sorted(texts[i] for i in (0, 2, 3, 4))
+    assert model.weights["zorkwit"] == pytest.approx(2.5 / 3) and model.base == pytest.approx(0.5 / 5)
+
+
 def test_toxicity_sees_through_disguises(spark):
     rng = random.Random(2)
     words = ["the", "river", "stone", "house", "light", "paper", "garden", "window", "table", "never"]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokoflow.llm.columns import stored
+from tokoflow.llm.spans import split_by_ids
 
 #: Letters that a character may stand for.
 LOOK_ALIKES = {
@@ -236,9 +237,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     named = documents.where("text is not null").select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("same"))
-    # Labels go to the texts' digests first, so that the texts themselves are shuffled once at most.
-    labelled = stored(named.select("doc_id", "same").join(marks, "doc_id").groupBy("same").agg(F.max("toxic").alias("toxic")))
-    texts = named.join(labelled, "same").groupBy("same", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
+    # Labels go to the texts' digests first, so that only one text of each digest is shuffled, and none without a label.
+    labelled = named.select("doc_id", "same").join(marks, "doc_id").groupBy("same").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("id"))
+    labelled = stored(labelled)
+    chosen, _ = split_by_ids(named.withColumnRenamed("doc_id", "id"), labelled)
+    texts = chosen.join(labelled, ["id", "same"]).groupBy("id", "same", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
     counted = texts.mapInArrow(_count_features, "kind string, feature string, toxic long, clean long").groupBy("kind", "feature")
     counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counted = stored(counted.where("kind <> 'stem' OR (toxic >= 2 AND clean * 4 <= toxic)"))
