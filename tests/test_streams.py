@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tests import expected
 from tests.compare import assert_same_rows, normalize
+from tokoflow.operators.sales import decode_sales
 from tokoflow.plans import report_sql
 from tokoflow.plans.inputs import RetailSource
-from tokoflow.plans.refresh import read_snapshot, snapshot_dimensions
+from tokoflow.plans.refresh import SNAPSHOT_SCHEMAS, read_snapshot, snapshot_dimensions
+from tokoflow.schemas import FACT_SCHEMA, RECORD_SCHEMA
 from tokoflow.sources.tables import read_stored
 from tokoflow.sources.topics import read_topic_stream
+from tokoflow.sources.versions import VersionedTable
 from tokoflow.streaming import fact_stream
 
 SLICES = 4
@@ -314,3 +317,18 @@ def test_fact_streams_with_no_dimension_rows(spark, tmp_path):
     spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/dimension_topics.parquet")
     for name in ["stream_dimension_refresh", "stream_fact_sales_upsert", "stream_fact_sales_append"]:
         assert getattr(streams, name)(spark, root).count() == 0, name
+
+
+def test_a_merge_shares_a_large_part_out_among_tasks(spark, tmp_path):
+    given = {
+        "id": "id", "product_id": "id % 7", "branch_id": "1", "quantity": "1", "order_status": "2", "payment_status": "2",
+        "partition": "0", "offset": "id", "timestamp": "timestamp_seconds(id)", "created_at": "timestamp_seconds(hash(id))", "customer_id": "hash(id)",
+    }
+    layout = decode_sales(spark.createDataFrame([], RECORD_SCHEMA)).dtypes
+    records = spark.range(200_000).selectExpr(*[f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in layout])
+    product, promotions = (spark.createDataFrame([], SNAPSHOT_SCHEMAS[name]) for name in ("product", "promotions"))
+    table = VersionedTable(spark, f"{tmp_path}/fact", FACT_SCHEMA)
+    for _ in range(2):  # into the empty table, and over the stored rows
+        version = fact_stream.merge_sales(table, records, product, promotions)
+        assert list(version.parts) == [0] and table.data_files() > 1
+        assert table.read().select("id").distinct().count() == table.read().count() == 200_000

@@ -42,6 +42,9 @@ from tokoflow.sources.versions import PART, Files, Version, VersionedTable, note
 POSITION_COLUMNS = ["_ts", "_partition", "_offset"]
 DEFAULT_ID_RANGE = 1_000_000
 
+#: A merge is divided into so many shares for each core, at least, to keep tasks even.
+SHARES_PER_CORE = 4
+
 #: The part of rows without an id.
 NO_ID = -1
 
@@ -153,6 +156,8 @@ def merge_sales(
 
     All rows of a merged id are replaced, unless they come from a later record.
     Rows of other ids, and those without an id, stay as they are.
+    Rows move once, to the task that merges and writes their ids. Few large parts
+    are dealt out in shares, so that they keep all cores busy.
     """
     latest = latest_completed_records(records, with_position=True)
     sales = latest.select(*SALE_FIELDS, *[F.col(c).alias(p) for c, p in zip(VERSION_ORDER, POSITION_COLUMNS)])
@@ -160,23 +165,28 @@ def merge_sales(
     rows = priced.select(*S.FACT_COLUMNS, *POSITION_COLUMNS, id_part(id_range)).checkpoint()
     # One number for each range that the sales touch: the folders to read and write.
     parts = [row[0] for row in rows.select(PART).distinct().collect()]
+    shares = -(-SHARES_PER_CORE * table.spark.sparkContext.defaultParallelism // max(1, len(parts)))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        share = F.floor(F.col("id") / id_range) * shares + F.pmod("id", F.lit(shares))
+        return rows.withColumn("_share", share).repartition("_share")
 
     def merged(base: Version) -> tuple[DataFrame, list[int]] | None:
         if not parts:
             return None if base.number else (rows, parts)
         if not base.number:
-            return rows, parts
+            return dealt(rows).drop("_share"), parts
         # Per id keep the rows of the greatest (position, origin): a later
         # record replaces the stored rows, and on a tie (a replayed batch)
         # the stored rows stay. An id's rows are one sale's few rows, so
         # the window groups stay small.
         stored = table.read(base, parts, with_part=True).withColumn("_stored", F.lit(1))
-        both = stored.unionByName(rows.withColumn("_stored", F.lit(0)))
+        both = dealt(stored.unionByName(rows.withColumn("_stored", F.lit(0))))
         rank = F.struct(*POSITION_COLUMNS, "_stored")
-        best = both.withColumn("_best", F.max(rank).over(Window.partitionBy("id"))).filter(rank == F.col("_best"))
-        return best.drop("_best", "_stored"), parts
+        best = both.withColumn("_best", F.max(rank).over(Window.partitionBy("_share", "id"))).filter(rank == F.col("_best"))
+        return best.drop("_best", "_stored", "_share"), parts
 
-    return table.change(merged, notes)
+    return table.change(merged, notes, gathered=True)
 
 
 class FactUpsert:
