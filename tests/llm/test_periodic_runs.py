@@ -36,6 +36,16 @@ def test_runs_of_random_sequences():
         assert list(zip(*(part.tolist() for part in found))) == want
 
 
+def test_only_words_that_come_again_are_searched(monkeypatch):
+    searched = []
+    caught = periodic_runs._caught
+    monkeypatch.setattr(periodic_runs, "_caught", lambda names, offsets: searched.append(offsets[-1]) or caught(names, offsets))
+    plain, run = list(range(1000)), [*range(7)] * 3
+    starts, ends, periods = periodic_runs.find_runs(np.array(plain + plain + run + plain, np.int64), np.array([0, 1000, 2021, 3021]))
+    assert (starts.tolist(), ends.tolist(), periods.tolist()) == ([2000], [2021], [7])
+    assert searched == [28]  # the run, and the seven words of its text that it repeats
+
+
 def test_a_sequence_that_misleads_power_sums():
     codes = np.array([i.bit_count() % 2 + 1 for i in range(1 << 13)], np.int64)  # Thue-Morse: never three times the same
     starts, ends, periods = periodic_runs.find_runs(codes, np.array([0, len(codes)]))
@@ -64,3 +74,10 @@ def test_described_runs(spark):
 def test_repeated_rows_and_null_ids_keep_their_runs(spark):
     rows = spark.createDataFrame([(None, "a " * 20, "r"), (2, "a " * 20, "r"), (2, "a " * 20, "r")], "doc_id long, text string, runs string")
     assert [(row.doc_id, row.n_runs, row.length) for row in periodic_runs.describe_runs(rows).collect()] == [(None, 1, 20), (2, 1, 20), (2, 1, 20)]
+
+
+def test_words_end_only_at_spaces_and_control_characters_9_to_13(spark):
+    texts = ["\x0ba\x1cb\tc\x0c" * 8, "a\u00a0b\u2003c " * 12, "\r\n", " a\x85b  c\n"]
+    found = {row.doc_id: row for row in periodic_runs.collapse_runs(corpus(spark, texts)).collect()}
+    assert [found[i].collapsed for i in range(4)] == ["a\x1cb c", "a\u00a0b\u2003c", "", "a\x85b c"]
+    assert [[tuple(run) for run in found[i].runs] for i in range(4)] == [[(0, 16, 2)], [(0, 12, 1)], [], []]

Periodic runs: search only words that come again in their text

Symptom: op13_periodic_runs spends most of its CPU time in Python, also on texts in which nothing repeats.
Evidence: A profile shows the time in naming every span of every text at each block size, and in numbering words one by one.
Fix: A run always holds half a shortest run of words that comes again, so only stretches covered by such spans are searched; Arrow's built-in functions split, number and join the words.
Effect: at 0.6 GB of input CPU 355 -> 212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2320 -> 1147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 205 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,21 +9,23 @@ other belong to one square, and squares of one period that touch merge into one
 run. A block of ``m`` words catches periods from ``2m - 1`` to ``4m - 2``, so
 each square holds a block that catches it.
 
+Most words of most texts are in no run. So only stretches of words that come
+again in their text, several in a row, are searched at all.
+
 Within a task this is done for all appended words of some texts at once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokoflow.llm.columns import steps, text_bytes
+from tokoflow.llm.columns import prefix_sums, span_hashes, steps, text_bytes
 
 #: Words that a run has at least.
 SHORTEST = 12
@@ -104,13 +106,32 @@ def _reach(same: Callable[[np.ndarray], np.ndarray], most: np.ndarray) -> np.nda
     return low
 
 
+def _repeated_stretches(codes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places covered by spans of ``length`` that occur again in their text, and the offsets of their unbroken stretches."""
+    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
+    begins = np.arange(len(codes) - length + 1)
+    begins = begins[text[begins] == text[begins + length - 1]]
+    spans = span_hashes(prefix_sums(codes.astype(np.uint64)), begins, begins + length) + text[begins]
+    numbers = pa.array(spans).dictionary_encode().indices.to_numpy()
+    again = begins[np.bincount(numbers)[numbers] > 1]
+    change = np.zeros(len(codes) + 1, np.int64)
+    change[again] += 1
+    change[again + length] -= 1
+    places = np.flatnonzero(np.cumsum(change))
+    breaks = np.flatnonzero((np.diff(places) > 1) | (np.diff(text[places]) > 0)) + 1
+    return places, np.concatenate(([0], breaks, [len(places)]))
+
+
 def find_runs(codes: np.ndarray, offsets: np.ndarray, shortest: int = SHORTEST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and smallest periods of all runs in the texts ``offsets[i]..offsets[i + 1]``.
 
     A run has at least two periods and ``shortest`` codes, and neither
     neighbour continues it. Runs are in order of start, then period.
     """
-    names = SpanNames(codes)
+    # A run without its last period comes again one period later, and is at least half as long as the shortest run.
+    # So spans of half that length that come again cover every run, and what they don't cover is left out.
+    kept, offsets = _repeated_stretches(codes, offsets, (shortest + 1) // 2)
+    names = SpanNames(codes[kept])
     places, periods = _caught(names, offsets)
     text = np.searchsorted(offsets, places, "right") - 1
     after = _reach(lambda length: names.equal(places, periods, length), offsets[text + 1] - places - periods)
@@ -121,30 +142,25 @@ def find_runs(codes: np.ndarray, offsets: np.ndarray, shortest: int = SHORTEST)
     found = np.unique(np.stack((starts, ends, periods))[:, long_enough], axis=1)
     starts, ends, periods = found[:, np.append(True, (found[:2, 1:] != found[:2, :-1]).any(axis=0))[: found.shape[1]]]
     order = np.lexsort((periods, starts))
-    return starts[order], ends[order], periods[order]
+    return kept[starts[order]], kept[ends[order] - 1] + 1, periods[order]
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, _, _ in steps(batches):
-        texts = [data.split() for data in batch.column("data").to_pylist()]  # at characters 9-13 and spaces
-        offsets = np.cumsum([0, *map(len, texts)])
-        numbers = defaultdict(count().__next__)
-        codes = np.fromiter((numbers[word] + 1 for word in chain.from_iterable(texts)), np.int64, offsets[-1])
-        starts, ends, periods = find_runs(codes, offsets)
-        change = np.zeros(offsets[-1] + 1, np.int64)
+        # Split at characters 9-13 and spaces. A text without words counts as one empty word, which no run has.
+        texts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch.column("data").cast(pa.string(), safe=False)))
+        words, offsets = texts.flatten(), np.append(0, np.cumsum(texts.value_lengths()))
+        starts, ends, periods = find_runs(words.dictionary_encode().indices.to_numpy(), offsets)
+        change = np.zeros(len(words) + 1, np.int64)
         np.add.at(change, starts + periods, 1)
         np.add.at(change, ends, -1)
-        repeated = np.cumsum(change) > 0
-        ranges = np.searchsorted(starts, offsets)
-        runs, collapsed = [], []
-        for words, begin, first, last in zip(texts, offsets.tolist(), ranges.tolist(), ranges[1:].tolist()):
-            mine = slice(first, last)
-            runs.append([{"start": a - begin, "length": b - a, "period": p} for a, b, p in zip(starts[mine].tolist(), ends[mine].tolist(), periods[mine].tolist())])
-            if first < last:
-                words = [word for word, gone in zip(words, repeated[begin : begin + len(words)].tolist()) if not gone]
-            collapsed.append(b" ".join(words).decode())
+        left = np.cumsum(change[:-1]) == 0
+        left_before = np.append(0, np.cumsum(left))
+        collapsed = pa.ListArray.from_arrays(pa.array(left_before[offsets], pa.int32()), words.filter(pa.array(left)))
+        begins = offsets[np.searchsorted(offsets, starts, "right") - 1]
+        runs = pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in (starts - begins, ends - starts, periods)], ["start", "length", "period"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(runs, pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "period")]))), pa.array(collapsed, pa.string())],
+            [batch.column("id"), pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), runs), pc.binary_join(collapsed, " ")],
             ["doc_id", "runs", "collapsed"],
         )
 
