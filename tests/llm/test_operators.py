@@ -244,6 +244,21 @@ def test_toxicity_shuffles_no_text_without_a_label(spark, monkeypatch):
     assert model.weights["zorkwit"] == pytest.approx(2.5 / 3) and model.base == pytest.approx(0.5 / 5)
 
 
+def test_toxicity_counts_in_clean_texts_only_the_stems_of_toxic_ones(spark, monkeypatch):
+    # Made-up texts; the insult is a word that doesn't exist. Equal rows count once, and null texts and ids not at all.
+    texts = ["some zorkwit", "more zorkwit", "more zorkwit", "zorkwit beside weather", *["weather words nobody repeats"] * 2, "zorkwit?", None, "weather"]
+    ids = [0, 1, 1, 2, 3, 3, 4, 5, None]
+    frame = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 1), (3, 0), (4, None), (5, 1), (None, 1)], "doc_id long, toxic int")
+    counted, count = [], toxicity._count_features
+    monkeypatch.setattr(toxicity, "_count_features", lambda *given: counted.append(count(*given)) or counted[-1])
+    model = toxicity.fit_toxicity(frame, labels)
+    assert list(model.weights) == ["zorkwit"] and model.weights["zorkwit"] == pytest.approx(3.5 / 4) and model.base == pytest.approx(0.5 / 5)
+    of_toxic, of_clean = ({(row.kind, row.feature): row.n for row in rows.collect()} for rows in counted)
+    assert of_toxic["texts", ""] == 3 and of_toxic["stem", "zork"] == 3 and of_toxic["stem", "weat"] == 1
+    assert of_clean["texts", ""] == 1 and {kind for kind, _ in of_clean} == {"texts", "trigram"}
+
+
 def test_toxicity_sees_through_disguises(spark):
     rng = random.Random(2)
     words = ["the", "river", "stone", "house", "light", "paper", "garden", "window", "table", "never"]

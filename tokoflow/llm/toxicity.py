@@ -167,28 +167,34 @@ def _beginnings(word: str) -> list[str]:
     return [word[:length] for length in STEM_LENGTHS if len(word) >= length]
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of either label, in all and per word beginning, occurrences of character trigrams, and the toxic texts' words."""
-    for batch in batches:
-        stems, texts = (Counter(), Counter()), Counter()
-        words: Counter[str] = Counter()
-        rows = []
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            found = Counter(_WORD.findall(text.lower()))
-            words.update(found)
-            texts[toxic] += 1
-            stems[toxic].update(set().union(*map(_beginnings, found)))
-            if toxic:
-                rows.append(("words", " ".join(sorted(word for word in found if len(word) >= STEM_LENGTHS[0])), 1, 0))
-        grams: Counter[str] = Counter()
-        for word, count in words.items():
-            for gram in trigrams(word):
-                grams[gram] += count
-        rows.append(("texts", "", texts[1], texts[0]))
-        rows += [("stem", name, stems[1][name], stems[0][name]) for name in stems[0].keys() | stems[1].keys()]
-        rows += [("trigram", gram, 0, count) for gram, count in grams.items()]
-        kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(zip(*rows), kinds)], ["kind", "feature", "toxic", "clean"])
+def _count_features(texts: DataFrame, known: frozenset[str] | None = None) -> DataFrame:
+    """``kind, feature, n``: the number of texts, of those with each stem, and of character trigrams.
+
+    Only ``known`` stems are counted. Without them all are, and texts by their words too.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stems: Counter[str] = Counter()
+            words: Counter[str] = Counter()
+            rows = [("texts", "", batch.num_rows)]
+            for text in batch.column("text").to_pylist():
+                found = Counter(_WORD.findall(text.lower()))
+                words.update(found)
+                begun = set().union(*map(_beginnings, found))
+                stems.update(begun if known is None else begun & known)
+                if known is None:
+                    rows.append(("words", " ".join(sorted(word for word in found if len(word) >= STEM_LENGTHS[0])), 1))
+            grams: Counter[str] = Counter()
+            for word, occurrences in words.items():
+                for gram in trigrams(word):
+                    grams[gram] += occurrences
+            rows += [("stem", name, n) for name, n in stems.items()]
+            rows += [("trigram", gram, n) for gram, n in grams.items()]
+            kinds = (pa.string(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(zip(*rows), kinds)], ["kind", "feature", "n"])
+
+    return texts.select("text").mapInArrow(count, "kind string, feature string, n long").groupBy("kind", "feature").agg(F.sum("n").alias("n"))
 
 
 def _choose_stems(marked: list[tuple[int, list[str]]], clean: dict[str, int]) -> dict[str, float]:
@@ -229,6 +235,10 @@ def _choose_stems(marked: list[tuple[int, list[str]]], clean: dict[str, int]) ->
     return {stem: (toxic[stem] + 0.5) / (toxic[stem] + clean[stem] + 1) for stem in chosen}
 
 
+def _by_feature(counted: DataFrame, kind: str) -> dict[str, int]:
+    return {row["feature"]: row["n"] for row in counted.where(F.col("kind") == kind).collect()}
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from texts ``doc_id, text`` and labels ``doc_id, toxic``.
 
@@ -241,27 +251,29 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     labelled = named.select("doc_id", "same").join(marks, "doc_id").groupBy("same").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("id"))
     labelled = stored(labelled)
     chosen, _ = split_by_ids(named.withColumnRenamed("doc_id", "id"), labelled)
-    texts = chosen.join(labelled, ["id", "same"]).groupBy("id", "same", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
-    counted = texts.mapInArrow(_count_features, "kind string, feature string, toxic long, clean long").groupBy("kind", "feature")
-    counted = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counted = stored(counted.where("kind <> 'stem' OR (toxic >= 2 AND clean * 4 <= toxic)"))
-    totals = counted.where("kind = 'texts'").first()
-    toxic, all_texts = (totals["toxic"], totals["toxic"] + totals["clean"]) if totals else (0, 0)
-    grams = counted.where("kind = 'trigram'").collect()
-    clean = {row["feature"]: row["clean"] for row in counted.where((F.col("kind") == "stem") & (F.col("toxic") >= toxic // 200)).collect()}
+    texts = stored(chosen.join(labelled, ["id", "same"]).groupBy("id", "same", "toxic").agg(F.min("text").alias("text")).select("toxic", "text"))
+    # Toxic texts come first: most stems are in too few of them to matter, and needn't be counted in the clean ones.
+    counted_toxic = stored(_count_features(texts.where("toxic <> 0")).where("kind <> 'stem' OR n >= 2"))
+    toxic = _by_feature(counted_toxic, "texts").get("", 0)
+    often = _by_feature(counted_toxic.where(F.col("n") >= toxic // 200), "stem")
+    counted_clean = stored(_count_features(texts.where("toxic = 0"), frozenset(often)))
+    all_texts = toxic + _by_feature(counted_clean, "texts").get("", 0)
+    grams = Counter(_by_feature(counted_toxic, "trigram")) + Counter(_by_feature(counted_clean, "trigram"))
+    in_clean = Counter(_by_feature(counted_clean, "stem"))
+    clean = {stem: in_clean[stem] for stem, n in often.items() if in_clean[stem] * 4 <= n}
     known = frozenset(clean)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(known.intersection(set().union(*map(_beginnings, words.split(" "))))) for words in batch.column("feature").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["toxic", "stems"])
+            yield pa.RecordBatch.from_arrays([batch.column("n"), pa.array(found, pa.list_(pa.string()))], ["n", "stems"])
 
-    patterns = counted.where("kind = 'words'").select("feature", "toxic").mapInArrow(hits, "toxic long, stems array<string>").where("size(stems) > 0")
-    marked = [(row[1], row[0]) for row in patterns.groupBy("stems").agg(F.sum("toxic")).collect()]
+    patterns = counted_toxic.where("kind = 'words'").select("feature", "n").mapInArrow(hits, "n long, stems array<string>").where("size(stems) > 0")
+    marked = [(row[1], row[0]) for row in patterns.groupBy("stems").agg(F.sum("n")).collect()]
     weights = _choose_stems(marked, clean)
     unexplained = toxic - sum(texts for texts, stems in marked if not weights.keys().isdisjoint(stems))
     base = min(0.25, (unexplained + 0.5) / (all_texts + 1))
-    return ToxicityModel(weights, base, {row["feature"]: row["clean"] for row in grams})
+    return ToxicityModel(weights, base, dict(grams))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
