@@ -166,6 +166,16 @@ def test_mixing_rows_without_an_id(spark, monkeypatch):
     assert mixed.columns == frame.columns and {tuple(row) for row in mixed.collect()} <= set(rows)
 
 
+def test_mixing_counts_words_once(spark, tmp_path):
+    # Made-up rows with null and repeated ids, texts and sources.
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, None, "x"), (2, " \t", None), (3, "c", None), (None, "d e f", "y"), (4, "", "z")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents")
+    found = mixing.copies_to_take(spark.read.parquet(f"{tmp_path}/documents"))
+    assert not any("/documents/" in name for name in found.inputFiles())  # only the stored sizes are read from here on
+    sizes = sorted((row.doc_id or 0, row.size, row.source_size) for row in found.collect())
+    assert sizes == [(0, 0, 4), (0, 3, 3), (1, 2, 4), (1, 2, 4), (2, 0, 1), (3, 1, 1), (4, 0, 0)]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((900, 16)) * rng.uniform(0.5, 2, (900, 1))

Source mixing: read the texts and count their words once

Symptom: op2_source_mixing takes twice the CPU time that counting words needs.
Evidence: Two stages of about 28 CPU seconds each read all texts and counted the same words, one for the sources' sizes and one for the documents' own.
Fix: Each document's size is stored once, without its text, below the checkpoint folder, and both steps read that small table. So spark.checkpoint.dir must be set on a cluster, as for the other corpus operators.
Effect: at 0.6 GB of input CPU 241 -> 208 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 943 -> 615 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 6.12 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 191 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokoflow.llm.columns import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents in a stratum, about: bounds the rows that one window holds.
 STRATUM_ROWS = 4096
@@ -69,10 +71,11 @@ def copies_to_take(
     name = F.col(row_column or id_column)
     # Rows without an id are dealt to strata by their texts, so that they don't all fall into one.
     dealt = F.when(name.isNotNull(), F.xxhash64(name)).otherwise(F.xxhash64(F.col(text_column)))
-    sizes = documents.select(
+    # Stored, so that the texts are read and their words counted only once, for the sources' sizes and for the documents' own.
+    sizes = stored(documents.select(
         dealt.alias("dealt"),
         *(F.col(row_column).alias(name) for name in row), F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"), word_count(F.col(text_column)).alias("size")
-    )
+    ))
     targets = source_targets(sizes, **shares).withColumnRenamed("source", "of")
     rated = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
